@@ -50,6 +50,11 @@ def hard_label(probability: str) -> str:
     return f"int({probability} > {DECISION_THRESHOLD}D)"
 
 
+def log_loss(target: str, probability: str) -> str:
+    """The natural log loss of one prediction, kept finite for a certain but wrong one."""
+    return f"-ln(greatest(if({target} = 1, {probability}, 1 - {probability}), 1e-15))"
+
+
 def seeded_digest(seed: int) -> str:
     """A shuffled order of the customers that any tool with MD5 can reproduce."""
     return f"md5(concat('{seed:d}:', {CUSTOMER}))"

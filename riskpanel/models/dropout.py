@@ -1,0 +1,150 @@
+"""Boosting with tree dropout (DART; Rashmi and Gilad-Bachrach, 2015).
+
+Each round mutes a few earlier trees at random, fits the next tree to what is then left
+unexplained, and shares the muted trees' weight with it. That keeps the first trees from
+dominating. MLlib's boosting cannot reweigh trees, so the rounds are driven from here, while
+MLlib's regression tree does the distributed search for splits.
+"""
+
+from __future__ import annotations
+
+import math
+import random
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import zip_longest
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
+from riskpanel.models.inputs import INPUTS, as_vector
+from riskpanel.models.trees import Node, Tree, keep_best_leaves, weighted_sum
+from riskpanel.operators.sampling import Sample, in_stable_sample
+from riskpanel.sources.files import Folder
+from riskpanel.sources.scratch import RollingTable
+
+# Keeps the Newton step finite for a row that the model is all but sure of.
+_LEAST_HESSIAN = 1e-12
+
+
+@dataclass(frozen=True)
+class DropoutTrees:
+    """Log odds of default: a constant plus a weighted sum of trees."""
+
+    base: float
+    trees: Sequence[Tree] = ()
+    weights: Sequence[float] = ()
+
+    def score(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
+        """Add the probability of default."""
+        margin = self.base + weighted_sum(self.trees, self.weights, vector_to_array(INPUTS))
+        return rows.withColumn(output, 1 / (1 + F.exp(-margin)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a folder."""
+        Folder(spark, path).write_json("trees.json", vars(self))
+
+    def scaled(self, chosen: set[int], factor: float) -> DropoutTrees:
+        """The model with the chosen trees' weights multiplied by a factor."""
+        weights = [w * factor if at in chosen else w for at, w in enumerate(self.weights)]
+        return replace(self, weights=weights)
+
+    def extended(self, tree: Tree, weight: float) -> DropoutTrees:
+        """The model with one more tree."""
+        return replace(self, trees=[*self.trees, tree], weights=[*self.weights, weight])
+
+    def margin_from(self, earlier: DropoutTrees) -> Column:
+        """Update an earlier state's ``margin``, walking only the trees whose weights changed."""
+        changes = [now - then for now, then in zip_longest(self.weights, earlier.weights, fillvalue=0)]
+        return F.col("margin") + weighted_sum(self.trees, changes, F.col(INPUTS))
+
+
+@dataclass(frozen=True)
+class DropoutBoosting:
+    """Settings for Newton boosting on log loss with tree dropout.
+
+    Attributes:
+        max_leaves: leaves per tree, chosen best first among splits down to ``max_depth``.
+        l2_penalty: added to a leaf's hessian, in its value and in the choice of leaves.
+        feature_share: the share of features drawn for each tree.
+        row_share: the share of customers drawn anew every ``redraw_every`` rounds.
+        drop_rate: each tree's chance to be muted, in rounds with dropout; at most ``max_drop`` are.
+        skip_drop: the chance that a round has no dropout.
+    """
+
+    rounds: int
+    learning_rate: float
+    max_leaves: int
+    min_leaf_rows: int = 1
+    l2_penalty: float = 0.0
+    feature_share: float = 1.0
+    row_share: float = 1.0
+    redraw_every: int = 10
+    max_depth: int = 12
+    drop_rate: float = 0.1
+    max_drop: int = 50
+    skip_drop: float = 0.5
+
+    def fit(self, rows: DataFrame, held_out: DataFrame, seed: int) -> DropoutTrees:
+        """Fit on ``rows``. Dropout keeps changing earlier trees, so there is no early stop."""
+        chance = random.Random(seed)
+        width = rows.schema[INPUTS].metadata["ml_attr"]["num_attrs"]
+        total, positives = rows.selectExpr("count(1)", f"count_if({TARGET} = 1)").first()
+        model = stored = DropoutTrees(math.log((positives + 0.5) / (total - positives + 0.5)))
+        margins = rows.select(
+            CUSTOMER, TARGET, vector_to_array(INPUTS).alias(INPUTS), F.lit(model.base).alias("margin")
+        )
+        with RollingTable(rows.sparkSession) as saved:
+            for done in range(self.rounds):
+                if done % self.redraw_every == 0:
+                    if done:
+                        margins = saved.advance(margins.withColumn("margin", model.margin_from(stored)))
+                        stored = model
+                    draw = in_stable_sample(Sample(self.row_share, chance.getrandbits(32)))
+                muted = self._draw_muted(done, chance)
+                margin = model.scaled(muted, 0).margin_from(stored)
+                features = chance.sample(range(width), math.ceil(self.feature_share * width))
+                tree = self._grow(margins.where(draw).withColumn("margin", margin), features, seed)
+                share = 1 / (len(muted) + 1)
+                model = model.scaled(muted, 1 - share).extended(tree, self.learning_rate * share)
+        return model
+
+    def load(self, spark: SparkSession, path: str) -> DropoutTrees:
+        """Read a model that was saved into a folder."""
+        saved = DropoutTrees(**Folder(spark, path).read_json("trees.json"))
+        return replace(saved, trees=[[Node(*node) for node in tree] for tree in saved.trees])
+
+    def _draw_muted(self, trees: int, chance: random.Random) -> set[int]:
+        if chance.random() < self.skip_drop:
+            return set()
+        count = min(chance.binomialvariate(trees, self.drop_rate), self.max_drop)
+        return set(chance.sample(range(trees), count))
+
+    def _grow(self, drawn: DataFrame, features: list[int], seed: int) -> Tree:
+        """Fit the Newton steps by least squares, each weighted by its hessian."""
+        hessian = f"greatest(chance * (1 - chance), {_LEAST_HESSIAN})"
+        chosen = F.expr(f"array({', '.join(f'{INPUTS}[{at}]' for at in features)})")
+        steps = drawn.selectExpr("*", "1 / (1 + exp(-margin)) AS chance").select(
+            as_vector(chosen, len(features), "features"),
+            F.expr(f"({TARGET} - chance) / {hessian} AS label"),
+            F.expr(f"{hessian} AS hessian"),
+        )
+        learner = DecisionTreeRegressor(
+            weightCol="hessian",
+            leafCol="leaf",
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            seed=seed,
+        )
+        steps.persist()
+        try:
+            grown = learner.fit(steps)
+            leaves = grown.transform(steps).groupBy("leaf")
+            sums = leaves.agg(F.expr("sum(label * hessian)"), F.sum("hessian")).collect()
+        finally:
+            steps.unpersist()
+        leaf_sums = {int(leaf): (gradient, hessian) for leaf, gradient, hessian in sums}
+        return keep_best_leaves(grown, features, leaf_sums, self.max_leaves, self.l2_penalty)

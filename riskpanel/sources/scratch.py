@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the result survives lost executors, lets later passes read single columns and
     gives the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+class RollingTable(AbstractContextManager):
+    """The stored state of an iteration. Each step replaces the last, and the final one is removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[TemporaryFolder] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store rows, which may derive from the previous state, and return them as read back."""
+        self._folders.append(TemporaryFolder(self._spark, shared_folder(self._spark)))
+        stored = _write_and_read(rows, self._folders[-1].path)
+        if len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return stored
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            self._folders.pop().remove()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
