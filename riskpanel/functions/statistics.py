@@ -1,4 +1,4 @@
-"""Per-customer statistics whose partial results have a fixed size.
+"""Per-customer statistics whose partial results stay small.
 
 Spark combines these before the shuffle, so they cost the same however rows are spread over
 customers. All skip nulls.
@@ -9,17 +9,25 @@ from riskpanel.layout import DATE, STATEMENT
 # Structs compare field by field, so the smallest of these holds the earliest value.
 _DATED_VALUE = f"if({{0}} IS NULL, NULL, struct({DATE}, {STATEMENT}, {{0}} AS value))"
 
-# SQL templates by statistic name; {0} is the column.
-COMBINABLE = {
+# SQL templates by statistic name; {0} is the column. Spark computes an aggregate once however many
+# features use it, so they are built from the same few.
+NUMERIC = {
     "count": "count({0})",
     "sum": "coalesce(sum({0}), 0)",
     "min": "min({0})",
     "max": "max({0})",
     # Rounding in a long sum must not push the mean outside the values' range.
-    "mean": "least(greatest(avg({0}), min({0})), max({0}))",
+    "mean": "least(greatest(try_divide(sum({0}), count({0})), min({0})), max({0}))",
     "std": "if(count({0}) > 1 AND min({0}) = max({0}), 0D, stddev_samp({0}))",
+}
+
+# The partial results of these are structures. A single one turns a whole aggregation from
+# generated hash code into a sort, so they are best kept apart from the numeric ones.
+STRUCTURED = {
     "first": f"min({_DATED_VALUE}).value",
     "last": f"max({_DATED_VALUE}).value",
     # A sketch that is off by at most 1/500 of the rank.
     "approx_median": "percentile_approx({0}, 0.5, 500)",
 }
+
+COMBINABLE = NUMERIC | STRUCTURED

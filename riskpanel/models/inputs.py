@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,8 +16,9 @@ from riskpanel.operators.ordering import POSITION, with_running
 from riskpanel.operators.reshape import feature_types
 from riskpanel.operators.sampling import with_stratified_folds
 from riskpanel.operators.skew import lookup_join
+from riskpanel.session import run_together
 from riskpanel.sources.files import Folder
-from riskpanel.sources.scratch import materialize
+from riskpanel.sources.scratch import enable_checkpoints, materialize
 
 INPUTS = "inputs"
 FOLD = "fold"
@@ -35,23 +35,28 @@ _CODES_SCHEMA = "feature string, text string, code double"
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 200_000
 
 
-def as_vector(values: str | Column, size: int, name: str = INPUTS) -> Column:
+def as_vector(values: Column, size: int, name: str = INPUTS) -> Column:
     """An MLlib vector with its size declared, which spares MLlib a job to find it out."""
     return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """The features in input order, and a code for every text seen in training.
+    """The numeric and the text features, and a code for every text seen in training.
 
     The codes are a table, not a ``StringIndexer``: hand-typed texts grow with the data, so they
     cannot be gathered in one place.
     """
 
-    features: Sequence[str]
-    texts: Sequence[str]
+    numbers: list[str]
+    texts: list[str]
     codes: DataFrame
 
+    @property
+    def features(self) -> list[str]:
+        """All features, in the order in which a learner gets them."""
+        return self.numbers + self.texts
+
     @classmethod
     def fit(cls, table: DataFrame) -> Encoder:
         """Take every column except customer and label as a feature, and number the texts."""
@@ -59,10 +64,10 @@ class Encoder:
         texts = [name for name, kind in types.items() if kind == "string"]
         by_name = ", ".join(f"'{name}', {name}" for name in texts)
         cells = f"explode(cast(map({by_name}) AS map<string, string>)) AS (feature, text)"
-        counts = table.selectExpr(cells).where("text IS NOT NULL").groupBy("feature", "text").count()
-        coded = with_running(materialize(counts), ["feature"], ["count", "text"], {"code": POSITION})
+        counts = table.selectExpr(cells).dropna().groupBy("feature", "text").count()
+        coded = with_running(counts, ["feature"], ["count", "text"], {"code": POSITION})
         codes = materialize(coded.selectExpr("feature", "text", "double(code) AS code"))
-        return cls(list(types), texts, codes)
+        return cls([name for name in types if name not in texts], texts, codes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Encoder:
@@ -73,44 +78,46 @@ class Encoder:
     def save(self, path: str) -> None:
         """Write the feature list and the text codes into a folder."""
         self.codes.write.parquet(f"{path}/text_codes")
-        names = {"features": list(self.features), "texts": list(self.texts)}
+        names = {"numbers": self.numbers, "texts": self.texts}
         Folder(self.codes.sparkSession, path).write_json("features.json", names)
 
     def vectors(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The customer, the ``keep`` columns and the vector ``inputs``."""
-        filled = ", ".join(f"coalesce(nanvl(double({f}), NULL), {MISSING})" for f in self.features)
-        inputs = as_vector(F.expr(f"array({filled})"), len(self.features))
-        return self._with_codes(table).select(CUSTOMER, *keep, inputs)
+        arrays = self._arrays(table, keep, missing=str(MISSING))
+        return arrays.select(CUSTOMER, *keep, as_vector(F.col(INPUTS), len(self.features)))
 
     def by_feature(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The inputs for inspection: one row per customer and feature, with nulls left as they are."""
-        values = ", ".join(f"double({feature})" for feature in self.features)
-        is_text = f"array({', '.join(str(name in self.texts) for name in self.features)})[_place]"
-        cells = self._with_codes(table).selectExpr(
-            CUSTOMER, *keep, f"posexplode(array({values})) AS (_place, _value)"
+        """The inputs for inspection: a row per customer and feature, with nulls left as such."""
+        cells = self._arrays(table, keep, missing="NULL").selectExpr(
+            CUSTOMER, *keep, f"posexplode({INPUTS}) AS (_place, _value)"
         )
         return cells.selectExpr(
             CUSTOMER,
             f"{label_at(self.features, '_place')} AS feature_name",
             *keep,
             "_place + 1 AS feature_no",
-            f"if({is_text}, NULL, _value) AS number_value",
-            f"if({is_text}, _value, NULL) AS text_code",
+            f"if(_place < {len(self.numbers)}, _value, NULL) AS number_value",
+            f"if(_place < {len(self.numbers)}, NULL, _value) AS text_code",
         )
 
-    def _with_codes(self, table: DataFrame) -> DataFrame:
+    def _arrays(self, table: DataFrame, keep: Sequence[str], missing: str) -> DataFrame:
         require_columns(table, self.features)
-        for name in self.texts:
-            own = self.codes.where(F.col("feature") == name)
-            lookup = own.selectExpr(f"text AS {name}", "code AS _code")
-            code = F.expr(f"if({name} IS NULL, NULL, coalesce(_code, {UNSEEN_CODE}))")
-            table = lookup_join(table, lookup, [name], "left").withColumn(name, code).drop("_code")
-        return table
+        numbers = ", ".join(f"coalesce(nanvl(double({n}), NULL), {missing})" for n in self.numbers)
+        rows = table.selectExpr(CUSTOMER, *keep, *self.texts, f"array({numbers}) AS {INPUTS}")
+        for text in self.texts:
+            own = self.codes.where(F.col("feature") == text)
+            lookup = own.selectExpr(f"text AS {text}", f"code AS _code_{text}")
+            rows = lookup_join(rows, lookup, [text], "left")
+        codes = ", ".join(
+            f"if({text} IS NULL, {missing}, coalesce(_code_{text}, {UNSEEN_CODE}))"
+            for text in self.texts
+        )
+        return rows.selectExpr(CUSTOMER, *keep, f"concat({INPUTS}, array({codes})) AS {INPUTS}")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of customer, target, ``fold`` and ``inputs``, and a fingerprint of them."""
+    """Rows of customer, target, ``fold`` and ``inputs``, and a fingerprint of them."""
 
     rows: DataFrame
     encoder: Encoder
@@ -132,23 +139,23 @@ def labelled(table: DataFrame) -> DataFrame:
     return table.where(F.col(TARGET).isNotNull())
 
 
-@contextmanager
-def training_set(table: DataFrame, folds: int, seed: int) -> Iterator[TrainingSet]:
-    """Encode the labelled rows, deal them into folds and cache them for the length of a block."""
-    table = labelled(table)
+def training_set(table: DataFrame, folds: int, seed: int) -> TrainingSet:
+    """Encode the labelled rows, deal them into folds and checkpoint them for many passes."""
+    spark, table = table.sparkSession, labelled(table)
     row_count, positives = table.selectExpr("count(1)", f"count_if({TARGET} = 1)").first()
     if not 2 <= folds <= row_count:
         raise ValueError(f"cannot make {folds} folds of {row_count} labelled customers")
-    encoder = Encoder.fit(table)
-    rows = encoder.vectors(with_stratified_folds(table, {FOLD: folds}, seed), [TARGET, FOLD])
-
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
+    labels = table.select(CUSTOMER, TARGET)
+    encoder, dealt = run_together(
+        spark,
+        [lambda: Encoder.fit(table), lambda: with_stratified_folds(labels, {FOLD: folds}, seed)],
+    )
+    rows = dealt.hint("merge").join(encoder.vectors(table), CUSTOMER)
+
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
     tasks = max(busy, math.ceil(row_count / _MOST_ROWS_PER_TASK))
-    # MLlib subsamples by position. A fixed layout makes fits repeatable, also after lost executors.
-    rows = rows.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).persist()
-    try:
-        fingerprint = rows.select(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
-        yield TrainingSet(rows, encoder, row_count, positives, fingerprint)
-    finally:
-        rows.unpersist()
+    # MLlib subsamples rows by position, so only a fixed layout makes fits repeatable.
+    enable_checkpoints(spark)
+    rows = rows.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).checkpoint()
+    fingerprint = rows.select(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
+    return TrainingSet(rows, encoder, row_count, positives, fingerprint)

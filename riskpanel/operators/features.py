@@ -1,7 +1,8 @@
-"""Feature blocks: groups of per-customer features that can be computed in one pass.
+"""Feature blocks: groups of per-customer features that are computed together.
 
-A block only describes its features. ``customer_features`` merges the aggregates of any number of
-blocks into one aggregation, so adding such a block adds no scan and no shuffle.
+A block only describes its features. ``customer_features`` merges the numeric aggregates of any
+number of blocks into one aggregation. Features that need a plan of their own come as tables, each
+of which reads only its own columns.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import add_up, columns_of, family_sums
-from riskpanel.functions.statistics import COMBINABLE
+from riskpanel.functions.rowwise import add_up, columns_of
+from riskpanel.functions.statistics import COMBINABLE, NUMERIC
 from riskpanel.layout import (
     CARD_STATEMENTS,
     CUSTOMER,
@@ -83,25 +84,32 @@ def statistics_block(
     approx_median. A caller's own is a pair such as ``("range", lambda c: F.max(c) - F.min(c))``.
     """
     require_columns(statements, columns)
-    names, aggregates, tables = [], [], []
+    names, aggregates, structured, tables = [], [], [], []
     for statistic in statistics:
         name, function = (statistic, None) if isinstance(statistic, str) else statistic
         names.append(name)
         if function is not None:
             aggregates += [function(F.col(c)).alias(f"{c}_{name}") for c in columns]
         elif name in COMBINABLE:
-            aggregates += columns_of({f"{c}_{name}": COMBINABLE[name].format(c) for c in columns})
+            kind = aggregates if name in NUMERIC else structured
+            kind += columns_of({f"{c}_{name}": COMBINABLE[name].format(c) for c in columns})
         elif name not in _HOLISTIC:
             known = ", ".join([*COMBINABLE, *_HOLISTIC])
             raise ValueError(f"unknown statistic {name!r}; the built-in ones are {known}")
         elif columns:
             tables.append(_HOLISTIC[name](statements, columns))
+    if structured:
+        tables.append(statements.groupBy(CUSTOMER).agg(*structured))
     return Block([f"{column}_{name}" for column in columns for name in names], aggregates, tables)
 
 
 def family_block(layout: Layout = CARD_STATEMENTS) -> Block:
     """The total of each family's measures over the whole history; never null."""
-    return Block.of_aggregates({name: f"sum({row})" for name, row in family_sums(layout).items()})
+    totals = {
+        family.total: add_up([NUMERIC["sum"].format(c) for c in family.among(layout.measures)])
+        for family in layout.families
+    }
+    return Block.of_aggregates(totals)
 
 
 def missing_block(layout: Layout = CARD_STATEMENTS, per_column: bool = False) -> Block:
@@ -113,13 +121,16 @@ def missing_block(layout: Layout = CARD_STATEMENTS, per_column: bool = False) ->
 
 def pair_block(statements: DataFrame, layout: Layout = CARD_STATEMENTS) -> Block:
     """The min, max and mean of each pair difference, over the rows that have both values."""
-    return Block.of_aggregates(
-        {
-            f"{name}_{statistic}": COMBINABLE[statistic].format(difference)
-            for name, difference in available_differences(statements, layout).items()
-            for statistic in NUMERIC_STATISTICS
-        }
-    )
+    summaries = {
+        f"{name}_{statistic}": NUMERIC[statistic].format(difference)
+        for name, difference in available_differences(statements, layout).items()
+        for statistic in NUMERIC_STATISTICS
+    }
+    if not summaries:
+        return Block([])
+    # Sharing no aggregate with other blocks, these would only push theirs past the width up to
+    # which Spark generates code.
+    return Block.of_table(statements.groupBy(CUSTOMER).agg(*columns_of(summaries)))
 
 
 def tail_block(statements: DataFrame, columns: Sequence[str], too_short: int = TOO_SHORT) -> Block:
@@ -139,8 +150,10 @@ def tail_block(statements: DataFrame, columns: Sequence[str], too_short: int = T
     }
     return Block(
         [f"{column}_{name}" for column in columns for name in ("last", "last_2", "last_3")],
-        statistics_block(statements, columns, ["last"]).aggregates,
-        [recent.groupBy(CUSTOMER).agg(*columns_of(by_position))],
+        tables=[
+            *statistics_block(statements, columns, ["last"]).tables,
+            recent.groupBy(CUSTOMER).agg(*columns_of(by_position)),
+        ],
     )
 
 

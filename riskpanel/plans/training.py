@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.rowwise import add_up, hard_label
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.models.ensemble import Ensemble, ModelStore, fit_folds
-from riskpanel.models.inputs import training_set
+from riskpanel.models.inputs import TrainingSet, training_set
 from riskpanel.models.recipes import Recipe
 from riskpanel.operators.joins import stack_blocks
 from riskpanel.operators.ranking import fold_report, metric_report
@@ -24,7 +24,7 @@ from riskpanel.session import run_together
 from riskpanel.sources.csv import read_csv
 from riskpanel.sources.inputs import TEST, TRAIN, Split
 from riskpanel.sources.reports import log_rows
-from riskpanel.sources.scratch import materialize, scratch_scope
+from riskpanel.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +62,14 @@ def build_model_tables(
     run_together(output.spark, [partial(build, split) for split in splits])
 
 
+def stored_training_set(output: OutputFolder, recipe: Recipe) -> TrainingSet:
+    """The stored training table, encoded and dealt into a recipe's folds."""
+    return training_set(output.model_table(TRAIN).read(), recipe.folds, recipe.seed)
+
+
 def train(output: OutputFolder, recipe: Recipe, folds: Sequence[int] | None = None) -> None:
     """Fit and save the models of the given folds, by default all, without predicting anything."""
-    table = output.model_table(TRAIN).read()
-    with scratch_scope(), training_set(table, recipe.folds, recipe.seed) as data:
-        fit_folds(data, recipe, model_store(output), folds)
+    fit_folds(stored_training_set(output, recipe), recipe, model_store(output), folds)
 
 
 def cross_validate(output: OutputFolder, recipe: Recipe, hard_labels: bool = False) -> CrossValidation:
@@ -75,9 +78,9 @@ def cross_validate(output: OutputFolder, recipe: Recipe, hard_labels: bool = Fal
     Writes the out-of-fold predictions, as 0/1 labels if ``hard_labels`` is set, and the metric of
     the probabilities per fold and pooled.
     """
-    with training_set(output.model_table(TRAIN).read(), recipe.folds, recipe.seed) as data:
-        ensemble = fit_folds(data, recipe, model_store(output))
-        held_out = materialize(ensemble.out_of_fold(data))
+    data = stored_training_set(output, recipe)
+    ensemble = fit_folds(data, recipe, model_store(output))
+    held_out = materialize(ensemble.out_of_fold(data))
     held_out = held_out.withColumn(HARD_LABEL, F.expr(hard_label(PREDICTION)))
     file = held_out.select(CUSTOMER, TARGET, _delivered(hard_labels))
     report, _ = run_together(
@@ -157,5 +160,5 @@ def blend(output: OutputFolder, recipes: Sequence[Recipe]) -> DataFrame:
     return matched.drop("rows")
 
 
-def _delivered(hard_labels: bool):
+def _delivered(hard_labels: bool) -> Column:
     return F.col(HARD_LABEL if hard_labels else PREDICTION).alias(PREDICTION)
