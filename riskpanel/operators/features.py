@@ -69,6 +69,8 @@ def customer_features(statements: DataFrame, *blocks: Block) -> DataFrame:
     tables = [table for block in blocks for table in block.tables]
     if aggregates:
         tables.append(statements.groupBy(CUSTOMER).agg(*aggregates))
+    # Every join copies the columns gathered so far, so the widest tables come last.
+    tables.sort(key=lambda table: len(table.columns))
     joined = tables[0] if tables else customers(statements)
     for table in tables[1:]:
         joined = joined.join(table.hint("merge"), CUSTOMER)

@@ -103,43 +103,41 @@ def split_into_segments(rows: DataFrame, group: Sequence[str], order: Sequence[s
     if heavy is None:
         return Segmented(rows.withColumn(SEGMENT, F.lit(0)), None)
     columns, key = rows.columns, [*group, *order]
-    segment, has_long_tie = _segment_by_range(rows, key, heavy)
-    if has_long_tie:
+    cuts = _draw_cuts(rows, key, heavy)
+    if len(set(cuts)) < len(cuts):
         # No cut can part equal keys. Number the copies, and store the numbers to make them stick.
         rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        segment, _ = _segment_by_range(rows, [*key, "_copy"], heavy)
-    segmented = rows.select(*columns, F.when(heavy.member, segment).otherwise(0).alias(SEGMENT))
-    return Segmented(segmented, segmented.where(heavy.member))
+        key.append("_copy")
+        cuts = _draw_cuts(rows, key, heavy)
+    placed = _place_among(cuts, rows.withColumns({"_heavy": heavy.member, "_key": F.struct(*key)}))
+    return Segmented(*(part.selectExpr(*columns, SEGMENT) for part in (placed, placed.where("_heavy"))))
 
 
-def _segment_by_range(rows: DataFrame, key: list[str], heavy: HeavyGroups) -> tuple[Column, bool]:
-    """Count the sampled cuts at or below a row's key, and tell whether two cuts are equal.
+def _draw_cuts(rows: DataFrame, key: list[str], heavy: HeavyGroups) -> list[str]:
+    """Evenly spaced keys of the heavy rows, ascending and as JSON, from a bounded sample."""
+    draws = min(heavy.rows, heavy.pieces * _DRAWS_PER_SEGMENT)
+    keys = rows.select(*key).sample(draws / heavy.rows, _SEED + 1).where(heavy.member)
+    in_order = F.sort_array(F.collect_list(F.struct(*key)))
+    spacing = max(1, draws // heavy.pieces)
+    cuts = F.filter(in_order, lambda _, at: (at + 1) % spacing == 0)
+    [texts] = keys.limit(2 * draws).agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()
+    return texts[:MAX_SEGMENTS]
 
-    The cuts enter the plan as a literal. Unlike those of ``repartitionByRange``, they are then the
-    same in every branch of the plan and in every retry.
-    """
-    draws = heavy.pieces * _DRAWS_PER_SEGMENT
-    keys = rows.where(heavy.member).select(F.struct(*key).alias("key"))
-    drawn = keys.sample(min(1.0, draws / heavy.rows), _SEED).limit(2 * draws)
-    spacing = max(1, min(draws, heavy.rows) // heavy.pieces)
-    cuts = F.filter(F.sort_array(F.collect_list("key")), lambda _, at: (at + 1) % spacing == 0)
-    text, count, has_long_tie = (
-        drawn.agg(cuts.alias("cuts"))
-        .selectExpr(
-            "to_json(cuts)",
-            "size(cuts)",
-            "size(filter(cuts, (cut, at) -> cut = get(cuts, at - 1))) > 0",
-        )
-        .first()
-    )
-    literal = F.from_json(F.lit(text), f"array<{keys.schema['key'].dataType.simpleString()}>")
-    strides = F.lit([2**power for power in reversed(range(max(1, count.bit_length())))])
 
-    def search(below: Column, stride: Column) -> Column:
-        passed = F.get(literal, below + stride - 1) <= F.struct(*key)
-        return F.when(passed, below + stride).otherwise(below)
+def _place_among(cuts: list[str], rows: DataFrame) -> DataFrame:
+    """Count the cuts at or below each heavy row's key, by a binary search of one step per level.
 
-    return F.aggregate(strides, F.lit(0), search), has_long_tie
+    The cuts enter the plan as literals. Unlike those of ``repartitionByRange``, they are then the
+    same in every branch of the plan and in every retry.
+    """
+    cuts_type = f"array<{rows.schema['_key'].dataType.simpleString()}>"
+    descend = F.expr(f"2 * {SEGMENT} + if(_heavy AND get(_level, {SEGMENT}) <= _key, 1, 0)")
+    rows = rows.withColumn(SEGMENT, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        level = f"[{','.join(cuts[2**power - 1 :: 2 * 2**power])}]"
+        rows = rows.withColumn("_level", F.from_json(F.lit(level), cuts_type))
+        rows = rows.withColumn(SEGMENT, descend)
+    return rows
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -153,11 +151,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
         return rows.join(F.broadcast(table), key, how)
     heavy = find_heavy_groups(rows, key)
     if heavy is None:
-        return rows.join(table, key, how)
+        return rows.join(table.hint("merge"), key, how)
     # A retried task gets the same partition number, whereas random salts could move its rows.
     salt = F.when(heavy.member, F.spark_partition_id() % heavy.pieces).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(heavy.member, heavy.pieces - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(salts))
+    repeated = table.withColumn("_salt", F.explode(salts)).hint("merge")
     return rows.withColumn("_salt", salt).join(repeated, [*key, "_salt"], how).drop("_salt")
 
 

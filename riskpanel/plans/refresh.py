@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riskpanel.layout import CUSTOMER
+from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, Layout
 from riskpanel.operators.calendars import reanchor
 from riskpanel.operators.joins import histories_of, join_blocks
+from riskpanel.operators.statements import clean, rejected
 from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet
-from riskpanel.plans.stores import StatementStore
+from riskpanel.plans.outputs import OutputFolder
+from riskpanel.plans.stores import DELIVERY, StatementStore
+from riskpanel.sources.inputs import FEED, TRAIN, read_input
 from riskpanel.sources.scratch import materialize, scratch_scope
 from riskpanel.sources.tables import Table
 
@@ -16,6 +19,23 @@ from riskpanel.sources.tables import Table
 STORE_VERSION = "store_version"
 
 
+def open_store(data_dir: str, output: OutputFolder, layout: Layout = CARD_STATEMENTS) -> StatementStore:
+    """The output folder's statement store, loaded from the training statements if it is new."""
+    store = StatementStore(output.spark, f"{output.root}/statements")
+    if not store.exists():
+        store.load(clean(read_input(output.spark, data_dir, TRAIN.statements), layout))
+    return store
+
+
+def apply_feed(
+    data_dir: str, output: OutputFolder, store: StatementStore, layout: Layout = CARD_STATEMENTS
+) -> None:
+    """Merge the feed's valid deliveries into the store, and quarantine the others."""
+    feed = read_input(output.spark, data_dir, FEED)
+    output.quarantine(FEED).replace(rejected(feed, FEED))
+    store.merge(clean(feed, layout, keep=DELIVERY))
+
+
 def refresh_model_table(
     table: Table, store: StatementStore, spine: DataFrame, feature_set: FeatureSet = STANDARD_FEATURES
 ) -> DataFrame:

@@ -112,7 +112,7 @@ class LabelStore:
 
 
 def accept_label_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
-    """Add the bad lines, whole, to a quarantine, and return the labels on the good ones."""
+    """Publish the bad lines, whole, in a quarantine, and return the labels on the good ones."""
     parsed = parse_label_lines(lines)
-    quarantine.append(parsed.where("status = 'bad'").select(*lines.columns))
+    quarantine.replace(parsed.where("status = 'bad'").select(*lines.columns))
     return parsed.where("status = 'good'").select("line_id", CUSTOMER, TARGET)

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskpanel.operators.joins import join_blocks
 from riskpanel.operators.reshape import by_feature
 from riskpanel.operators.sampling import Sample
-from riskpanel.operators.statements import clean, rejected
 from riskpanel.plans import refresh
 from riskpanel.plans.assembly import preview
 from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES, build_model_table
-from riskpanel.plans.outputs import OutputFolder
-from riskpanel.plans.stores import DELIVERY, LabelStore, StatementStore, accept_label_lines
+from riskpanel.plans.stores import LabelStore, accept_label_lines
 from riskpanel.queries.common import scratch_output, statements
-from riskpanel.sources.inputs import FEED, LABEL_LINES, TEST, TRAIN, read_input, read_spine
+from riskpanel.sources.inputs import LABEL_LINES, TEST, TRAIN, read_input, read_spine
 
 
 def build_train_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +49,17 @@ def preview_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new, late and corrected statements into the stored training statements."""
     output = scratch_output(spark)
-    store = _initial_store(data_dir, output)
-    _apply_feed(data_dir, output, store)
+    store = refresh.open_store(data_dir, output)
+    refresh.apply_feed(data_dir, output, store)
     return store.read()
 
 
 def refresh_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table, merge the feed, and recompute only the customers it affects."""
     output, labels = scratch_output(spark), read_spine(spark, data_dir, TRAIN)
-    store, table = _initial_store(data_dir, output), output.model_table(TRAIN)
+    store, table = refresh.open_store(data_dir, output), output.model_table(TRAIN)
     refresh.refresh_model_table(table, store, labels)
-    _apply_feed(data_dir, output, store)
+    refresh.apply_feed(data_dir, output, store)
     return by_feature(refresh.refresh_model_table(table, store, labels))
 
 
@@ -72,15 +70,3 @@ def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(read_spine(spark, data_dir, TRAIN))
     store.merge(accept_label_lines(lines, output.quarantine(LABEL_LINES)))
     return store.read()
-
-
-def _initial_store(data_dir: str, output: OutputFolder) -> StatementStore:
-    store = StatementStore(output.spark, f"{output.root}/statements")
-    store.load(statements(output.spark, data_dir))
-    return store
-
-
-def _apply_feed(data_dir: str, output: OutputFolder, store: StatementStore) -> None:
-    feed = read_input(output.spark, data_dir, FEED)
-    output.quarantine(FEED).append(rejected(feed, FEED))
-    store.merge(clean(feed, keep=DELIVERY))

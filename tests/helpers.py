@@ -61,6 +61,13 @@ def keyed(table, *key):
     return found
 
 
+def area_under_curve(scores, column="prediction"):
+    """The chance that a defaulter outscores a non-defaulter, from a pandas table."""
+    ranks, positives = scores[column].rank(), scores.target.sum()
+    wins = ranks[scores.target == 1].sum() - positives * (positives + 1) / 2
+    return wins / positives / (len(scores) - positives)
+
+
 def physical_plan(table):
     """The plan that Spark would run, as text."""
     return table._jdf.queryExecution().executedPlan().toString()
