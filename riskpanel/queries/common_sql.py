@@ -18,7 +18,8 @@ IS_VALID = f"(coalesce(customer_id, '') <> '' AND {IS_DATE})"
 REASON = f"""CASE WHEN coalesce(customer_id, '') = '' THEN 'missing_customer'
     WHEN coalesce(s_2, '') = '' THEN 'missing_date' WHEN NOT {IS_DATE} THEN 'bad_date' END"""
 
-WIDENED = "if(isnan(@), NULL, @::DOUBLE) AS @"
+# Not isnan: DuckDB can answer that from Parquet statistics, which leave NaN out.
+WIDENED = "if(isfinite(@), @::DOUBLE, NULL) AS @"
 MISSING_CELLS = " + ".join(f"({column} IS NULL)::INT" for column in VALUES)
 FAMILY_SUMS = {
     family.total: " + ".join(f"coalesce({column}, 0)" for column in family.among(MEASURES))

@@ -11,7 +11,8 @@ from riskpanel.sources.files import Folder
 
 SCHEMA_FILE = "_schema.json"
 
-_DIALECT = {"header": True, "escape": '"'}
+# Quotes are doubled, as other tools expect. Left unset, the last option would swallow NUL bytes.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from riskpanel.layout import CARD_STATEMENTS
 
-ODD_TEXTS = ["", " ", "NA", "null", "a,b", 'say "x"', "A\\", "one\ntwo", "cr\r\nlf", "É", "É", "𝐊"]
+ODD_TEXTS = ["", " ", "NA", "null", "a,b", 'say "x"', "A\\", "one\ntwo", "cr\r\nlf", "É", "E\u0301", "𝐊"]
 ODD_CUSTOMERS = [" padded ", " ", "UPPER", "upper", "with,comma", '"quoted"', "two\nlines", "#x", "Ｚ", "𝐊"]
 BAD_DATES = [
     None,

@@ -12,9 +12,9 @@ ROWS = 90_000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows have one key and a tenth have none; the other keys are small."""
+    """A third of the rows have one key and a sixth have none; the other keys are small."""
     return spark.range(ROWS, numPartitions=16).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 'pooled' WHEN id % 7 > 0 THEN string(id % 5000) END AS key",
+        "CASE WHEN id % 3 = 0 THEN 'pooled' WHEN id % 4 > 0 THEN string(id % 5000) END AS key",
         "xxhash64(id) AS turn",
         "if(id % 11 = 0, NULL, id % 100) AS amount",
     )

@@ -1,5 +1,6 @@
 """Files and tables: exact round trips, atomic publication and scratch space."""
 
+import csv
 import os
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from riskpanel.sources.tables import COMPACT_AFTER, KeyedTable, Table
 from tests import helpers
 from tests.made_up_tables import ODD_CUSTOMERS, ODD_TEXTS
 
-AWKWARD_TEXT = st.text('a ,"\\\r\n\t#\x00﻿é', max_size=6)
+AWKWARD_TEXT = st.text('a ,"\\\r\n\t#\x00\ufeffé', max_size=6)
 
 
 def pairs(spark, **values):
@@ -40,6 +41,14 @@ def test_a_one_column_csv_keeps_blank_looking_values(spark, tmp_path):
     helpers.assert_same_rows(read_csv(spark, f"{tmp_path}/ids.csv").collect(), rows)
 
 
+def test_other_tools_can_read_the_csv(spark, tmp_path):
+    rows = [[str(at), text] for at, text in enumerate([*ODD_TEXTS, '""', '"\\"'])]
+    write_csv(small_table(spark, rows, "id string, text string").coalesce(1), f"{tmp_path}/out")
+    [file] = tmp_path.glob("out/*.csv")
+    with file.open(newline="", encoding="utf-8") as lines:
+        assert list(csv.reader(lines)) == [["id", "text"], *rows]
+
+
 def test_delivered_labels_are_read_from_csv_and_must_fit_their_schema(spark, tmp_path):
     file = tmp_path / "train_labels.csv"
     file.write_text("customer_ID,target\r\n007,1\r\nNA,0\r\n")
@@ -83,23 +92,25 @@ def test_upserts_insert_replace_and_delete_across_a_compaction(spark, tmp_path):
     assert table.upserted_since(table.versions.current().number) is None
 
 
-def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
-    (tmp_path / "not ours").mkdir()
-    with helpers.settings(spark, {scratch.SHARED_FOLDER_SETTING: tmp_path}), scratch.scratch_scope():
-        [stored] = run_together(spark, [lambda: scratch.materialize(pairs(spark, a=1))])
-        assert all(str(tmp_path) in file for file in stored.inputFiles())
-        assert len(Folder(spark, tmp_path).names()) == 2
-    assert Folder(spark, tmp_path).names() == ["not ours"]
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    shared = Folder(spark, scratch.shared_folder(spark))
+    outside = scratch.materialize(pairs(spark, a=1))
+    before = shared.names()
+    with scratch.scratch_scope():
+        run_together(spark, [lambda: scratch.materialize(outside)])
+        assert len(shared.names()) == len(before) + 1
+    assert shared.names() == before
+    assert outside.count() == 1
 
 
-def test_a_rolling_table_keeps_only_its_latest_state(spark, tmp_path):
-    with helpers.settings(spark, {scratch.SHARED_FOLDER_SETTING: tmp_path}):
-        with scratch.RollingTable(spark) as rolling:
-            state = pairs(spark, a=1)
-            for _ in range(3):
-                state = rolling.advance(state.withColumn("value", F.col("value") * 2))
-            assert (state.first().value, len(os.listdir(tmp_path))) == (8, 1)
-        assert not os.listdir(tmp_path)
+def test_a_rolling_table_keeps_only_its_latest_state(spark):
+    shared = Folder(spark, scratch.shared_folder(spark))
+    before, state = shared.names(), pairs(spark, a=1)
+    with scratch.RollingTable(spark) as rolling:
+        for _ in range(3):
+            state = rolling.advance(state.withColumn("value", F.col("value") * 2))
+        assert (state.first().value, len(shared.names())) == (8, len(before) + 1)
+    assert shared.names() == before
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -107,3 +118,5 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert scratch.shared_folder(named) == "hdfs:///shared"
