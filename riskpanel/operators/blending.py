@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import columns_of
+from riskpanel.functions.rowwise import add_up, columns_of
 from riskpanel.functions.statistics import COMBINABLE
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
-from riskpanel.operators.ranking import STANDARD_RULE, MetricRule, ranking_metric, scored
+from riskpanel.operators.ranking import (
+    STANDARD_RULE,
+    MetricRule,
+    ranking_metric,
+    scored,
+    with_short_ids,
+)
 from riskpanel.sources.reports import small_table
 from riskpanel.sources.scratch import materialize
 
 MODEL = "model_name"
 
+# Each model becomes a column. A table with more names than this holds something else.
+MAX_MODELS = 1000
+
 # Probabilities are added as whole points, so that ties don't depend on the order of additions.
 _POINTS_PER_UNIT = 1_000_000
 
@@ -37,28 +47,36 @@ def greedy_blend(scores: DataFrame, steps: int = 10, rule: MetricRule = STANDARD
     picks is its weight. One ranking job per step tries all models. There is one row per step, and
     none if the customers lack a class.
     """
-    points = materialize(_points_by_model(scores))
-    picks: Counter[str] = Counter()
-    history = []
-    for step in range(1, steps + 1):
-        total = sum(F.col("points")[model] * times for model, times in picks.items())
-        trials = points.select("*", F.explode("points").alias(MODEL, "added")).select(
-            MODEL, CUSTOMER, TARGET, (F.col("added") + total).cast("double").alias(PREDICTION)
-        )
-        metrics = dict(ranking_metric(trials, [MODEL], rule).select(MODEL, "metric").collect())
-        if not metrics or None in metrics.values():
-            break
-        best = max(metrics.values())
-        pick = min(model for model, metric in metrics.items() if metric >= best - _TIE)
-        picks[pick] += 1
-        history.append((step, pick, picks[pick], metrics[pick]))
+    models = sorted(name for [name] in scores.select(MODEL).distinct().take(MAX_MODELS + 1))
+    if len(models) > MAX_MODELS:
+        raise ValueError(f"cannot blend more than {MAX_MODELS} models")
+    history = islice(_greedy_picks(_points(scores, models), models, rule), steps) if models else []
     schema = f"round_no int, {MODEL} string, times_picked bigint, metric double"
     return small_table(scores.sparkSession, history, schema)
 
 
-def _points_by_model(scores: DataFrame) -> DataFrame:
-    models = scores.select(MODEL).distinct().count()
-    entry = f"struct({MODEL}, floor({PREDICTION} * {_POINTS_PER_UNIT}D + 0.5D))"
-    gathered = {TARGET: f"max({TARGET})", "points": f"map_from_entries(collect_list({entry}))"}
-    per_customer = scored(scores).groupBy(CUSTOMER).agg(*columns_of(gathered))
-    return per_customer.where(F.size("points") == models)
+def _points(scores: DataFrame, models: list[str]) -> DataFrame:
+    """One row per fully scored customer, with the column ``points_<n>`` for the n-th model."""
+    points = F.floor(F.col(PREDICTION) * _POINTS_PER_UNIT + 0.5)
+    per_model = [
+        F.max(F.when(F.col(MODEL) == model, points)).alias(f"points_{at}")
+        for at, model in enumerate(models)
+    ]
+    gathered = scored(scores).groupBy(CUSTOMER).agg(F.max(TARGET).alias(TARGET), *per_model)
+    return with_short_ids(materialize(gathered.dropna()))
+
+
+def _greedy_picks(points: DataFrame, models: list[str], rule: MetricRule) -> Iterator[tuple]:
+    picks = [0] * len(models)
+    each_model = f"array({', '.join(f'points_{at}' for at in range(len(models)))})"
+    trials = points.selectExpr("*", f"posexplode({each_model}) AS (trial, added)")
+    for step in count(1):
+        total = add_up([f"{times}D * points_{at}" for at, times in enumerate(picks)])
+        blends = trials.selectExpr("trial", CUSTOMER, TARGET, f"{total} + added AS {PREDICTION}")
+        metrics = dict(ranking_metric(blends, ["trial"], rule).select("trial", "metric").collect())
+        if not metrics or None in metrics.values():
+            return
+        best = max(metrics.values())
+        pick = min(trial for trial, metric in metrics.items() if metric >= best - _TIE)
+        picks[pick] += 1
+        yield step, models[pick], picks[pick], metrics[pick]

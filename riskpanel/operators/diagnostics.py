@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.operators.features import customer_features, statistics_block
-from riskpanel.operators.ranking import STANDARD_RULE, MetricRule, metric_report, scored
+from riskpanel.operators.ranking import (
+    STANDARD_RULE,
+    MetricRule,
+    metric_report,
+    scored,
+    with_short_ids,
+)
 from riskpanel.sources.reports import small_table
 from riskpanel.sources.scratch import materialize
 
@@ -38,7 +44,7 @@ def ranking_power(
 ) -> DataFrame:
     """The metric of ranking labelled customers by one measure's latest value, either way round."""
     latest = customer_features(statements, statistics_block(statements, measures, ["last"]))
-    labelled = materialize(labels.join(latest.hint("merge"), CUSTOMER))
+    labelled = with_short_ids(materialize(labels.join(latest.hint("merge"), CUSTOMER)))
     trials = list(product(measures, _SIGNS))
     values = ", ".join(f"{_SIGNS[direction]}{measure}_last" for measure, direction in trials)
     scores = labelled.selectExpr(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.rowwise import aliased, columns_of, hard_label, share_of
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.operators.ordering import GROUP_SIZE, POSITION, WHOLE_GROUP, Running, with_running
+from riskpanel.sources.scratch import materialize
 
 POOLED = "pooled"
 
@@ -53,6 +54,16 @@ def scored(scores: DataFrame) -> DataFrame:
     return scores.where(f"{PREDICTION} IS NOT NULL AND NOT isnan({PREDICTION})")
 
 
+def with_short_ids(customers: DataFrame) -> DataFrame:
+    """Store a table of one row per customer with each id replaced by its place in id order.
+
+    Ties still fall the same way. Where the rows are ranked many times, that pays for itself: a
+    long id is most of what each ranking would shuffle.
+    """
+    placed = with_running(customers, [], [CUSTOMER], {"_place": POSITION})
+    return materialize(placed.withColumn(CUSTOMER, F.col("_place")).drop("_place"))
+
+
 def ranked(
     scores: DataFrame, group: Sequence[str] = (), rule: MetricRule = STANDARD_RULE
 ) -> DataFrame:
@@ -84,7 +95,7 @@ def score_and_ideal_ranks(scores: DataFrame, group: Sequence[str] = ()) -> DataF
     """Each row's place by score, beside its place in a ranking that puts all defaulters first."""
     keyed = scored(scores).selectExpr("*", f"-{TARGET} AS _defaulters_first")
     ideal = with_running(keyed, group, ["_defaulters_first", CUSTOMER], {"ideal_rank": POSITION})
-    both = ranked(ideal, group)
+    both = ranked(materialize(ideal), group)
     return both.select(*group, CUSTOMER, TARGET, PREDICTION, "score_rank", "ideal_rank")
 
 

@@ -85,9 +85,9 @@ def _sample_groups(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[s
 class Segmented:
     """Rows with a ``SEGMENT`` number that never falls along the order within their group.
 
-    ``heavy`` holds the rows of the groups that span several segments, or is ``None``. They form
-    at most ``MAX_SEGMENTS + MAX_HEAVY_GROUPS`` pairs of group and segment, so a table with one
-    row per pair is safe to broadcast.
+    ``heavy`` holds the rows of the groups that span several segments, or is ``None``. Whatever
+    the data, they form at most ``4 * MAX_SEGMENTS + MAX_HEAVY_GROUPS`` pairs of group and segment,
+    so a table with one row per pair is safe to broadcast.
     """
 
     rows: DataFrame
@@ -121,7 +121,7 @@ def _draw_cuts(rows: DataFrame, key: list[str], heavy: HeavyGroups) -> list[str]
     spacing = max(1, draws // heavy.pieces)
     cuts = F.filter(in_order, lambda _, at: (at + 1) % spacing == 0)
     [texts] = keys.limit(2 * draws).agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()
-    return texts[:MAX_SEGMENTS]
+    return texts
 
 
 def _place_among(cuts: list[str], rows: DataFrame) -> DataFrame:

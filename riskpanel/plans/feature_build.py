@@ -18,12 +18,11 @@ from riskpanel.operators.joins import join_blocks
 from riskpanel.operators.sampling import Sample, exact_sample
 from riskpanel.operators.smoothing import HALF_LIVES, smoothed_summary
 from riskpanel.operators.statements import clean, rejected
-from riskpanel.plans.assembly import load_spine, preview
+from riskpanel.plans.assembly import load_spine
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.session import run_together
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import Split, read_input, read_spine
-from riskpanel.sources.reports import log_rows
 
 log = logging.getLogger(__name__)
 
@@ -141,7 +140,7 @@ def staged_build(
         columns = {name: list(block.features) for name, block in blocks.items()}
         with output.model_table(split).replacing(rows, blocks=columns) as table:
             yield StagedBuild(table, columns, folder)
-    log_rows(log, f"{split.name} model table", preview(table))
+    log.info("published the %s model table, with its blocks in %s", split.name, folder.path)
 
 
 def build_model_table(

@@ -45,9 +45,14 @@ def feed_schema(layout: Layout = CARD_STATEMENTS) -> str:
     return f"feed_id bigint, received_at timestamp_ntz, {statement_schema(layout)}"
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder, with its column names in lower case."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a table, with its column names in lower case."""
+    table = spark.read.parquet(input_path(data_dir, name))
     lowered = [column.lower() for column in table.columns]
     return table if lowered == table.columns else table.toDF(*lowered)
 

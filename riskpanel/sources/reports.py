@@ -20,7 +20,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def log_rows(log: logging.Logger, title: str, report: DataFrame, limit: int = 100) -> None:
-    """Log the first rows of a report at level INFO. Nothing is computed if that level is off."""
-    if log.isEnabledFor(logging.INFO):
-        lines = [report.columns, *report.take(limit)]
-        log.info("%s\n%s", title, "\n".join("\t".join(map(str, line)) for line in lines))
+    """Log the first rows of a report at level INFO."""
+    lines = [report.columns, *report.take(limit)]
+    log.info("%s\n%s", title, "\n".join("\t".join(map(str, line)) for line in lines))

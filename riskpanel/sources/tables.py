@@ -138,5 +138,8 @@ def find_table(spark: SparkSession, path: str) -> DataFrame | None:
     table, folder = Table(spark, path), Folder(spark, path)
     if table.note("kind"):
         return table.read()
-    files = folder.names() if folder.has("_SUCCESS") else [path] if folder.is_file() else []
-    return spark.read.parquet(path) if any(name.endswith(".parquet") for name in files) else None
+    if folder.is_file():
+        is_table = path.endswith(".parquet")
+    else:
+        is_table = folder.matches("*.parquet") and not folder.has("_temporary")
+    return spark.read.parquet(path) if is_table else None

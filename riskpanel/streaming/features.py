@@ -127,9 +127,11 @@ class LatestSmoothed(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if not has_batch(self.history, number):
             self.history.append(batch, batch=number)
-        touched = materialize(batch.select(*self.by_date.key).distinct())
-        statements = lookup_join(self.history.read(), touched, self.by_date.key, "left_semi")
-        self.by_date.upsert(smoothing.summarise(materialize(statements), self.by_date.key, self.series))
+        key = self.by_date.key
+        touched = materialize(batch.select(*key).distinct())
+        recent = self.history.read().where(F.col(DATE) >= touched.agg(F.min(DATE)).scalar())
+        statements = materialize(lookup_join(recent, touched, key, "left_semi"))
+        self.by_date.upsert(smoothing.summarise(statements, key, self.series))
 
         summaries = histories_of(self.by_date.read(), touched)
         chained = smoothing.chain_summaries(summaries, [CUSTOMER], [DATE], self.series)

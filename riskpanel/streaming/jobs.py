@@ -7,8 +7,9 @@ grows with the number of keys; run the jobs with the RocksDB state store, as ``g
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,8 +79,18 @@ class StreamJob(ABC):
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let through only the first row of a stream with each key, however late a copy comes."""
-    return rows.dropDuplicates(list(key))
+    """Let through only the first row of a stream with each key, however late a copy comes.
+
+    On a stream, ``dropDuplicates`` sends every row of a key to one task. Thinning the rows where
+    they are read keeps a pooled account, or a flood of copies, from piling up there.
+    """
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(key)
 
 
 def has_batch(table: Table, number: int) -> bool:
@@ -87,20 +98,20 @@ def has_batch(table: Table, number: int) -> bool:
     return table.note("batch", -1) >= number
 
 
-def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from a stored table, and return the job's result.
+def replay(job: StreamJob, path: str, deliveries: int = 3) -> DataFrame:
+    """Backfill a new job from a stored Parquet table, and return the job's result.
 
     The rows are scattered over several deliveries, in no order of customer or date. The job is
     started once per delivery and ends after it, as it would under a scheduler.
     """
-    folder = Folder(job.spark, job.folder)
+    home, due, inbox = (Folder(job.spark, f"{job.folder}/{name}") for name in ("", "due", "inbox"))
+    rows = job.spark.read.schema(job.schema()).parquet(path)
     delivery = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{job.folder}/due")
-    due = Folder(job.spark, f"{job.folder}/due")
+    rows.withColumn("delivery", delivery).write.parquet(due.path, partitionBy="delivery")
     if not due.names():
         rows.write.parquet(f"{due.path}/empty")
-    Folder(job.spark, f"{job.folder}/inbox").create()
+    inbox.create()
     for name in due.names():
-        folder.rename(f"due/{name}", f"inbox/{name}")
-        job.start(f"{job.folder}/inbox").awaitTermination()
+        home.rename(f"due/{name}", f"inbox/{name}")
+        job.start(inbox.path).awaitTermination()
     return job.read()
