@@ -82,6 +82,10 @@ class Layout:
         """List the measures of the family with this name."""
         return {family.name: family for family in self.families}[name].among(self.measures)
 
+    def with_retired_as_measures(self) -> Layout:
+        """Bring the retired columns back, to study them."""
+        return replace(self, measures=tuple(dict.fromkeys(self.measures + self.retired)), retired=())
+
     def with_measures_from(self, columns: Iterable[str]) -> Layout:
         """Make a measure of every given column that has no other role."""
         taken = {*STATEMENT_KEYS, *self.categoricals, *self.retired}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +47,9 @@ def table_profile(raw: DataFrame, identity: Sequence[str] | None = None) -> Data
 
 def column_profile(raw: DataFrame, layout: Layout = CARD_STATEMENTS) -> DataFrame:
     """One row per value column, retired ones included: how filled, how varied and how large."""
-    retired = tuple(dict.fromkeys(layout.retired))
-    statements = clean(raw, replace(layout, measures=layout.measures + retired, retired=()))
-    numbers, codes = layout.measures + retired, layout.categoricals
+    everything = layout.with_retired_as_measures()
+    statements = clean(raw, everything)
+    numbers, codes = everything.measures, everything.categoricals
     columns = numbers + codes
 
     filled = statements.groupBy(CUSTOMER).agg(

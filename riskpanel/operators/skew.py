@@ -22,7 +22,7 @@ from riskpanel.sources.scratch import materialize
 
 # Session settings, with their defaults: the rows from which a group counts as heavy, and the
 # measured size up to which a lookup table is broadcast.
-HEAVY_ROWS_SETTING, HEAVY_ROWS = "spark.riskpanel.heavyGroupRows", 10_000
+HEAVY_ROWS_SETTING, HEAVY_ROWS = "spark.riskpanel.heavyGroupRows", 25_000
 BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.riskpanel.broadcastBytes", 32 * 2**20
 
 # These bound what is collected and broadcast. A group that misses the list holds under 1/20,000

@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 # The one block that is stored as Parquet; the others are CSV.
 SMOOTHING_BLOCK = "ewm"
 
+_HAS_STATEMENTS = "rec_len_date > 0"
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -97,7 +99,7 @@ class StagedBuild:
         run_together(self.folder.spark, [partial(self._export, name) for name in names])
 
     def _export(self, name: str) -> None:
-        block = self.table.where("rec_len_date > 0").selectExpr(CUSTOMER, *self.blocks[name])
+        block = self.table.where(_HAS_STATEMENTS).selectExpr(CUSTOMER, *self.blocks[name])
         if name == SMOOTHING_BLOCK:
             self.folder.write_parquet_block(name, block)
         else:
@@ -120,25 +122,27 @@ def staged_build(
     spark = output.spark
     raw = read_input(spark, data_dir, split.statements)
     statements = clean(raw, feature_set.layout)
-    if sample is not None:
-        statements = exact_sample(statements, sample)
-
     with output.blocks(split).publish(sampled=sample is not None) as run:
         folder = BlockFolder(spark, run.path)
+        if sample is not None:
+            statements = exact_sample(statements, sample)
+            folder.write_manifest(features.customers(statements))
         quarantine = output.quarantine(split.statements)
         blocks, *_ = run_together(
             spark,
             [
                 lambda: feature_set.blocks(statements),
                 lambda: quarantine.replace(rejected(raw, split.statements)),
-                lambda: folder.write_manifest(features.customers(statements)),
                 lambda: folder.write_spine(split, read_spine(spark, data_dir, split)),
             ],
         )
         spine = load_spine(folder, split, sampled=sample is not None)
-        rows = join_blocks([spine, features.customer_features(statements, *blocks.values())], "full")
+        computed = features.customer_features(statements, *blocks.values())
+        rows = join_blocks([spine, computed], "full")
         columns = {name: list(block.features) for name, block in blocks.items()}
         with output.model_table(split).replacing(rows, blocks=columns) as table:
+            if sample is None:
+                folder.write_manifest(table.where(_HAS_STATEMENTS))
             yield StagedBuild(table, columns, folder)
     log.info("published the %s model table, with its blocks in %s", split.name, folder.path)
 

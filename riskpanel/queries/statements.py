@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, STATEMENT, STATEMENT_KEYS, TARGET
 from riskpanel.operators import estimates, profiles
+from riskpanel.operators.correlations import correlations
 from riskpanel.operators.features import customers
 from riskpanel.operators.joins import histories_of, stack_blocks
 from riskpanel.operators.labels import parse_label_lines
-from riskpanel.operators.statements import rejected, with_family_sums, with_pair_differences
+from riskpanel.operators.statements import clean, rejected, with_family_sums, with_pair_differences
 from riskpanel.plans.exports import SOURCE, export_families
 from riskpanel.plans.stores import accept_label_lines
 from riskpanel.queries.common import scratch_output, statements, statements_by_source
@@ -20,6 +21,7 @@ from riskpanel.sources.inputs import (
     LABEL_LINES,
     SPLITS,
     STATEMENT_SOURCES,
+    TRAIN,
     read_input,
     read_spine,
 )
@@ -69,6 +71,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_blocks({name: profiles.column_profile(rows) for name, rows in raw.items()}, "split")
 
 
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every two numeric columns, retired ones included, to find near copies to drop."""
+    layout = CARD_STATEMENTS.with_retired_as_measures()
+    rows = clean(read_input(spark, data_dir, TRAIN.statements), layout)
+    return correlations(rows, layout.measures)
+
+
 def spine_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find who would enter a model table without features, or without a label or template row."""
     problems = {

@@ -1,5 +1,7 @@
 """What the statement queries return, in DuckDB SQL."""
 
+from itertools import combinations
+
 from riskpanel.layout import CARD_STATEMENTS
 from riskpanel.queries.common_sql import (
     CATEGORICALS,
@@ -84,6 +86,17 @@ COLUMN_PROFILE = union(
     SPLITS,
 )
 
+_CORRELATIONS = ", ".join(
+    f"{{column_name: '{a}', other_column: '{b}', row_count: count({a} + {b}), "
+    f"correlation: nullif(corr({a}, {b}), 'NaN')}}"
+    for a, b in combinations(MEASURES + CARD_STATEMENTS.retired, 2)
+)
+
+COLUMN_CORRELATIONS = f"""
+SELECT unnest([{_CORRELATIONS}], recursive := true)
+FROM {valid("train_statements", _TYPED_RETIRED)}
+"""
+
 SPINE_COVERAGE = " UNION ALL ".join(
     f"""SELECT '{name}' AS split, customer_id,
         if(bool_or(kind = 'listed'), 'no_statements', 'not_listed') AS problem,

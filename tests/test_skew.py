@@ -7,7 +7,7 @@ from riskpanel.operators import ordering, skew
 from riskpanel.operators.ordering import Running, over, with_running
 from tests.helpers import assert_same_table, physical_plan, settings
 
-ROWS = 90_000
+ROWS = 9 * skew.HEAVY_ROWS
 
 
 @pytest.fixture

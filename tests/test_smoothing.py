@@ -13,6 +13,7 @@ from riskpanel.functions.decay import Series, smooth
 from riskpanel.operators import smoothing
 from riskpanel.operators.skew import HEAVY_ROWS_SETTING
 from riskpanel.sources.reports import small_table
+from riskpanel.sources.scratch import materialize
 from tests import helpers
 
 
@@ -55,7 +56,8 @@ def panel(request, spark, histories):
     random.Random(4).shuffle(rows)
     limits = {HEAVY_ROWS_SETTING: request.param, "spark.sql.execution.arrow.maxRecordsPerBatch": 333}
     with helpers.settings(spark, limits):
-        yield small_table(spark, rows, "statement_id long, customer_id string, s_2 date, x double")
+        schema = "statement_id long, customer_id string, s_2 date, x double"
+        yield materialize(small_table(spark, rows, schema))
 
 
 def test_cascade_of_three_half_lives(panel, histories):
