@@ -18,7 +18,15 @@ from riskpanel.plans.feature_build import FeatureSet, build_model_table
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import check_readiness
 from riskpanel.plans.refresh import apply_feed, open_store, refresh_model_table
-from riskpanel.queries import features, model_tables, models, sampling, scorecards, statements, streams
+from riskpanel.queries import (
+    features,
+    model_tables,
+    models,
+    sampling,
+    scorecards,
+    statements,
+    streams,
+)
 from riskpanel.session import get_session
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import SPLITS, TRAIN, Split, read_input, read_spine
@@ -149,7 +157,8 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 def _feature_set(spark: SparkSession, arguments: Arguments, split: Split = TRAIN) -> FeatureSet:
     layout = CARD_STATEMENTS
     if arguments.all_measures:
-        layout = layout.with_measures_from(read_input(spark, arguments.data, split.statements).columns)
+        raw = read_input(spark, arguments.data, split.statements)
+        layout = layout.with_measures_from(raw.columns)
     return FeatureSet(layout, **dict.fromkeys(arguments.add, True))
 
 
@@ -202,7 +211,10 @@ _COMMANDS = {
     "score": (_score, "output --model --seed --hard-labels"),
     "blend": (_blend, "output models --seed"),
     "submit": (_submit, "data output --model --rounds --patience --seed --add --all-measures"),
-    "stream": (_stream, "job inbox folder --every --files-per-batch --data --trained --model --seed"),
+    "stream": (
+        _stream,
+        "job inbox folder --every --files-per-batch --data --trained --model --seed",
+    ),
     "query": (_query, "name data --save"),
 }
 

@@ -84,7 +84,8 @@ class Layout:
 
     def with_retired_as_measures(self) -> Layout:
         """Bring the retired columns back, to study them."""
-        return replace(self, measures=tuple(dict.fromkeys(self.measures + self.retired)), retired=())
+        measures = tuple(dict.fromkeys(self.measures + self.retired))
+        return replace(self, measures=measures, retired=())
 
     def with_measures_from(self, columns: Iterable[str]) -> Layout:
         """Make a measure of every given column that has no other role."""

@@ -58,7 +58,8 @@ class DropoutTrees:
 
     def margin_from(self, earlier: DropoutTrees) -> Column:
         """Update an earlier state's ``margin``, walking only the trees whose weights changed."""
-        changes = [now - then for now, then in zip_longest(self.weights, earlier.weights, fillvalue=0)]
+        weights = zip_longest(self.weights, earlier.weights, fillvalue=0)
+        changes = [now - then for now, then in weights]
         return F.col("margin") + weighted_sum(self.trees, changes, F.col(INPUTS))
 
 
@@ -94,15 +95,14 @@ class DropoutBoosting:
         width = rows.schema[INPUTS].metadata["ml_attr"]["num_attrs"]
         total, positives = rows.selectExpr("count(1)", f"count_if({TARGET} = 1)").first()
         model = stored = DropoutTrees(math.log((positives + 0.5) / (total - positives + 0.5)))
-        margins = rows.select(
-            CUSTOMER, TARGET, vector_to_array(INPUTS).alias(INPUTS), F.lit(model.base).alias("margin")
-        )
+        margins = rows.select(CUSTOMER, TARGET, vector_to_array(INPUTS).alias(INPUTS))
+        margins = margins.withColumn("margin", F.lit(model.base))
         with RollingTable(rows.sparkSession) as saved:
             for done in range(self.rounds):
                 if done % self.redraw_every == 0:
                     if done:
-                        margins = saved.advance(margins.withColumn("margin", model.margin_from(stored)))
-                        stored = model
+                        caught_up = margins.withColumn("margin", model.margin_from(stored))
+                        margins, stored = saved.advance(caught_up), model
                     draw = in_stable_sample(Sample(self.row_share, chance.getrandbits(32)))
                 muted = self._draw_muted(done, chance)
                 margin = model.scaled(muted, 0).margin_from(stored)

@@ -124,7 +124,7 @@ def estimate_cut_threshold(
     """Per group, a prediction that marks the cut to within 0.06% of the total class weight.
 
     Each class is sketched as evenly spaced quantiles that share its weight, and the two lists are
-    merged. A second scan weighs the rows above the threshold exactly. Group values must not be null.
+    merged. A second scan weighs the rows above the threshold exactly. Groups must not be null.
     """
     rows = scored(scores).selectExpr("*", f"{rule.weight_of('1', TARGET)} AS weight")
     shares = ", ".join(f"{step / _QUANTILES}D" for step in range(1, _QUANTILES + 1))

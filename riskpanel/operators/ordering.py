@@ -90,8 +90,8 @@ def leading_rows(
     Spark applies the limit within each input partition before the shuffle, so a heavy group
     sends only ``count`` rows from each.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

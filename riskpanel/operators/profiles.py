@@ -68,7 +68,8 @@ def column_profile(raw: DataFrame, layout: Layout = CARD_STATEMENTS) -> DataFram
         "max_value": "max(value)",
         "mean_value": "sum(value * count) / sum(count)",
     }
-    of_numbers = _value_counts(statements, numbers, "double").groupBy("place").agg(*columns_of(sizes))
+    number_counts = _value_counts(statements, numbers, "double")
+    of_numbers = number_counts.groupBy("place").agg(*columns_of(sizes))
     of_codes = (
         _value_counts(statements, codes, "string")
         .groupBy((F.col("place") + len(numbers)).alias("place"))
@@ -96,7 +97,7 @@ def _value_counts(statements: DataFrame, columns: Sequence[str], kind: str) -> D
 
 
 def spine_coverage(raw: DataFrame, spine: DataFrame) -> DataFrame:
-    """The customers who are listed but have ``no_statements``, or have some and are ``not_listed``."""
+    """Who is listed but has ``no_statements``, and who has some but is ``not_listed``."""
     counts = raw.selectExpr(CUSTOMER, f"{IS_VALID} AS valid").groupBy(CUSTOMER)
     counts = counts.agg(*columns_of({"good": "count_if(valid)", "bad": "count_if(NOT valid)"}))
     compared = counts.join(spine.selectExpr(CUSTOMER, "true AS listed"), CUSTOMER, "full")

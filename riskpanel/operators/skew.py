@@ -110,7 +110,8 @@ def split_into_segments(rows: DataFrame, group: Sequence[str], order: Sequence[s
         key.append("_copy")
         cuts = _draw_cuts(rows, key, heavy)
     placed = _place_among(cuts, rows.withColumns({"_heavy": heavy.member, "_key": F.struct(*key)}))
-    return Segmented(*(part.selectExpr(*columns, SEGMENT) for part in (placed, placed.where("_heavy"))))
+    kept = [*columns, SEGMENT]
+    return Segmented(placed.selectExpr(*kept), placed.where("_heavy").selectExpr(*kept))
 
 
 def _draw_cuts(rows: DataFrame, key: list[str], heavy: HeavyGroups) -> list[str]:

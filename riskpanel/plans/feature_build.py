@@ -29,7 +29,8 @@ log = logging.getLogger(__name__)
 # The one block that is stored as Parquet; the others are CSV.
 SMOOTHING_BLOCK = "ewm"
 
-_HAS_STATEMENTS = "rec_len_date > 0"
+# Tells the rows of a model table that have features from those that only the spine lists.
+HAS_STATEMENTS = "rec_len_date > 0"
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class StagedBuild:
         run_together(self.folder.spark, [partial(self._export, name) for name in names])
 
     def _export(self, name: str) -> None:
-        block = self.table.where(_HAS_STATEMENTS).selectExpr(CUSTOMER, *self.blocks[name])
+        block = self.table.where(HAS_STATEMENTS).selectExpr(CUSTOMER, *self.blocks[name])
         if name == SMOOTHING_BLOCK:
             self.folder.write_parquet_block(name, block)
         else:
@@ -142,7 +143,7 @@ def staged_build(
         columns = {name: list(block.features) for name, block in blocks.items()}
         with output.model_table(split).replacing(rows, blocks=columns) as table:
             if sample is None:
-                folder.write_manifest(table.where(_HAS_STATEMENTS))
+                folder.write_manifest(table.where(HAS_STATEMENTS))
             yield StagedBuild(table, columns, folder)
     log.info("published the %s model table, with its blocks in %s", split.name, folder.path)
 
@@ -175,4 +176,5 @@ def write_smoothing_block(
     name: str = SMOOTHING_BLOCK,
 ) -> None:
     """Add summaries of cascaded smoothing to a block folder, where the assembly finds them."""
-    folder.write_parquet_block(name, smoothed_summary(statements, columns, half_lives, cascade=True))
+    summary = smoothed_summary(statements, columns, half_lives, cascade=True)
+    folder.write_parquet_block(name, summary)

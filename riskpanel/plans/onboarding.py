@@ -26,6 +26,7 @@ def import_statements(
             known = f"nanvl({name}, NULL)" if stored in ("float", "double") else name
             value = f"cast({known} AS {layout.raw_types[name]})"
         columns.append(f"{value} AS {name}")
-    located = raw.selectExpr(*columns, "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    place = "_metadata.file_path AS _file", "_metadata.row_index AS _row"
+    located = raw.selectExpr(*columns, *place)
     numbered = with_running(located, [], ["_file", "_row"], {STATEMENT: POSITION})
     numbered.drop("_file", "_row").write.parquet(destination)

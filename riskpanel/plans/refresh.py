@@ -8,7 +8,7 @@ from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, Layout
 from riskpanel.operators.calendars import reanchor
 from riskpanel.operators.joins import histories_of, join_blocks
 from riskpanel.operators.statements import clean, rejected
-from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet
+from riskpanel.plans.feature_build import HAS_STATEMENTS, STANDARD_FEATURES, FeatureSet
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.stores import DELIVERY, StatementStore
 from riskpanel.sources.inputs import FEED, TRAIN, read_input
@@ -19,7 +19,9 @@ from riskpanel.sources.tables import Table
 STORE_VERSION = "store_version"
 
 
-def open_store(data_dir: str, output: OutputFolder, layout: Layout = CARD_STATEMENTS) -> StatementStore:
+def open_store(
+    data_dir: str, output: OutputFolder, layout: Layout = CARD_STATEMENTS
+) -> StatementStore:
     """The output folder's statement store, loaded from the training statements if it is new."""
     store = StatementStore(output.spark, f"{output.root}/statements")
     if not store.exists():
@@ -37,28 +39,26 @@ def apply_feed(
 
 
 def refresh_model_table(
-    table: Table, store: StatementStore, spine: DataFrame, feature_set: FeatureSet = STANDARD_FEATURES
+    table: Table,
+    store: StatementStore,
+    spine: DataFrame,
+    feature_set: FeatureSet = STANDARD_FEATURES,
 ) -> DataFrame:
     """Make the table equal to a fresh build on the store's statements, and return it.
 
-    The first call builds it. Later ones, with the same spine and features, compute only the
-    customers whose statements changed since: they are inserted, updated, or deleted if they have
-    no statement left and aren't in the spine. Other rows are copied, with their recency measured
-    against the new range of dates. A stopped refresh leaves the earlier table in place, and the
-    next one catches up.
+    The first call builds it. Later ones compute features only for the customers whose statements
+    changed since. They are inserted, updated, or deleted if they have no statement left and aren't
+    in the spine. Other rows are copied, with their recency measured against the new range of dates.
+    A stopped refresh leaves the earlier table in place, and the next one catches up.
     """
-    notes = {STORE_VERSION: store.version()}
-    reflected = table.note(STORE_VERSION)
-    if reflected is None:
-        return table.replace(join_blocks([spine, feature_set.compute(store.read())], "full"), **notes)
-    changed = store.customers_changed_since(reflected)
-    if changed is None:
-        return table.read()
-
+    version, reflected = store.version(), table.note(STORE_VERSION)
     with scratch_scope():
-        changed = materialize(changed)
-        histories = materialize(histories_of(store.read(), changed))
-        listed = spine.join(changed, CUSTOMER, "left_semi")
-        recomputed = materialize(join_blocks([listed, feature_set.compute(histories)], "full"))
-        untouched = table.read().join(changed, CUSTOMER, "left_anti")
-        return table.replace(reanchor(untouched.unionByName(recomputed)), **notes)
+        if reflected is None:
+            features = feature_set.compute(store.read())
+        else:
+            features = table.read().where(HAS_STATEMENTS).drop(*spine.drop(CUSTOMER).columns)
+            changed = materialize(store.customers_changed_since(reflected))
+            histories = materialize(histories_of(store.read(), changed))
+            untouched = features.join(changed, CUSTOMER, "left_anti")
+            features = reanchor(untouched.unionByName(materialize(feature_set.compute(histories))))
+        return table.replace(join_blocks([spine, features], "full"), **{STORE_VERSION: version})

@@ -34,7 +34,9 @@ class StatementStore:
         return self._table.versions.current().number
 
     def load(self, statements: DataFrame) -> None:
-        """Start from clean statements, keeping one of each set of copies."""
+        """Fill a new store with clean statements, keeping one of each set of copies."""
+        if self.exists():
+            raise FileExistsError(f"{self._table.versions.path} already holds statements")
         self._table.replace(
             first_rows(statements, [STATEMENT], [STATEMENT]).selectExpr(
                 "*",
@@ -48,11 +50,13 @@ class StatementStore:
     def merge(self, deliveries: DataFrame) -> None:
         """Apply clean statements that carry the ``DELIVERY`` columns; a row is replaced whole."""
         stored = self._table.read()
-        deliveries = deliveries.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        received_at = F.col("received_at").cast("timestamp_ntz")
+        deliveries = deliveries.withColumn("received_at", received_at)
         newest = first_rows(deliveries, [STATEMENT], [F.desc(column) for column in DELIVERY])
         known = stored.select(STATEMENT, F.struct(*DELIVERY, CUSTOMER, "outcome").alias("old"))
         # Narrowing the store to the delivered ids first spares it a shuffle, unless they are many.
-        known = lookup_join(known, deliveries.select(STATEMENT).distinct(), [STATEMENT], "left_semi")
+        delivered = deliveries.select(STATEMENT).distinct()
+        known = lookup_join(known, delivered, [STATEMENT], "left_semi")
         changes = (
             newest.join(known.hint("merge"), STATEMENT, "left")
             .where("old.feed_id IS NULL OR (received_at, feed_id) > (old.received_at, old.feed_id)")
@@ -68,11 +72,11 @@ class StatementStore:
         """The current statements, with their ``outcome``: kept, inserted or replaced."""
         return self._table.read().drop(*DELIVERY, "previous_customer")
 
-    def customers_changed_since(self, version: int) -> DataFrame | None:
-        """Everyone who gained, lost or had a changed statement; ``None`` if nothing was merged."""
+    def customers_changed_since(self, version: int) -> DataFrame:
+        """Everyone who gained or lost a statement, or had one corrected, after a version."""
         changes = self._table.upserted_since(version)
         if changes is None:
-            return None
+            changes = self._table.read().limit(0)
         owners = F.explode(F.array_compact(F.array(CUSTOMER, "previous_customer")))
         return changes.select(owners.alias(CUSTOMER)).distinct()
 
@@ -85,9 +89,8 @@ class LabelStore:
 
     def load(self, labels: DataFrame) -> None:
         """Start from a table of customers and targets."""
-        self._table.replace(
-            labels.selectExpr(CUSTOMER, f"{TARGET} AS old_target", TARGET, "bigint(NULL) AS line_id")
-        )
+        columns = CUSTOMER, f"{TARGET} AS old_target", TARGET, "bigint(NULL) AS line_id"
+        self._table.replace(labels.selectExpr(*columns))
 
     def merge(self, labels: DataFrame) -> None:
         """Apply labels that carry the ``line_id`` of their delivery."""

@@ -58,7 +58,9 @@ def build_model_tables(
     feature_set: FeatureSet = STANDARD_FEATURES,
 ) -> None:
     """Build the tables that training reads, side by side and without exporting their blocks."""
-    build = partial(build_model_table, data_dir, output, feature_set=feature_set, export_blocks=False)
+    build = partial(
+        build_model_table, data_dir, output, feature_set=feature_set, export_blocks=False
+    )
     run_together(output.spark, [partial(build, split) for split in splits])
 
 
@@ -72,7 +74,9 @@ def train(output: OutputFolder, recipe: Recipe, folds: Sequence[int] | None = No
     fit_folds(stored_training_set(output, recipe), recipe, model_store(output), folds)
 
 
-def cross_validate(output: OutputFolder, recipe: Recipe, hard_labels: bool = False) -> CrossValidation:
+def cross_validate(
+    output: OutputFolder, recipe: Recipe, hard_labels: bool = False
+) -> CrossValidation:
     """Fit and save a recipe's fold models on the stored training table, reusing any saved ones.
 
     Writes the out-of-fold predictions, as 0/1 labels if ``hard_labels`` is set, and the metric of
@@ -95,7 +99,10 @@ def cross_validate(output: OutputFolder, recipe: Recipe, hard_labels: bool = Fal
 
 
 def score_test_table(
-    output: OutputFolder, recipe: Recipe, ensemble: Ensemble | None = None, hard_labels: bool = False
+    output: OutputFolder,
+    recipe: Recipe,
+    ensemble: Ensemble | None = None,
+    hard_labels: bool = False,
 ) -> DataFrame:
     """Score the stored test table, by default with the saved models, and write the predictions.
 
@@ -135,10 +142,12 @@ def blend(output: OutputFolder, recipes: Sequence[Recipe]) -> DataFrame:
     of each. Files that differ in their customers or labels are an error.
     """
     key, names = ["split", CUSTOMER], [f"{recipe.name}_{PREDICTION}" for recipe in recipes]
-    files = {
-        name: stack_blocks({k: read_predictions(output, recipe, k) for k in PREDICTION_FILES}, "split")
-        for name, recipe in zip(names, recipes, strict=True)
-    }
+
+    def both_files(recipe: Recipe) -> DataFrame:
+        by_split = {kind: read_predictions(output, recipe, kind) for kind in PREDICTION_FILES}
+        return stack_blocks(by_split, "split")
+
+    files = dict(zip(names, map(both_files, recipes), strict=True))
     matched = materialize(
         stack_blocks(files, "model")
         .groupBy(*key, TARGET)

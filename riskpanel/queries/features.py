@@ -71,10 +71,11 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer and measure: the latest value, and those on the two statements before the last."""
+    """Per customer and measure: the latest value, and the second and third from the end."""
     rows = statements(spark, data_dir)
     names = {"last": "latest_value", "last_2": "last_2_value", "last_3": "last_3_value"}
-    return by_column(customer_features(rows, features.tail_block(rows, _MEASURES)), _MEASURES, names)
+    wide = customer_features(rows, features.tail_block(rows, _MEASURES))
+    return by_column(wide, _MEASURES, names)
 
 
 def first_statement(spark: SparkSession, data_dir: str) -> DataFrame:

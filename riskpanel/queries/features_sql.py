@@ -97,7 +97,8 @@ NUMERIC_STATS = _per_measure(
 CUSTOM_STATS = _per_customer(
     each(
         f"""count(@) AS @_count, count(DISTINCT @) AS @_nunique, coalesce(sum(@), 0) AS @_sum,
-        stddev_samp(@) AS @_std, {FIRST} AS @_first, {LAST} AS @_last, max(@) - min(@) AS @_range""",
+        stddev_samp(@) AS @_std, {FIRST} AS @_first, {LAST} AS @_last,
+        max(@) - min(@) AS @_range""",
         ["p_2", "b_11", "d_39", "s_16", "r_1"],
     )
 )
@@ -113,7 +114,9 @@ TAIL_VALUES = _per_measure(
     f"{LAST} AS latest_value, {LAST_2} AS last_2_value, {LAST_3} AS last_3_value"
 )
 
-FIRST_STATEMENT = f"SELECT * EXCLUDE (n, statement_no) FROM {numbered(TRAIN)} WHERE statement_no = 1"
+FIRST_STATEMENT = f"""
+SELECT * EXCLUDE (n, statement_no) FROM {numbered(TRAIN)} WHERE statement_no = 1
+"""
 
 _PAIRS = each("@_p_2_ab, @_p_3_ab", CARD_STATEMENTS.pair_measures).split(", ")
 

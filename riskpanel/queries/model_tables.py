@@ -36,8 +36,9 @@ def build_sampled_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_extended_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the widest training table: 312 features, with every optional block switched on."""
     output = scratch_output(spark)
-    table = build_model_table(data_dir, output, TRAIN, feature_set=ALL_FEATURES, export_blocks=False)
-    return by_feature(table)
+    return by_feature(
+        build_model_table(data_dir, output, TRAIN, feature_set=ALL_FEATURES, export_blocks=False)
+    )
 
 
 def preview_model_table(spark: SparkSession, data_dir: str) -> DataFrame:

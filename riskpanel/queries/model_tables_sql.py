@@ -79,7 +79,9 @@ PREVIEW_MODEL_TABLE = f"SELECT * FROM {TRAIN_TABLE} ORDER BY customer_id LIMIT 5
 UPSERT_STATEMENTS = f"""
 WITH initial AS (SELECT DISTINCT * FROM {TRAIN}), newest AS (
     SELECT * EXCLUDE (received_at, feed_id) FROM {valid("statement_feed", "received_at", "feed_id")}
-    QUALIFY row_number() OVER (PARTITION BY statement_id ORDER BY received_at DESC, feed_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY statement_id ORDER BY received_at DESC, feed_id DESC
+    )
 )
 SELECT *, 'kept' AS outcome FROM initial ANTI JOIN newest USING (statement_id)
 UNION ALL

@@ -32,7 +32,8 @@ def approx_sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         exports.export_stable_sample(rows.where(F.col(SOURCE) == source), table, sample)
     delivered = _count(rows, [SOURCE, CUSTOMER]).withColumn("sampled", in_stable_sample(sample))
     written = _count(table.read(), [SOURCE, CUSTOMER], "rows_written")
-    return delivered.join(written.hint("merge"), [SOURCE, CUSTOMER], "left").fillna({"rows_written": 0})
+    compared = delivered.join(written.hint("merge"), [SOURCE, CUSTOMER], "left")
+    return compared.fillna({"rows_written": 0})
 
 
 def shard_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,14 @@ def stable_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark)
     for source in _DELIVERIES:
         stored = exports.add_to_stable_shards(statements(spark, data_dir, source), path, source)
-    return _count(stored, [SOURCE, CUSTOMER, SHARD]).select(SOURCE, CUSTOMER, "statement_count", SHARD)
+    counts = _count(stored, [SOURCE, CUSTOMER, SHARD])
+    return counts.select(SOURCE, CUSTOMER, "statement_count", SHARD)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the labelled customers into five and into four folds that keep the class balance."""
-    return with_stratified_folds(read_spine(spark, data_dir, TRAIN), {"fold_of_5": 5, "fold_of_4": 4})
+    labels = read_spine(spark, data_dir, TRAIN)
+    return with_stratified_folds(labels, {"fold_of_5": 5, "fold_of_4": 4})
 
 
 def _count(rows: DataFrame, group: list[str], name: str = "statement_count") -> DataFrame:

@@ -65,7 +65,9 @@ GROUP BY model_name, cut_percent, total, defaulters
 
 _BY_FOLD = f"(SELECT *, unnest([fold::VARCHAR, 'pooled']) AS fold_name FROM {SCORED})"
 
-CV_SCORES = f"SELECT model_name, fold_name, {REPORT} FROM {metric(_BY_FOLD, 'model_name, fold_name')}"
+CV_SCORES = f"""
+SELECT model_name, fold_name, {REPORT} FROM {metric(_BY_FOLD, "model_name, fold_name")}
+"""
 
 _HARD = f"(SELECT * REPLACE ((prediction > 0.5)::INT AS prediction) FROM {SCORED})"
 
@@ -85,7 +87,8 @@ _WITH_LENGTH = f"""(SELECT *, coalesce(n, 0) AS history_length FROM {SCORED}
     LEFT JOIN (SELECT customer_id, count(*) AS n FROM {TRAIN} GROUP BY ALL) USING (customer_id))"""
 
 METRIC_BY_HISTORY_LENGTH = f"""
-SELECT model_name, history_length, {REPORT} FROM {metric(_WITH_LENGTH, "model_name, history_length")}
+SELECT model_name, history_length, {REPORT}
+FROM {metric(_WITH_LENGTH, "model_name, history_length")}
 """
 
 _LATEST = union(

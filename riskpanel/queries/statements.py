@@ -44,7 +44,8 @@ def quarantine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every line of the delivered label files; store good labels and quarantine bad lines."""
     output, lines = scratch_output(spark), read_input(spark, data_dir, LABEL_LINES)
-    output.table("delivered_labels").replace(accept_label_lines(lines, output.quarantine(LABEL_LINES)))
+    labels = accept_label_lines(lines, output.quarantine(LABEL_LINES))
+    output.table("delivered_labels").replace(labels)
     return parse_label_lines(lines).select("line_id", "file_name", "status", CUSTOMER, TARGET)
 
 
@@ -67,8 +68,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column in both splits, to see what to drop and where the splits differ."""
-    raw = {name: read_input(spark, data_dir, split.statements) for name, split in SPLITS.items()}
-    return stack_blocks({name: profiles.column_profile(rows) for name, rows in raw.items()}, "split")
+    by_split = {
+        name: profiles.column_profile(read_input(spark, data_dir, split.statements))
+        for name, split in SPLITS.items()
+    }
+    return stack_blocks(by_split, "split")
 
 
 def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

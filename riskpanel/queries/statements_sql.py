@@ -51,7 +51,8 @@ TABLE_PROFILE = union(
         (SELECT count(*) FROM (DESCRIBE @)) AS column_count,
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM @)) AS repeated_rows,
         count(DISTINCT customer_id) AS customer_count,
-        (SELECT coalesce(max(n), 0) FROM (SELECT count(customer_id) AS n FROM @ GROUP BY customer_id))
+        (SELECT coalesce(max(n), 0)
+            FROM (SELECT count(customer_id) AS n FROM @ GROUP BY customer_id))
             AS longest_history,
         count(*) FILTER ({IS_VALID}) AS valid_rows,
         min(try_cast(s_2 AS DATE)) FILTER ({IS_VALID}) AS first_date,

@@ -39,6 +39,10 @@ class Folder:
         """Tell whether any entry below the folder matches a glob pattern."""
         return bool(self._fs.globStatus(self._entry(pattern)))
 
+    def size(self, name: str) -> int:
+        """The bytes that an entry holds."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._entry())
@@ -58,7 +62,7 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Write a new small JSON file, which appears whole or not at all."""
-        pending = f"_{name}.pending"
+        pending = f"_pending-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(pending), False)
         try:
             stream.write(json.dumps(content).encode())

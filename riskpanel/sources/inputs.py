@@ -22,7 +22,9 @@ class Split:
 
 
 TRAIN = Split("train", "train_statements", "train_labels", f"{CUSTOMER} string, {TARGET} int")
-TEST = Split("test", "test_statements", "sample_submission", f"{CUSTOMER} string, {PREDICTION} double")
+TEST = Split(
+    "test", "test_statements", "sample_submission", f"{CUSTOMER} string, {PREDICTION} double"
+)
 SPLITS = {split.name: split for split in (TRAIN, TEST)}
 
 FEED = "statement_feed"

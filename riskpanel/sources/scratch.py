@@ -66,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class RollingTable(AbstractContextManager):
-    """The stored state of an iteration. Each step replaces the last, and the final one is removed."""
+    """The stored state of an iteration. Each step replaces the last; the end removes it."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark

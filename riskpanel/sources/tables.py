@@ -10,13 +10,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskpanel.sources.files import Folder
 from riskpanel.sources.versions import Version, VersionedFolder
 
-# A keyed table is rewritten in full once it has this many upserts on top of its last full version.
-COMPACT_AFTER = 8
+# A keyed table is rewritten in full once it has the fewer number of upserts and they take half as
+# much space as its last full version, so that rewriting costs a fixed multiple of upserting. The
+# greater number keeps tiny upserts from piling up.
+FEWEST_UPSERTS, MOST_UPSERTS = 8, 1000
 
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 
@@ -35,7 +36,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether any write has finished."""
-        return self.versions.latest() is not None
+        return self.note("kind") is not None
 
     def note(self, name: str, default: Any = None) -> Any:
         """Look up a note of the latest write."""
@@ -56,24 +57,17 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
     ) -> Iterator[DataFrame]:
         """Write ``rows`` and read them back, but publish them only if the block ends well."""
-        with self._writing(rows, _FULL, notes, partition_by) as version:
+        with self.versions.publish(**notes, kind=_FULL, schema=rows.schema.toDDL()) as version:
+            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
             yield self._scan([version])
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows to an unpartitioned table, leaving the stored files alone."""
-        self._write(rows, _ADDED if self.exists() else _FULL, notes)
-
-    @contextmanager
-    def _writing(
-        self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str] = ()
-    ) -> Iterator[Version]:
-        with self.versions.publish(**notes, kind=kind, schema=rows.schema.jsonValue()) as version:
-            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
-            yield version
+        self._add(rows, _ADDED if self.exists() else _FULL, notes)
 
-    def _write(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> Version:
-        with self._writing(rows, kind, notes) as version:
-            return version
+    def _add(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> None:
+        with self.versions.publish(**notes, kind=kind, schema=rows.schema.toDDL()) as version:
+            rows.write.parquet(version.path)
 
     def _live(self) -> list[Version]:
         """The last full version, followed by the later ones."""
@@ -85,8 +79,8 @@ class Table:
         raise FileNotFoundError(f"no table has been published in {self.versions.path}")
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].notes["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        reader = self.spark.read.schema(versions[-1].notes["schema"])
+        return reader.parquet(*(version.path for version in versions))
 
 
 class KeyedTable(Table):
@@ -102,13 +96,12 @@ class KeyedTable(Table):
         stored = self._scan([full])
         if not upserts:
             return stored
-        changes = stack(self._scan([v]).withColumn("_version", F.lit(v.number)) for v in upserts)
+        changes = self._scan(upserts)
+        untouched = stored.join(changes, self.key, "left_anti")
         if len(upserts) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        untouched = stored.join(self._scan(upserts), self.key, "left_anti")
-        changed = changes.where("NOT _deleted").select(*stored.columns)
-        return changed.unionByName(untouched)
+            newest = F.max("_order").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_newest", newest).where("_order = _newest")
+        return changes.where("NOT _deleted").selectExpr(*stored.columns).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None, **notes: Any) -> None:
         """Insert or replace ``rows`` by key.
@@ -116,27 +109,33 @@ class KeyedTable(Table):
         If ``scope`` is given, it lists once each key that was recomputed. Those of its keys that
         have no row in ``rows`` are deleted.
         """
-        if not self.exists():
-            self._write(rows, _FULL, notes)
+        latest = self.versions.latest()
+        if latest is None:
+            self._add(rows, _FULL, notes)
             return
         changes = rows.withColumn("_deleted", F.lit(False))
         if scope is not None:
             changes = scope.join(changes, self.key, "left").fillna({"_deleted": True})
-        self._write(changes, _CHANGED, notes)
-        if len(self._live()) > COMPACT_AFTER:
-            self._write(self.read(), _FULL, notes)
+        self._add(changes.withColumn("_order", F.lit(latest.number)), _CHANGED, notes)
+
+        full, *upserts = self._live()
+        outgrown = 2 * sum(upsert.size for upsert in upserts) >= full.size
+        if len(upserts) >= (FEWEST_UPSERTS if outgrown else MOST_UPSERTS):
+            self._add(self.read(), _FULL, notes)
 
     def upserted_since(self, number: int) -> DataFrame | None:
         """All rows upserted after a version number, or ``None`` if there was no upsert."""
         later = takewhile(lambda version: version.number > number, self.versions.committed())
         upserts = [version for version in later if version.notes["kind"] == _CHANGED]
-        return self._scan(upserts).where("NOT _deleted").drop("_deleted") if upserts else None
+        if not upserts:
+            return None
+        return self._scan(upserts).where("NOT _deleted").drop("_deleted", "_order")
 
 
 def find_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a published table, a Parquet file or a finished Parquet folder; else ``None``."""
     table, folder = Table(spark, path), Folder(spark, path)
-    if table.note("kind"):
+    if table.exists():
         return table.read()
     if folder.is_file():
         is_table = path.endswith(".parquet")

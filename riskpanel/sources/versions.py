@@ -25,11 +25,12 @@ _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """One run's subfolder, with the notes that its commit file holds."""
+    """One run's subfolder, with the notes and the size in bytes that its commit file holds."""
 
     number: int
     path: str
     notes: dict[str, Any]
+    size: int = 0
 
 
 class VersionedFolder:
@@ -38,6 +39,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._known: dict[str, Version] = {}
 
     def _started(self) -> list[tuple[int, str]]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
@@ -47,8 +49,11 @@ class VersionedFolder:
         """Yield the finished versions, newest first."""
         for number, name in reversed(self._started()):
             commit = f"{name}/{COMMIT_FILE}"
-            if self._folder.has(commit):
-                yield Version(number, f"{self.path}/{name}", self._folder.read_json(commit))
+            if name not in self._known and self._folder.has(commit):
+                content = self._folder.read_json(commit)
+                self._known[name] = Version(number, f"{self.path}/{name}", **content)
+            if name in self._known:
+                yield self._known[name]
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -66,6 +71,6 @@ class VersionedFolder:
         """Give the caller a new version to fill, and commit it unless the caller fails."""
         number = 1 + max((number for number, _ in self._started()), default=0)
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        version = Version(number, f"{self.path}/{name}", notes)
-        yield version
-        self._folder.write_json(f"{name}/{COMMIT_FILE}", version.notes)
+        yield Version(number, f"{self.path}/{name}", notes)
+        content = {"notes": notes, "size": self._folder.size(name)}
+        self._folder.write_json(f"{name}/{COMMIT_FILE}", content)

@@ -136,7 +136,8 @@ class LatestSmoothed(StreamJob):
         summaries = histories_of(self.by_date.read(), touched)
         chained = smoothing.chain_summaries(summaries, [CUSTOMER], [DATE], self.series)
         names = (series.name for series in self.series)
-        self.latest.upsert(chained.select(CUSTOMER, F.col("steps").alias("statement_count"), *names))
+        length = F.col("steps").alias("statement_count")
+        self.latest.upsert(chained.select(CUSTOMER, length, *names))
 
     def read(self) -> DataFrame:
         return self.latest.read()

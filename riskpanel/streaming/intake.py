@@ -56,8 +56,8 @@ class StatementArchive(StreamJob):
         """Every delivery so far, with its ``status``: archived, or the reason why not."""
         keys = ("feed_id", STATEMENT, CUSTOMER)
         good = self.archive.read().selectExpr(*keys, DATE, "'archived' AS status")
-        bad = self.quarantine.read().selectExpr(*keys, f"{PARSED_DATE} AS {DATE}", "reason AS status")
-        return good.unionByName(bad)
+        bad = self.quarantine.read().withColumn(DATE, F.expr(PARSED_DATE))
+        return good.unionByName(bad.selectExpr(*keys, DATE, "reason AS status"))
 
 
 class DailyIntake(StreamJob):
@@ -124,8 +124,9 @@ class CorrectedTotals(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/totals", [CUSTOMER])
 
     def load(self, raw: DataFrame) -> None:
-        """Start from stored raw statements; call this once, before the first batch."""
-        self.statements.load(self._sums(clean(raw, self.layout)))
+        """Start from stored raw statements; call this before the first batch."""
+        if not self.statements.exists():
+            self.statements.load(self._sums(clean(raw, self.layout)))
         notes = {STORE_VERSION: self.statements.version()}
         self.totals.replace(self._total(self.statements.read()), **notes)
 
@@ -137,7 +138,8 @@ class CorrectedTotals(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.statements.merge(batch)
-        changed = materialize(self.statements.customers_changed_since(self.totals.note(STORE_VERSION)))
+        reflected = self.totals.note(STORE_VERSION)
+        changed = materialize(self.statements.customers_changed_since(reflected))
         totals = self._total(histories_of(self.statements.read(), changed))
         self.totals.upsert(totals, scope=changed, **{STORE_VERSION: self.statements.version()})
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,9 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
+            keys = pa.table(batch.select(key)).append_column("_at", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(key)
 

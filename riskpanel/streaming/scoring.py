@@ -96,12 +96,15 @@ class CustomerScores(StreamJob):
             scores = self._score(blocks, histories_of(stored, blocks), table_range)
             self.scores.upsert(scores, anchors=anchors)
         else:
-            self.scores.replace(self._score(self.blocks.read(), stored, table_range), anchors=anchors)
+            scores = self._score(self.blocks.read(), stored, table_range)
+            self.scores.replace(scores, anchors=anchors)
 
     def read(self) -> DataFrame:
         return self.scores.read()
 
-    def _score(self, blocks: DataFrame, own_calendars: DataFrame, table_range: DataFrame) -> DataFrame:
+    def _score(
+        self, blocks: DataFrame, own_calendars: DataFrame, table_range: DataFrame
+    ) -> DataFrame:
         dates = calendars.describe_calendars(own_calendars, table_range)
         shown = {"statement_count": F.col("rec_len_date"), "last_date": F.expr(calendars.LAST_DATE)}
         features = join_blocks([dates.withColumns(shown), blocks], "inner")

@@ -46,7 +46,7 @@ def assert_same_table(actual, expected):
 
 def assert_same_rows(actual, expected):
     """Compare rows in any order, allowing only for floating-point rounding."""
-    actual, expected = sorted(map(tuple, actual), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         wrong = [pair for pair in zip(got, wanted, strict=True) if not _same(*pair)]

@@ -2,6 +2,7 @@
 
 import datetime
 import hashlib
+import math
 import random
 
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 
 from riskpanel.layout import CARD_STATEMENTS
 
-ODD_TEXTS = ["", " ", "NA", "null", "a,b", 'say "x"', "A\\", "one\ntwo", "cr\r\nlf", "É", "E\u0301", "𝐊"]
-ODD_CUSTOMERS = [" padded ", " ", "UPPER", "upper", "with,comma", '"quoted"', "two\nlines", "#x", "Ｚ", "𝐊"]
+ODD_TEXTS = ["", " ", "NA", "null", "a,b", 'say "x"', "A\\", "one\ntwo", "cr\r\nlf"]
+ODD_TEXTS += ["É", "E\u0301", "𝐊", "\0a", "\0b"]
+ODD_CUSTOMERS = [" padded ", " ", "UPPER", "upper", "a,b", '"quoted"', "a\nb", "#x", "Ｚ", "𝐊"]
 BAD_DATES = [
     None,
     "",
@@ -26,24 +28,24 @@ BAD_DATES = [
     "２０２３-03-01",
 ]
 
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "float": pa.float32(), "string": pa.string()}
+_ARROW_TYPES = {"bigint": "int64", "int": "int32", "float": "float32", "string": "string"}
 _STATEMENT_FIELDS = [(name, _ARROW_TYPES[kind]) for name, kind in CARD_STATEMENTS.raw_types.items()]
-_CUSTOMER, _TARGET = ("customer_id", pa.string()), ("target", pa.int32())
+_CUSTOMER, _TARGET = ("customer_id", "string"), ("target", "int32")
 
 SCHEMAS = {
     "train_statements": _STATEMENT_FIELDS,
     "test_statements": _STATEMENT_FIELDS,
-    "statement_feed": [("feed_id", pa.int64()), ("received_at", pa.timestamp("us")), *_STATEMENT_FIELDS],
+    "statement_feed": [("feed_id", "int64"), ("received_at", "timestamp[us]"), *_STATEMENT_FIELDS],
     "train_labels": [_CUSTOMER, _TARGET],
-    "sample_submission": [_CUSTOMER, ("prediction", pa.int32())],
-    "label_lines": [("line_id", pa.int64()), ("file_name", pa.string()), ("line_text", pa.string())],
+    "sample_submission": [_CUSTOMER, ("prediction", "int32")],
+    "label_lines": [("line_id", "int64"), ("file_name", "string"), ("line_text", "string")],
     "cohort_ids": [_CUSTOMER],
     "holdout_scores": [
         _CUSTOMER,
-        ("model_name", pa.string()),
-        ("fold", pa.int32()),
+        ("model_name", "string"),
+        ("fold", "int32"),
         _TARGET,
-        ("prediction", pa.float64()),
+        ("prediction", "float64"),
     ],
 }
 
@@ -72,7 +74,7 @@ def _tables(rng):
         "train_labels": [{"customer_id": name, "target": label} for name, label in labels.items()],
         "sample_submission": [{"customer_id": name} for name in [*others[3:], hex_id(199)]],
         "label_lines": _label_lines(rng),
-        "cohort_ids": [{"customer_id": name} for name in [*known[::4], known[0], None, "", "nobody"]],
+        "cohort_ids": [{"customer_id": name} for name in [*known[::4], known[0], None, "", "?"]],
         "holdout_scores": _scores(rng, labels),
     }
 
@@ -81,10 +83,11 @@ def _statement(rng, number, customer, date):
     row = {"statement_id": number, "customer_id": customer, "s_2": date}
     for column in CARD_STATEMENTS.measures + CARD_STATEMENTS.retired:
         usual = rng.uniform(-1, 2)
-        row[column] = rng.choice([usual, usual, round(usual, 1), None, float("nan"), 0.0, -0.0, 4e4])
+        row[column] = rng.choice([usual, usual, round(usual, 1), None, math.nan, 0.0, -0.0, 4e4])
     for column in CARD_STATEMENTS.categoricals:
         is_text = column in CARD_STATEMENTS.text_categoricals
-        row[column] = rng.choice([None, None, *(ODD_TEXTS if is_text else [-2, -1, 0, 62, 63, 2**30])])
+        codes = ODD_TEXTS if is_text else [-2, -1, 0, 62, 63, 2**30]
+        row[column] = rng.choice([None, None, *codes])
     return row
 
 
@@ -135,8 +138,10 @@ def _feed(rng, train, customers, leaver):
 def _label_lines(rng):
     # The damaged lines are corrupted on purpose.
     good = ["{},{}", '"{}",{}', '"{}","{}"', "{},{}\r"]
-    damaged = ['"{},{}', "{};{}", "{}, {}", "{},{},x", "{},{}\r\r", "{},{}\n", "A{},{}", "{},2{}", "{}"]
-    texts = ["customer_ID,target", "customer_ID,target\r", "customer_id,target", "", "\r", " ", None]
+    damaged = ['"{},{}', "{};{}", "{}, {}", "{},{},x", "{},{}\r\r", "{},{}\n"]
+    damaged += ["A{},{}", "{},2{}", "{}"]
+    texts = ["customer_ID,target", "customer_ID,target\r", "customer_id,target"]
+    texts += ["", "\r", " ", None]
     texts += [
         form.format(hex_id(rng.randrange(35, 50)), rng.randint(0, 1)) for form in good * 8 + damaged
     ]

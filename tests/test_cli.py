@@ -52,6 +52,7 @@ def test_queries_and_streams(spark, odd_data, tmp_path):
     inbox.mkdir()
     shutil.copy(f"{odd_data}/holdout_scores.parquet", inbox)
     assert run("stream", "running-metric", inbox, folder) == 0
-    assert_matches_sql(RunningMetric(spark, folder).read(), streams_sql.STREAM_RANKING_METRIC, odd_data)
+    report = RunningMetric(spark, folder).read()
+    assert_matches_sql(report, streams_sql.STREAM_RANKING_METRIC, odd_data)
     with pytest.raises(SystemExit, match="needs --trained"):
         run("stream", "customer-scores", inbox, folder)

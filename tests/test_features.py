@@ -138,8 +138,8 @@ def test_cleaning_accepts_dates_that_are_already_parsed(raw):
 
 
 def test_unlisted_columns_can_become_measures():
-    layout = CARD_STATEMENTS.with_measures_from(["customer_ID", "S_2", "B_30", "D_88", "P_2", "R_27"])
-    assert layout.measures == ("p_2", "r_27")
+    columns = ["customer_ID", "S_2", "B_30", "D_88", "P_2", "R_27"]
+    assert CARD_STATEMENTS.with_measures_from(columns).measures == ("p_2", "r_27")
 
 
 def test_medians_and_distinct_counts_of_long_histories(spark, as_if_large):

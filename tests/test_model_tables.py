@@ -25,7 +25,8 @@ from tests.helpers import assert_matches_sql, assert_same_rows, assert_same_tabl
 
 
 def block(spark, feature, customers):
-    return small_table(spark, [(name, 1) for name in customers], f"customer_id string, {feature} int")
+    rows = [(name, 1) for name in customers]
+    return small_table(spark, rows, f"customer_id string, {feature} int")
 
 
 def test_a_rerun_after_a_stop_starts_clean_and_its_blocks_add_up(spark, odd_data, tmp_path):
@@ -126,9 +127,9 @@ def test_feed_in_pieces_out_of_order_and_twice_then_one_catch_up(spark, odd_data
 
     afresh = model_tables_sql.model_table(f"({model_tables_sql.UPSERT_STATEMENTS})", "train_labels")
     assert_matches_sql(refresh.refresh_model_table(table, store, labels), afresh, odd_data)
-    published = table.versions.current()
-    refresh.refresh_model_table(table, store, labels)
-    assert table.versions.current() == published
+    flipped = labels.withColumn("target", 1 - F.col("target"))
+    relabelled = f"SELECT * REPLACE (1 - target AS target) FROM {afresh}"
+    assert_matches_sql(refresh.refresh_model_table(table, store, flipped), relabelled, odd_data)
 
 
 def test_label_files_in_reverse_order_and_twice(spark, odd_data, tmp_path):
@@ -149,6 +150,6 @@ def test_import_numbers_statements_in_file_order(spark, tmp_path):
         pq.write_table(pa.table(columns), tmp_path / "raw" / f"{name}.parquet")
     import_statements(spark, f"{tmp_path}/raw", f"{tmp_path}/imported")
     imported = spark.read.parquet(f"{tmp_path}/imported")
-    assert imported.dtypes == [("customer_id", "string"), ("b_30", "int"), ("statement_id", "bigint")]
+    assert imported.schema.toDDL() == "customer_id STRING,b_30 INT,statement_id BIGINT"
     expected = [("part-1", 2, 1), ("part-2", None, 2), ("part-2", 0, 3), ("part-2", 1, 4)]
     assert_same_rows(imported.collect(), expected)

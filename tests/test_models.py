@@ -38,7 +38,8 @@ def table(spark):
         )
         for number, risk in enumerate(rng.random(600))
     ]
-    return small_table(spark, rows, "customer_id string, target int, risk double, noise double, kind string")
+    schema = "customer_id string, target int, risk double, noise double, kind string"
+    return small_table(spark, rows, schema)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,8 @@ def tree_values(tree, rows):
 def test_texts_get_exact_codes_and_unseen_ones_share_another(spark, as_if_large):
     schema = "customer_id string, kind string, size long"
     seen = ["a", "A", "a ", "", None, *["common"] * 60]
-    encoder = Encoder.fit(small_table(spark, [(str(at), t, at) for at, t in enumerate(seen)], schema))
+    earlier = small_table(spark, [(str(at), text, at) for at, text in enumerate(seen)], schema)
+    encoder = Encoder.fit(earlier)
     texts = [*seen, "new", "newer"]
     later = small_table(spark, [(str(at), text, None) for at, text in enumerate(texts)], schema)
     vectors = keyed(encoder.vectors(later), "customer_id")
@@ -86,7 +88,12 @@ def test_fits_do_not_depend_on_the_order_of_input_rows(table, data):
 
 @pytest.mark.parametrize(
     ("losses", "expected"),
-    [([5, 4, 3], (3, 3)), ([5, 4, 4, 4, 1], (2, 4)), ([5, 6, 4, 5], (3, 4)), ([1, 2, 3, 0], (1, 3))],
+    [
+        ([5, 4, 3], (3, 3)),
+        ([5, 4, 4, 4, 1], (2, 4)),
+        ([5, 6, 4, 5], (3, 4)),
+        ([1, 2, 3, 0], (1, 3)),
+    ],
 )
 def test_patience_counts_rounds_without_a_strictly_lower_loss(losses, expected):
     assert early_stop(losses, patience=2) == expected
@@ -112,8 +119,9 @@ def test_scores_after_a_round_equal_those_of_a_shorter_fit(data):
 
 def test_leaves_are_chosen_best_first_and_shrunk(spark):
     labels = [0.0, 1.0, 100.0, 140.0]
-    rows = small_table(spark, [([float(x)], y) for x, y in enumerate(labels)], "x array<double>, label double")
-    grown = DecisionTreeRegressor().fit(rows.select(as_vector(F.col("x"), 1, "features"), "label"))
+    rows = small_table(spark, enumerate(labels), "x double, label double")
+    features = as_vector(F.array("x"), 1, "features")
+    grown = DecisionTreeRegressor().fit(rows.select(features, "label"))
     sums = {leaf: (100 * label, 100.0) for leaf, label in enumerate(labels)}
     tree = keep_best_leaves(grown, [1], sums, max_leaves=3, l2_penalty=2)
     expected = [100 / 202, 100 / 202, 10_000 / 102, 14_000 / 102]
@@ -125,7 +133,9 @@ def test_each_dropout_tree_is_a_penalised_newton_step_from_the_unmuted_ones(spar
         def _draw_muted(self, trees, chance):
             return {0} if trees in (1, 3) else set()
 
-    learner = MutesTheFirst(5, 0.6, max_leaves=4, min_leaf_rows=20, l2_penalty=2, redraw_every=2, max_depth=3)
+    learner = MutesTheFirst(
+        5, 0.6, max_leaves=4, min_leaf_rows=20, l2_penalty=2, redraw_every=2, max_depth=3
+    )
     learner.fit(data.rows, data.rows, seed=1).save(spark, str(tmp_path))
     model = learner.load(spark, str(tmp_path))
     scored = model.score(data.rows).collect()
@@ -145,7 +155,7 @@ def test_each_dropout_tree_is_a_penalised_newton_step_from_the_unmuted_ones(spar
     assert [row.prediction for row in scored] == pytest.approx(final)
 
 
-def test_only_complete_models_for_the_same_data_and_settings_are_reused(spark, table, data, tmp_path):
+def test_only_complete_models_of_the_same_origin_are_reused(spark, table, data, tmp_path):
     recipe, store = Recipe("stumps", STUMPS, folds=3, seed=1), ModelStore(spark, str(tmp_path))
     before = fit_folds(data, recipe, store, folds=[0, 1])
     with pytest.raises(FileNotFoundError, match="stumps_fold2_seed1"):
@@ -166,7 +176,8 @@ def test_only_complete_models_for_the_same_data_and_settings_are_reused(spark, t
 
 
 def test_no_customer_is_scored_by_a_model_that_saw_them(table):
-    unlearnable = training_set(table.select("customer_id", "target", *(F.xxhash64("noise", F.lit(n)).alias(f"n{n}") for n in range(3))), 3, 1)
+    noise = [F.xxhash64("noise", F.lit(number)).alias(f"noise_{number}") for number in range(3)]
+    unlearnable = training_set(table.select("customer_id", "target", *noise), folds=3, seed=1)
     memoriser = Recipe("memoriser", Boosting(rounds=1, learning_rate=0.1, max_depth=20), folds=3)
     ensemble, judge = fit_folds(unlearnable, memoriser), RankingEvaluator("prediction")
     held_out = ensemble.out_of_fold(unlearnable)
@@ -179,7 +190,11 @@ def test_the_metric_drives_mllib_model_selection(data):
     learner = GBTClassifier(featuresCol="inputs", labelCol="target", maxIter=1, seed=1)
     grid = [{learner.maxDepth: 0}, {learner.maxDepth: 2}]
     search = CrossValidator(
-        estimator=learner, estimatorParamMaps=grid, evaluator=RankingEvaluator(), numFolds=3, foldCol="fold"
+        estimator=learner,
+        estimatorParamMaps=grid,
+        evaluator=RankingEvaluator(),
+        numFolds=3,
+        foldCol="fold",
     ).fit(data.rows)
     assert search.bestModel.getMaxDepth() == 2
     assert search.avgMetrics[1] > 0.3

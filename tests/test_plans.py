@@ -41,12 +41,18 @@ def test_row_level_queries_do_not_shuffle_statements(spark, odd_data, query):
 
 @pytest.mark.parametrize("query", [features.first_statement, features.tail_values])
 def test_leading_rows_are_picked_before_the_shuffle(spark, odd_data, query):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", physical_plan(query(spark, odd_data)))
+    plan = physical_plan(query(spark, odd_data))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize(
     "query",
-    [features.statement_timeline, features.ewm_series, scorecards.cv_scores, sampling.stratified_folds],
+    [
+        features.statement_timeline,
+        features.ewm_series,
+        scorecards.cv_scores,
+        sampling.stratified_folds,
+    ],
 )
 def test_every_window_over_a_heavy_group_works_on_segments(spark, odd_data, as_if_large, query):
     windows = re.findall(r"Window \[.*", physical_plan(query(spark, odd_data)))

@@ -29,8 +29,10 @@ def cases(*pairs):
     ]
 
 
-READ_ONLY = cases((statements, statements_sql), (features, features_sql), (scorecards, scorecards_sql))
-BATCH = READ_ONLY + cases((sampling, sampling_sql), (model_tables, model_tables_sql))
+SINGLE_STEP = cases(
+    (statements, statements_sql), (features, features_sql), (scorecards, scorecards_sql)
+)
+BATCH = SINGLE_STEP + cases((sampling, sampling_sql), (model_tables, model_tables_sql))
 
 
 @pytest.mark.parametrize(("query", "sql"), BATCH)
@@ -43,7 +45,7 @@ def test_on_odd_rows_with_split_groups(spark, odd_data, as_if_large, query, sql)
     assert_matches_sql(query(spark, odd_data), sql, odd_data)
 
 
-@pytest.mark.parametrize(("query", "sql"), READ_ONLY)
+@pytest.mark.parametrize(("query", "sql"), SINGLE_STEP)
 def test_on_empty_tables(spark, empty_data, query, sql):
     assert_matches_sql(query(spark, empty_data), sql, empty_data)
 

@@ -75,7 +75,8 @@ def test_an_empty_ranking_has_no_metric(spark):
 
 def test_only_the_order_of_scores_matters(spark, small_data):
     scores = spark.read.parquet(f"{small_data}/holdout_scores.parquet")
-    stretched = scores.withColumn("prediction", F.exp("prediction") * 50 - 70).repartition(5, "fold")
+    shuffled = scores.repartition(5, "fold")
+    stretched = shuffled.withColumn("prediction", F.exp("prediction") * 50 - 70)
     assert_same_table(*(ranking.ranking_metric(t, ["model_name"]) for t in (stretched, scores)))
 
 

@@ -26,7 +26,8 @@ def seven_rows(spark):
 @pytest.fixture(scope="module")
 def delivered(medium_data):
     """Valid rows by source and customer."""
-    counts = f"SELECT '@' AS s, customer_id AS c, count(*) AS n FROM {common_sql.valid('@')} GROUP BY ALL"
+    counts = f"""SELECT '@' AS s, customer_id AS c, count(*) AS n
+        FROM {common_sql.valid("@")} GROUP BY ALL"""
     rows = run_sql(common_sql.union(counts, ["train_statements", "statement_feed"]), medium_data)
     return {(row["s"], row["c"]): row["n"] for row in rows.to_pylist()}
 
@@ -47,7 +48,8 @@ def test_each_shard_gets_a_folder_with_the_chosen_columns(spark, seven_rows, tmp
 
 @pytest.mark.parametrize(("ratio", "customers"), [(0.2, 0), (0.5, 2), (0.99, 3), (1, 4)])
 def test_exact_sample_rounds_down_and_keeps_histories_whole(seven_rows, ratio, customers):
-    drawn = Counter(r.customer_id for r in sampling.exact_sample(seven_rows, Sample(ratio)).collect())
+    rows = sampling.exact_sample(seven_rows, Sample(ratio)).collect()
+    drawn = Counter(row.customer_id for row in rows)
     assert len(drawn) == customers
     assert drawn.items() <= Counter("aaabbcd").items()
 
@@ -122,7 +124,8 @@ def test_customer_estimates_are_within_five_percent(spark, medium_data):
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
 def test_estimated_medians_are_within_one_percent_of_rank(spark, request, tables):
     data = request.getfixturevalue(tables)
-    lists = common_sql.each("list(@ ORDER BY @) FILTER (@ IS NOT NULL) AS @", CARD_STATEMENTS.measures)
+    in_order = "list(@ ORDER BY @) FILTER (@ IS NOT NULL) AS @"
+    lists = common_sql.each(in_order, CARD_STATEMENTS.measures)
     exact = f"SELECT customer_id, count(*) AS n, {lists} FROM {common_sql.TRAIN} GROUP BY ALL"
     rows = keyed(features.approx_customer_medians(spark, data), "customer_id")
     for truth in run_sql(exact, data).to_pylist():

@@ -27,7 +27,7 @@ def largest_segment(segmented):
 def test_no_segment_holds_much_of_the_table(skewed):
     segmented = skew.split_into_segments(skewed, ["key"], ["turn"])
     assert largest_segment(segmented) < skew.HEAVY_ROWS
-    assert {row.key for row in segmented.heavy.select("key").distinct().collect()} == {"pooled", None}
+    assert dict(segmented.heavy.groupBy("key").count().collect()).keys() == {"pooled", None}
 
 
 def test_even_exact_copies_are_split(skewed):

@@ -54,7 +54,10 @@ def panel(request, spark, histories):
         for place, value in enumerate(values)
     ]
     random.Random(4).shuffle(rows)
-    limits = {HEAVY_ROWS_SETTING: request.param, "spark.sql.execution.arrow.maxRecordsPerBatch": 333}
+    limits = {
+        HEAVY_ROWS_SETTING: request.param,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 333,
+    }
     with helpers.settings(spark, limits):
         schema = "statement_id long, customer_id string, s_2 date, x double"
         yield materialize(small_table(spark, rows, schema))
@@ -78,7 +81,8 @@ def test_summaries_by_date_chain_up_to_the_last_value(panel, histories):
     for row in chained.itertuples():
         values = histories[row.customer_id]
         expected = [len(values), by_definition(values, 2)[-1], by_definition(values, 300)[-1]]
-        np.testing.assert_allclose([row.steps, row.xewm2, row.xewm300], expected, rtol=0, atol=1e-11)
+        actual = [row.steps, row.xewm2, row.xewm300]
+        np.testing.assert_allclose(actual, expected, rtol=0, atol=1e-11)
 
 
 @settings(deadline=None, database=None)

@@ -15,7 +15,7 @@ from riskpanel.sources.csv import read_csv, write_csv
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import TRAIN, read_spine
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.tables import COMPACT_AFTER, KeyedTable, Table
+from riskpanel.sources.tables import FEWEST_UPSERTS, KeyedTable, Table
 from tests import helpers
 from tests.made_up_tables import ODD_CUSTOMERS, ODD_TEXTS
 
@@ -74,12 +74,13 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert dict(table.read().collect()) == {"b": 2, "c": 3}
     assert table.note("origin") == "addition"
     assert dict(first.collect()) == {"a": 1}
+    assert all(name.startswith("v") for name in os.listdir(tmp_path))
 
 
 def test_upserts_insert_replace_and_delete_across_a_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["key"]), {"kept": 0, "k0": 0}
     table.upsert(pairs(spark, **expected))
-    for step in range(1, COMPACT_AFTER + 3):
+    for step in range(1, FEWEST_UPSERTS + 3):
         changes, dropped = {"counter": step, f"k{step % 3}": step}, f"k{(step - 1) % 3}"
         scope = pairs(spark, **changes, **{dropped: None}).select("key")
         table.upsert(pairs(spark, **changes), scope, step=step)
@@ -88,10 +89,18 @@ def test_upserts_insert_replace_and_delete_across_a_compaction(spark, tmp_path):
         helpers.assert_same_rows(table.read().collect(), expected.items())
         assert table.note("step") == step
     assert len({os.path.dirname(file) for file in table.read().inputFiles()}) == 3
-    assert table.upserted_since(1).count() == 2 * (COMPACT_AFTER + 2)
+    assert table.upserted_since(1).count() == 2 * (FEWEST_UPSERTS + 2)
     assert table.upserted_since(table.versions.current().number) is None
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    stored = table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "1 AS value"))
+    for step in range(FEWEST_UPSERTS):
+        table.upsert(pairs(spark, counter=step))
+    assert set(stored.inputFiles()) < set(table.read().inputFiles())
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     shared = Folder(spark, scratch.shared_folder(spark))
     outside = scratch.materialize(pairs(spark, a=1))

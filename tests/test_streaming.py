@@ -75,12 +75,15 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, small_data, tmp_path,
     ids=["the last batch moves the latest date", "the last batch is late"],
 )
 def test_streamed_scores_equal_batch_scores(spark, odd_data, tmp_path, conditions):
-    features = materialize(STANDARD_FEATURES.compute(common.statements(spark, odd_data, TEST.statements)))
+    statements = common.statements(spark, odd_data, TEST.statements)
+    features = materialize(STANDARD_FEATURES.compute(statements))
     # This label makes the models depend on recency, which a new latest date changes for everyone.
     labelled = features.selectExpr("*", "int(s_2_last_diff_date > 620 OR p_2_min < -0.8) AS target")
     recipe = replace(DEEP.using(rounds=2, patience=None, max_depth=3), folds=2)
-    columns = ["customer_id", "target", "s_2_last_diff_date", "p_2_min", "d_63_first", "d_64_nunique"]
-    ensemble = fit_folds(training_set(labelled.select(*columns), recipe.folds, recipe.seed), recipe)
+    narrow = labelled.select(
+        "customer_id", "target", "s_2_last_diff_date", "p_2_min", "d_63_first", "d_64_nunique"
+    )
+    ensemble = fit_folds(training_set(narrow, recipe.folds, recipe.seed), recipe)
 
     job = CustomerScores(spark, f"{tmp_path}/job", ensemble)
     deliveries = [run_sql(f"FROM test_statements WHERE {c}", odd_data) for c in conditions]
