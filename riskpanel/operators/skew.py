@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.functions.rowwise import add_up
+from riskpanel.session import SHUFFLE_PARTITIONS
 from riskpanel.sources.scratch import materialize
 
 # Session settings, with their defaults: the rows from which a group counts as heavy, and the
@@ -63,7 +64,7 @@ def find_heavy_groups(rows: DataFrame, group: Sequence[str]) -> HeavyGroups | No
     if not total:
         return None
     partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get(SHUFFLE_PARTITIONS)),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
     )
     pieces = min(math.ceil(4 * total / limit), _SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)

@@ -39,8 +39,8 @@ class Folder:
         """Tell whether any entry below the folder matches a glob pattern."""
         return bool(self._fs.globStatus(self._entry(pattern)))
 
-    def size(self, name: str) -> int:
-        """The bytes that an entry holds."""
+    def size(self, name: str = "") -> int:
+        """The bytes that an entry, or by default the folder itself, holds."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
 
     def create(self) -> None:

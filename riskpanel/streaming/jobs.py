@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskpanel.layout import CARD_STATEMENTS, Layout
+from riskpanel.session import SHUFFLE_PARTITIONS, overridden
 from riskpanel.sources.files import Folder
 from riskpanel.sources.scratch import scratch_scope
 from riskpanel.sources.tables import Table
 
+_BYTES_PER_PARTITION = 2**30
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder.
@@ -52,12 +55,17 @@ class StreamJob(ABC):
         """The job's result after the latest finished batch."""
 
     def start(
-        self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
+        self,
+        inbox: str,
+        files_per_batch: int | None = None,
+        interval: str | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Follow the Parquet files in and below ``inbox``, resuming from the checkpoint.
 
         With an ``interval`` such as "1 minute" the query runs until stopped. Without one it takes
-        in what is there and ends.
+        in what is there and ends. The first start fixes the number of state ``partitions`` for
+        good; by default it is the session's number of shuffle partitions.
         """
         reader = self.spark.readStream.schema(self.schema()).option("recursiveFileLookup", True)
         # By default Spark ignores a file dated a week before the newest one, as copies can be.
@@ -65,14 +73,16 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._handle)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        with overridden(self.spark, {SHUFFLE_PARTITIONS: partitions} if partitions else {}):
+            return writer.start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
         with scratch_scope():
@@ -113,8 +123,10 @@ def replay(job: StreamJob, path: str, deliveries: int = 3) -> DataFrame:
     rows.withColumn("delivery", delivery).write.parquet(due.path, partitionBy="delivery")
     if not due.names():
         rows.write.parquet(f"{due.path}/empty")
+    # Adaptive execution cannot merge state partitions, and each costs files in every batch.
+    partitions = max(job.spark.sparkContext.defaultParallelism, due.size() // _BYTES_PER_PARTITION)
     inbox.create()
     for name in due.names():
         home.rename(f"due/{name}", f"inbox/{name}")
-        job.start(inbox.path).awaitTermination()
+        job.start(inbox.path, partitions=partitions).awaitTermination()
     return job.read()

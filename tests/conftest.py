@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from riskpanel.operators.skew import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
-from riskpanel.session import get_session
+from riskpanel.session import get_session, overridden
 from riskpanel.sources.scratch import SHARED_FOLDER_SETTING
-from tests.helpers import settings
 from tests.made_up_tables import write_tables
 
 
@@ -57,5 +56,5 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     }
-    with settings(spark, tiny_limits):
+    with overridden(spark, tiny_limits):
         yield

@@ -1,28 +1,11 @@
-"""Comparing results, and small conveniences for building inputs."""
+"""Comparing and inspecting results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a folder, and return an Arrow table."""
     with duckdb.connect() as connection:

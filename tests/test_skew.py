@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from riskpanel.operators import ordering, skew
 from riskpanel.operators.ordering import Running, over, with_running
-from tests.helpers import assert_same_table, physical_plan, settings
+from riskpanel.session import overridden
+from tests.helpers import assert_same_table, physical_plan
 
 ROWS = 9 * skew.HEAVY_ROWS
 
@@ -65,9 +66,9 @@ def test_tables_without_heavy_groups_get_a_plain_window(skewed):
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how):
     table = spark.range(3000).selectExpr("if(id = 0, 'pooled', string(id)) AS key", "id AS extra")
     assert "BroadcastHashJoin" in physical_plan(skew.lookup_join(skewed, table, ["key"], how))
-    with settings(spark, {skew.BROADCAST_BYTES_SETTING: 1000}):
+    with overridden(spark, {skew.BROADCAST_BYTES_SETTING: 1000}):
         salted = skew.lookup_join(skewed, table, ["key"], how)
         plan = physical_plan(salted)
         assert "_salt" in plan and "Broadcast" not in plan
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
             assert_same_table(salted, skewed.join(table, "key", how))

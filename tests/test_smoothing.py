@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from riskpanel.functions.decay import Series, smooth
 from riskpanel.operators import smoothing
 from riskpanel.operators.skew import HEAVY_ROWS_SETTING
+from riskpanel.session import overridden
 from riskpanel.sources.reports import small_table
 from riskpanel.sources.scratch import materialize
-from tests import helpers
 
 
 def by_definition(values, half_life):
@@ -58,7 +58,7 @@ def panel(request, spark, histories):
         HEAVY_ROWS_SETTING: request.param,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 333,
     }
-    with helpers.settings(spark, limits):
+    with overridden(spark, limits):
         schema = "statement_id long, customer_id string, s_2 date, x double"
         yield materialize(small_table(spark, rows, schema))
 
