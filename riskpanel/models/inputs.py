@@ -15,7 +15,7 @@ from riskpanel.layout import CUSTOMER, TARGET, require_columns
 from riskpanel.operators.ordering import POSITION, with_running
 from riskpanel.operators.reshape import feature_types
 from riskpanel.operators.sampling import with_stratified_folds
-from riskpanel.operators.skew import lookup_join
+from riskpanel.operators.skew import lookup_join, never_broadcast
 from riskpanel.session import run_together
 from riskpanel.sources.files import Folder
 from riskpanel.sources.scratch import enable_checkpoints, materialize
@@ -150,7 +150,7 @@ def training_set(table: DataFrame, folds: int, seed: int) -> TrainingSet:
         spark,
         [lambda: Encoder.fit(table), lambda: with_stratified_folds(labels, {FOLD: folds}, seed)],
     )
-    rows = dealt.hint("merge").join(encoder.vectors(table), CUSTOMER)
+    rows = never_broadcast(dealt).join(encoder.vectors(table), CUSTOMER)
 
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
     tasks = max(busy, math.ceil(row_count / _MOST_ROWS_PER_TASK))

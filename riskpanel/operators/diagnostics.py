@@ -17,6 +17,7 @@ from riskpanel.operators.ranking import (
     scored,
     with_short_ids,
 )
+from riskpanel.operators.skew import never_broadcast
 from riskpanel.sources.reports import small_table
 from riskpanel.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def metric_by_history_length(
     """The metric among customers with the same number of statements, which may be none."""
     lengths = statements.groupBy(CUSTOMER).agg(F.count(F.lit(1)).alias("history_length"))
     rows = scored(scores).select(*group, CUSTOMER, TARGET, PREDICTION)
-    joined = rows.join(lengths.hint("merge"), CUSTOMER, "left").fillna({"history_length": 0})
+    joined = rows.join(never_broadcast(lengths), CUSTOMER, "left").fillna({"history_length": 0})
     return metric_report(materialize(joined), [*group, "history_length"], rule)
 
 
@@ -44,7 +45,7 @@ def ranking_power(
 ) -> DataFrame:
     """The metric of ranking labelled customers by one measure's latest value, either way round."""
     latest = customer_features(statements, statistics_block(statements, measures, ["last"]))
-    labelled = with_short_ids(materialize(labels.join(latest.hint("merge"), CUSTOMER)))
+    labelled = with_short_ids(materialize(labels.join(never_broadcast(latest), CUSTOMER)))
     trials = list(product(measures, _SIGNS))
     values = ", ".join(f"{_SIGNS[direction]}{measure}_last" for measure, direction in trials)
     scores = labelled.selectExpr(

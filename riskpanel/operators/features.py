@@ -27,6 +27,7 @@ from riskpanel.layout import (
 from riskpanel.operators import holistic
 from riskpanel.operators.joins import check_distinct_features
 from riskpanel.operators.ordering import first_rows, leading_rows
+from riskpanel.operators.skew import never_broadcast
 from riskpanel.operators.statements import available_differences
 
 # A statistic is a built-in name, or a name with a function from a column to an aggregate.
@@ -73,7 +74,7 @@ def customer_features(statements: DataFrame, *blocks: Block) -> DataFrame:
     tables.sort(key=lambda table: len(table.columns))
     joined = tables[0] if tables else customers(statements)
     for table in tables[1:]:
-        joined = joined.join(table.hint("merge"), CUSTOMER)
+        joined = joined.join(never_broadcast(table), CUSTOMER)
     return joined.selectExpr(CUSTOMER, *features)
 
 

@@ -61,10 +61,13 @@ def with_running(
     if segmented.heavy is None:
         return windowed.drop(SEGMENT)
 
+    # The totals have one row per segment, so even a whole table's may share one partition. Saying
+    # so keeps Spark from warning about an unpartitioned window.
+    same_group = group or [f"{SEGMENT} >= 0"]
     totals, carried, combined = {}, {}, {}
     for name, spec in wanted.items():
         carry, whole = f"_carried_{name}", spec.frame == WHOLE_GROUP
-        window = over(group, [SEGMENT], WHOLE_GROUP if whole else BEFORE_ROW)
+        window = over(same_group, [SEGMENT], WHOLE_GROUP if whole else BEFORE_ROW)
         totals[name] = f"{spec.function}({spec.value})"
         carried[carry] = f"{spec.function}({name}) {window}"
         template = "coalesce({0}, {1})" if whole else _COMBINE[spec.function]

@@ -68,7 +68,7 @@ def find_heavy_groups(rows: DataFrame, group: Sequence[str]) -> HeavyGroups | No
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
     )
     pieces = min(math.ceil(4 * total / limit), _SEGMENTS_PER_PARTITION * partitions, MAX_SEGMENTS)
-    return HeavyGroups(F.expr(member), total, pieces)
+    return HeavyGroups(F.expr(member), total, max(pieces, 2))
 
 
 def _sample_groups(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[str, int]:
@@ -142,6 +142,11 @@ def _place_among(cuts: list[str], rows: DataFrame) -> DataFrame:
     return rows
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that no low estimate gets it broadcast."""
+    return table.hint("merge")
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join possibly skewed ``rows`` to a cheaply read ``table`` that has one row per key.
 
@@ -153,11 +158,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
         return rows.join(F.broadcast(table), key, how)
     heavy = find_heavy_groups(rows, key)
     if heavy is None:
-        return rows.join(table.hint("merge"), key, how)
+        return rows.join(never_broadcast(table), key, how)
     # A retried task gets the same partition number, whereas random salts could move its rows.
     salt = F.when(heavy.member, F.spark_partition_id() % heavy.pieces).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(heavy.member, heavy.pieces - 1).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(salts)).hint("merge")
+    repeated = never_broadcast(table.withColumn("_salt", F.explode(salts)))
     return rows.withColumn("_salt", salt).join(repeated, [*key, "_salt"], how).drop("_salt")
 
 

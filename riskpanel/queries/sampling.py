@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.layout import CUSTOMER
 from riskpanel.operators.sampling import SHARD, Sample, in_stable_sample, with_stratified_folds
+from riskpanel.operators.skew import never_broadcast
 from riskpanel.plans import exports
 from riskpanel.plans.exports import SOURCE
 from riskpanel.queries.common import scratch_output, statements, statements_by_source
@@ -32,7 +33,7 @@ def approx_sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         exports.export_stable_sample(rows.where(F.col(SOURCE) == source), table, sample)
     delivered = _count(rows, [SOURCE, CUSTOMER]).withColumn("sampled", in_stable_sample(sample))
     written = _count(table.read(), [SOURCE, CUSTOMER], "rows_written")
-    compared = delivered.join(written.hint("merge"), [SOURCE, CUSTOMER], "left")
+    compared = delivered.join(never_broadcast(written), [SOURCE, CUSTOMER], "left")
     return compared.fillna({"rows_written": 0})
 
 

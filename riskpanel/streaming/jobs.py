@@ -6,6 +6,7 @@ grows with the number of keys; run the jobs with the RocksDB state store, as ``g
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
@@ -22,6 +23,8 @@ from riskpanel.sources.scratch import scratch_scope
 from riskpanel.sources.tables import Table
 
 _BYTES_PER_PARTITION = 2**30
+_MOST_FILES_PER_BATCH = 10_000
+_ROWS_PER_DEAL = 50
 
 
 class StreamJob(ABC):
@@ -111,20 +114,28 @@ def has_batch(table: Table, number: int) -> bool:
     return table.note("batch", -1) >= number
 
 
-def replay(job: StreamJob, path: str, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from a stored Parquet table, and return the job's result.
+def replay(job: StreamJob, path: str, batches: int = 3) -> DataFrame:
+    """Backfill a new job from a stored Parquet table in several batches, and return its result.
 
-    The rows are scattered over several deliveries, in no order of customer or date. The job is
-    started once per delivery and ends after it, as it would under a scheduler.
+    A table of many files is streamed where it lies. One of too few is first dealt into deliveries,
+    and the job is started once for each and ends after it, as it would under a scheduler.
     """
-    home, due, inbox = (Folder(job.spark, f"{job.folder}/{name}") for name in ("", "due", "inbox"))
-    rows = job.spark.read.schema(job.schema()).parquet(path)
-    delivery = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(deliveries))
+    spark = job.spark
+    rows = spark.read.schema(job.schema()).parquet(path)
+    # Adaptive execution cannot merge state partitions, and each costs files in every batch.
+    partitions = Folder(spark, path).size() // _BYTES_PER_PARTITION
+    partitions = max(partitions, spark.sparkContext.defaultParallelism)
+    files = len(rows.inputFiles())
+    if files >= batches:
+        files_per_batch = min(math.ceil(files / batches), _MOST_FILES_PER_BATCH)
+        job.start(path, files_per_batch, partitions=partitions).awaitTermination()
+        return job.read()
+
+    home, due, inbox = (Folder(spark, f"{job.folder}/{name}") for name in ("", "due", "inbox"))
+    delivery = F.floor(F.monotonically_increasing_id() / _ROWS_PER_DEAL) % batches
     rows.withColumn("delivery", delivery).write.parquet(due.path, partitionBy="delivery")
     if not due.names():
         rows.write.parquet(f"{due.path}/empty")
-    # Adaptive execution cannot merge state partitions, and each costs files in every batch.
-    partitions = max(job.spark.sparkContext.defaultParallelism, due.size() // _BYTES_PER_PARTITION)
     inbox.create()
     for name in due.names():
         home.rename(f"due/{name}", f"inbox/{name}")

@@ -17,6 +17,7 @@ from riskpanel.sources.inputs import FEED, SCORES, TEST, TRAIN, read_input
 from riskpanel.sources.scratch import materialize
 from riskpanel.streaming.features import CustomerBlocks, DateFeatures, LatestSmoothed
 from riskpanel.streaming.intake import CorrectedTotals, DailyIntake, StatementArchive
+from riskpanel.streaming.jobs import replay
 from riskpanel.streaming.scoring import CustomerScores, RunningMetric
 from tests.helpers import assert_matches_sql, assert_same_table, run_sql
 
@@ -66,6 +67,14 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, small_data, tmp_path,
     assert_matches_sql(job.read(), sql, small_data)
 
 
+def test_a_table_of_many_files_is_backfilled_without_a_copy(spark, odd_data, tmp_path):
+    table, job = f"{tmp_path}/table", DateFeatures(spark, f"{tmp_path}/job")
+    read_input(spark, odd_data, TRAIN.statements).repartition(5).write.parquet(table)
+    assert_matches_sql(replay(job, table), streams_sql.STREAM_DATE_FEATURES, odd_data)
+    assert job.table.note("batch") == 2
+    assert not (tmp_path / "job" / "inbox").exists()
+
+
 @pytest.mark.parametrize(
     "conditions",
     [
