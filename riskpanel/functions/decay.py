@@ -92,9 +92,8 @@ def smooth_batches(
         yield pa.record_batch([columns[name] for name in names], names=names)
 
 
-def states_before(series: Sequence[Series], order: str, summaries: pd.DataFrame) -> pd.DataFrame:
-    """Add ``PRIOR`` and ``offset``, the state and the rows before each summarised stretch."""
-    summaries = summaries.sort_values(order)
+def states_before(series: Sequence[Series], summaries: pd.DataFrame) -> pd.DataFrame:
+    """Add ``PRIOR`` and ``offset``, the state and the rows before each of consecutive stretches."""
     priors = np.empty((len(summaries), len(series), 2))
     for place, one in enumerate(series):
         mean, weight = np.nan, 0.0

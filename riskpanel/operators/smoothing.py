@@ -146,8 +146,9 @@ def _carry(heavy: DataFrame, order: Sequence[str], stage: Sequence[Series]) -> D
     """The state before each heavy segment. The number of segments is bounded."""
     summaries = chain_summaries(_one_step_summaries(heavy, stage), _STRETCH, order, stage)
     schema = f"{summaries.schema.toDDL()}, {PRIOR} array<double>, offset bigint"
-    add_states = partial(states_before, stage, SEGMENT)
-    carried = summaries.groupBy(CUSTOMER).applyInPandas(lambda rows: add_states(rows), schema)
+    carried = summaries.groupBy(CUSTOMER).applyInPandas(
+        lambda segments: states_before(stage, segments.sort_values(SEGMENT)), schema
+    )
     return carried.select(*_STRETCH, PRIOR, "offset")
 
 

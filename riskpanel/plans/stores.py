@@ -13,6 +13,7 @@ from riskpanel.layout import CUSTOMER, STATEMENT, TARGET
 from riskpanel.operators.labels import parse_label_lines
 from riskpanel.operators.ordering import first_rows
 from riskpanel.operators.skew import lookup_join
+from riskpanel.operators.statements import without_copies
 from riskpanel.sources.tables import KeyedTable, Table
 
 # The feed's columns that order the versions of a statement.
@@ -38,7 +39,7 @@ class StatementStore:
         if self.exists():
             raise FileExistsError(f"{self._table.versions.path} already holds statements")
         self._table.replace(
-            first_rows(statements, [STATEMENT], [STATEMENT]).selectExpr(
+            without_copies(statements).selectExpr(
                 "*",
                 "'kept' AS outcome",
                 "cast(NULL AS timestamp_ntz) AS received_at",
