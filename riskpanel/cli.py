@@ -10,14 +10,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.layout import CARD_STATEMENTS
+from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, TARGET
 from riskpanel.models.recipes import RECIPES, SUBSAMPLED, Recipe
 from riskpanel.operators.sampling import SEED, Sample
-from riskpanel.plans import assembly, onboarding, training
+from riskpanel.plans import assembly, onboarding, refresh, training
 from riskpanel.plans.feature_build import FeatureSet, build_model_table
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import check_readiness
-from riskpanel.plans.refresh import apply_feed, open_store, refresh_model_table
 from riskpanel.queries import (
     features,
     model_tables,
@@ -92,10 +91,13 @@ def _assemble(spark: SparkSession, arguments: Arguments) -> None:
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the statement feed, and bring the train model table up to date."""
     output, feature_set = OutputFolder(spark, arguments.output), _feature_set(spark, arguments)
-    store = open_store(arguments.data, output, feature_set.layout)
-    apply_feed(arguments.data, output, store, feature_set.layout)
-    labels = read_spine(spark, arguments.data, TRAIN)
-    refresh_model_table(output.model_table(TRAIN), store, labels, feature_set)
+    store = refresh.open_store(arguments.data, output, feature_set.layout)
+    refresh.apply_feed(arguments.data, output, store, feature_set.layout)
+    if arguments.label_files:
+        labels = refresh.apply_label_files(arguments.data, output).select(CUSTOMER, TARGET)
+    else:
+        labels = read_spine(spark, arguments.data, TRAIN)
+    refresh.refresh_model_table(output.model_table(TRAIN), store, labels, feature_set)
     print(output.model_table(TRAIN).versions.current().path)
 
 
@@ -142,7 +144,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         job = kind(spark, arguments.folder)
     if kind is CorrectedTotals and not job.totals.exists():
         job.load(read_input(spark, _required(arguments, "data"), TRAIN.statements))
-    job.start(arguments.inbox, arguments.files_per_batch, arguments.every).awaitTermination()
+    pace = arguments.files_per_batch, arguments.every
+    job.start(arguments.inbox, *pace, arguments.partitions).awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -190,6 +193,8 @@ _ARGUMENTS = {
     "--add": {"nargs": "+", "choices": OPTIONAL_BLOCKS, "default": [], "help": "optional blocks"},
     "--all-measures": {"action": "store_true", "help": "treat every unlisted column as a measure"},
     "--no-blocks": {"action": "store_true", "help": "don't export the feature blocks"},
+    "--label-files": {"action": "store_true", "help": "merge the later label files too"},
+    "--partitions": {"type": int, "help": "partitions of the state, fixed by the first start"},
     "--model": {"choices": RECIPES, "default": SUBSAMPLED.name},
     "--rounds": {"type": int, "help": "boosting rounds, instead of the model's full number"},
     "--patience": {"type": int, "help": "stop after this many rounds without a lower loss"},
@@ -205,7 +210,7 @@ _COMMANDS = {
     "import": (_import, "source destination"),
     "build": (_build, "data output --split --sample --seed --add --all-measures --no-blocks"),
     "assemble": (_assemble, "output --split"),
-    "refresh": (_refresh, "data output --add --all-measures"),
+    "refresh": (_refresh, "data output --label-files --add --all-measures"),
     "check": (_check, "output"),
     "train": (_train, "output --model --rounds --patience --seed --hard-labels"),
     "score": (_score, "output --model --seed --hard-labels"),
@@ -213,7 +218,7 @@ _COMMANDS = {
     "submit": (_submit, "data output --model --rounds --patience --seed --add --all-measures"),
     "stream": (
         _stream,
-        "job inbox folder --every --files-per-batch --data --trained --model --seed",
+        "job inbox folder --every --files-per-batch --partitions --data --trained --model --seed",
     ),
     "query": (_query, "name data --save"),
 }

@@ -1 +1 @@
-"""Column expressions. Wide ones are SQL text, which Spark parses in a single call."""
+"""Column expressions: validity, row arithmetic, hashes, statistics and smoothing."""

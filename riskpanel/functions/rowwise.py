@@ -3,24 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from riskpanel.layout import CUSTOMER, Layout
+from riskpanel.functions.compose import add_up
+from riskpanel.layout import Layout
 
 DECISION_THRESHOLD = 0.5
 
 
-def add_up(terms: Sequence[str], zero: str = "0D") -> str:
-    """Add terms as a balanced tree, which keeps the plan shallow for hundreds of columns."""
-    if len(terms) <= 1:
-        return terms[0] if terms else zero
-    half = len(terms) // 2
-    return f"({add_up(terms[:half])} + {add_up(terms[half:])})"
-
-
 def family_sums(layout: Layout) -> dict[str, str]:
     """The sum of each family's measures, by feature name. A missing value counts as 0."""
     return {
@@ -39,12 +28,6 @@ def differences(measures: Iterable[str], payments: Sequence[str]) -> dict[str, s
     return {f"{b}_{p}_ab": f"({b} - {p})" for b in measures for p in payments}
 
 
-def share_of(total: str, share: float) -> str:
-    """A share of a whole number, rounded down exactly: 29% of 100 is 29, not 28.999..."""
-    fraction = Fraction(share).limit_denominator(1_000_000)
-    return f"({total} * {fraction.numerator}L div {fraction.denominator})"
-
-
 def hard_label(probability: str) -> str:
     """1 for a probability strictly above the decision threshold, else 0."""
     return f"int({probability} > {DECISION_THRESHOLD}D)"
@@ -53,28 +36,3 @@ def hard_label(probability: str) -> str:
 def log_loss(target: str, probability: str) -> str:
     """The natural log loss of one prediction, kept finite for a certain but wrong one."""
     return f"-ln(greatest(if({target} = 1, {probability}, 1 - {probability}), 1e-15))"
-
-
-def seeded_digest(seed: int) -> str:
-    """A shuffled order of the customers that any tool with MD5 can reproduce."""
-    return f"md5(concat('{seed:d}:', {CUSTOMER}))"
-
-
-def stable_bucket(buckets: int, salt: str) -> Column:
-    """A number from 0 to ``buckets - 1`` that depends only on the customer and the salt."""
-    return F.pmod(F.xxhash64(F.lit(salt), CUSTOMER), F.lit(buckets))
-
-
-def label_at(labels: Iterable[str], position: str) -> str:
-    """The label at a zero-based position; turns ``posexplode`` positions back into names."""
-    return f"array({', '.join(map(repr, labels))})[{position}]"
-
-
-def aliased(expressions: dict[str, str]) -> list[str]:
-    """Turn expressions by name into a select list."""
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
-def columns_of(expressions: dict[str, str]) -> list[Column]:
-    """Turn expressions by name into columns, for calls such as ``agg`` that take no text."""
-    return [F.expr(expression) for expression in aliased(expressions)]

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import label_at
+from riskpanel.functions.compose import label_at
 from riskpanel.layout import CUSTOMER, TARGET, require_columns
 from riskpanel.operators.ordering import POSITION, with_running
 from riskpanel.operators.reshape import feature_types

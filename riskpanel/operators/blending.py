@@ -8,7 +8,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import add_up, columns_of
+from riskpanel.functions.compose import add_up, columns_of
 from riskpanel.functions.statistics import COMBINABLE
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.operators.ranking import (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased
+from riskpanel.functions.compose import aliased
 from riskpanel.layout import CUSTOMER, DATE, HISTORY_ORDER, STATEMENT, STATEMENT_KEYS, TOO_SHORT
 from riskpanel.operators.ordering import (
     BEFORE_ROW,

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.rowwise import columns_of
+from riskpanel.functions.compose import columns_of
 from riskpanel.sources.reports import small_table
 
 # The sums kept for two columns x and y, over the rows that have both.

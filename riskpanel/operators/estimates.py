@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased, columns_of, share_of
+from riskpanel.functions.compose import aliased, columns_of, share_of
 from riskpanel.layout import CUSTOMER, DATE, PREDICTION, TARGET
 from riskpanel.operators.ordering import UP_TO_ROW, WHOLE_GROUP, over
 from riskpanel.operators.ranking import (

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import add_up, columns_of
+from riskpanel.functions.compose import add_up, columns_of
 from riskpanel.functions.statistics import COMBINABLE, NUMERIC
 from riskpanel.layout import (
     CARD_STATEMENTS,

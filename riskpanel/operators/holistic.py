@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased, columns_of
+from riskpanel.functions.compose import aliased, columns_of
 from riskpanel.layout import CUSTOMER
 from riskpanel.operators.ordering import WHOLE_GROUP, Running, with_running
 from riskpanel.operators.skew import heavy_rows, lookup_join

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased, columns_of
+from riskpanel.functions.compose import aliased, columns_of
 from riskpanel.operators.skew import SEGMENT, split_into_segments
 
 UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"

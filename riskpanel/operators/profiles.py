@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import columns_of, label_at
+from riskpanel.functions.compose import columns_of, label_at
 from riskpanel.functions.validity import IS_VALID
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, Layout
 from riskpanel.operators.statements import clean

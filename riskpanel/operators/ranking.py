@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased, columns_of, hard_label, share_of
+from riskpanel.functions.compose import aliased, columns_of, share_of
+from riskpanel.functions.rowwise import hard_label
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.operators.ordering import GROUP_SIZE, POSITION, WHOLE_GROUP, Running, with_running
 from riskpanel.sources.scratch import materialize

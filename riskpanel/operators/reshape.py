@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.rowwise import label_at
+from riskpanel.functions.compose import label_at
 from riskpanel.layout import CUSTOMER, TARGET
 
 

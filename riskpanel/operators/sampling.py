@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased, seeded_digest, share_of, stable_bucket
+from riskpanel.functions.compose import aliased, share_of
+from riskpanel.functions.hashing import seeded_digest, stable_bucket
 from riskpanel.layout import CUSTOMER, STATEMENT, TARGET
 from riskpanel.operators.features import customers
 from riskpanel.operators.ordering import GROUP_SIZE, POSITION, with_running

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import add_up
+from riskpanel.functions.compose import add_up
 from riskpanel.session import SHUFFLE_PARTITIONS
 from riskpanel.sources.scratch import materialize
 

@@ -12,8 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from riskpanel.functions.compose import aliased, columns_of
 from riskpanel.functions.decay import PRIOR, ROW, Series, smooth_batches, states_before
-from riskpanel.functions.rowwise import aliased, columns_of
 from riskpanel.layout import CUSTOMER, HISTORY_ORDER, STATEMENT, STATEMENT_KEYS, require_columns
 from riskpanel.operators.ordering import UP_TO_ROW, join_segments, over
 from riskpanel.operators.skew import SEGMENT, split_into_segments

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased, columns_of, family_sums, missing_cells
+from riskpanel.functions.compose import aliased, columns_of
+from riskpanel.functions.rowwise import family_sums, missing_cells
 from riskpanel.functions.statistics import COMBINABLE
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, Layout
 from riskpanel.operators.ordering import UP_TO_ROW, over

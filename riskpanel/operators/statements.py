@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions import rowwise
+from riskpanel.functions.compose import aliased
 from riskpanel.functions.validity import IS_VALID, REJECTION_REASON
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT, Layout, require_columns
 from riskpanel.operators.ordering import first_rows
@@ -78,7 +79,7 @@ def without_copies(statements: DataFrame) -> DataFrame:
 
 def with_family_sums(statements: DataFrame, layout: Layout = CARD_STATEMENTS) -> DataFrame:
     """Add the sum of each family's measures to every statement."""
-    return statements.selectExpr("*", *rowwise.aliased(rowwise.family_sums(layout)))
+    return statements.selectExpr("*", *aliased(rowwise.family_sums(layout)))
 
 
 def available_differences(statements: DataFrame, layout: Layout) -> dict[str, str]:
@@ -91,4 +92,4 @@ def available_differences(statements: DataFrame, layout: Layout) -> dict[str, st
 
 def with_pair_differences(statements: DataFrame, layout: Layout = CARD_STATEMENTS) -> DataFrame:
     """Add ``<measure>_<payment>_ab``, the measure minus the payment, to every statement."""
-    return statements.selectExpr("*", *rowwise.aliased(available_differences(statements, layout)))
+    return statements.selectExpr("*", *aliased(available_differences(statements, layout)))

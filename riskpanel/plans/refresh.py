@@ -1,4 +1,4 @@
-"""Keeping a model table in step with a statement store, without rebuilding it."""
+"""Applying later statements and labels, and updating a model table without rebuilding it."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from riskpanel.operators.joins import histories_of, join_blocks
 from riskpanel.operators.statements import clean, rejected
 from riskpanel.plans.feature_build import HAS_STATEMENTS, STANDARD_FEATURES, FeatureSet
 from riskpanel.plans.outputs import OutputFolder
-from riskpanel.plans.stores import DELIVERY, StatementStore
-from riskpanel.sources.inputs import FEED, TRAIN, read_input
+from riskpanel.plans.stores import DELIVERY, LabelStore, StatementStore, accept_label_lines
+from riskpanel.sources.inputs import FEED, LABEL_LINES, TRAIN, read_input, read_spine
 from riskpanel.sources.scratch import materialize, scratch_scope
 from riskpanel.sources.tables import Table
 
@@ -38,6 +38,19 @@ def apply_feed(
     store.merge(clean(feed, layout, keep=DELIVERY))
 
 
+def apply_label_files(data_dir: str, output: OutputFolder) -> DataFrame:
+    """Merge the good label lines into the stored labels, and return those with their outcomes.
+
+    A new store starts from the training labels. Bad lines go to the quarantine.
+    """
+    store = LabelStore(output.spark, f"{output.root}/labels")
+    if not store.exists():
+        store.load(read_spine(output.spark, data_dir, TRAIN))
+    lines = read_input(output.spark, data_dir, LABEL_LINES)
+    store.merge(accept_label_lines(lines, output.quarantine(LABEL_LINES)))
+    return store.read()
+
+
 def refresh_model_table(
     table: Table,
     store: StatementStore,

@@ -88,6 +88,10 @@ class LabelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, [CUSTOMER])
 
+    def exists(self) -> bool:
+        """Tell whether the initial labels have been loaded."""
+        return self._table.exists()
+
     def load(self, labels: DataFrame) -> None:
         """Start from a table of customers and targets."""
         columns = CUSTOMER, f"{TARGET} AS old_target", TARGET, "bigint(NULL) AS line_id"

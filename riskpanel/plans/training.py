@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import add_up, hard_label
+from riskpanel.functions.compose import add_up
+from riskpanel.functions.rowwise import hard_label
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.models.ensemble import Ensemble, ModelStore, fit_folds
 from riskpanel.models.inputs import TrainingSet, training_set

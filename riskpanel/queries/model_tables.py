@@ -13,9 +13,8 @@ from riskpanel.operators.sampling import Sample
 from riskpanel.plans import refresh
 from riskpanel.plans.assembly import preview
 from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES, build_model_table
-from riskpanel.plans.stores import LabelStore, accept_label_lines
 from riskpanel.queries.common import scratch_output, statements
-from riskpanel.sources.inputs import LABEL_LINES, TEST, TRAIN, read_input, read_spine
+from riskpanel.sources.inputs import TEST, TRAIN, read_spine
 
 
 def build_train_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +65,4 @@ def refresh_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later label files into the labels, showing which are new, confirmed or changed."""
-    output, lines = scratch_output(spark), read_input(spark, data_dir, LABEL_LINES)
-    store = LabelStore(spark, f"{output.root}/labels")
-    store.load(read_spine(spark, data_dir, TRAIN))
-    store.merge(accept_label_lines(lines, output.quarantine(LABEL_LINES)))
-    return store.read()
+    return refresh.apply_label_files(data_dir, scratch_output(spark))

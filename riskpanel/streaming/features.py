@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import aliased
+from riskpanel.functions.compose import aliased
 from riskpanel.functions.statistics import COMBINABLE
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT_KEYS, Layout
 from riskpanel.operators import calendars, features, smoothing

@@ -7,7 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.rowwise import columns_of, missing_cells
+from riskpanel.functions.compose import columns_of
+from riskpanel.functions.rowwise import missing_cells
 from riskpanel.functions.validity import IS_VALID, PARSED_DATE
 from riskpanel.layout import CUSTOMER, DATE, STATEMENT
 from riskpanel.operators.joins import histories_of

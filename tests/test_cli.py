@@ -6,7 +6,7 @@ import pytest
 
 from riskpanel.cli import main
 from riskpanel.plans.outputs import OutputFolder
-from riskpanel.queries import scorecards_sql, streams_sql
+from riskpanel.queries import model_tables_sql, scorecards_sql, streams_sql
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.csv import read_csv
 from riskpanel.sources.inputs import TEST, TRAIN
@@ -44,6 +44,13 @@ def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path
     assert table.count() == table.where("own_feature = 1").count() == 11
 
 
+def test_refresh_takes_in_the_feed_and_the_label_files(spark, odd_data, tmp_path):
+    assert run("refresh", odd_data, tmp_path, "--label-files") == 0
+    labels = f"(SELECT customer_id, target FROM ({model_tables_sql.UPSERT_LABELS}))"
+    expected = model_tables_sql.model_table(f"({model_tables_sql.UPSERT_STATEMENTS})", labels)
+    assert_matches_sql(OutputFolder(spark, tmp_path).model_table(TRAIN).read(), expected, odd_data)
+
+
 def test_queries_and_streams(spark, odd_data, tmp_path):
     assert run("query", "cv_scores", odd_data, "--save", tmp_path / "result") == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), scorecards_sql.CV_SCORES, odd_data)
