@@ -83,6 +83,8 @@ def _assemble(spark: SparkSession, arguments: Arguments) -> None:
     split, output = SPLITS[arguments.split], OutputFolder(spark, arguments.output)
     run = output.blocks(split).current()
     folder = BlockFolder(spark, run.path)
+    if not folder.csv_blocks():
+        raise SystemExit(f"the latest {split.name} build exported no blocks")
     spine = assembly.load_spine(folder, split, run.notes["sampled"])
     assembly.assemble_model_table(folder, spine, output.model_table(split))
     print(output.model_table(split).versions.current().path)

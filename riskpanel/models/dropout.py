@@ -90,8 +90,12 @@ class DropoutBoosting:
     skip_drop: float = 0.5
 
     def fit(self, rows: DataFrame, held_out: DataFrame, seed: int) -> DropoutTrees:
-        """Fit on ``rows``. Dropout keeps changing earlier trees, so there is no early stop."""
-        chance = random.Random(seed)
+        """Fit on ``rows``. Dropout keeps changing earlier trees, so there is no early stop.
+
+        Every row's margin is stored whenever rows are redrawn. In between, only the trees that are
+        new or reweighted since then are applied, so a round's cost doesn't grow with the model.
+        """
+        rng = random.Random(seed)
         width = rows.schema[INPUTS].metadata["ml_attr"]["num_attrs"]
         total, positives = rows.selectExpr("count(1)", f"count_if({TARGET} = 1)").first()
         model = stored = DropoutTrees(math.log((positives + 0.5) / (total - positives + 0.5)))
@@ -103,10 +107,10 @@ class DropoutBoosting:
                     if done:
                         caught_up = margins.withColumn("margin", model.margin_from(stored))
                         margins, stored = saved.advance(caught_up), model
-                    draw = in_stable_sample(Sample(self.row_share, chance.getrandbits(32)))
-                muted = self._draw_muted(done, chance)
+                    draw = in_stable_sample(Sample(self.row_share, rng.getrandbits(32)))
+                muted = self._draw_muted(done, rng)
                 margin = model.scaled(muted, 0).margin_from(stored)
-                features = chance.sample(range(width), math.ceil(self.feature_share * width))
+                features = rng.sample(range(width), math.ceil(self.feature_share * width))
                 tree = self._grow(margins.where(draw).withColumn("margin", margin), features, seed)
                 share = 1 / (len(muted) + 1)
                 model = model.scaled(muted, 1 - share).extended(tree, self.learning_rate * share)
@@ -117,11 +121,11 @@ class DropoutBoosting:
         saved = DropoutTrees(**Folder(spark, path).read_json("trees.json"))
         return replace(saved, trees=[[Node(*node) for node in tree] for tree in saved.trees])
 
-    def _draw_muted(self, trees: int, chance: random.Random) -> set[int]:
-        if chance.random() < self.skip_drop:
+    def _draw_muted(self, trees: int, rng: random.Random) -> set[int]:
+        if rng.random() < self.skip_drop:
             return set()
-        count = min(chance.binomialvariate(trees, self.drop_rate), self.max_drop)
-        return set(chance.sample(range(trees), count))
+        count = min(rng.binomialvariate(trees, self.drop_rate), self.max_drop)
+        return set(rng.sample(range(trees), count))
 
     def _grow(self, drawn: DataFrame, features: list[int], seed: int) -> Tree:
         """Fit the Newton steps by least squares, each weighted by its hessian."""

@@ -22,6 +22,7 @@ from riskpanel.functions.rowwise import hard_label
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.operators.ordering import GROUP_SIZE, POSITION, WHOLE_GROUP, Running, with_running
 from riskpanel.sources.scratch import materialize
+from riskpanel.sources.tables import stack
 
 POOLED = "pooled"
 
@@ -187,16 +188,12 @@ def hard_label_report(
     scores: DataFrame, group: Sequence[str] = (), rule: MetricRule = STANDARD_RULE
 ) -> DataFrame:
     """The metric of the scores beside that of their 0/1 labels, and how many rows get a 1."""
-    both_ways = scored(scores).selectExpr(
-        *group,
-        CUSTOMER,
-        TARGET,
-        f"posexplode(array({PREDICTION}, {hard_label(PREDICTION)})) AS (hard, {PREDICTION})",
-    )
-    figures = ranking_metric(both_ways, [*group, "hard"], rule).unionByName(
-        scored(scores).selectExpr(*group, TARGET, f"{hard_label(PREDICTION)} AS label"),
-        allowMissingColumns=True,
+    labelled = scored(scores).selectExpr("*", f"{hard_label(PREDICTION)} AS label")
+    both_ways = labelled.selectExpr(
+        *group, CUSTOMER, TARGET, f"posexplode(array({PREDICTION}, label)) AS (hard, {PREDICTION})"
     )
+    # One aggregation counts the labels and picks up the two metrics, which saves a join.
+    figures = stack([labelled, ranking_metric(both_ways, [*group, "hard"], rule)])
     report = {
         "row_count": "count(label)",
         "flagged": "count_if(label = 1)",

@@ -23,6 +23,7 @@ from riskpanel.plans.outputs import OutputFolder
 from riskpanel.session import run_together
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import Split, read_input, read_spine
+from riskpanel.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +116,7 @@ def staged_build(
     sample: Sample | None = None,
     feature_set: FeatureSet = STANDARD_FEATURES,
 ) -> Iterator[StagedBuild]:
-    """Compute a split's model table, and publish it with its blocks if the block ends well.
+    """Compute a split's model table, and publish it with its blocks unless the caller fails.
 
     Each run starts from an empty block folder of its own. Whatever earlier runs left, finished or
     not, is thereby discarded, and the other split's outputs are never touched.
@@ -123,10 +124,10 @@ def staged_build(
     spark = output.spark
     raw = read_input(spark, data_dir, split.statements)
     statements = clean(raw, feature_set.layout)
-    with output.blocks(split).publish(sampled=sample is not None) as run:
+    with scratch_scope(), output.blocks(split).publish(sampled=sample is not None) as run:
         folder = BlockFolder(spark, run.path)
         if sample is not None:
-            statements = exact_sample(statements, sample)
+            statements = materialize(exact_sample(statements, sample))
             folder.write_manifest(features.customers(statements))
         quarantine = output.quarantine(split.statements)
         blocks, *_ = run_together(

@@ -56,7 +56,7 @@ class Table:
     def replacing(
         self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
     ) -> Iterator[DataFrame]:
-        """Write ``rows`` and read them back, but publish them only if the block ends well."""
+        """Write ``rows`` and read them back, then publish them unless the caller fails."""
         with self.versions.publish(**notes, kind=_FULL, schema=rows.schema.toDDL()) as version:
             rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
             yield self._scan([version])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,11 @@ class CustomerBlocks(StreamJob):
         values = statements.selectExpr(CUSTOMER, f"posexplode({counter.keyed}) AS (place, value)")
         new_values = first_arrivals(values.where("value IS NOT NULL"), values.columns)
         rows = stack([statements.selectExpr("*", *aliased(counter.masks)), new_values])
-        categorical = {
-            name: counter.counts.get(name) or COMBINABLE[statistic].format(column)
-            for column in layout.categoricals
-            for statistic in features.CATEGORICAL_STATISTICS
-            for name in [f"{column}_{statistic}"]
-        }
+        # A stream allows only one aggregation, so the categorical statistics join the numeric one.
+        categorical = {}
+        for column, statistic in product(layout.categoricals, features.CATEGORICAL_STATISTICS):
+            name = f"{column}_{statistic}"
+            categorical[name] = counter.counts.get(name) or COMBINABLE[statistic].format(column)
         return features.customer_features(
             rows,
             Block.of_aggregates(categorical),

@@ -22,6 +22,8 @@ def test_from_raw_tables_to_a_blended_submission(spark, odd_data, tmp_path):
     assert run("check", tmp_path) == 1
     assert run("submit", odd_data, tmp_path, "--rounds", 1) == 0
     assert run("check", tmp_path) == 0
+    with pytest.raises(SystemExit, match="exported no blocks"):
+        run("assemble", tmp_path)
     assert run("train", tmp_path, "--model", "deep", "--rounds", 1) == 0
     assert run("score", tmp_path, "--model", "deep") == 0
     assert run("blend", tmp_path, "subsampled", "deep") == 0

@@ -130,7 +130,7 @@ def test_leaves_are_chosen_best_first_and_shrunk(spark):
 
 def test_each_dropout_tree_is_a_penalised_newton_step_from_the_unmuted_ones(spark, data, tmp_path):
     class MutesTheFirst(DropoutBoosting):
-        def _draw_muted(self, trees, chance):
+        def _draw_muted(self, trees, rng):
             return {0} if trees in (1, 3) else set()
 
     learner = MutesTheFirst(
