@@ -62,10 +62,14 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Write a new small JSON file, which appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file, which appears whole or not at all."""
         pending = f"_pending-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(pending), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(pending, name)
