@@ -153,9 +153,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     The table is broadcast if its measured size allows. Otherwise the heavy keys are salted, and
     only their table rows are repeated. ``how`` is inner, left, left_semi or left_anti.
     """
-    key = list(key)
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join without a broadcast, spreading each heavy key of ``rows`` over many tasks."""
+    key = list(key)
     heavy = find_heavy_groups(rows, key)
     if heavy is None:
         return rows.join(never_broadcast(table), key, how)
