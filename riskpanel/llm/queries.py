@@ -5,18 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.llm import language, sentence_pieces, sharding, token_store
+from riskpanel.llm import (
+    decontamination,
+    language,
+    language_model,
+    near_duplicates,
+    neighbours,
+    sentence_pieces,
+    sharding,
+    token_store,
+    toxicity,
+)
 from riskpanel.llm.documents import DOC_ID, in_fold, tokenizer_file
 from riskpanel.sources.inputs import read_input
 from riskpanel.sources.scratch import scratch_folder
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score all of them."""
+    docs = read_input(spark, data_dir, "documents").withColumn("held_out", in_fold(5, 0))
+    model = toxicity.train(docs.where("NOT held_out"), read_input(spark, data_dir, "labels"))
+    return toxicity.score_toxicity(docs, model).select(DOC_ID, "held_out", "score", "predicted")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents into 64 shards by id, and return them with their slot and shard."""
     assigned = sharding.assign_shards(read_input(spark, data_dir, "documents"), range(64))
     return sharding.write_shards(assigned, f"{scratch_folder(spark)}/shards")
 
 
+def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a language model from six sevenths of the documents, and score all of them."""
+    docs, held_out = read_input(spark, data_dir, "documents"), in_fold(7, 2)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        DOC_ID,
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as wavelet matrices; read back each document's position and checksum."""
     store = token_store.write_token_store(
@@ -36,6 +74,18 @@ def encode_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(DOC_ID, "n_tokens", "ids", "lossless")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id of its class of exact and near copies."""
+    return near_duplicates.duplicate_classes(read_input(spark, data_dir, "documents"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, and which."""
+    docs, benchmark = (read_input(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_contamination(docs, benchmark)
+    return found.select(DOC_ID, "contaminated", "matches")
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn language profiles from three quarters of the documents and apply them to all."""
     docs = read_input(spark, data_dir, "documents").withColumn("held_out", in_fold(4, 2))
