@@ -13,9 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL. Unquoted, a name such as ``a-b`` would be read as a subtraction."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """A text as SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def aliased(expressions: dict[str, str]) -> list[str]:
     """Turn expressions by name into a select list."""
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
 
 
 def columns_of(expressions: dict[str, str]) -> list[Column]:
@@ -39,4 +49,4 @@ def share_of(total: str, share: float) -> str:
 
 def label_at(labels: Iterable[str], position: str) -> str:
     """The label at a zero-based position; turns ``posexplode`` positions back into names."""
-    return f"array({', '.join(map(repr, labels))})[{position}]"
+    return f"array({', '.join(map(text_literal, labels))})[{position}]"

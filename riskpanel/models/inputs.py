@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import label_at
+from riskpanel.functions.compose import label_at, quoted, text_literal
 from riskpanel.layout import CUSTOMER, TARGET, require_columns
 from riskpanel.operators.ordering import POSITION, with_running
 from riskpanel.operators.reshape import feature_types
@@ -62,7 +62,7 @@ class Encoder:
         """Take every column except customer and label as a feature, and number the texts."""
         types = feature_types(table)
         texts = [name for name, kind in types.items() if kind == "string"]
-        by_name = ", ".join(f"'{name}', {name}" for name in texts)
+        by_name = ", ".join(f"{text_literal(name)}, {quoted(name)}" for name in texts)
         cells = f"explode(cast(map({by_name}) AS map<string, string>)) AS (feature, text)"
         counts = table.selectExpr(cells).dropna().groupBy("feature", "text").count()
         coded = with_running(counts, ["feature"], ["count", "text"], {"code": POSITION})
@@ -102,15 +102,18 @@ class Encoder:
 
     def _arrays(self, table: DataFrame, keep: Sequence[str], missing: str) -> DataFrame:
         require_columns(table, self.features)
-        numbers = ", ".join(f"coalesce(nanvl(double({n}), NULL), {missing})" for n in self.numbers)
-        rows = table.selectExpr(CUSTOMER, *keep, *self.texts, f"array({numbers}) AS {INPUTS}")
-        for text in self.texts:
-            own = self.codes.where(F.col("feature") == text)
-            lookup = own.selectExpr(f"text AS {text}", f"code AS _code_{text}")
-            rows = lookup_join(rows, lookup, [text], "left")
+        numbers = ", ".join(
+            f"coalesce(nanvl(double({quoted(name)}), NULL), {missing})" for name in self.numbers
+        )
+        texts = [f"{quoted(name)} AS _text_{at}" for at, name in enumerate(self.texts)]
+        rows = table.selectExpr(CUSTOMER, *keep, *texts, f"array({numbers}) AS {INPUTS}")
+        for at, name in enumerate(self.texts):
+            own = self.codes.where(F.col("feature") == name)
+            lookup = own.selectExpr(f"text AS _text_{at}", f"code AS _code_{at}")
+            rows = lookup_join(rows, lookup, [f"_text_{at}"], "left")
         codes = ", ".join(
-            f"if({text} IS NULL, {missing}, coalesce(_code_{text}, {UNSEEN_CODE}))"
-            for text in self.texts
+            f"if(_text_{at} IS NULL, {missing}, coalesce(_code_{at}, {UNSEEN_CODE}))"
+            for at in range(len(texts))
         )
         return rows.selectExpr(CUSTOMER, *keep, f"concat({INPUTS}, array({codes})) AS {INPUTS}")
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import add_up, columns_of
+from riskpanel.functions.compose import add_up, columns_of, quoted
 from riskpanel.functions.statistics import COMBINABLE, NUMERIC
 from riskpanel.layout import (
     CARD_STATEMENTS,
@@ -75,7 +75,7 @@ def customer_features(statements: DataFrame, *blocks: Block) -> DataFrame:
     joined = tables[0] if tables else customers(statements)
     for table in tables[1:]:
         joined = joined.join(never_broadcast(table), CUSTOMER)
-    return joined.selectExpr(CUSTOMER, *features)
+    return joined.selectExpr(CUSTOMER, *map(quoted, features))
 
 
 def statistics_block(
@@ -92,7 +92,7 @@ def statistics_block(
         name, function = (statistic, None) if isinstance(statistic, str) else statistic
         names.append(name)
         if function is not None:
-            aggregates += [function(F.col(c)).alias(f"{c}_{name}") for c in columns]
+            aggregates += [function(F.col(quoted(c))).alias(f"{c}_{name}") for c in columns]
         elif name in COMBINABLE:
             kind = aggregates if name in NUMERIC else structured
             kind += columns_of({f"{c}_{name}": COMBINABLE[name].format(c) for c in columns})
@@ -108,8 +108,9 @@ def statistics_block(
 
 def family_block(layout: Layout = CARD_STATEMENTS) -> Block:
     """The total of each family's measures over the whole history; never null."""
+    total = NUMERIC["sum"]
     totals = {
-        family.total: add_up([NUMERIC["sum"].format(c) for c in family.among(layout.measures)])
+        family.total: add_up([total.format(quoted(c)) for c in family.among(layout.measures)])
         for family in layout.families
     }
     return Block.of_aggregates(totals)
@@ -117,7 +118,7 @@ def family_block(layout: Layout = CARD_STATEMENTS) -> Block:
 
 def missing_block(layout: Layout = CARD_STATEMENTS, per_column: bool = False) -> Block:
     """``by_cust_id_nan``, the number of missing cells, and optionally ``<column>_col`` for each."""
-    counts = {f"{column}_col": f"(count({DATE}) - count({column}))" for column in layout.values}
+    counts = {f"{c}_col": f"(count({DATE}) - count({quoted(c)}))" for c in layout.values}
     total = {"by_cust_id_nan": add_up(list(counts.values()), zero="0L")}
     return Block.of_aggregates({**counts, **total} if per_column else total)
 
@@ -146,7 +147,7 @@ def tail_block(statements: DataFrame, columns: Sequence[str], too_short: int = T
     recent = leading_rows(statements, [CUSTOMER], newest_first, 3, "_back")
     by_position = {
         f"{column}_last_{back}": (
-            f"if(count(1) < {back}, {too_short}, max({column}) FILTER (WHERE _back = {back}))"
+            f"if(count(1) < {back}, {too_short}, max({quoted(column)}) FILTER (WHERE _back = {back}))"
         )
         for column in columns
         for back in (2, 3)

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.functions.compose import quoted
 from riskpanel.layout import CUSTOMER
 from riskpanel.operators.skew import lookup_join
 from riskpanel.sources.tables import stack
@@ -39,4 +40,4 @@ def stack_blocks(blocks: Mapping[str, DataFrame], label: str = "block_name") ->
 def histories_of(statements: DataFrame, wanted: DataFrame) -> DataFrame:
     """All statements of the customers in ``wanted``, however often that lists them."""
     kept = lookup_join(statements, wanted.select(CUSTOMER).distinct(), [CUSTOMER], "left_semi")
-    return kept.selectExpr(*statements.columns)
+    return kept.selectExpr(*map(quoted, statements.columns))

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskpanel.functions.compose import label_at
+from riskpanel.functions.compose import label_at, quoted, text_literal
 from riskpanel.layout import CUSTOMER, TARGET
 
 
@@ -18,9 +18,10 @@ def feature_types(table: DataFrame) -> dict[str, str]:
 def by_feature(table: DataFrame) -> DataFrame:
     """One row per customer and feature, nulls included, as ``number_value`` or ``text_value``."""
     types = feature_types(table)
-    numbers = [f"double({'NULL' if kind == 'string' else name})" for name, kind in types.items()]
+    columns = [(quoted(name), kind == "string") for name, kind in types.items()]
+    numbers = [f"double({'NULL' if is_text else column})" for column, is_text in columns]
     texts = " ".join(
-        f"WHEN {place} THEN {name}" for place, name in enumerate(types) if types[name] == "string"
+        f"WHEN {place} THEN {column}" for place, (column, is_text) in enumerate(columns) if is_text
     )
     cells = table.selectExpr("*", f"posexplode(array({', '.join(numbers)})) AS (_place, _number)")
     return cells.selectExpr(
@@ -38,8 +39,8 @@ def by_column(table: DataFrame, columns: Sequence[str], names: Mapping[str, str]
     ``names`` maps each statistic to the output column that holds it.
     """
     rows = (
-        f"struct('{column}' AS column_name, "
-        + ", ".join(f"{column}_{statistic} AS {name}" for statistic, name in names.items())
+        f"struct({text_literal(column)} AS column_name, "
+        + ", ".join(f"{quoted(f'{column}_{key}')} AS {quoted(name)}" for key, name in names.items())
         + ")"
         for column in columns
     )

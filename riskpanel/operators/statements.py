@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions import rowwise
-from riskpanel.functions.compose import aliased
+from riskpanel.functions.compose import aliased, quoted
 from riskpanel.functions.validity import IS_VALID, REJECTION_REASON
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT, Layout, require_columns
 from riskpanel.operators.ordering import first_rows
@@ -52,8 +52,8 @@ def clean(raw: DataFrame, layout: Layout = CARD_STATEMENTS, keep: Sequence[str]
         STATEMENT,
         CUSTOMER,
         f"try_cast({DATE} AS date) AS {DATE}",
-        *(f"nanvl(double({measure}), NULL) AS {measure}" for measure in layout.measures),
-        *layout.categoricals,
+        *aliased({name: f"nanvl(double({quoted(name)}), NULL)" for name in layout.measures}),
+        *map(quoted, layout.categoricals),
     )
 
 

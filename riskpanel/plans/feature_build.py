@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from riskpanel.functions.compose import quoted
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, Layout
 from riskpanel.operators import features
 from riskpanel.operators.calendars import date_features
@@ -101,7 +102,8 @@ class StagedBuild:
         run_together(self.folder.spark, [partial(self._export, name) for name in names])
 
     def _export(self, name: str) -> None:
-        block = self.table.where(HAS_STATEMENTS).selectExpr(CUSTOMER, *self.blocks[name])
+        columns = map(quoted, self.blocks[name])
+        block = self.table.where(HAS_STATEMENTS).selectExpr(CUSTOMER, *columns)
         if name == SMOOTHING_BLOCK:
             self.folder.write_parquet_block(name, block)
         else:
