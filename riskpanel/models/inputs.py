@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from riskpanel.operators.sampling import with_stratified_folds
 from riskpanel.operators.skew import lookup_join, never_broadcast
 from riskpanel.session import run_together
 from riskpanel.sources.files import Folder
-from riskpanel.sources.scratch import enable_checkpoints, materialize
+from riskpanel.sources.scratch import materialize
 
 INPUTS = "inputs"
 FOLD = "fold"
@@ -31,9 +30,6 @@ UNSEEN_CODE = 0
 
 _CODES_SCHEMA = "feature string, text string, code double"
 
-# Every level of every tree is one pass over the training rows, so tasks shouldn't be tiny.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 200_000
-
 
 def as_vector(values: Column, size: int, name: str = INPUTS) -> Column:
     """An MLlib vector with its size declared, which spares MLlib a job to find it out."""
@@ -143,7 +139,7 @@ def labelled(table: DataFrame) -> DataFrame:
 
 
 def training_set(table: DataFrame, folds: int, seed: int) -> TrainingSet:
-    """Encode the labelled rows, deal them into folds and checkpoint them for many passes."""
+    """Encode the labelled rows, deal them into folds and store them for many passes."""
     spark, table = table.sparkSession, labelled(table)
     row_count, positives = table.selectExpr("count(1)", f"count_if({TARGET} = 1)").first()
     if not 2 <= folds <= row_count:
@@ -153,12 +149,6 @@ def training_set(table: DataFrame, folds: int, seed: int) -> TrainingSet:
         spark,
         [lambda: Encoder.fit(table), lambda: with_stratified_folds(labels, {FOLD: folds}, seed)],
     )
-    rows = never_broadcast(dealt).join(encoder.vectors(table), CUSTOMER)
-
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
-    tasks = max(busy, math.ceil(row_count / _MOST_ROWS_PER_TASK))
-    # MLlib subsamples rows by position, so only a fixed layout makes fits repeatable.
-    enable_checkpoints(spark)
-    rows = rows.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).checkpoint()
+    rows = materialize(never_broadcast(dealt).join(encoder.vectors(table), CUSTOMER))
     fingerprint = rows.select(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
     return TrainingSet(rows, encoder, row_count, positives, fingerprint)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskpanel.models.recipes import Recipe
 from riskpanel.operators.joins import stack_blocks
 from riskpanel.operators.statements import clean
 from riskpanel.plans.exports import SOURCE
@@ -13,6 +14,9 @@ from riskpanel.plans.outputs import OutputFolder
 from riskpanel.sources.inputs import TRAIN, read_input
 from riskpanel.sources.scratch import scratch_folder
 
+ROUNDS_SETTING = "spark.riskpanel.rounds"
+PATIENCE_SETTING = "spark.riskpanel.patience"
+
 
 def statements(spark: SparkSession, data_dir: str, source: str = TRAIN.statements) -> DataFrame:
     """The clean statements of a source, by default the training one."""
@@ -27,3 +31,11 @@ def statements_by_source(spark: SparkSession, data_dir: str, sources: Iterable[s
 def scratch_output(spark: SparkSession) -> OutputFolder:
     """An empty output folder that lasts as long as the application."""
     return OutputFolder(spark, scratch_folder(spark))
+
+
+def configured(spark: SparkSession, recipe: Recipe, rounds: int = 10, patience: int = 2) -> Recipe:
+    """A recipe with the session's rounds and, if it stops early, patience; or else those given."""
+    recipe = recipe.using(rounds=int(spark.conf.get(ROUNDS_SETTING, str(rounds))))
+    if recipe.learner.patience is None:
+        return recipe
+    return recipe.using(patience=int(spark.conf.get(PATIENCE_SETTING, str(patience))))

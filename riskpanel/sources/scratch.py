@@ -50,12 +50,6 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long fits with reliable checkpoints in the shared space."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, shared_folder(spark)).path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to scratch space.
 

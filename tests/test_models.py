@@ -11,13 +11,13 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from riskpanel.models.boosting import Boosting, early_stop
-from riskpanel.models.dropout import DropoutBoosting
+from riskpanel.models.boosting import BoostedTrees, Boosting, early_stop
 from riskpanel.models.ensemble import ModelStore, fit_folds
 from riskpanel.models.evaluator import RankingEvaluator
 from riskpanel.models.inputs import MISSING, Encoder, as_vector, training_set
 from riskpanel.models.recipes import Recipe
-from riskpanel.models.trees import keep_best_leaves
+from riskpanel.models.trees import keep_best_leaves, read_candidates
+from riskpanel.session import overridden
 from riskpanel.sources.reports import small_table
 from tests.helpers import assert_same_table, keyed
 
@@ -86,6 +86,20 @@ def test_fits_do_not_depend_on_the_order_of_input_rows(table, data):
     assert_same_table(*scores)
 
 
+def test_fits_do_not_depend_on_the_size_of_the_cluster(spark):
+    learner = Boosting(2, 0.1, max_depth=3, row_share=0.5, feature_share=0.7, rows_per_task=8_000)
+    values = [f"pmod(xxhash64(id, {seed}), 9973) / 9973 AS x{seed}" for seed in range(4)]
+    table = spark.range(30_000).selectExpr("string(id) AS customer_id", *values)
+    table = table.withColumn("target", F.expr("int(x0 * x1 > x3)")).drop("x3")
+    scores = []
+    for cores in (1, 7):
+        settings = ("shuffle.partitions", "leafNodeDefaultParallelism", "files.minPartitionNum")
+        with overridden(spark, {f"spark.sql.{name}": cores for name in settings}):
+            rows = training_set(table.repartition(cores), folds=2, seed=1).rows.repartition(cores)
+            scores.append(learner.fit(rows, rows, seed=1).score(rows).drop("inputs"))
+    assert_same_table(*scores)
+
+
 @pytest.mark.parametrize(
     ("losses", "expected"),
     [
@@ -100,17 +114,25 @@ def test_patience_counts_rounds_without_a_strictly_lower_loss(losses, expected):
 
 
 def test_early_stopping_ends_long_before_the_budget_and_keeps_the_best(spark, data, tmp_path):
-    learner = Boosting(rounds=50_000, learning_rate=0.4, max_depth=3, patience=3)
+    grown = []
+
+    class Counting(Boosting):
+        def _grow(self, *arguments):
+            grown.append(super()._grow(*arguments))
+            return grown[-1]
+
+    learner = Counting(rounds=50_000, learning_rate=0.4, max_depth=3, patience=3)
     model = learner.fit(data.fitted_on(0), data.held_out(0), seed=1)
     best = int(np.argmin(model.losses)) + 1
-    assert (model.model.getNumTrees, len(model.losses)) == (best, best + 3)
+    assert (len(model.trees), len(model.losses), len(grown)) == (best, best + 3, best + 3)
     model.save(spark, str(tmp_path))
-    loaded = learner.load(spark, str(tmp_path))
+    loaded = BoostedTrees.load(spark, str(tmp_path))
     assert log_loss(loaded.score(data.held_out(0))) == pytest.approx(min(loaded.losses))
 
 
-def test_scores_after_a_round_equal_those_of_a_shorter_fit(data):
-    learner = Boosting(rounds=4, learning_rate=0.2, max_depth=3, row_share=0.5)
+@pytest.mark.parametrize("drop_rate", [0, 0.5])
+def test_scores_after_a_round_equal_those_of_a_shorter_fit(data, drop_rate):
+    learner = Boosting(4, 0.2, max_depth=3, row_share=0.5, drop_rate=drop_rate, skip_drop=0)
     staged = learner.fit(data.rows, data.rows, seed=1).score_after(data.rows, [2, 4])
     shorter = replace(learner, rounds=2).fit(data.rows, data.rows, seed=1)
     assert staged.count() == 2 * data.row_count
@@ -121,23 +143,36 @@ def test_leaves_are_chosen_best_first_and_shrunk(spark):
     labels = [0.0, 1.0, 100.0, 140.0]
     rows = small_table(spark, enumerate(labels), "x double, label double")
     features = as_vector(F.array("x"), 1, "features")
-    grown = DecisionTreeRegressor().fit(rows.select(features, "label"))
-    sums = {leaf: (100 * label, 100.0) for leaf, label in enumerate(labels)}
-    tree = keep_best_leaves(grown, [1], sums, max_leaves=3, l2_penalty=2)
+    weighted = rows.select(features, "label", F.lit(100.0).alias("weight"))
+    root = read_candidates(spark, DecisionTreeRegressor(weightCol="weight").fit(weighted), [1])
+    tree = keep_best_leaves(lambda _: root, max_leaves=3, l2_penalty=2)
     expected = [100 / 202, 100 / 202, 10_000 / 102, 14_000 / 102]
     assert tree_values(tree, [(None, x) for x in range(4)]) == pytest.approx(expected)
 
 
+def test_leaf_wise_growth_goes_as_deep_as_the_gains_lead(spark):
+    # Each flag sets a few defaulters apart from everyone else, so the splits form one long chain.
+    flags = [f"double(id % 100 = {flag}) AS flag_{flag}" for flag in range(15)]
+    table = spark.range(400).selectExpr("string(id) AS customer_id", *flags, "int(id % 100 < 15) AS target")
+    rows = training_set(table, folds=2, seed=1).rows
+    [tree] = Boosting(1, 0.1, max_leaves=100, l2_penalty=2).fit(rows, rows, seed=1).trees
+
+    def depth(node):
+        return 0 if node.feature < 0 else 1 + max(depth(tree[node.left]), depth(tree[node.right]))
+
+    assert depth(tree[0]) == 15
+
+
 def test_each_dropout_tree_is_a_penalised_newton_step_from_the_unmuted_ones(spark, data, tmp_path):
-    class MutesTheFirst(DropoutBoosting):
+    class MutesTheFirst(Boosting):
         def _draw_muted(self, trees, rng):
-            return {0} if trees in (1, 3) else set()
+            return [0] if trees in (1, 3) else []
 
     learner = MutesTheFirst(
         5, 0.6, max_leaves=4, min_leaf_rows=20, l2_penalty=2, redraw_every=2, max_depth=3
     )
     learner.fit(data.rows, data.rows, seed=1).save(spark, str(tmp_path))
-    model = learner.load(spark, str(tmp_path))
+    model = BoostedTrees.load(spark, str(tmp_path))
     scored = model.score(data.rows).collect()
     target = np.array([row.target for row in scored])
     values = np.array([tree_values(tree, [row.inputs for row in scored]) for tree in model.trees])
@@ -150,8 +185,8 @@ def test_each_dropout_tree_is_a_penalised_newton_step_from_the_unmuted_ones(spar
             p, y = chance[own == value], target[own == value]
             assert len(y) >= 20
             assert value == pytest.approx((y - p).sum() / ((p * (1 - p)).sum() + 2))
-    assert model.weights == pytest.approx([*heard[-1], 0.6])
-    final = 1 / (1 + np.exp(-model.base - np.array(model.weights) @ values))
+    assert model.weights() == pytest.approx([*heard[-1], 0.6])
+    final = 1 / (1 + np.exp(-model.base - model.weights() @ values))
     assert [row.prediction for row in scored] == pytest.approx(final)
 
 
