@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,7 @@ from riskpanel.plans import assembly, onboarding, refresh, training
 from riskpanel.plans.feature_build import FeatureSet, build_model_table
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import check_readiness
-from riskpanel.queries import (
-    features,
-    model_tables,
-    models,
-    sampling,
-    scorecards,
-    statements,
-    streams,
-)
+from riskpanel.queries import features, model_tables, models, sampling, scorecards, statements
 from riskpanel.session import get_session
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import SPLITS, TRAIN, Split, read_input, read_spine
@@ -48,12 +41,18 @@ STREAM_JOBS = {
     "customer-scores": CustomerScores,
 }
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (statements, features, model_tables, sampling, scorecards, models, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that query modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(statements, features, model_tables, sampling, scorecards, models)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

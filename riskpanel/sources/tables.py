@@ -61,13 +61,15 @@ class Table:
             rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
             yield self._scan([version])
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows to an unpartitioned table, leaving the stored files alone."""
-        self._add(rows, _ADDED if self.exists() else _FULL, notes)
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
+        """Add rows, partitioned like the earlier ones, leaving the stored files alone."""
+        self._add(rows, _ADDED if self.exists() else _FULL, notes, partition_by)
 
-    def _add(self, rows: DataFrame, kind: str, notes: dict[str, Any]) -> None:
+    def _add(
+        self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str] = ()
+    ) -> None:
         with self.versions.publish(**notes, kind=kind, schema=rows.schema.toDDL()) as version:
-            rows.write.parquet(version.path)
+            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
 
     def _live(self) -> list[Version]:
         """The last full version, followed by the later ones."""
@@ -80,6 +82,8 @@ class Table:
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.schema(versions[-1].notes["schema"])
+        # Without this, Spark refuses partitioned folders that have no common root.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*(version.path for version in versions))
 
 

@@ -23,6 +23,8 @@ from riskpanel.sources.scratch import materialize
 from riskpanel.sources.tables import KeyedTable, Table, stack
 from riskpanel.streaming.jobs import StreamJob, first_arrivals, has_batch
 
+_MONTH = "month"
+
 
 class CustomerBlocks(StreamJob):
     """Keeps the categorical, numeric, sum and missing blocks current.
@@ -126,11 +128,11 @@ class LatestSmoothed(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         if not has_batch(self.history, number):
-            self.history.append(batch, batch=number)
+            by_month = batch.withColumn(_MONTH, F.trunc(DATE, "month"))
+            self.history.append(by_month, [_MONTH], batch=number)
         key = self.by_date.key
         touched = materialize(batch.select(*key).distinct())
-        recent = self.history.read().where(F.col(DATE) >= touched.agg(F.min(DATE)).scalar())
-        statements = materialize(lookup_join(recent, touched, key, "left_semi"))
+        statements = materialize(lookup_join(self.statements_on(touched), touched, key, "left_semi"))
         self.by_date.upsert(smoothing.summarise(statements, key, self.series))
 
         summaries = histories_of(self.by_date.read(), touched)
@@ -141,3 +143,10 @@ class LatestSmoothed(StreamJob):
 
     def read(self) -> DataFrame:
         return self.latest.read()
+
+    def statements_on(self, rows: DataFrame) -> DataFrame:
+        """The stored statements that share a date with ``rows``; other months are not read."""
+        dates = [date for [date] in rows.select(DATE).distinct().collect()]
+        months = sorted({date.replace(day=1) for date in dates})
+        wanted = F.col(_MONTH).isin(months) & F.col(DATE).isin(dates)
+        return self.history.read().where(wanted).drop(_MONTH)

@@ -42,7 +42,7 @@ class StatementArchive(StreamJob):
         return feed_schema(self.layout)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals, ["feed_id"])
+        return arrivals.dropDuplicates(["feed_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         fresh = materialize(batch)
@@ -86,7 +86,7 @@ class DailyIntake(StreamJob):
         )
         # A stream has no distinct aggregates, so each count gets rows that are already distinct.
         every_row = facts.selectExpr("received_date", "true AS arrived")
-        deliveries = first_arrivals(facts.drop(CUSTOMER), ["feed_id"])
+        deliveries = facts.drop(CUSTOMER).dropDuplicates(["feed_id"])
         visit = ["received_date", CUSTOMER]
         customers = first_arrivals(facts.where("valid").select(*visit), visit)
         counts = {

@@ -1,30 +1,30 @@
 """What all streaming jobs share: a file inbox, a checkpoint and a batch handler.
 
 Statements can come months late and must still count, so no job has a watermark. State therefore
-grows with the number of keys; run the jobs with the RocksDB state store, as ``get_session`` does.
+grows with the number of keys, and is kept in RocksDB whatever the session's own setting.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskpanel.layout import CARD_STATEMENTS, Layout
 from riskpanel.session import SHUFFLE_PARTITIONS, overridden
-from riskpanel.sources.files import Folder
 from riskpanel.sources.scratch import scratch_scope
 from riskpanel.sources.tables import Table
 
-_BYTES_PER_PARTITION = 2**30
-_MOST_FILES_PER_BATCH = 10_000
-_ROWS_PER_DEAL = 50
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -84,7 +84,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts.
-        with overridden(self.spark, {SHUFFLE_PARTITIONS: partitions} if partitions else {}):
+        sized = {SHUFFLE_PARTITIONS: partitions} if partitions else {}
+        with overridden(self.spark, _STATE_OFF_THE_HEAP | sized):
             return writer.start()
 
     def _handle(self, batch: DataFrame, number: int) -> None:
@@ -96,7 +97,8 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let through only the first row of a stream with each key, however late a copy comes.
 
     On a stream, ``dropDuplicates`` sends every row of a key to one task. Thinning the rows where
-    they are read keeps a pooled account, or a flood of copies, from piling up there.
+    they are read keeps a pooled account from piling up there. That takes a trip through Python, so
+    it suits narrow rows with hot keys; others are better off with plain ``dropDuplicates``.
     """
     key = list(key)
 
@@ -112,32 +114,3 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def has_batch(table: Table, number: int) -> bool:
     """Tell whether a table, written with the note ``batch``, already holds this batch."""
     return table.note("batch", -1) >= number
-
-
-def replay(job: StreamJob, path: str, batches: int = 3) -> DataFrame:
-    """Backfill a new job from a stored Parquet table in several batches, and return its result.
-
-    A table of many files is streamed where it lies. One of too few is first dealt into deliveries,
-    and the job is started once for each and ends after it, as it would under a scheduler.
-    """
-    spark = job.spark
-    rows = spark.read.schema(job.schema()).parquet(path)
-    # Adaptive execution cannot merge state partitions, and each costs files in every batch.
-    partitions = Folder(spark, path).size() // _BYTES_PER_PARTITION
-    partitions = max(partitions, spark.sparkContext.defaultParallelism)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        files_per_batch = min(math.ceil(files / batches), _MOST_FILES_PER_BATCH)
-        job.start(path, files_per_batch, partitions=partitions).awaitTermination()
-        return job.read()
-
-    home, due, inbox = (Folder(spark, f"{job.folder}/{name}") for name in ("", "due", "inbox"))
-    delivery = F.floor(F.monotonically_increasing_id() / _ROWS_PER_DEAL) % batches
-    rows.withColumn("delivery", delivery).write.parquet(due.path, partitionBy="delivery")
-    if not due.names():
-        rows.write.parquet(f"{due.path}/empty")
-    inbox.create()
-    for name in due.names():
-        home.rename(f"due/{name}", f"inbox/{name}")
-        job.start(inbox.path, partitions=partitions).awaitTermination()
-    return job.read()

@@ -1,11 +1,11 @@
-"""What the streaming queries return in the end, in DuckDB SQL over the whole input."""
+"""What the streaming jobs hold in the end, in DuckDB SQL over the whole input."""
 
 from riskpanel.queries.common_sql import FAMILY_TOTALS, IS_DATE, MISSING_CELLS, REASON, TRAIN, valid
-from riskpanel.queries.features_sql import DATE_FEATURES, EWM_SERIES
-from riskpanel.queries.model_tables_sql import UPSERT_STATEMENTS, by_feature, value_features
+from riskpanel.queries.features_sql import EWM_SERIES
+from riskpanel.queries.model_tables_sql import UPSERT_STATEMENTS
 from riskpanel.queries.scorecards_sql import RANKING_METRIC, REPORT
 
-STREAM_INGEST_STATEMENTS = f"""
+DELIVERY_STATUS = f"""
 SELECT DISTINCT feed_id, statement_id, customer_id, parsed AS s_2, status FROM (
     SELECT *, if({IS_DATE}, try_cast(s_2 AS DATE), NULL) AS parsed,
         coalesce({REASON}, 'archived') AS status
@@ -13,7 +13,7 @@ SELECT DISTINCT feed_id, statement_id, customer_id, parsed AS s_2, status FROM (
 )
 """
 
-STREAM_DAILY_INTAKE = f"""
+DAILY_INTAKE = f"""
 WITH received AS (
     SELECT received_at::DATE AS received_date, count(*) AS row_count,
         count(DISTINCT feed_id) AS deliveries
@@ -33,18 +33,14 @@ SELECT received_date, row_count, deliveries, deliveries - coalesce(n, 0) AS inva
 FROM received LEFT JOIN usable USING (received_date)
 """
 
-STREAM_CORRECTED_TOTALS = f"""
+CORRECTED_TOTALS = f"""
 SELECT customer_id, count(*) AS statement_count, max(s_2) AS last_date, {FAMILY_TOTALS}
 FROM ({UPSERT_STATEMENTS}) GROUP BY customer_id
 """
 
-STREAM_CUSTOMER_BLOCKS = by_feature(value_features(TRAIN))
-
-STREAM_DATE_FEATURES = DATE_FEATURES
-
-STREAM_LATEST_EWM = f"""
+LATEST_SMOOTHED = f"""
 SELECT * EXCLUDE (statement_id) RENAME (statement_no AS statement_count) FROM ({EWM_SERIES})
 QUALIFY statement_no = max(statement_no) OVER (PARTITION BY customer_id)
 """
 
-STREAM_RANKING_METRIC = f"SELECT model_name, {REPORT} FROM ({RANKING_METRIC})"
+RUNNING_METRIC = f"SELECT model_name, {REPORT} FROM ({RANKING_METRIC})"

@@ -6,10 +6,11 @@ import pytest
 
 from riskpanel.cli import main
 from riskpanel.plans.outputs import OutputFolder
-from riskpanel.queries import model_tables_sql, scorecards_sql, streams_sql
+from riskpanel.queries import model_tables_sql, scorecards_sql
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.csv import read_csv
 from riskpanel.sources.inputs import TEST, TRAIN
+from riskpanel.streaming import results_sql
 from riskpanel.streaming.scoring import RunningMetric
 from tests.helpers import assert_matches_sql
 
@@ -62,6 +63,6 @@ def test_queries_and_streams(spark, odd_data, tmp_path):
     shutil.copy(f"{odd_data}/holdout_scores.parquet", inbox)
     assert run("stream", "running-metric", inbox, folder) == 0
     report = RunningMetric(spark, folder).read()
-    assert_matches_sql(report, streams_sql.STREAM_RANKING_METRIC, odd_data)
+    assert_matches_sql(report, results_sql.RUNNING_METRIC, odd_data)
     with pytest.raises(SystemExit, match="needs --trained"):
         run("stream", "customer-scores", inbox, folder)

@@ -13,8 +13,6 @@ from riskpanel.queries import (
     scorecards_sql,
     statements,
     statements_sql,
-    streams,
-    streams_sql,
 )
 from tests.helpers import assert_matches_sql
 
@@ -48,8 +46,3 @@ def test_on_odd_rows_with_split_groups(spark, odd_data, as_if_large, query, sql)
 @pytest.mark.parametrize(("query", "sql"), SINGLE_STEP)
 def test_on_empty_tables(spark, empty_data, query, sql):
     assert_matches_sql(query(spark, empty_data), sql, empty_data)
-
-
-@pytest.mark.parametrize(("query", "sql"), cases((streams, streams_sql)))
-def test_streams_end_where_the_batch_definition_does(spark, odd_data, query, sql):
-    assert_matches_sql(query(spark, odd_data), sql, odd_data)

@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped at the worst moment: after writing a batch, before its commit."""
 
+import re
 from dataclasses import replace
 
 import pyarrow as pa
@@ -12,14 +13,14 @@ from riskpanel.models.inputs import training_set
 from riskpanel.models.recipes import DEEP
 from riskpanel.operators.calendars import LAST_DATE
 from riskpanel.plans.feature_build import STANDARD_FEATURES
-from riskpanel.queries import common, common_sql, model_tables_sql, streams_sql
+from riskpanel.queries import common, common_sql, features_sql, model_tables_sql
 from riskpanel.sources.inputs import FEED, SCORES, TEST, TRAIN, read_input
 from riskpanel.sources.scratch import materialize
+from riskpanel.streaming import results_sql
 from riskpanel.streaming.features import CustomerBlocks, DateFeatures, LatestSmoothed
 from riskpanel.streaming.intake import CorrectedTotals, DailyIntake, StatementArchive
-from riskpanel.streaming.jobs import replay
 from riskpanel.streaming.scoring import CustomerScores, RunningMetric
-from tests.helpers import assert_matches_sql, assert_same_table, run_sql
+from tests.helpers import assert_matches_sql, assert_same_table, physical_plan, run_sql
 
 
 def run_with_a_stop(job, deliveries, inbox):
@@ -47,13 +48,13 @@ def run_with_a_stop(job, deliveries, inbox):
 @pytest.mark.parametrize(
     ("kind", "source", "sql"),
     [
-        (StatementArchive, FEED, streams_sql.STREAM_INGEST_STATEMENTS),
-        (DailyIntake, FEED, streams_sql.STREAM_DAILY_INTAKE),
-        (CorrectedTotals, FEED, streams_sql.STREAM_CORRECTED_TOTALS),
+        (StatementArchive, FEED, results_sql.DELIVERY_STATUS),
+        (DailyIntake, FEED, results_sql.DAILY_INTAKE),
+        (CorrectedTotals, FEED, results_sql.CORRECTED_TOTALS),
         (CustomerBlocks, TRAIN.statements, model_tables_sql.value_features(common_sql.TRAIN)),
-        (DateFeatures, TRAIN.statements, streams_sql.STREAM_DATE_FEATURES),
-        (LatestSmoothed, TRAIN.statements, streams_sql.STREAM_LATEST_EWM),
-        (RunningMetric, SCORES, streams_sql.STREAM_RANKING_METRIC),
+        (DateFeatures, TRAIN.statements, features_sql.DATE_FEATURES),
+        (LatestSmoothed, TRAIN.statements, results_sql.LATEST_SMOOTHED),
+        (RunningMetric, SCORES, results_sql.RUNNING_METRIC),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -67,12 +68,28 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, small_data, tmp_path,
     assert_matches_sql(job.read(), sql, small_data)
 
 
-def test_a_table_of_many_files_is_backfilled_without_a_copy(spark, odd_data, tmp_path):
-    table, job = f"{tmp_path}/table", DateFeatures(spark, f"{tmp_path}/job")
-    read_input(spark, odd_data, TRAIN.statements).repartition(5).write.parquet(table)
-    assert_matches_sql(replay(job, table), streams_sql.STREAM_DATE_FEATURES, odd_data)
-    assert job.table.note("batch") == 2
-    assert not (tmp_path / "job" / "inbox").exists()
+def test_ingest_keeps_its_state_in_rocksdb_and_its_rows_in_the_jvm(spark, odd_data, tmp_path):
+    table, job = f"{tmp_path}/table", StatementArchive(spark, f"{tmp_path}/job")
+    read_input(spark, odd_data, FEED).repartition(5).write.parquet(table)
+    assert "HDFSBacked" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = job.start(table, files_per_batch=2)
+    query.awaitTermination()
+    assert_matches_sql(job.read(), results_sql.DELIVERY_STATUS, odd_data)
+    assert job.archive.note("batch") == 2
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan
+
+
+def test_a_late_statement_reads_only_its_month_of_the_history(spark, odd_data, tmp_path):
+    job = LatestSmoothed(spark, f"{tmp_path}/job")
+    statements = job.transform(read_input(spark, odd_data, TRAIN.statements))
+    job.store(statements.where("statement_id % 2 = 0"), 0)
+    job.store(statements.where("statement_id % 2 = 1"), 1)
+    in_april = statements.where("s_2 BETWEEN '2023-04-01' AND '2023-04-30'")
+    found = job.statements_on(in_april)
+    assert_same_table(found, in_april)
+    assert re.search(r"PartitionFilters: \[.*2023-04-01", physical_plan(found))
 
 
 @pytest.mark.parametrize(
