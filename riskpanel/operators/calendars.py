@@ -131,11 +131,15 @@ def date_features(statements: DataFrame, too_short: int = TOO_SHORT) -> DataFram
     return describe_calendars(calendars(statements), date_range(statements), too_short)
 
 
-def reanchor(features: DataFrame) -> DataFrame:
-    """Measure recency anew after customers' features were added, changed or removed."""
-    dates = date_range(features, FIRST_DATE, LAST_DATE).scalar()
+def feature_range(features: DataFrame) -> DataFrame:
+    """The ``date_range`` of the statements behind a table of date features."""
+    return date_range(features, FIRST_DATE, LAST_DATE)
+
+
+def reanchor(features: DataFrame, table_range: DataFrame) -> DataFrame:
+    """Measure recency anew, against another ``date_range``."""
     offsets = {name: F.expr(sql) for name, sql in _range_offsets(FIRST_DATE, LAST_DATE).items()}
-    return features.withColumn("dates", dates).withColumns(offsets).drop("dates")
+    return features.withColumn("dates", table_range.scalar()).withColumns(offsets).drop("dates")
 
 
 def _range_offsets(first: str, last: str) -> dict[str, str]:

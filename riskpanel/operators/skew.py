@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import add_up
+from riskpanel.functions.compose import add_up, quoted
 from riskpanel.session import SHUFFLE_PARTITIONS
 from riskpanel.sources.scratch import materialize
 
@@ -33,6 +33,8 @@ MAX_SEGMENTS = 50_000
 
 SEGMENT = "_segment"
 
+_OF_ANY_LENGTH = ("string", "binary")
+
 _SEED = 1
 _DRAWS_PER_HEAVY_GROUP = 100
 _DRAWS_PER_SEGMENT = 10
@@ -153,7 +155,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     The table is broadcast if its measured size allows. Otherwise the heavy keys are salted, and
     only their table rows are repeated. ``how`` is inner, left, left_semi or left_anti.
     """
-    if _fits_broadcast(table):
+    if measured_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), list(key), how)
     return salted_join(rows, table, key, how)
 
@@ -171,10 +173,15 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     return rows.withColumn("_salt", salt).join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The measured size up to which a table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size of a table of scalar columns, from a pass over it."""
     widths = [
-        f"16L + coalesce(octet_length({name}), 0)" if kind == "string" else "16L"
+        f"16L + coalesce(octet_length({quoted(name)}), 0)" if kind in _OF_ANY_LENGTH else "16L"
         for name, kind in table.dtypes
     ]
-    return table.selectExpr(f"coalesce(sum({add_up(widths)}), 0)").first()[0] <= limit
+    return table.selectExpr(f"coalesce(sum({add_up(widths)}), 0)").first()[0]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskpanel.layout import CUSTOMER
 from riskpanel.sources.csv import write_csv
 from riskpanel.sources.inputs import Split
-from riskpanel.sources.tables import Table
+from riskpanel.sources.tables import KeyedTable, Table
 from riskpanel.sources.versions import VersionedFolder
 
 
@@ -23,9 +24,9 @@ class OutputFolder:
         """A table directly under the root."""
         return Table(self.spark, f"{self.root}/{name}")
 
-    def model_table(self, split: Split) -> Table:
+    def model_table(self, split: Split) -> KeyedTable:
         """A split's table of one feature row per customer."""
-        return Table(self.spark, f"{self.model_tables}/{split.name}")
+        return KeyedTable(self.spark, f"{self.model_tables}/{split.name}", [CUSTOMER])
 
     def blocks(self, split: Split) -> VersionedFolder:
         """A split's block folders, one per run."""

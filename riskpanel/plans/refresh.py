@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, Layout
-from riskpanel.operators.calendars import reanchor
+from riskpanel.operators.calendars import feature_range, reanchor
 from riskpanel.operators.joins import histories_of, join_blocks
+from riskpanel.operators.skew import lookup_join
 from riskpanel.operators.statements import clean, rejected
 from riskpanel.plans.feature_build import HAS_STATEMENTS, STANDARD_FEATURES, FeatureSet
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.stores import DELIVERY, LabelStore, StatementStore, accept_label_lines
+from riskpanel.session import run_together
 from riskpanel.sources.inputs import FEED, LABEL_LINES, TRAIN, read_input, read_spine
 from riskpanel.sources.scratch import materialize, scratch_scope
-from riskpanel.sources.tables import Table
+from riskpanel.sources.tables import KeyedTable
 
 # The note in which a derived table records the version of the store that it reflects.
 STORE_VERSION = "store_version"
@@ -32,10 +35,15 @@ def open_store(
 def apply_feed(
     data_dir: str, output: OutputFolder, store: StatementStore, layout: Layout = CARD_STATEMENTS
 ) -> None:
-    """Merge the feed's valid deliveries into the store, and quarantine the others."""
+    """Merge the feed's valid deliveries into the store, and add the others to the quarantine."""
     feed = read_input(output.spark, data_dir, FEED)
-    output.quarantine(FEED).replace(rejected(feed, FEED))
-    store.merge(clean(feed, layout, keep=DELIVERY))
+    run_together(
+        output.spark,
+        [
+            lambda: output.quarantine(FEED).add_new(rejected(feed, FEED), "feed_id"),
+            lambda: store.merge(clean(feed, layout, keep=DELIVERY)),
+        ],
+    )
 
 
 def apply_label_files(data_dir: str, output: OutputFolder) -> DataFrame:
@@ -52,26 +60,44 @@ def apply_label_files(data_dir: str, output: OutputFolder) -> DataFrame:
 
 
 def refresh_model_table(
-    table: Table,
+    table: KeyedTable,
     store: StatementStore,
     spine: DataFrame,
     feature_set: FeatureSet = STANDARD_FEATURES,
 ) -> DataFrame:
     """Make the table equal to a fresh build on the store's statements, and return it.
 
-    The first call builds it. Later ones compute features only for the customers whose statements
-    changed since. They are inserted, updated, or deleted if they have no statement left and aren't
-    in the spine. Other rows are copied, with their recency measured against the new range of dates.
-    A stopped refresh leaves the earlier table in place, and the next one catches up.
+    The first call builds it. Later ones compute and write only the customers whose statements or
+    spine rows changed since. They are inserted, updated, or deleted if they have no statement left
+    and aren't in the spine. All rows are written only if the earliest or latest date has moved,
+    against which everyone's recency is measured. A stopped refresh leaves the earlier table in
+    place, and the next one catches up.
     """
-    version, reflected = store.version(), table.note(STORE_VERSION)
+    notes, reflected = {STORE_VERSION: store.version()}, table.note(STORE_VERSION)
     with scratch_scope():
         if reflected is None:
             features = feature_set.compute(store.read())
+            return table.replace(join_blocks([spine, features], "full"), **notes)
+        stored = table.read()
+        changed = store.customers_changed_since(reflected).union(_changed_in_spine(stored, spine))
+        changed = materialize(changed.distinct())
+        if changed.isEmpty():
+            return stored
+        features = feature_set.compute(materialize(histories_of(store.read(), changed)))
+        fresh = materialize(join_blocks([histories_of(spine, changed), features], "full"))
+        merged = lookup_join(stored, changed, [CUSTOMER], "left_anti").unionByName(fresh)
+        dates = materialize(feature_range(merged))
+        if dates.first() == feature_range(stored).first():
+            table.upsert(reanchor(fresh, dates), scope=changed, **notes)
         else:
-            features = table.read().where(HAS_STATEMENTS).drop(*spine.drop(CUSTOMER).columns)
-            changed = materialize(store.customers_changed_since(reflected))
-            histories = materialize(histories_of(store.read(), changed))
-            untouched = features.join(changed, CUSTOMER, "left_anti")
-            features = reanchor(untouched.unionByName(materialize(feature_set.compute(histories))))
-        return table.replace(join_blocks([spine, features], "full"), **{STORE_VERSION: version})
+            table.replace(reanchor(merged, dates), **notes)
+    return table.read()
+
+
+def _changed_in_spine(stored: DataFrame, spine: DataFrame) -> DataFrame:
+    """The customers whose stored row is lacking, superfluous or differently labelled."""
+    rows = stored.selectExpr(*spine.columns, f"({HAS_STATEMENTS}) IS TRUE AS _described").alias("old")
+    both = rows.join(spine.withColumn("_listed", F.lit(True)).alias("new"), CUSTOMER, "full")
+    differs = [f"NOT old.{name} <=> new.{name}" for name in spine.drop(CUSTOMER).columns]
+    conditions = ["_described IS NULL", "NOT _described AND _listed IS NULL", *differs]
+    return both.where(" OR ".join(conditions)).select(CUSTOMER)

@@ -120,7 +120,7 @@ class LabelStore:
 
 
 def accept_label_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
-    """Publish the bad lines, whole, in a quarantine, and return the labels on the good ones."""
+    """Add the bad lines, whole, to a quarantine, and return the labels on the good ones."""
     parsed = parse_label_lines(lines)
-    quarantine.replace(parsed.where("status = 'bad'").select(*lines.columns))
+    quarantine.add_new(parsed.where("status = 'bad'").select(*lines.columns), "line_id")
     return parsed.where("status = 'good'").select("line_id", CUSTOMER, TARGET)

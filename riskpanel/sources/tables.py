@@ -11,11 +11,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskpanel.functions.compose import quoted
+from riskpanel.operators.ordering import first_rows
+from riskpanel.operators.skew import broadcast_limit, lookup_join, measured_bytes, never_broadcast
 from riskpanel.sources.files import Folder
 from riskpanel.sources.versions import Version, VersionedFolder
 
-# A keyed table is rewritten in full once it has the fewer number of upserts and they take half as
-# much space as its last full version, so that rewriting costs a fixed multiple of upserting. The
+# A keyed table folds its upserts into its files once it has the fewer number of them and they take
+# half as much space as the last rewrite, so that rewriting costs a fixed multiple of upserting. The
 # greater number keeps tiny upserts from piling up.
 FEWEST_UPSERTS, MOST_UPSERTS = 8, 1000
 
@@ -65,6 +68,13 @@ class Table:
         """Add rows, partitioned like the earlier ones, leaving the stored files alone."""
         self._add(rows, _ADDED if self.exists() else _FULL, notes, partition_by)
 
+    def add_new(self, rows: DataFrame, key: str) -> None:
+        """Append one row for each key that the table lacks, so that repeats change nothing."""
+        fresh = first_rows(rows, [key], [key])
+        if self.exists():
+            fresh = fresh.join(self.read().select(key), key, "left_anti").select(rows["*"])
+        self.append(fresh)
+
     def _add(
         self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str] = ()
     ) -> None:
@@ -84,11 +94,17 @@ class Table:
         reader = self.spark.read.schema(versions[-1].notes["schema"])
         # Without this, Spark refuses partitioned folders that have no common root.
         reader = reader.option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(version.path for version in versions))
+        kept = (f"{self.versions.path}/{file}" for file in versions[0].notes.get("kept_files", ()))
+        return reader.parquet(*kept, *(version.path for version in versions))
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key, where an upsert writes only the changed rows."""
+    """A table with one row per non-null key, where an upsert writes only the changed rows.
+
+    A read sets the replaced rows aside with a broadcast of the changed keys, and so never shuffles
+    the stored rows. Before those keys outgrow a broadcast, the upserts are folded in, which
+    rewrites only the files that hold one of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
@@ -100,12 +116,7 @@ class KeyedTable(Table):
         stored = self._scan([full])
         if not upserts:
             return stored
-        changes = self._scan(upserts)
-        untouched = stored.join(changes, self.key, "left_anti")
-        if len(upserts) > 1:
-            newest = F.max("_order").over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where("_order = _newest")
-        return changes.where("NOT _deleted").selectExpr(*stored.columns).unionByName(untouched)
+        return self._applied(upserts, stored)
 
     def upsert(self, rows: DataFrame, scope: DataFrame | None = None, **notes: Any) -> None:
         """Insert or replace ``rows`` by key.
@@ -120,12 +131,17 @@ class KeyedTable(Table):
         changes = rows.withColumn("_deleted", F.lit(False))
         if scope is not None:
             changes = scope.join(changes, self.key, "left").fillna({"_deleted": True})
-        self._add(changes.withColumn("_order", F.lit(latest.number)), _CHANGED, notes)
+        changes = changes.withColumn("_order", F.lit(latest.number))
+        described = {"kind": _CHANGED, "schema": changes.schema.toDDL(), "key": self.key}
+        with self.versions.publish(**notes, **described) as version:
+            changes.write.parquet(version.path)
+            version.notes["key_bytes"] = measured_bytes(self._scan([version]).select(*self.key))
 
         full, *upserts = self._live()
         outgrown = 2 * sum(upsert.size for upsert in upserts) >= full.size
-        if len(upserts) >= (FEWEST_UPSERTS if outgrown else MOST_UPSERTS):
-            self._add(self.read(), _FULL, notes)
+        enough = FEWEST_UPSERTS if outgrown else MOST_UPSERTS
+        if len(upserts) >= enough or not self._fit_broadcast(upserts):
+            self._fold_in(upserts, self._scan([full]), notes)
 
     def upserted_since(self, number: int) -> DataFrame | None:
         """All rows upserted after a version number, or ``None`` if there was no upsert."""
@@ -135,10 +151,42 @@ class KeyedTable(Table):
             return None
         return self._scan(upserts).where("NOT _deleted").drop("_deleted", "_order")
 
+    def _fit_broadcast(self, upserts: Sequence[Version]) -> bool:
+        return sum(upsert.notes["key_bytes"] for upsert in upserts) <= broadcast_limit(self.spark)
+
+    def _changed_keys(self, upserts: Sequence[Version]) -> DataFrame:
+        keys = self._scan(upserts).select(*self.key)
+        return F.broadcast(keys) if self._fit_broadcast(upserts) else never_broadcast(keys)
+
+    def _applied(self, upserts: Sequence[Version], stored: DataFrame) -> DataFrame:
+        untouched = stored.join(self._changed_keys(upserts), self.key, "left_anti")
+        changes = self._scan(upserts)
+        if len(upserts) > 1:
+            newest = F.max("_order").over(Window.partitionBy(*self.key))
+            changes = changes.withColumn("_newest", newest).where("_order = _newest")
+        current = changes.where("NOT _deleted").selectExpr(*map(quoted, stored.columns))
+        return current.unionByName(untouched)
+
+    def _fold_in(self, upserts: Sequence[Version], stored: DataFrame, notes: dict) -> None:
+        located = stored.select(*self.key, F.col("_metadata.file_path"))
+        hit = located.join(self._changed_keys(upserts), self.key, "left_semi")
+        touched = {_within_table(path) for [path] in hit.select("file_path").distinct().collect()}
+        kept = sorted(set(map(_within_table, stored.inputFiles())) - touched)
+        paths = (f"{self.versions.path}/{file}" for file in sorted(touched))
+        rewritten = self._applied(upserts, self.spark.read.schema(stored.schema).parquet(*paths))
+        self._add(rewritten, _FULL, notes | {"kept_files": kept})
+
+
+def _within_table(path: str) -> str:
+    """A data file's version folder and name."""
+    return "/".join(path.split("/")[-2:])
+
 
 def find_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a published table, a Parquet file or a finished Parquet folder; else ``None``."""
     table, folder = Table(spark, path), Folder(spark, path)
+    if key := table.note("key"):
+        return KeyedTable(spark, path, key).read()
     if table.exists():
         return table.read()
     if folder.is_file():

@@ -15,13 +15,14 @@ from riskpanel.plans.onboarding import import_statements
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import Readiness, check_readiness
 from riskpanel.plans.stores import DELIVERY, LabelStore, accept_label_lines
-from riskpanel.queries import model_tables_sql, statements_sql
+from riskpanel.queries import common_sql, model_tables_sql, statements_sql
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import FEED, LABEL_LINES, TRAIN, read_input, read_spine
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.tables import Table
+from riskpanel.sources.tables import Table, find_table
 from tests.helpers import assert_matches_sql, assert_same_rows, assert_same_table, run_sql
+from tests.made_up_tables import hex_id
 
 
 def block(spark, feature, customers):
@@ -132,11 +133,40 @@ def test_feed_in_pieces_out_of_order_and_twice_then_one_catch_up(spark, odd_data
     assert_matches_sql(refresh.refresh_model_table(table, store, flipped), relabelled, odd_data)
 
 
+def test_a_feed_in_pieces_leaves_every_reject_once(spark, odd_data, tmp_path):
+    output = OutputFolder(spark, tmp_path / "output")
+    store = refresh.open_store(odd_data, output)
+    for piece in (1, 0, 0):
+        rows = run_sql(f"FROM statement_feed WHERE feed_id % 2 = {piece}", odd_data)
+        pq.write_table(rows, tmp_path / "statement_feed.parquet")
+        refresh.apply_feed(str(tmp_path), output, store)
+    rejects = f"SELECT DISTINCT feed_id FROM statement_feed WHERE NOT {common_sql.IS_VALID}"
+    assert_matches_sql(output.quarantine(FEED).read().select("feed_id"), rejects, odd_data)
+
+
+def test_a_refresh_writes_only_what_changed(spark, odd_data, tmp_path):
+    output, labels = OutputFolder(spark, tmp_path), read_spine(spark, odd_data, TRAIN)
+    store, table = refresh.open_store(odd_data, output), output.model_table(TRAIN)
+    refresh.refresh_model_table(table, store, labels)
+    refresh.refresh_model_table(table, store, labels)
+    assert table.versions.current().number == 1
+
+    feed = clean(read_input(spark, odd_data, FEED), keep=DELIVERY)
+    store.merge(feed.where("statement_id < 40 AND s_2 BETWEEN '2023-06-01' AND '2023-09-01'"))
+    # This customer has a label but no valid statement, so without the label their row must go.
+    fewer = labels.where(F.col("customer_id") != hex_id(99))
+    refreshed = refresh.refresh_model_table(table, store, fewer)
+    afresh = OutputFolder(spark, tmp_path / "afresh").model_table(TRAIN)
+    assert_same_table(refreshed, refresh.refresh_model_table(afresh, store, fewer))
+    assert 0 < table.upserted_since(1).count() == store.customers_changed_since(1).count() < 20
+    assert_same_table(find_table(spark, table.versions.path), refreshed)
+
+
 def test_label_files_in_reverse_order_and_twice(spark, odd_data, tmp_path):
     store, quarantine = LabelStore(spark, f"{tmp_path}/labels"), Table(spark, tmp_path / "bad")
     store.load(read_spine(spark, odd_data, TRAIN))
     lines = read_input(spark, odd_data, LABEL_LINES)
-    for piece in ("line_id >= 30", "line_id < 30", "true"):
+    for piece in ("line_id >= 30", "line_id < 30", "line_id < 30"):
         store.merge(accept_label_lines(lines.where(piece), quarantine))
     assert_matches_sql(store.read(), model_tables_sql.UPSERT_LABELS, odd_data)
     bad = f"SELECT line_id FROM ({statements_sql.LOAD_LABEL_FILES}) WHERE status = 'bad'"

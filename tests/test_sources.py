@@ -9,7 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskpanel.session import run_together
+from riskpanel.session import overridden, run_together
 from riskpanel.sources import scratch
 from riskpanel.sources.csv import read_csv, write_csv
 from riskpanel.sources.files import Folder
@@ -101,6 +101,25 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     assert set(stored.inputFiles()) < set(table.read().inputFiles())
 
 
+def test_a_read_after_an_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(pairs(spark, a=1, b=2))
+    table.upsert(pairs(spark, b=3))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "hashpartitioning" not in helpers.physical_plan(table.read())
+
+
+def test_keys_beyond_a_broadcast_rewrite_only_their_files(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, tmp_path / "a table", ["id"])
+    files = set(table.replace(spark.range(0, 40, 1, 4).selectExpr("id", "0 AS value")).inputFiles())
+    for key in (5, 99, 15):
+        table.upsert(spark.range(1).selectExpr(f"{key}L AS id", "1 AS value"))
+    rows = table.read()
+    assert dict(rows.collect()) == dict.fromkeys(range(40), 0) | {5: 1, 15: 1, 99: 1}
+    assert len(files & set(rows.inputFiles())) == 2
+    assert "Join" not in helpers.physical_plan(rows)
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     shared = Folder(spark, scratch.shared_folder(spark))
     outside = scratch.materialize(pairs(spark, a=1))
