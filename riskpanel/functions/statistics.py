@@ -7,7 +7,7 @@ customers. All skip nulls.
 from riskpanel.layout import DATE, STATEMENT
 
 # Structs compare field by field, so the smallest of these holds the earliest value.
-_DATED_VALUE = f"if({{0}} IS NULL, NULL, struct({DATE}, {STATEMENT}, {{0}} AS value))"
+DATED_VALUE = f"if({{0}} IS NULL, NULL, struct({DATE}, {STATEMENT}, {{0}} AS value))"
 
 # SQL templates by statistic name; {0} is the column. Spark computes an aggregate once however many
 # features use it, so they are built from the same few.
@@ -21,11 +21,12 @@ NUMERIC = {
     "std": "if(count({0}) > 1 AND min({0}) = max({0}), 0D, stddev_samp({0}))",
 }
 
+ENDS = {"first": "min", "last": "max"}
+
 # The partial results of these are structures. A single one turns a whole aggregation from
 # generated hash code into a sort, so they are best kept apart from the numeric ones.
 STRUCTURED = {
-    "first": f"min({_DATED_VALUE}).value",
-    "last": f"max({_DATED_VALUE}).value",
+    **{name: f"{function}({DATED_VALUE}).value" for name, function in ENDS.items()},
     # A sketch that is off by at most 1/500 of the rank.
     "approx_median": "percentile_approx({0}, 0.5, 500)",
 }

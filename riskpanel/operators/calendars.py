@@ -128,7 +128,9 @@ def describe_calendars(
 
 def date_features(statements: DataFrame, too_short: int = TOO_SHORT) -> DataFrame:
     """The 20 date features per customer, with recency measured within this table."""
-    return describe_calendars(calendars(statements), date_range(statements), too_short)
+    # Both uses of the calendars share one scan, because Spark reuses their shuffle.
+    days = calendars(statements)
+    return describe_calendars(days, calendar_range(days), too_short)
 
 
 def feature_range(features: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Feature blocks: groups of per-customer features that are computed together.
 
 A block only describes its features. ``customer_features`` merges the numeric aggregates of any
-number of blocks into one aggregation. Features that need a plan of their own come as tables, each
-of which reads only its own columns.
+number of blocks into one scan, and their first, last and distinct values into another. Features
+that need a plan of their own come as tables, each of which reads only its own columns.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.compose import add_up, columns_of, quoted
-from riskpanel.functions.statistics import COMBINABLE, NUMERIC
+from riskpanel.functions.statistics import COMBINABLE, ENDS, NUMERIC
 from riskpanel.layout import (
     CARD_STATEMENTS,
     CUSTOMER,
@@ -36,16 +36,25 @@ Statistic = str | tuple[str, Callable[[Column], Column]]
 CATEGORICAL_STATISTICS = ("count", "first", "nunique")
 NUMERIC_STATISTICS = ("min", "max", "mean")
 
-_HOLISTIC = {"nunique": holistic.distinct_counts, "median": holistic.medians}
+BUILT_IN_STATISTICS = (*COMBINABLE, "nunique", "median")
 
 
 @dataclass(frozen=True)
 class Block:
-    """Feature names in output order, and the aggregates and per-customer tables that give them."""
+    """Feature names in output order, and what gives them.
+
+    Attributes:
+        aggregates: numeric aggregates over a customer's statements.
+        tables: tables with one row per customer.
+        distinct: columns whose distinct values are counted.
+        ends: pairs of a column and ``first`` or ``last``.
+    """
 
     features: Sequence[str]
     aggregates: Sequence[Column] = ()
     tables: Sequence[DataFrame] = ()
+    distinct: Sequence[str] = ()
+    ends: Sequence[tuple[str, str]] = ()
 
     @classmethod
     def of_aggregates(cls, aggregates: dict[str, str]) -> Block:
@@ -68,6 +77,10 @@ def customer_features(statements: DataFrame, *blocks: Block) -> DataFrame:
     check_distinct_features(features)
     aggregates = [aggregate for block in blocks for aggregate in block.aggregates]
     tables = [table for block in blocks for table in block.tables]
+    distinct = [column for block in blocks for column in block.distinct]
+    ends = [end for block in blocks for end in block.ends]
+    if distinct or ends:
+        tables.append(holistic.distinct_counts(statements, distinct, ends))
     if aggregates:
         tables.append(statements.groupBy(CUSTOMER).agg(*aggregates))
     # Every join copies the columns gathered so far, so the widest tables come last.
@@ -87,23 +100,35 @@ def statistics_block(
     approx_median. A caller's own is a pair such as ``("range", lambda c: F.max(c) - F.min(c))``.
     """
     require_columns(statements, columns)
-    names, aggregates, structured, tables = [], [], [], []
-    for statistic in statistics:
+    check_statistics(statistics)
+    names, aggregates, tables, distinct, ends = [], [], [], [], []
+    for statistic in statistics if columns else ():
         name, function = (statistic, None) if isinstance(statistic, str) else statistic
         names.append(name)
         if function is not None:
             aggregates += [function(F.col(quoted(c))).alias(f"{c}_{name}") for c in columns]
-        elif name in COMBINABLE:
-            kind = aggregates if name in NUMERIC else structured
-            kind += columns_of({f"{c}_{name}": COMBINABLE[name].format(c) for c in columns})
-        elif name not in _HOLISTIC:
-            known = ", ".join([*COMBINABLE, *_HOLISTIC])
+        elif name in ENDS:
+            ends += [(column, name) for column in columns]
+        elif name == "nunique":
+            distinct += columns
+        elif name == "median":
+            tables.append(holistic.medians(statements, columns))
+        else:
+            own = columns_of({f"{c}_{name}": COMBINABLE[name].format(quoted(c)) for c in columns})
+            if name in NUMERIC:
+                aggregates += own
+            else:
+                tables.append(statements.groupBy(CUSTOMER).agg(*own))
+    features = [f"{column}_{name}" for column in columns for name in names]
+    return Block(features, aggregates, tables, distinct, ends)
+
+
+def check_statistics(statistics: Sequence[Statistic]) -> None:
+    """Raise ``ValueError`` if a statistic is named that is not built in."""
+    for name in statistics:
+        if isinstance(name, str) and name not in BUILT_IN_STATISTICS:
+            known = ", ".join(BUILT_IN_STATISTICS)
             raise ValueError(f"unknown statistic {name!r}; the built-in ones are {known}")
-        elif columns:
-            tables.append(_HOLISTIC[name](statements, columns))
-    if structured:
-        tables.append(statements.groupBy(CUSTOMER).agg(*structured))
-    return Block([f"{column}_{name}" for column in columns for name in names], aggregates, tables)
 
 
 def family_block(layout: Layout = CARD_STATEMENTS) -> Block:
@@ -154,10 +179,8 @@ def tail_block(statements: DataFrame, columns: Sequence[str], too_short: int = T
     }
     return Block(
         [f"{column}_{name}" for column in columns for name in ("last", "last_2", "last_3")],
-        tables=[
-            *statistics_block(statements, columns, ["last"]).tables,
-            recent.groupBy(CUSTOMER).agg(*columns_of(by_position)),
-        ],
+        tables=[recent.groupBy(CUSTOMER).agg(*columns_of(by_position))],
+        ends=[(column, "last") for column in columns],
     )
 
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import aliased, columns_of
+from riskpanel.functions.compose import aliased, columns_of, quoted
+from riskpanel.functions.statistics import DATED_VALUE, ENDS
 from riskpanel.layout import CUSTOMER
 from riskpanel.operators.ordering import WHOLE_GROUP, Running, with_running
 from riskpanel.operators.skew import heavy_rows, lookup_join
@@ -31,11 +32,12 @@ class DistinctCounter:
     """
 
     def __init__(self, statements: DataFrame, columns: Sequence[str]):
-        types = dict(statements.selectExpr(*columns).dtypes)
+        types = dict(statements.selectExpr(*map(quoted, columns)).dtypes)
         self.masks: dict[str, str] = {}
         self.counts: dict[str, str] = {}
         keyed = []
-        for place, (column, kind) in enumerate(types.items()):
+        for place, (name, kind) in enumerate(types.items()):
+            column = quoted(name)
             count = f"count_if(place = {place} AND value IS NOT NULL)"
             if kind.endswith("int"):
                 is_small = f"{column} >= {_LOWEST_CODE} AND {column} <= {_HIGHEST_CODE}"
@@ -46,31 +48,52 @@ class DistinctCounter:
             else:
                 # Adding zero turns -0.0 into 0.0.
                 keyed.append(f"{column} + 0D" if kind in ("float", "double") else column)
-            self.counts[f"{column}_nunique"] = count
+            self.counts[f"{name}_nunique"] = count
         if len(set(types.values())) > 1:
             keyed = [f"string({value})" for value in keyed]
         self.keyed = f"array({', '.join(keyed)})"
 
 
-def distinct_counts(statements: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``<column>_nunique``: each customer's number of distinct non-null values."""
+def distinct_counts(
+    statements: DataFrame, columns: Sequence[str], ends: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
+    """``<column>_nunique``: each customer's number of distinct non-null values.
+
+    For each ``(column, "first")`` or ``(column, "last")`` in ``ends``, the same scan also gives
+    that non-null value of the history.
+    """
     counter = DistinctCounter(statements, columns)
-    values = (
-        statements.selectExpr(CUSTOMER, *aliased(counter.masks), f"{counter.keyed} AS keyed")
-        .selectExpr(CUSTOMER, *counter.masks, "posexplode(keyed) AS (place, value)")
-        # Place 0 stays even when null: it carries the masks, and keeps every customer present.
-        .where("value IS NOT NULL OR place = 0")
-    )
-    masks = columns_of({mask: f"bit_or({mask})" for mask in counter.masks})
-    seen = values.groupBy(CUSTOMER, "place", "value").agg(*masks) if masks else values.distinct()
-    return seen.groupBy(CUSTOMER).agg(*columns_of(counter.counts))
+    values, results = dict(counter.masks), dict(counter.counts)
+    functions = dict.fromkeys(values, "bit_or")
+    for place, (column, end) in enumerate(ends):
+        name = f"end_{place}"
+        values[name], functions[name] = DATED_VALUE.format(quoted(column)), ENDS[end]
+        results[f"{column}_{end}"] = f"{ENDS[end]}({name}).value"
+    partials = columns_of({name: f"{function}({name})" for name, function in functions.items()})
+
+    def combined(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(CUSTOMER, *key).agg(*partials) if partials else rows.distinct()
+
+    rows = statements.selectExpr(CUSTOMER, *aliased(values), f"{counter.keyed} AS keyed")
+    if columns:
+        # Ends are combined by sorting, which is best done before each row is repeated per column.
+        rows = combined(rows, "keyed") if ends else rows
+        cells = rows.selectExpr(CUSTOMER, *values, "posexplode(keyed) AS (place, value)")
+        # Place 0 stays even when null: it carries the partials, and keeps every customer present.
+        rows = combined(cells.where("value IS NOT NULL OR place = 0"), "place", "value")
+    return rows.groupBy(CUSTOMER).agg(*columns_of(results))
 
 
 def medians(statements: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``<column>_median``: each customer's middle value, or the mean of the two middle ones."""
-    values = statements.select(CUSTOMER, *columns)
+    plain = [f"value_{place}" for place in range(len(columns))]
+    values = statements.select(CUSTOMER, *map(quoted, columns)).toDF(CUSTOMER, *plain)
+    return _medians(values, plain).toDF(CUSTOMER, *(f"{column}_median" for column in columns))
+
+
+def _medians(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     lengths = values.groupBy(CUSTOMER).count()
-    limit = heavy_rows(statements.sparkSession)
+    limit = heavy_rows(values.sparkSession)
     long_ones = materialize(lengths.where(F.col("count") > limit).select(CUSTOMER))
     if long_ones.isEmpty():
         return _medians_by_sorting(values, columns)

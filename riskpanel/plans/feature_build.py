@@ -9,17 +9,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskpanel.functions.compose import quoted
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, Layout
 from riskpanel.operators import features
-from riskpanel.operators.calendars import date_features
-from riskpanel.operators.features import Block
+from riskpanel.operators.calendars import date_features, date_range, reanchor
+from riskpanel.operators.features import Block, Statistic
 from riskpanel.operators.joins import join_blocks
 from riskpanel.operators.sampling import Sample, exact_sample
 from riskpanel.operators.smoothing import HALF_LIVES, smoothed_summary
 from riskpanel.operators.statements import clean, rejected
-from riskpanel.plans.assembly import load_spine
+from riskpanel.plans.assembly import load_spine, preview
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.session import run_together
 from riskpanel.sources.blocks import BlockFolder
@@ -37,13 +38,14 @@ HAS_STATEMENTS = "rec_len_date > 0"
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The statement layout, and a switch for each optional block.
+    """The statement layout, the statistics to take, and a switch for each optional block.
 
     Attributes:
         medians: each measure's exact median.
         missing_columns: the missing cells of each column, besides their total.
         recent_values: each measure's latest value, and those on the two statements before the last.
-        smoothing: summaries of the ``smoothed_family`` after a cascade of ``half_lives``.
+        smoothing: summaries of the ``smoothed_columns`` after a cascade of ``half_lives``. By
+            default those are the spend measures; a column that is no measure is skipped.
         pair_differences: summaries of measures minus payments.
     """
 
@@ -53,14 +55,23 @@ class FeatureSet:
     recent_values: bool = False
     smoothing: bool = False
     pair_differences: bool = False
-    smoothed_family: str = "spend"
-    half_lives: tuple[float, ...] = HALF_LIVES
+    smoothed_columns: Sequence[str] | None = None
+    half_lives: Sequence[float] = HALF_LIVES
+    numeric_statistics: Sequence[Statistic] = features.NUMERIC_STATISTICS
+    categorical_statistics: Sequence[Statistic] = features.CATEGORICAL_STATISTICS
+
+    def __post_init__(self) -> None:
+        features.check_statistics([*self.numeric_statistics, *self.categorical_statistics])
 
     def blocks(self, statements: DataFrame) -> dict[str, Block]:
         """The five standard blocks and the chosen optional ones, by name."""
         layout = self.layout
-        numeric = features.NUMERIC_STATISTICS + (("median",) if self.medians else ())
-        categorical = features.CATEGORICAL_STATISTICS
+        numeric = list(self.numeric_statistics)
+        if self.medians and "median" not in numeric:
+            numeric.append("median")
+        if self.recent_values and "last" in numeric:
+            numeric.remove("last")
+        categorical = self.categorical_statistics
         blocks = {
             "date": Block.of_table(date_features(statements)),
             "cats": features.statistics_block(statements, layout.categoricals, categorical),
@@ -70,8 +81,7 @@ class FeatureSet:
         }
         if self.recent_values:
             blocks["recent"] = features.tail_block(statements, layout.measures)
-        if self.smoothing:
-            columns = layout.family_measures(self.smoothed_family)
+        if self.smoothing and (columns := self._smoothed_measures()):
             summary = smoothed_summary(statements, columns, self.half_lives, cascade=True)
             blocks[SMOOTHING_BLOCK] = Block.of_table(summary)
         if self.pair_differences:
@@ -82,6 +92,12 @@ class FeatureSet:
         """All these features for the customers of the clean ``statements``."""
         return features.customer_features(statements, *self.blocks(statements).values())
 
+    def _smoothed_measures(self) -> list[str]:
+        if self.smoothed_columns is None:
+            return self.layout.family_measures("spend")
+        wanted = dict.fromkeys(column.lower() for column in self.smoothed_columns)
+        return [column for column in wanted if column in self.layout.measures]
+
 
 STANDARD_FEATURES = FeatureSet()
 ALL_FEATURES = FeatureSet(
@@ -171,6 +187,16 @@ def build_model_table(
     return build.table
 
 
+def preview_model_table(
+    statements: DataFrame, spine: DataFrame, feature_set: FeatureSet = STANDARD_FEATURES
+) -> DataFrame:
+    """The first few rows of the model table by customer, computed from those histories alone."""
+    everyone = spine.select(CUSTOMER).union(statements.select(CUSTOMER)).distinct()
+    shown = F.col(CUSTOMER).isin([customer for [customer] in preview(everyone).collect()])
+    computed = reanchor(feature_set.compute(statements.where(shown)), date_range(statements))
+    return preview(join_blocks([spine.where(shown), computed], "full"))
+
+
 def write_smoothing_block(
     statements: DataFrame,
     folder: BlockFolder,

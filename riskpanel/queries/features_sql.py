@@ -75,6 +75,20 @@ def _summary(series: str, names: str) -> str:
     return f"SELECT customer_id, {each(statistics, names.split(', '))} FROM ({series}) GROUP BY ALL"
 
 
+def cascade_summary(columns: list[str], first: int, second: int) -> str:
+    """The summaries of training measures smoothed with one half-life and then another."""
+    names = each(f"@ewm{first}, @ewm{first}ewm{second}", columns)
+    return _summary(_cascade(columns, first, second), names)
+
+
+def _cascade(columns: list[str], first: int, second: int) -> str:
+    return f"""WITH placed AS MATERIALIZED {numbered(TRAIN)},
+        once AS MATERIALIZED {_smoothed("placed", columns, first)}
+    SELECT customer_id, statement_no, statement_id,
+        {each(f"@ewm{first}, @ewm{first}ewm{second}", columns)}
+    FROM once NATURAL JOIN {_smoothed("once", [f"{c}ewm{first}" for c in columns], second)}"""
+
+
 def _per_customer(aggregates: str) -> str:
     return f"SELECT customer_id, {aggregates} FROM {TRAIN} GROUP BY customer_id"
 
@@ -125,7 +139,6 @@ PAIR_DIFFERENCE_STATS = (
 )
 
 _SEPARATE_SERIES = each("@ewm2, @ewm4", _PAYMENTS)
-_CASCADED_SERIES = each("@ewm2, @ewm2ewm4", _SPENDING)
 
 EWM_SERIES = f"""
 WITH placed AS MATERIALIZED {numbered(TRAIN)}
@@ -133,16 +146,11 @@ SELECT customer_id, statement_no, statement_id, {_SEPARATE_SERIES}
 FROM {_smoothed("placed", _PAYMENTS, 2)} NATURAL JOIN {_smoothed("placed", _PAYMENTS, 4)}
 """
 
-EWM_CASCADE_SERIES = f"""
-WITH placed AS MATERIALIZED {numbered(TRAIN)},
-    once AS MATERIALIZED {_smoothed("placed", _SPENDING, 2)}
-SELECT customer_id, statement_no, statement_id, {_CASCADED_SERIES}
-FROM once NATURAL JOIN {_smoothed("once", [f"{column}ewm2" for column in _SPENDING], 4)}
-"""
+EWM_CASCADE_SERIES = _cascade(_SPENDING, 2, 4)
 
 EWM_SUMMARY = _summary(EWM_SERIES, _SEPARATE_SERIES)
 
-BUILD_EWM_BLOCKS = _summary(EWM_CASCADE_SERIES, _CASCADED_SERIES)
+BUILD_EWM_BLOCKS = cascade_summary(_SPENDING, 2, 4)
 
 FEATURES_AS_OF = f"""
 WITH typed AS MATERIALIZED {TRAIN}, cuts AS (

@@ -7,12 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.operators.joins import join_blocks
 from riskpanel.operators.reshape import by_feature
 from riskpanel.operators.sampling import Sample
-from riskpanel.plans import refresh
-from riskpanel.plans.assembly import preview
-from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES, build_model_table
+from riskpanel.plans import feature_build, refresh
+from riskpanel.plans.feature_build import ALL_FEATURES, FeatureSet, build_model_table
 from riskpanel.queries.common import scratch_output, statements
 from riskpanel.sources.inputs import TEST, TRAIN, read_spine
 
@@ -40,10 +38,22 @@ def build_extended_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_custom_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the training table from a choice of statistics, smoothed columns and half-lives."""
+    chosen = FeatureSet(
+        numeric_statistics=["median", "std", "last"],
+        categorical_statistics=["last", "nunique"],
+        smoothing=True,
+        smoothed_columns=["p_2", "b_11", "d_48", "b_30", "s_2"],
+        half_lives=[3, 6],
+    )
+    return by_feature(build_model_table(data_dir, scratch_output(spark), TRAIN, feature_set=chosen))
+
+
 def preview_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five wide rows of the training table by customer, storing nothing."""
-    features = STANDARD_FEATURES.compute(statements(spark, data_dir))
-    return preview(join_blocks([read_spine(spark, data_dir, TRAIN), features], "full"))
+    labels = read_spine(spark, data_dir, TRAIN)
+    return feature_build.preview_model_table(statements(spark, data_dir), labels)
 
 
 def upsert_statements(spark: SparkSession, data_dir: str) -> DataFrame:

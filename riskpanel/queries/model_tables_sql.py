@@ -2,6 +2,7 @@
 
 from riskpanel.queries import features_sql
 from riskpanel.queries.common_sql import (
+    CATEGORICALS,
     FAMILY_TOTALS,
     MEASURES,
     MISSING_CELLS,
@@ -33,9 +34,8 @@ def model_table(rows: str, spine: str, join: str = "FULL") -> str:
     ) USING (customer_id))"""
 
 
-def by_feature(table: str, label: str = "") -> str:
+def by_feature(table: str, label: str = "", texts: str = "d_63_first, d_64_first") -> str:
     """One row per customer and feature. ``label`` is ``, target`` for a table that has one."""
-    texts = "d_63_first, d_64_first"
     return f"""WITH wide AS MATERIALIZED {table}, numbers AS (
         SELECT customer_id {label}, COLUMNS(* EXCLUDE (customer_id {label}, {texts}))::DOUBLE
         FROM wide
@@ -74,6 +74,22 @@ BUILD_EXTENDED_MODEL_TABLE = by_feature(
     ", target",
 )
 
+BUILD_CUSTOM_MODEL_TABLE = by_feature(
+    f"""(SELECT * FROM train_labels FULL JOIN (
+        SELECT * FROM ({features_sql.DATE_FEATURES})
+        JOIN ({features_sql.cascade_summary(["p_2", "b_11", "d_48"], 3, 6)}) USING (customer_id)
+        JOIN (
+            SELECT customer_id, {FAMILY_TOTALS}, sum({MISSING_CELLS})::BIGINT AS by_cust_id_nan,
+                {each("median(@) AS @_median, stddev_samp(@) AS @_std", MEASURES)},
+                {each("count(DISTINCT @) AS @_nunique", CATEGORICALS)},
+                {each(f"{LAST} AS @_last", MEASURES + CATEGORICALS)}
+            FROM {TRAIN} GROUP BY customer_id
+        ) USING (customer_id)
+    ) USING (customer_id))""",
+    ", target",
+    "d_63_last, d_64_last",
+)
+
 PREVIEW_MODEL_TABLE = f"SELECT * FROM {TRAIN_TABLE} ORDER BY customer_id LIMIT 5"
 
 UPSERT_STATEMENTS = f"""

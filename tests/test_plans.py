@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from riskpanel.plans.feature_build import STANDARD_FEATURES
-from riskpanel.queries import common, features, sampling, scorecards, statements
+from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES
+from riskpanel.queries import common, features, model_tables, sampling, scorecards, statements
 from tests.helpers import physical_plan
 
 
@@ -17,6 +17,28 @@ def test_standard_features_stay_in_the_jvm_and_shuffle_only_aggregates(spark, od
     assert all("partial_" in node for node in below_shuffles)
 
 
+@pytest.mark.parametrize(("feature_set", "scans"), [(STANDARD_FEATURES, 3), (ALL_FEATURES, 7)])
+def test_scans_of_the_statements_in_a_build(spark, odd_data, feature_set, scans):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = common.statements(spark, odd_data)
+    computed = feature_set.compute(rows.mapInArrow(counting, rows.schema))
+    while_planning = seen.value
+    computed.collect()
+    assert seen.value - while_planning == scans * rows.count()
+
+
+def test_the_preview_reads_the_values_of_five_customers_only(spark, odd_data):
+    plan = physical_plan(model_tables.preview_model_table(spark, odd_data))
+    scans = [scan for scan in re.findall("FileScan.*", plan) if re.search("p_2|b_30", scan)]
+    assert scans and all("In(customer_id" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
