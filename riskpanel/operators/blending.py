@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import add_up, columns_of
+from riskpanel.functions.compose import columns_of
 from riskpanel.functions.statistics import COMBINABLE
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.operators.ranking import (
@@ -18,14 +19,12 @@ from riskpanel.operators.ranking import (
     scored,
     with_short_ids,
 )
+from riskpanel.operators.skew import never_broadcast
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.scratch import materialize
+from riskpanel.sources.scratch import materialize, scratch_scope
 
 MODEL = "model_name"
 
-# Each model becomes a column. A table with more names than this holds something else.
-MAX_MODELS = 1000
-
 # Probabilities are added as whole points, so that ties don't depend on the order of additions.
 _POINTS_PER_UNIT = 1_000_000
 
@@ -47,36 +46,38 @@ def greedy_blend(scores: DataFrame, steps: int = 10, rule: MetricRule = STANDARD
     picks is its weight. One ranking job per step tries all models. There is one row per step, and
     none if the customers lack a class.
     """
-    models = sorted(name for [name] in scores.select(MODEL).distinct().take(MAX_MODELS + 1))
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"cannot blend more than {MAX_MODELS} models")
-    history = islice(_greedy_picks(_points(scores, models), models, rule), steps) if models else []
+    with scratch_scope():
+        history = list(islice(_greedy_picks(_points(scores), rule), steps))
     schema = f"round_no int, {MODEL} string, times_picked bigint, metric double"
     return small_table(scores.sparkSession, history, schema)
 
 
-def _points(scores: DataFrame, models: list[str]) -> DataFrame:
-    """One row per fully scored customer, with the column ``points_<n>`` for the n-th model."""
-    points = F.floor(F.col(PREDICTION) * _POINTS_PER_UNIT + 0.5)
-    per_model = [
-        F.max(F.when(F.col(MODEL) == model, points)).alias(f"points_{at}")
-        for at, model in enumerate(models)
-    ]
-    gathered = scored(scores).groupBy(CUSTOMER).agg(F.max(TARGET).alias(TARGET), *per_model)
-    return with_short_ids(materialize(gathered.dropna()))
+def _points(scores: DataFrame) -> DataFrame:
+    """One row per model and fully scored customer, with the ``points`` that it gives them."""
+    models = scores.agg(F.count_distinct(MODEL)).scalar()
+    tallied = scored(scores).groupBy(CUSTOMER).agg(F.max(TARGET).alias(TARGET), F.count("*").alias("n"))
+    complete = tallied.where(F.col("n") == models).select(CUSTOMER, TARGET, F.col(CUSTOMER).alias("id"))
+    points = F.floor(F.col(PREDICTION) * _POINTS_PER_UNIT + 0.5).alias("points")
+    given = scored(scores).select(F.col(CUSTOMER).alias("id"), MODEL, points)
+    numbered = with_short_ids(materialize(complete))
+    return materialize(given.join(never_broadcast(numbered), "id").drop("id"))
 
 
-def _greedy_picks(points: DataFrame, models: list[str], rule: MetricRule) -> Iterator[tuple]:
-    picks = [0] * len(models)
-    each_model = f"array({', '.join(f'points_{at}' for at in range(len(models)))})"
-    trials = points.selectExpr("*", f"posexplode({each_model}) AS (trial, added)")
+def _greedy_picks(points: DataFrame, rule: MetricRule) -> Iterator[tuple]:
+    picks: Counter[str] = Counter()
+    blends = points.withColumnRenamed("points", PREDICTION)
     for step in count(1):
-        total = add_up([f"{times}D * points_{at}" for at, times in enumerate(picks)])
-        blends = trials.selectExpr("trial", CUSTOMER, TARGET, f"{total} + added AS {PREDICTION}")
-        metrics = dict(ranking_metric(blends, ["trial"], rule).select("trial", "metric").collect())
-        if not metrics or None in metrics.values():
+        with scratch_scope():
+            metrics = materialize(ranking_metric(materialize(blends), [MODEL], rule))
+            is_best = F.col("metric") >= metrics.agg(F.max("metric")).scalar() - _TIE
+            best = metrics.where(is_best).orderBy(MODEL).first()
+        if best is None:
             return
-        best = max(metrics.values())
-        pick = min(trial for trial, metric in metrics.items() if metric >= best - _TIE)
-        picks[pick] += 1
-        yield step, models[pick], picks[pick], metrics[pick]
+        picks[best[MODEL]] += 1
+        yield step, best[MODEL], picks[best[MODEL]], best["metric"]
+        times = F.create_map(*(F.lit(part) for pick in picks.items() for part in pick))[F.col(MODEL)]
+        picked = points.where(F.col(MODEL).isin(*picks)).groupBy(CUSTOMER)
+        totals = picked.agg(F.sum(times * F.col("points")).alias("total"))
+        blends = points.join(never_broadcast(totals), CUSTOMER).selectExpr(
+            MODEL, CUSTOMER, TARGET, f"total + points AS {PREDICTION}"
+        )
