@@ -11,17 +11,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, TARGET
+from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, PREDICTION, TARGET
 from riskpanel.models.recipes import RECIPES, SUBSAMPLED, Recipe
 from riskpanel.operators.sampling import SEED, Sample
-from riskpanel.plans import assembly, onboarding, refresh, training
-from riskpanel.plans.feature_build import FeatureSet, build_model_table
+from riskpanel.plans import assembly, experiments, importance, onboarding, refresh, training
+from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet, build_model_table
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import check_readiness
 from riskpanel.queries import features, model_tables, models, sampling, scorecards, statements
 from riskpanel.session import get_session
 from riskpanel.sources.blocks import BlockFolder
-from riskpanel.sources.inputs import SPLITS, TRAIN, Split, read_input, read_spine
+from riskpanel.sources.inputs import SPLITS, TRAIN, Split, read_input, read_spine, read_spine_file
 from riskpanel.streaming.features import CustomerBlocks, DateFeatures, LatestSmoothed
 from riskpanel.streaming.intake import CorrectedTotals, DailyIntake, StatementArchive
 from riskpanel.streaming.scoring import CustomerScores, RunningMetric
@@ -30,6 +30,8 @@ Arguments = argparse.Namespace
 
 OPTIONAL_BLOCKS = ("medians", "missing_columns", "recent_values", "smoothing", "pair_differences")
 
+_SHOWN_ROWS = 1_000
+
 STREAM_JOBS = {
     "archive": StatementArchive,
     "daily-intake": DailyIntake,
@@ -77,18 +79,35 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
     print(output.model_table(split).versions.current().path)
 
 
+def _build_from_files(spark: SparkSession, arguments: Arguments) -> None:
+    """Build a model table straight from statement files, with every unlisted column as a measure."""
+    split, output = SPLITS[arguments.split], OutputFolder(spark, arguments.output)
+    spine = read_spine_file(spark, arguments.spine, split)
+    onboarding.build_from_files(arguments.source, spine, output, split, _chosen_features(arguments))
+    print(output.model_table(split).versions.current().path)
+
+
 def _assemble(spark: SparkSession, arguments: Arguments) -> None:
-    """Rebuild a model table from the latest block folder, with any blocks added to it."""
+    """Build a model table from a folder of blocks, by default that of the latest build."""
     split, output = SPLITS[arguments.split], OutputFolder(spark, arguments.output)
-    run = output.blocks(split).current()
-    folder = BlockFolder(spark, run.path)
-    if not folder.csv_blocks():
+    run = None if arguments.blocks else output.blocks(split).current()
+    folder, types = BlockFolder(spark, arguments.blocks or run.path), dict(arguments.types)
+    if run and not folder.csv_blocks(types):
         raise SystemExit(f"the latest {split.name} build exported no blocks")
-    spine = assembly.load_spine(folder, split, run.notes["sampled"])
-    assembly.assemble_model_table(folder, spine, output.model_table(split))
+    if arguments.spine:
+        spine = read_spine_file(spark, arguments.spine, split).drop(PREDICTION)
+    else:
+        spine = assembly.load_spine(folder, split, bool(run and run.notes["sampled"]))
+    assembly.assemble_model_table(folder, spine, output.model_table(split), types)
     print(output.model_table(split).versions.current().path)
 
 
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the current rows of a model table into a plain Parquet folder, for other tools."""
+    table = OutputFolder(spark, arguments.output).model_table(SPLITS[arguments.split])
+    table.read().write.parquet(arguments.destination)
+
+
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the statement feed, and bring the train model table up to date."""
     output, feature_set = OutputFolder(spark, arguments.output), _feature_set(spark, arguments)
@@ -99,7 +118,6 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     else:
         labels = read_spine(spark, arguments.data, TRAIN)
     refresh.refresh_model_table(output.model_table(TRAIN), store, labels, feature_set)
-    print(output.model_table(TRAIN).versions.current().path)
 
 
 def _check(spark: SparkSession, arguments: Arguments) -> int:
@@ -111,8 +129,17 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Cross-validate a model on the train model table, continuing from any saved folds."""
-    output = OutputFolder(spark, arguments.output)
-    training.cross_validate(output, _recipe(arguments), arguments.hard_labels)
+    output, recipe = OutputFolder(spark, arguments.output), _recipe(arguments)
+    training.cross_validate(output, recipe, arguments.hard_labels)
+    if arguments.curve_every:
+        curve = experiments.curve_of_saved_models(output, recipe, arguments.curve_every)
+        curve.orderBy("fold", "boost_round").show(_SHOWN_ROWS)
+
+
+def _importance(spark: SparkSession, arguments: Arguments) -> None:
+    """Show which features the saved fold models rely on; give the settings that trained them."""
+    report = importance.permutation_importance(OutputFolder(spark, arguments.output), _recipe(arguments))
+    report.orderBy("importance", ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
@@ -163,11 +190,18 @@ def _feature_set(spark: SparkSession, arguments: Arguments, split: Split = TRAIN
     if arguments.all_measures:
         raw = read_input(spark, arguments.data, split.statements)
         layout = layout.with_measures_from(raw.columns)
-    return FeatureSet(layout, **dict.fromkeys(arguments.add, True))
+    return replace(_chosen_features(arguments), layout=layout)
+
+
+def _chosen_features(arguments: Arguments) -> FeatureSet:
+    lists = ("numeric_statistics", "categorical_statistics", "smoothed_columns", "half_lives")
+    given = {name: getattr(arguments, name) for name in lists if getattr(arguments, name)}
+    blocks = {"smoothing": bool(arguments.smoothed_columns)} | dict.fromkeys(arguments.add, True)
+    return replace(STANDARD_FEATURES, **blocks, **given)
 
 
 def _recipe(arguments: Arguments) -> Recipe:
-    given = {name: getattr(arguments, name) for name in ("rounds", "patience")}
+    given = {name: getattr(arguments, name) for name in ("rounds", "patience", "rows_per_task")}
     recipe = replace(RECIPES[arguments.model], seed=arguments.seed)
     return recipe.using(**{name: value for name, value in given.items() if value is not None})
 
@@ -182,6 +216,7 @@ _ARGUMENTS = {
     "data": {"help": "folder of input tables"},
     "output": {"help": "folder for tables, models and predictions"},
     "source": {"help": "Parquet file or folder"},
+    "spine": {"help": "labels or submission template, as CSV or Parquet"},
     "destination": {"help": "new table, such as DATA/train_statements.parquet"},
     "models": {"nargs": "+", "choices": RECIPES},
     "job": {"choices": STREAM_JOBS},
@@ -192,6 +227,21 @@ _ARGUMENTS = {
     "--sample": {"type": float, "nargs": "?", "const": Sample.ratio, "help": "share of customers"},
     "--seed": {"type": int, "default": SEED},
     "--add": {"nargs": "+", "choices": OPTIONAL_BLOCKS, "default": [], "help": "optional blocks"},
+    "--numeric-statistics": {"nargs": "+", "help": "instead of min max mean"},
+    "--categorical-statistics": {"nargs": "+", "help": "instead of count first nunique"},
+    "--smoothed-columns": {"nargs": "+", "help": "smooth these instead of the spend measures"},
+    "--half-lives": {"nargs": "+", "type": float, "help": "instead of 2 4"},
+    "--blocks": {"help": "any folder with df_*.csv and *.parquet blocks"},
+    "--spine": {"help": "labels or template, instead of those in the block folder"},
+    "--types": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("BLOCK", "TYPES"),
+        "help": "column types of a CSV block, such as: codes 'code string, n bigint'",
+    },
+    "--rows-per-task": {"type": int, "help": "training rows per partition"},
+    "--curve-every": {"type": int, "help": "report loss and metric after every so many rounds"},
     "--all-measures": {"action": "store_true", "help": "treat every unlisted column as a measure"},
     "--no-blocks": {"action": "store_true", "help": "don't export the feature blocks"},
     "--label-files": {"action": "store_true", "help": "merge the later label files too"},
@@ -207,16 +257,22 @@ _ARGUMENTS = {
     "--save": {"help": "new folder for the result as Parquet"},
 }
 
+_FEATURES = "--add --numeric-statistics --categorical-statistics --smoothed-columns --half-lives"
+_RECIPE = "--model --rounds --patience --rows-per-task --seed"
+
 _COMMANDS = {
     "import": (_import, "source destination"),
-    "build": (_build, "data output --split --sample --seed --add --all-measures --no-blocks"),
-    "assemble": (_assemble, "output --split"),
-    "refresh": (_refresh, "data output --label-files --add --all-measures"),
+    "build": (_build, f"data output --split --sample --seed {_FEATURES} --all-measures --no-blocks"),
+    "build-from-files": (_build_from_files, f"source spine output --split {_FEATURES}"),
+    "assemble": (_assemble, "output --split --blocks --spine --types"),
+    "export": (_export, "output destination --split"),
+    "refresh": (_refresh, f"data output --label-files {_FEATURES} --all-measures"),
     "check": (_check, "output"),
-    "train": (_train, "output --model --rounds --patience --seed --hard-labels"),
+    "train": (_train, f"output {_RECIPE} --hard-labels --curve-every"),
+    "importance": (_importance, f"output {_RECIPE}"),
     "score": (_score, "output --model --seed --hard-labels"),
     "blend": (_blend, "output models --seed"),
-    "submit": (_submit, "data output --model --rounds --patience --seed --add --all-measures"),
+    "submit": (_submit, f"data output {_RECIPE} {_FEATURES} --all-measures"),
     "stream": (
         _stream,
         "job inbox folder --every --files-per-batch --partitions --data --trained --model --seed",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import aliased, columns_of
+from riskpanel.functions.compose import aliased, columns_of, quoted
 from riskpanel.operators.skew import SEGMENT, split_into_segments
 
 UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -74,7 +74,7 @@ def with_running(
         combined[name] = template.format(carry, name)
     per_segment = segmented.heavy.groupBy(*segment).agg(*columns_of(totals))
     joined = join_segments(windowed, per_segment.selectExpr(*segment, *aliased(carried)), segment)
-    return joined.selectExpr(*rows.columns, *aliased(combined))
+    return joined.selectExpr(*map(quoted, rows.columns), *aliased(combined))
 
 
 def join_segments(rows: DataFrame, per_segment: DataFrame, segment: Sequence[str]) -> DataFrame:

@@ -113,7 +113,7 @@ def split_into_segments(rows: DataFrame, group: Sequence[str], order: Sequence[s
         key.append("_copy")
         cuts = _draw_cuts(rows, key, heavy)
     placed = _place_among(cuts, rows.withColumns({"_heavy": heavy.member, "_key": F.struct(*key)}))
-    kept = [*columns, SEGMENT]
+    kept = [*map(quoted, columns), SEGMENT]
     return Segmented(placed.selectExpr(*kept), placed.where("_heavy").selectExpr(*kept))
 
 

@@ -34,12 +34,14 @@ def assemble_model_table(
     """Join all blocks in a folder to the spine, store the result and return it as read back.
 
     The Parquet blocks count only for customers who are in all of them. Anyone in the spine, in
-    that intersection or in any CSV block gets a row. A feature that comes twice is an error.
-    ``schemas`` declares, by block name, the CSV blocks that other tools wrote.
+    that intersection or in any CSV block gets a row. A feature that comes twice is an error, and
+    so is a block that holds a customer twice. ``schemas`` declares column types, by block name, for
+    CSV blocks that other tools wrote.
     """
-    parquet = list(folder.parquet_blocks().values())
-    intersection = [join_blocks(parquet, "inner")] if parquet else []
-    rows = join_blocks([spine, *intersection, *folder.csv_blocks(schemas).values()], "full")
+    parquet, csv = folder.parquet_blocks(), folder.csv_blocks(schemas)
+    intersection = [join_blocks(list(parquet.values()), "inner")] if parquet else []
+    rows = join_blocks([spine, *intersection, *csv.values()], "full")
+    _check_one_row_per_customer({f"{name} (Parquet)": parquet[name] for name in parquet} | csv)
     stored = table.replace(rows)
     log_rows(log, "assembled model table", preview(stored))
     return stored
@@ -55,3 +57,13 @@ def stack_stored_blocks(
     if twice := sorted(parquet.keys() & csv.keys()):
         raise ValueError(f"blocks stored in both formats: {', '.join(twice)}")
     return table.replace(stack_blocks(parquet | csv))
+
+
+def _check_one_row_per_customer(blocks: Mapping[str, DataFrame]) -> None:
+    if not blocks:
+        return
+    keys = stack_blocks({name: block.select(CUSTOMER) for name, block in blocks.items()})
+    wrong = keys.groupBy(*keys.columns).count().where(f"count > 1 OR {CUSTOMER} IS NULL").first()
+    if wrong is not None:
+        name, customer, rows = wrong
+        raise ValueError(f"the block {name} has {rows} rows for the customer {customer!r}")

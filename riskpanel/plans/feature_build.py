@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -126,13 +126,27 @@ class StagedBuild:
             self.folder.write_csv_block(name, block)
 
 
-@contextmanager
 def staged_build(
     data_dir: str,
     output: OutputFolder,
     split: Split,
     sample: Sample | None = None,
     feature_set: FeatureSet = STANDARD_FEATURES,
+) -> AbstractContextManager[StagedBuild]:
+    """``staged_build_of`` the split's statements and spine in a data folder."""
+    raw = read_input(output.spark, data_dir, split.statements)
+    spine = read_spine(output.spark, data_dir, split)
+    return staged_build_of(raw, spine, output, split, sample, feature_set)
+
+
+@contextmanager
+def staged_build_of(
+    raw: DataFrame,
+    whole_spine: DataFrame,
+    output: OutputFolder,
+    split: Split,
+    sample: Sample | None = None,
+    feature_set: FeatureSet = STANDARD_FEATURES,
 ) -> Iterator[StagedBuild]:
     """Compute a split's model table, and publish it with its blocks unless the caller fails.
 
@@ -140,7 +154,6 @@ def staged_build(
     not, is thereby discarded, and the other split's outputs are never touched.
     """
     spark = output.spark
-    raw = read_input(spark, data_dir, split.statements)
     statements = clean(raw, feature_set.layout)
     with scratch_scope(), output.blocks(split).publish(sampled=sample is not None) as run:
         folder = BlockFolder(spark, run.path)
@@ -153,7 +166,7 @@ def staged_build(
             [
                 lambda: feature_set.blocks(statements),
                 lambda: quarantine.replace(rejected(raw, split.statements)),
-                lambda: folder.write_spine(split, read_spine(spark, data_dir, split)),
+                lambda: folder.write_spine(split, whole_spine),
             ],
         )
         spine = load_spine(folder, split, sampled=sample is not None)

@@ -2,31 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
 
-from riskpanel.layout import CARD_STATEMENTS, DATE, STATEMENT, Layout
+from pyspark.sql import DataFrame, SparkSession
+
+from riskpanel.functions.compose import aliased, quoted
+from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT, Layout, require_columns
 from riskpanel.operators.ordering import POSITION, with_running
+from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet, staged_build_of
+from riskpanel.plans.outputs import OutputFolder
+from riskpanel.sources.inputs import TRAIN, Split
+
+FILE_NAME = "file_name"
+ROW_NO = "row_no"
+
+
+def numbered_statements(
+    spark: SparkSession, source: str, layout: Layout = CARD_STATEMENTS
+) -> DataFrame:
+    """Every row of delivered files, with its position among them from 0 as ``statement_id``.
+
+    The order is by ``file_name``, then ``row_no``. A table that lacks those columns gets them from
+    its own Parquet files. All other columns stay, under lower-case names, with null for NaN. Invalid
+    and repeated rows stay too. A timestamp becomes a date, and a code stored as a floating-point
+    number an integer. The customer and date columns must be there.
+    """
+    raw = spark.read.parquet(source)
+    require_columns(raw, [CUSTOMER, DATE])
+    stored = {name.lower(): kind for name, kind in raw.dtypes}
+    if STATEMENT in stored:
+        raise ValueError(f"{source} already has a {STATEMENT}")
+    if {FILE_NAME, ROW_NO} <= stored.keys():
+        order = {FILE_NAME: FILE_NAME, ROW_NO: ROW_NO}
+    else:
+        places = {FILE_NAME: "file_name", "_folder": "file_path", ROW_NO: "row_index"}
+        order = {name: f"_metadata.{field}" for name, field in places.items()}
+    by_family = (name for family in layout.families for name in sorted(family.among(stored)))
+    names = dict.fromkeys([*layout.raw_types, *by_family, *stored])
+    kept = [name for name in names if name in stored and name not in order]
+    values = {name: _as_imported(name, stored[name], layout) for name in kept}
+    located = raw.selectExpr(*aliased(order | values))
+    numbered = with_running(located, [], list(order), {STATEMENT: POSITION})
+    return numbered.selectExpr(f"{STATEMENT} - 1 AS {STATEMENT}", FILE_NAME, *map(quoted, kept))
 
 
 def import_statements(
     spark: SparkSession, source: str, destination: str, layout: Layout = CARD_STATEMENTS
-) -> None:
-    """Copy Parquet statements to a new input table, numbering them by file name and row.
+) -> DataFrame:
+    """Write the ``numbered_statements`` as a new input table, and return it as read back."""
+    numbered_statements(spark, source, layout).write.parquet(destination)
+    return spark.read.parquet(destination)
+
+
+def build_from_files(
+    source: str,
+    spine: DataFrame,
+    output: OutputFolder,
+    split: Split = TRAIN,
+    feature_set: FeatureSet = STANDARD_FEATURES,
+) -> DataFrame:
+    """Go from delivered statement files to a stored model table, and return it as read back.
 
-    Column names become lower case, timestamps become dates and categoricals get their declared
-    types. A code that does not fit its type fails the import.
+    Every column that is no key, categorical or retired column counts as a measure.
     """
-    raw = spark.read.parquet(source)
-    columns = []
-    for name, stored in raw.dtypes:
-        name, value = name.lower(), name
-        if name == DATE and stored.startswith("timestamp"):
-            value = f"date({name})"
-        elif name in layout.categoricals:
-            known = f"nanvl({name}, NULL)" if stored in ("float", "double") else name
-            value = f"cast({known} AS {layout.raw_types[name]})"
-        columns.append(f"{value} AS {name}")
-    place = "_metadata.file_path AS _file", "_metadata.row_index AS _row"
-    located = raw.selectExpr(*columns, *place)
-    numbered = with_running(located, [], ["_file", "_row"], {STATEMENT: POSITION})
-    numbered.drop("_file", "_row").write.parquet(destination)
+    layout = feature_set.layout
+    numbered = numbered_statements(output.spark, source, layout)
+    require_columns(numbered, layout.categoricals + layout.retired)
+    raw = output.table(f"imported/{split.statements}").replace(numbered)
+    found = replace(feature_set, layout=layout.with_measures_from(raw.drop(FILE_NAME).columns))
+    with staged_build_of(raw, spine, output, split, feature_set=found) as build:
+        return build.table
+
+
+def _as_imported(name: str, stored: str, layout: Layout) -> str:
+    value = quoted(name)
+    if name == DATE and stored.startswith("timestamp"):
+        return f"date({value})"
+    if stored in ("float", "double"):
+        value = f"if(isnan({value}), NULL, {value})"
+    return f"cast({value} AS {layout.raw_types[name]})" if name in layout.categoricals else value

@@ -10,6 +10,9 @@ MEASURES = CARD_STATEMENTS.measures
 CATEGORICALS = CARD_STATEMENTS.categoricals
 VALUES = CARD_STATEMENTS.values
 
+# The measures that only the delivered statement files have.
+UNLISTED = ("b_4", "d_44", "s_7", "r_4", "l_1")
+
 IS_DATE = (
     "coalesce(length(s_2) = 10 AND s_2 >= '0001' "
     "AND strftime(try_cast(s_2 AS DATE), '%Y-%m-%d') = s_2, false)"

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.operators.reshape import by_feature
 from riskpanel.operators.sampling import Sample
-from riskpanel.plans import feature_build, refresh
+from riskpanel.plans import feature_build, onboarding, refresh
 from riskpanel.plans.feature_build import ALL_FEATURES, FeatureSet, build_model_table
 from riskpanel.queries.common import scratch_output, statements
-from riskpanel.sources.inputs import TEST, TRAIN, read_spine
+from riskpanel.sources.inputs import STATEMENT_FILES, TEST, TRAIN, input_path, read_spine
 
 
 def build_train_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,12 @@ def build_custom_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_feature(build_model_table(data_dir, scratch_output(spark), TRAIN, feature_set=chosen))
 
 
+def build_imported_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the training table from delivered files, with every unlisted column as a measure."""
+    source, labels = input_path(data_dir, STATEMENT_FILES), read_spine(spark, data_dir, TRAIN)
+    return by_feature(onboarding.build_from_files(source, labels, scratch_output(spark)))
+
+
 def preview_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five wide rows of the training table by customer, storing nothing."""
     labels = read_spine(spark, data_dir, TRAIN)

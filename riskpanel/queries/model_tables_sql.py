@@ -1,20 +1,23 @@
 """What the model table queries return, in DuckDB SQL."""
 
+from riskpanel.layout import CARD_STATEMENTS
 from riskpanel.queries import features_sql
 from riskpanel.queries.common_sql import (
     CATEGORICALS,
     FAMILY_TOTALS,
+    IS_VALID,
     MEASURES,
     MISSING_CELLS,
     TEST,
     TRAIN,
+    UNLISTED,
     each,
     numbered,
     valid,
 )
 from riskpanel.queries.features_sql import LAST, LAST_2, LAST_3
 from riskpanel.queries.sampling_sql import SAMPLE_CUSTOMERS
-from riskpanel.queries.statements_sql import LOAD_LABEL_FILES
+from riskpanel.queries.statements_sql import IMPORT_STATEMENTS, LOAD_LABEL_FILES
 
 
 def value_features(rows: str) -> str:
@@ -90,6 +93,28 @@ BUILD_CUSTOM_MODEL_TABLE = by_feature(
     "d_63_last, d_64_last",
 )
 
+_ALL_MEASURES = MEASURES + UNLISTED
+_ALL_TOTALS = ", ".join(
+    f"sum({each('coalesce(@, 0)', family.among(_ALL_MEASURES), ' + ')}) AS {family.total}"
+    for family in CARD_STATEMENTS.families
+)
+
+BUILD_IMPORTED_MODEL_TABLE = by_feature(
+    f"""(WITH source AS MATERIALIZED (
+        SELECT * REPLACE (try_cast(s_2 AS DATE) AS s_2, {each("@::DOUBLE AS @", _ALL_MEASURES)})
+        FROM (SELECT * FROM ({IMPORT_STATEMENTS}) WHERE {IS_VALID})
+    )
+    SELECT * FROM train_labels FULL JOIN (
+        SELECT * FROM ({features_sql.date_features("source")}) JOIN (
+            SELECT customer_id, {features_sql.CATEGORICAL_AGGREGATES}, {_ALL_TOTALS},
+                {each(features_sql.MIN_MAX_MEAN, _ALL_MEASURES)},
+                {each("count(*) - count(@)", _ALL_MEASURES + CATEGORICALS, " + ")} AS by_cust_id_nan
+            FROM source GROUP BY customer_id
+        ) USING (customer_id)
+    ) USING (customer_id))""",
+    ", target",
+)
+
 PREVIEW_MODEL_TABLE = f"SELECT * FROM {TRAIN_TABLE} ORDER BY customer_id LIMIT 5"
 
 UPSERT_STATEMENTS = f"""

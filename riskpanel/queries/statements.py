@@ -11,6 +11,7 @@ from riskpanel.operators.features import customers
 from riskpanel.operators.joins import histories_of, stack_blocks
 from riskpanel.operators.labels import parse_label_lines
 from riskpanel.operators.statements import clean, rejected, with_family_sums, with_pair_differences
+from riskpanel.plans import onboarding
 from riskpanel.plans.exports import SOURCE, export_families
 from riskpanel.plans.stores import accept_label_lines
 from riskpanel.queries.common import scratch_output, statements, statements_by_source
@@ -20,8 +21,10 @@ from riskpanel.sources.inputs import (
     FEED,
     LABEL_LINES,
     SPLITS,
+    STATEMENT_FILES,
     STATEMENT_SOURCES,
     TRAIN,
+    input_path,
     read_input,
     read_spine,
 )
@@ -29,6 +32,12 @@ from riskpanel.sources.scratch import scratch_folder
 from riskpanel.sources.tables import stack
 
 
+def import_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store another system's statement files as one table, numbered in file order."""
+    source = input_path(data_dir, STATEMENT_FILES)
+    return onboarding.import_statements(spark, source, f"{scratch_folder(spark)}/statements")
+
+
 def clean_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid training statements, typed and without retired columns, for other jobs."""
     return scratch_output(spark).table("clean_statements").replace(statements(spark, data_dir))

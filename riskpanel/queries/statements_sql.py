@@ -10,6 +10,7 @@ from riskpanel.queries.common_sql import (
     MEASURES,
     REASON,
     TRAIN,
+    UNLISTED,
     VALUES,
     WIDENED,
     each,
@@ -133,3 +134,13 @@ SELECT statement_id, customer_id, s_2,
     {", ".join(f"{row} AS {name}" for name, row in FAMILY_SUMS.items())}
 FROM {TRAIN}
 """
+
+_WITHOUT_NAN = "if(isfinite(@), @, NULL) AS @"
+
+IMPORT_STATEMENTS = f"""
+SELECT row_number() OVER (ORDER BY file_name, row_no) - 1 AS statement_id, file_name,
+    customer_id AS customer_id, s_2 AS s_2, {each(_WITHOUT_NAN, CARD_STATEMENTS.measures)},
+    {each("@ AS @", CARD_STATEMENTS.categoricals)},
+    {each(_WITHOUT_NAN, CARD_STATEMENTS.retired + UNLISTED)}
+FROM statement_files
+"""

@@ -8,7 +8,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.layout import CUSTOMER, PREDICTION
-from riskpanel.sources.csv import read_csv, write_csv
+from riskpanel.sources.csv import SCHEMA_FILE, read_csv, read_foreign_csv, write_csv
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import Split
 
@@ -53,14 +53,23 @@ class BlockFolder:
     def parquet_blocks(self) -> dict[str, DataFrame]:
         """The Parquet blocks by name; there may be none."""
         found = self._find(PARQUET_BLOCKS)
-        return {name: self.spark.read.parquet(path) for name, path in found.items()}
+        return {name: _keyed(name, self.spark.read.parquet(path)) for name, path in found.items()}
 
     def csv_blocks(self, schemas: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
-        """The CSV blocks by name. ``schemas`` declares those that other tools wrote."""
-        return {
-            name: read_csv(self.spark, path, (schemas or {}).get(name))
-            for name, path in self._find(CSV_BLOCKS).items()
-        }
+        """The CSV blocks by name, each a file or a folder of parts.
+
+        For blocks that other tools wrote, ``schemas`` may declare the types of any columns. The
+        others follow from the content, and the key is always text.
+        """
+        blocks = {}
+        for name, path in self._find(CSV_BLOCKS).items():
+            if Folder(self.spark, path).has(SCHEMA_FILE):
+                block = read_csv(self.spark, path)
+            else:
+                types = filter(None, [(schemas or {}).get(name), f"{CUSTOMER} string"])
+                block = read_foreign_csv(self.spark, path, ", ".join(types))
+            blocks[name] = _keyed(name, block)
+        return blocks
 
     def _find(self, pattern: str) -> dict[str, str]:
         found: dict[str, str] = {}
@@ -71,3 +80,10 @@ class BlockFolder:
                     raise ValueError(f"two blocks in {self.path} are named {name}")
                 found[name] = f"{self.path}/{entry}"
         return found
+
+
+def _keyed(name: str, block: DataFrame) -> DataFrame:
+    """Spell a block's key as all tables do; its features keep their own names."""
+    if CUSTOMER not in (column.lower() for column in block.columns):
+        raise ValueError(f"the block {name} has no {CUSTOMER} column")
+    return block.toDF(*(CUSTOMER if c.lower() == CUSTOMER else c for c in block.columns))

@@ -1,11 +1,11 @@
-"""CSV files with headers that give back exactly what was written."""
+"""CSV files with headers: our own, which give back exactly what was written, and others'."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from riskpanel.sources.files import Folder
 
@@ -49,3 +49,25 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
     )
+
+
+def read_foreign_csv(spark: SparkSession, path: str, types: str) -> DataFrame:
+    """Read CSV that another tool wrote, under the names in its header.
+
+    ``types`` declares any of the columns, in any order. Each other one is a number if all its
+    values are, and else text, exactly as written. Empty fields are null, quoted or not.
+    """
+
+    def read(**settings: object) -> DataFrame:
+        reader = spark.read.options(**_DIALECT)
+        return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **settings)
+
+    declared = {field.name.lower(): field.dataType for field in StructType.fromDDL(types)}
+    fields = read().schema
+    if not all(field.name.lower() in declared for field in fields):
+        fields = read(inferSchema=True).schema
+    schema = StructType()
+    for field in fields:
+        found = field.dataType if isinstance(field.dataType, NumericType) else StringType()
+        schema.add(field.name, declared.get(field.name.lower(), found))
+    return read(schema=schema)

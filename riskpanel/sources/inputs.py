@@ -28,6 +28,7 @@ TEST = Split(
 SPLITS = {split.name: split for split in (TRAIN, TEST)}
 
 FEED = "statement_feed"
+STATEMENT_FILES = "statement_files"
 LABEL_LINES = "label_lines"
 COHORT = "cohort_ids"
 SCORES = "holdout_scores"
@@ -54,13 +55,22 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, with its column names in lower case."""
-    table = spark.read.parquet(input_path(data_dir, name))
-    lowered = [column.lower() for column in table.columns]
-    return table if lowered == table.columns else table.toDF(*lowered)
+    return _in_lower_case(spark.read.parquet(input_path(data_dir, name)))
 
 
 def read_spine(spark: SparkSession, data_dir: str, split: Split) -> DataFrame:
     """Read a split's labels or submission template, delivered as CSV or as Parquet."""
-    if Folder(spark, data_dir).has(f"{split.spine}.csv"):
-        return read_csv(spark, f"{data_dir}/{split.spine}.csv", split.spine_schema, multiline=False)
-    return read_input(spark, data_dir, split.spine)
+    kind = "csv" if Folder(spark, data_dir).has(f"{split.spine}.csv") else "parquet"
+    return read_spine_file(spark, f"{data_dir}/{split.spine}.{kind}", split)
+
+
+def read_spine_file(spark: SparkSession, path: str, split: Split) -> DataFrame:
+    """Read labels or a template: as CSV if the path ends in ``.csv``, and else as Parquet."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_csv(spark, path, split.spine_schema, multiline=False)
+    return _in_lower_case(spark.read.parquet(path))
+
+
+def _in_lower_case(table: DataFrame) -> DataFrame:
+    lowered = [column.lower() for column in table.columns]
+    return table if lowered == table.columns else table.toDF(*lowered)

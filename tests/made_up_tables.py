@@ -36,6 +36,16 @@ SCHEMAS = {
     "train_statements": _STATEMENT_FIELDS,
     "test_statements": _STATEMENT_FIELDS,
     "statement_feed": [("feed_id", "int64"), ("received_at", "timestamp[us]"), *_STATEMENT_FIELDS],
+    "statement_files": [
+        ("file_name", "string"),
+        ("row_no", "int64"),
+        ("L_1", "int32"),
+        ("S_7", "float64"),
+        *((name.upper(), kind) for name, kind in reversed(_STATEMENT_FIELDS[1:])),
+        ("R_4", "int32"),
+        ("D_44", "float32"),
+        ("B_4", "float32"),
+    ],
     "train_labels": [_CUSTOMER, _TARGET],
     "sample_submission": [_CUSTOMER, ("prediction", "int32")],
     "label_lines": [("line_id", "int64"), ("file_name", "string"), ("line_text", "string")],
@@ -76,6 +86,7 @@ def _tables(rng):
         "label_lines": _label_lines(rng),
         "cohort_ids": [{"customer_id": name} for name in [*known[::4], known[0], None, "", "?"]],
         "holdout_scores": _scores(rng, labels),
+        "statement_files": _statement_files(rng, train),
     }
 
 
@@ -135,6 +146,19 @@ def _feed(rng, train, customers, leaver):
     return rows
 
 
+def _statement_files(rng, train):
+    return [
+        {
+            "file_name": rng.choice(["b.parquet", "b.parquet", "Z.parquet", "é.parquet"]),
+            "row_no": 3 * number,
+            **{name.upper(): value for name, value in row.items()},
+            **{name: rng.choice([None, math.nan, rng.random()]) for name in ("B_4", "D_44", "S_7")},
+            **{name: rng.choice([None, -1, 2**31 - 1]) for name in ("R_4", "L_1")},
+        }
+        for number, row in zip(rng.sample(range(len(train)), len(train)), train, strict=True)
+    ]
+
+
 def _label_lines(rng):
     # The damaged lines are corrupted on purpose.
     good = ["{},{}", '"{}",{}', '"{}","{}"', "{},{}\r"]

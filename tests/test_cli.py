@@ -25,7 +25,8 @@ def test_from_raw_tables_to_a_blended_submission(spark, odd_data, tmp_path):
     assert run("check", tmp_path) == 0
     with pytest.raises(SystemExit, match="exported no blocks"):
         run("assemble", tmp_path)
-    assert run("train", tmp_path, "--model", "deep", "--rounds", 1) == 0
+    assert run("train", tmp_path, "--model", "deep", "--rounds", 1, "--curve-every", 1) == 0
+    assert run("importance", tmp_path, "--rounds", 1) == 0
     assert run("score", tmp_path, "--model", "deep") == 0
     assert run("blend", tmp_path, "subsampled", "deep") == 0
 
@@ -47,6 +48,20 @@ def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path
     assert table.count() == table.where("own_feature = 1").count() == 11
 
 
+def test_from_delivered_files_and_foreign_blocks_to_a_plain_export(spark, odd_data, tmp_path):
+    files, labels = (f"{odd_data}/{name}.parquet" for name in ("statement_files", "train_labels"))
+    chosen = "--numeric-statistics std --smoothed-columns L_1 B_30 --half-lives 3".split()
+    assert run("build-from-files", files, labels, tmp_path, *chosen) == 0
+    assert run("export", tmp_path, tmp_path / "plain") == 0
+    columns = set(spark.read.parquet(f"{tmp_path}/plain").columns)
+    assert {"l_1_std", "l_1ewm3_last"} <= columns and not {"l_1_min", "b_30ewm3_last"} & columns
+
+    (tmp_path / "df_own.csv").write_text("customer_ID,code\nUPPER,01\n")
+    declared = "--types", "own", "code string"
+    assert run("assemble", tmp_path, "--blocks", tmp_path, "--spine", labels, *declared) == 0
+    assert OutputFolder(spark, tmp_path).model_table(TRAIN).read().dropna().first().code == "01"
+
+
 def test_refresh_takes_in_the_feed_and_the_label_files(spark, odd_data, tmp_path):
     assert run("refresh", odd_data, tmp_path, "--label-files") == 0
     labels = f"(SELECT customer_id, target FROM ({model_tables_sql.UPSERT_LABELS}))"

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskpanel.models.inputs import Encoder
+from riskpanel.operators.reshape import by_feature
 from riskpanel.operators.statements import clean
 from riskpanel.plans import assembly, refresh
 from riskpanel.plans.feature_build import FeatureSet, build_model_table, staged_build
@@ -73,8 +75,6 @@ def test_assembly_intersects_parquet_blocks_and_keeps_everyone_else(spark, tmp_p
     folder.write_parquet_block("two", block(spark, "y", "bc"))
     folder.write_manifest(block(spark, "x", "abcdef"))
     Path(folder.path, "df_foreign.csv").write_text("customer_id,z\na,1\nc,1\n")
-    with pytest.raises(ValueError, match="no schema is declared"):
-        assembly.assemble_model_table(folder, spine, table)
     schemas = {"foreign": "customer_id string, z int"}
     with caplog.at_level("INFO", "riskpanel"):
         rows = assembly.assemble_model_table(folder, spine, table, schemas).collect()
@@ -94,6 +94,36 @@ def test_assembly_intersects_parquet_blocks_and_keeps_everyone_else(spark, tmp_p
         assembly.assemble_model_table(folder, spine, table, schemas)
 
 
+def test_foreign_names_and_values_reach_the_learner_intact(spark, tmp_path):
+    folder, table = BlockFolder(spark, str(tmp_path)), Table(spark, tmp_path / "table")
+    Path(folder.path, "df_pairs.csv").write_text(
+        "B_11,P_2_AB,B_11-P_2_AB,customer_ID,it's `a.code`,day,zip\n"
+        '5,2,99.5,007," NA ""x""\n\\",2024-01-01,01\n'
+        '1,1,"",08,"",,02\n'
+    )
+    spine = block(spark, "target", ["007"])
+    rows = assembly.assemble_model_table(folder, spine, table, {"pairs": "ZIP string"})
+    assert rows.columns[2:6] == ["B_11", "P_2_AB", "B_11-P_2_AB", "it's `a.code`"]
+    first = ("007", 1, 5, 2, 99.5, ' NA "x"\n\\', "2024-01-01", "01")
+    assert_same_rows(rows.collect(), [first, ("08", None, 1, 1, None, None, None, "02")])
+    labelled = rows.where("target = 1")
+    assert list(Encoder.fit(rows).vectors(labelled).first().inputs) == [5, 2, 99.5, 1, 1, 1]
+    cells = {cell.feature_name: cell[-2:] for cell in by_feature(labelled).collect()}
+    assert (cells["B_11-P_2_AB"], cells["it's `a.code`"]) == ((99.5, None), (None, first[5]))
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [("id,x\na,1\n", "has no customer_id"), ("customer_id,x\na,1\na,2\n", "2 rows for the")],
+)
+def test_a_block_needs_one_row_per_customer(spark, tmp_path, content, complaint):
+    Path(tmp_path, "df_bad.csv").write_text(content)
+    folder, table = BlockFolder(spark, str(tmp_path)), Table(spark, tmp_path / "table")
+    with pytest.raises(ValueError, match=complaint):
+        assembly.assemble_model_table(folder, block(spark, "target", "a"), table)
+    assert not table.exists()
+
+
 def test_readiness_takes_any_folder_and_changes_nothing(spark, tmp_path):
     def check():
         before = sorted(tmp_path.rglob("*"))
@@ -173,13 +203,16 @@ def test_label_files_in_reverse_order_and_twice(spark, odd_data, tmp_path):
     assert_matches_sql(quarantine.read(), f"FROM label_lines WHERE line_id IN ({bad})", odd_data)
 
 
-def test_import_numbers_statements_in_file_order(spark, tmp_path):
+def test_import_numbers_statements_in_file_order(spark, odd_data, tmp_path):
     (tmp_path / "raw").mkdir()
     for name, codes in (("part-1", [2.0]), ("part-2", [float("nan"), 0.0, 1.0])):
-        columns = {"customer_ID": [name] * len(codes), "B_30": codes}
+        columns = {"customer_ID": [name] * len(codes), "S_2": ["2024-01-01"] * len(codes), "B_30": codes}
         pq.write_table(pa.table(columns), tmp_path / "raw" / f"{name}.parquet")
-    import_statements(spark, f"{tmp_path}/raw", f"{tmp_path}/imported")
-    imported = spark.read.parquet(f"{tmp_path}/imported")
-    assert imported.schema.toDDL() == "customer_id STRING,b_30 INT,statement_id BIGINT"
-    expected = [("part-1", 2, 1), ("part-2", None, 2), ("part-2", 0, 3), ("part-2", 1, 4)]
+    with pytest.raises(ValueError, match="absent columns: s_2"):
+        import_statements(spark, f"{odd_data}/cohort_ids.parquet", f"{tmp_path}/imported")
+    imported = import_statements(spark, f"{tmp_path}/raw", f"{tmp_path}/imported").drop("s_2")
+    types = "statement_id BIGINT,file_name STRING,customer_id STRING,b_30 INT"
+    assert imported.schema.toDDL() == types
+    rows = enumerate([("part-1", 2), ("part-2", None), ("part-2", 0), ("part-2", 1)])
+    expected = [(number, f"{name}.parquet", name, code) for number, (name, code) in rows]
     assert_same_rows(imported.collect(), expected)
