@@ -6,7 +6,7 @@ A text is the bag of its lower-cased word shingles, each weighted by how often i
 2. BagMinHash signatures are cut into bands, and texts that agree in a band share a bucket.
 3. A shingle that no other candidate has cannot add to any overlap. That bounds each text's
    similarity to all others, and rules out those that merely share a passage.
-4. Each bucket's members are compared with its leader, the one with the least text of its own.
+4. Each bucket's members are compared with its leader, the one with the most bucket mates.
 5. Members unlike their leader are compared with the rest of the bucket, in blocks, unless exact
    bounds rule a pair out or it is already connected. No link between two classes is lost.
 6. The verified links are closed into classes.
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from riskpanel.functions.compose import add_up
 from riskpanel.llm.arrays import owners, places_in_runs, scramble
 from riskpanel.llm.bag_minhash import signatures
 from riskpanel.llm.components import connected_components
@@ -37,6 +38,7 @@ from riskpanel.operators.skew import lookup_join, never_broadcast, salted_join
 from riskpanel.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _BLOCK_ROWS = 1_000
+_PARITY_WORDS = 16
 _SKETCH_SLICE_BYTES = 2**20
 
 
@@ -103,23 +105,24 @@ def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
 def _links(texts: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     """Verified pairs ``a`` and ``b``, enough to connect all similar texts that share a bucket."""
     entries = originals.select(DOC_ID, F.explode("buckets").alias("bucket"))
-    crowded = materialize(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    entries = materialize(lookup_join(entries, crowded, ["bucket"], "left_semi"))
+    crowded = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    entries = materialize(lookup_join(entries, crowded, ["bucket"], "inner"))
     candidates = lookup_join(texts, entries.select(DOC_ID).distinct(), [DOC_ID], "left_semi")
-    schema = "doc_id long, size long, bag array<long>"
+    schema = "doc_id long, size long, bag array<long>, parity array<long>"
     bags = materialize(map_slices(candidates, partial(_bags, rule=rule), schema))
 
     followers = materialize(_follow_leaders(entries, bags, rule))
-    to_leader = materialize(_compare(followers.selectExpr("leader AS a", "doc_id AS b"), bags))
-    led = to_leader.where(F.col("similarity") >= rule.threshold).select("a", "b")
+    to_leader = materialize(_compare(followers.selectExpr("leader AS a", "doc_id AS b"), bags, rule))
+    led = to_leader.where("similar").select("a", "b")
     anchors = led.groupBy(F.col("b").alias(DOC_ID)).agg(F.min("a").alias("anchor"))
     judged = (
-        followers.join(to_leader.toDF("leader", DOC_ID, "similarity"), ["leader", DOC_ID])
+        followers.join(to_leader.withColumnsRenamed({"a": "leader", "b": DOC_ID}), ["leader", DOC_ID])
         .join(anchors, DOC_ID, "left")
+        .join(never_broadcast(bags.select(DOC_ID, "parity")), DOC_ID)
         .withColumn("anchor", F.coalesce("anchor", DOC_ID))
     )
-    others = _compare(_open_pairs(materialize(judged), rule), bags)
-    return materialize(led.union(others.where(F.col("similarity") >= rule.threshold).select("a", "b")))
+    others = _compare(_open_pairs(materialize(judged), rule), bags, rule)
+    return materialize(led.union(others.where("similar").select("a", "b")))
 
 
 def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> DataFrame:
@@ -130,10 +133,11 @@ def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> Da
     sizes = bags.join(never_broadcast(own), DOC_ID, "left").selectExpr(
         DOC_ID, "size", "size - coalesce(count, 0) AS shared"
     )
-    shared_part = F.try_divide("shared", "size")
-    members = materialize(entries.join(sizes.where(shared_part >= rule.threshold), DOC_ID))
+    mates = entries.groupBy(DOC_ID).agg(F.sum("count").alias("mates"))
+    viable = sizes.where(F.try_divide("shared", "size") >= rule.threshold).join(mates, DOC_ID)
+    members = materialize(entries.drop("count").join(viable, DOC_ID))
     buckets = members.groupBy("bucket").agg(
-        F.min(F.struct(-shared_part, DOC_ID))[DOC_ID].alias("leader"),
+        F.min(F.struct(-F.col("mates"), DOC_ID))[DOC_ID].alias("leader"),
         F.min("size").alias("least_size"),
         F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"),
     )
@@ -145,26 +149,29 @@ def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> Da
 def _open_pairs(judged: DataFrame, rule: Similarity) -> DataFrame:
     """The pairs within buckets that the comparisons with the leaders leave undecided."""
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    strays = judged.where(F.col("similarity") < rule.threshold).withColumn("block", every_block)
+    strays = judged.where("NOT similar").withColumn("block", every_block)
     others = judged.withColumn("block", F.pmod(F.xxhash64(DOC_ID), "blocks"))
     met = strays.alias("x").join(never_broadcast(others.alias("y")), ["bucket", "block"])
-    best = _jaccard(F.least("x.shared", "y.shared"), F.col("x.size"), F.col("y.size"))
-    # Jaccard distance is a metric, so similar texts are about equally far from their leader.
-    gap = F.abs(F.col("x.similarity") - F.col("y.similarity"))
-    possible = (best >= rule.threshold) & (gap <= 1 - rule.threshold + 1e-9)
-    return met.where(possible & F.expr("x.anchor <> y.anchor")).selectExpr(
+    # Two texts overlap within their leader, or in what else each of them shares with anyone.
+    by_leader = "least(x.overlap, y.overlap) + least(x.shared - x.overlap, y.shared - y.overlap)"
+    # A parity bit can differ only through a shingle that one of the two lacks.
+    differing = add_up([f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(_PARITY_WORDS)])
+    most = F.expr(f"least({by_leader}, (x.size + y.size - {differing}) div 2)")
+    possible = _jaccard(most, F.col("x.size"), F.col("y.size")) >= rule.threshold
+    return met.where(F.expr("x.anchor <> y.anchor") & possible).selectExpr(
         "least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b"
     )
 
 
-def _compare(pairs: DataFrame, bags: DataFrame) -> DataFrame:
-    """The exact ``similarity`` of each distinct pair."""
+def _compare(pairs: DataFrame, bags: DataFrame, rule: Similarity) -> DataFrame:
+    """The exact ``overlap`` of each distinct pair, and whether that makes it ``similar``."""
     pairs = materialize(pairs.distinct())
     for end in "ab":
-        pairs = salted_join(pairs, bags.toDF(end, f"size_{end}", f"bag_{end}"), [end], "inner")
+        side = bags.select(DOC_ID, "size", "bag").toDF(end, f"size_{end}", f"bag_{end}")
+        pairs = salted_join(pairs, side, [end], "inner")
     overlap = F.size(F.array_intersect("bag_a", "bag_b"))
-    similarity = _jaccard(overlap, F.col("size_a"), F.col("size_b"))
-    return pairs.select("a", "b", similarity.alias("similarity"))
+    similar = _jaccard(overlap, F.col("size_a"), F.col("size_b")) >= rule.threshold
+    return pairs.select("a", "b", overlap.alias("overlap"), similar.alias("similar"))
 
 
 def _jaccard(overlap: Column, size: Column, other_size: Column) -> Column:
@@ -201,8 +208,20 @@ def _sketch(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
 
 
 def _bags(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
-    """Number the repeats of each shingle, which turns the overlap of bags into that of sets."""
+    """Number the repeats of each shingle, which turns the overlap of bags into that of sets.
+
+    Every numbered shingle also flips one bit of its text's ``parity``.
+    """
     shingles, bounds, runs = _sorted_shingles(batch[TEXT], rule)
     numbered = shingles.view(np.int64) + places_in_runs(owners(runs))
-    columns = {DOC_ID: batch[DOC_ID], "size": np.diff(bounds), "bag": lists(numbered, bounds)}
-    return pa.record_batch(columns)
+    bits = 64 * _PARITY_WORDS
+    flips = np.bincount(owners(bounds) * bits + numbered % bits, minlength=len(batch) * bits)
+    parity = np.packbits(flips % 2 == 1).view(np.int64)
+    return pa.record_batch(
+        {
+            DOC_ID: batch[DOC_ID],
+            "size": np.diff(bounds),
+            "bag": lists(numbered, bounds),
+            "parity": lists(parity, np.arange(len(batch) + 1) * _PARITY_WORDS),
+        }
+    )
