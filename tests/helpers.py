@@ -56,6 +56,21 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_scans(table):
+    """Run a query and count its scans. A reused shuffle reads no file again."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        below = (seq.apply(n) for seq in (node.children(), node.subqueries()) for n in range(seq.size()))
+        return node.nodeName().startswith("Scan") + sum(map(count, below))
+
+    table.collect()
+    return count(table._jdf.queryExecution().executedPlan())
+
+
 def _tuples(table):
     return zip(*(column.to_pylist() for column in table.columns), strict=True)
 

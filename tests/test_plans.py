@@ -6,7 +6,7 @@ import pytest
 
 from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES
 from riskpanel.queries import common, features, model_tables, sampling, scorecards, statements
-from tests.helpers import physical_plan
+from tests.helpers import executed_scans, physical_plan
 
 
 def test_standard_features_stay_in_the_jvm_and_shuffle_only_aggregates(spark, odd_data):
@@ -19,18 +19,7 @@ def test_standard_features_stay_in_the_jvm_and_shuffle_only_aggregates(spark, od
 
 @pytest.mark.parametrize(("feature_set", "scans"), [(STANDARD_FEATURES, 3), (ALL_FEATURES, 7)])
 def test_scans_of_the_statements_in_a_build(spark, odd_data, feature_set, scans):
-    seen = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            seen.add(len(batch))
-            yield batch
-
-    rows = common.statements(spark, odd_data)
-    computed = feature_set.compute(rows.mapInArrow(counting, rows.schema))
-    while_planning = seen.value
-    computed.collect()
-    assert seen.value - while_planning == scans * rows.count()
+    assert executed_scans(feature_set.compute(common.statements(spark, odd_data))) == scans
 
 
 def test_the_preview_reads_the_values_of_five_customers_only(spark, odd_data):
