@@ -42,6 +42,20 @@ def one_row_per_id(rows: DataFrame, key: str = DOC_ID, content: str = TEXT) -> D
     return leading_rows(rows, [key], [F.desc(content)], 1, place).drop(place)
 
 
+def lot(key: str, seed: int) -> Column:
+    """A number from 0 to 1 that depends only on a row's key and the seed."""
+    return F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
+
+
+def draw(rows: DataFrame, key: str, wanted: int, total: int, seed: int) -> DataFrame:
+    """Of ``total`` rows, the ``wanted`` with the lowest lots, in that order.
+
+    A filter leaves about twice that many to be sorted, however many partitions there are.
+    """
+    likely = rows.where(lot(key, seed) <= (2 * wanted + 100) / max(total, 1))
+    return likely.orderBy(lot(key, seed), key).limit(wanted)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one named in TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.arrays import bounds_of, places_in_runs
-from riskpanel.llm.documents import one_row_per_id
+from riskpanel.llm.documents import draw, one_row_per_id
 from riskpanel.llm.learned_partitions import Router
 from riskpanel.llm.tasks import map_batches
 from riskpanel.llm.texts import lists
@@ -74,8 +74,7 @@ def build_index(vectors: DataFrame, settings: Settings = Settings()) -> Index:
     if commonest is None:
         return Index(settings, usable, None, np.zeros(0, np.int64), 0, 1.0)
     usable = usable.where(F.size(VECTOR) == commonest["length"])
-    order = [F.xxhash64(VEC_ID, F.lit(settings.seed)), VEC_ID]
-    sample = usable.orderBy(*order).limit(settings.sample_rows).toArrow()
+    sample = draw(usable, VEC_ID, settings.sample_rows, commonest["count"], settings.seed).toArrow()
     held_out = min(settings.trial_queries, len(sample) // 5)
     rng = np.random.default_rng(settings.seed)
     router = Router.learn(_matrix(sample[held_out:]), settings.parts, rng)
@@ -117,10 +116,12 @@ def search(index: Index, queries: DataFrame) -> DataFrame:
     usable = _usable(queries).where(F.size(VECTOR) == router.dimensions)
     routed = materialize(map_batches(usable, route, f"{usable.schema.toDDL()}, parts array<int>"))
     probing = routed.select(VEC_ID, VECTOR, F.explode("parts").alias("part"))
-    across = _tiles_of_part(_count_by_part(probing, router.parts), settings.tile_queries)
+    demand = _count_by_part(probing, router.parts)
+    probed = index.rows.where(F.col("part").isin(np.flatnonzero(demand).tolist()))
+    across = _tiles_of_part(demand, settings.tile_queries)
     down = _tiles_of_part(sizes, settings.tile_rows)
     asking = probing.withColumn("across", _one_of(across)).withColumn("down", _each_of(down))
-    offered = index.rows.withColumn("across", _each_of(across)).withColumn("down", _one_of(down))
+    offered = probed.withColumn("across", _each_of(across)).withColumn("down", _one_of(down))
     tile = ["part", "across", "down"]
     pairs = asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(rerank, _PAIRS)
     return _ranked(pairs, settings.neighbours)

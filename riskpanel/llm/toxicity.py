@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskpanel.llm import gru
 from riskpanel.llm.adam import Adam, Weights, sigmoid, sum_by_row
 from riskpanel.llm.arrays import bounds_of, owners, places_in_runs, spread
-from riskpanel.llm.documents import DOC_ID, TEXT, unused_name
+from riskpanel.llm.documents import DOC_ID, TEXT, draw, lot, unused_name
 from riskpanel.llm.tasks import from_text
 from riskpanel.llm.texts import Words, hashes, split_words
 from riskpanel.llm.word_features import Features, character_grams, choose_features, read_words
@@ -214,21 +214,20 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> pa.T
     """Per class, the first documents in the order of a hash of their ids, up to both bounds."""
     known = labels.where(F.col("toxic").isNotNull()).groupBy(DOC_ID)
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-    present = verdicts.join(docs.select(DOC_ID), DOC_ID, "left_semi")
-    order = [F.xxhash64(DOC_ID, F.lit(settings.seed)), DOC_ID]
-    clean, toxic = (
-        present.where(F.col("toxic") == label).orderBy(*order).limit(settings.sample_documents)
-        for label in (0, 1)
-    )
-    size = F.octet_length(TEXT)
+    size, seed = F.octet_length(TEXT), settings.seed
     # One huge text must not use up the room of all the others.
     texts = docs.select(DOC_ID, TEXT).where(size <= settings.sample_bytes // 8)
-    drawn = first_rows(texts.join(F.broadcast(clean.union(toxic)), DOC_ID), [DOC_ID], [TEXT])
     with scratch_scope():
+        present = materialize(verdicts.join(docs.select(DOC_ID), DOC_ID, "left_semi"))
+        clean, toxic = (
+            draw(rows, DOC_ID, settings.sample_documents, rows.count(), seed)
+            for rows in (present.where("toxic = 0"), present.where("toxic = 1"))
+        )
+        drawn = first_rows(texts.join(F.broadcast(clean.union(toxic)), DOC_ID), [DOC_ID], [TEXT])
         drawn = materialize(drawn.withColumn("bytes", size))
-        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*order))
-        fitting = drawn.select(DOC_ID, (so_far <= settings.sample_bytes).alias("fits")).where("fits")
-        return drawn.join(F.broadcast(fitting), DOC_ID).toArrow().sort_by(DOC_ID)
+        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(lot(DOC_ID, seed), DOC_ID))
+        sized = drawn.select(DOC_ID, (so_far <= settings.sample_bytes).alias("fits"))
+        return drawn.join(F.broadcast(sized.where("fits")), DOC_ID).toArrow().sort_by(DOC_ID)
 
 
 def _mostly_new(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
