@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _END, _END_SYMBOL = "", 0
 _LONGEST_FREQUENT_WORD = 64
 _CLASS_BYTES = 3
 _BLOCK_TOKENS = 4_096
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 # Weights are averaged as integers in these units, so that the order of the additions is irrelevant.
 _WEIGHT_UNIT = 2.0**-24
@@ -210,8 +211,13 @@ def _count_words(batch: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
 
 def _frequent_words(vocabulary: DataFrame, settings: Settings) -> _Lexicon:
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    ordered = short.orderBy(F.col("word") != _END, F.desc("n"), "word")
-    top = ordered.limit(1 + max(settings.broadcast_words, settings.word_symbols)).toArrow()
+    wanted = 1 + max(settings.broadcast_words, settings.word_symbols)
+    # Finding roughly the least count first keeps every partition from offering that many words.
+    sizes = sorted(short.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
+    reached = zip(sizes, accumulate(words for _, words in sizes))
+    digits = next((digits for (digits, _), words in reached if words >= wanted), 1)
+    likely = short.where((F.col("n") >= 2 ** (digits - 1)) | (F.col("word") == _END))
+    top = likely.orderBy(F.col("word") != _END, F.desc("n"), "word").limit(wanted).toArrow()
     if not len(top):
         return _Lexicon(settings, pa.array([_END]), np.zeros(1, np.int64))
     return _Lexicon(settings, top["word"].combine_chunks(), top["n"].to_numpy())
