@@ -38,14 +38,14 @@ class Tolerance:
     A match needs at most ``max_edit_rate`` edits per character of the item. Verbatim copies are
     always found. The index is sized to find the share ``target_recall`` of copies with
     ``scattered_edit_rate`` single-character edits at random places; edits of whole words leave
-    longer stretches intact and are found at about three times that rate. Items under ``min_chars``
+    longer stretches intact and are found more surely. Items under ``min_chars``
     turn up in any large corpus by chance and are ignored. ``block_bytes`` of items are indexed at
     a time, and each block is one pass over the corpus.
     """
 
     max_edit_rate: float = 0.2
-    scattered_edit_rate: float = 0.05
-    target_recall: float = 0.97
+    scattered_edit_rate: float = 0.1
+    target_recall: float = 0.95
     min_chars: int = 32
     block_bytes: int = 2**19
 

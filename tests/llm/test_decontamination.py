@@ -1,4 +1,5 @@
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -22,9 +23,9 @@ def benchmark(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "item_id long, text string"))
 
 
-def scattered_typos(item, rng):
+def scattered_typos(item, rng, one_in=20):
     chars = list(item)
-    for at in rng.sample(range(len(item)), len(item) // 20):
+    for at in rng.sample(range(len(item)), len(item) // one_in):
         chars[at] = rng.choice(["", "x", f"x{chars[at]}"])
     return "".join(chars)
 
@@ -48,7 +49,12 @@ def test_distance_equals_the_full_table(item, text):
 
 @pytest.mark.parametrize(
     ("corrupt", "recall"),
-    [(lambda item, _: item, 1.0), (scattered_typos, 0.95), (replaced_words, 0.95)],
+    [
+        (lambda item, _: item, 1.0),
+        (scattered_typos, 0.95),
+        (partial(scattered_typos, one_in=10), 0.9),
+        (replaced_words, 0.95),
+    ],
 )
 def test_recall_of_planted_items(matcher, corrupt, recall):
     # The corrupted copies are made up for this test.
