@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     groups, step = None, 0
     while not links.isEmpty():
         # Each order serves two steps, which is what a star needs to collapse.
-        ranked = (F.struct(F.xxhash64(end, F.lit(step // 2)), F.col(end).alias("id")) for end in "ab")
+        order = F.lit(step // 2)
+        ranked = (F.struct(F.xxhash64(end, order), F.col(end).alias("id")) for end in "ab")
         offers = links.select(ends, F.least(*ranked).alias("first"))
         parents = materialize(offers.groupBy("node").agg(F.min("first")["id"].alias("group")))
         groups = parents if groups is None else _merged(groups, "group", parents)

@@ -71,7 +71,8 @@ class Matcher:
             allowed = int(self._rate * len(item))
             # An inserted character takes up to four bytes.
             regions = _regions(plain[text], offsets, len(raw) + 4 * allowed)
-            distance = min(substring_distance(item, region) for region in regions)
+            roomy = (region for region in regions if len(region) >= len(item) - allowed)
+            distance = min((substring_distance(item, region) for region in roomy), default=math.inf)
             if distance <= allowed:
                 found[text].append((item_id, distance))
         return pa.array(found, pa.list_(_MATCH))
@@ -108,7 +109,9 @@ def normalise(texts: pa.Array) -> list[bytes]:
     return [text.strip() for text in as_list(squeezed)]
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, name: str) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, name: str
+) -> DataFrame:
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), TEXT).dropna(subset=TEXT).distinct()
     [total] = items.agg(F.sum(F.octet_length(TEXT))).first()

@@ -56,6 +56,16 @@ def draw(rows: DataFrame, key: str, wanted: int, total: int, seed: int) -> DataF
     return likely.orderBy(lot(key, seed), key).limit(wanted)
 
 
+def in_tiles(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Lay one side of a comparison out on a grid, so that each pair meets in exactly one tile.
+
+    The columns ``own`` and ``other`` hold the grid's extents, and get a tile's coordinates: one
+    along ``own``, by the hash of the key, and every one along ``other``.
+    """
+    dealt = rows.withColumn(own, F.pmod(F.xxhash64(key), own))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one named in TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -31,7 +31,7 @@ from riskpanel.llm.arrays import bounds_of, owners, row_sums, scramble, spread
 from riskpanel.llm.documents import DOC_ID, TEXT, one_row_per_id
 from riskpanel.llm.log_bilinear import CONTEXT
 from riskpanel.llm.tasks import map_slices
-from riskpanel.llm.texts import Words, binaries, lists, split_words, utf8
+from riskpanel.llm.texts import Words, lists, split_words, utf8
 from riskpanel.operators.skew import never_broadcast
 from riskpanel.sources.scratch import materialize, scratch_scope
 
@@ -101,7 +101,8 @@ def train(docs: DataFrame, settings: Settings = Settings()) -> Model:
     """Count and learn from all tokens. A null text is empty, and repeated rows count again."""
     texts = docs.select(F.col(DOC_ID).cast("long"), TEXT)
     count = partial(_count_words, settings=settings)
-    partials = map_slices(texts.select(TEXT), count, "word string, symbol int, n long", _SLICE_BYTES)
+    schema = "word string, symbol int, n long"
+    partials = map_slices(texts.select(TEXT), count, schema, _SLICE_BYTES)
     vocabulary = materialize(partials.groupBy("word", "symbol").agg(F.sum("n").alias("n")))
     lexicon = _frequent_words(vocabulary, settings)
 
@@ -205,8 +206,8 @@ def _class_symbols(words: pa.Array, settings: Settings) -> np.ndarray:
 
 def _count_words(batch: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
     words = _tokens(batch[TEXT])
-    symbols = _class_symbols(words.distinct, settings)
-    return pa.record_batch({"word": words.distinct, "symbol": symbols, "n": np.bincount(words.codes)})
+    symbols, counts = _class_symbols(words.distinct, settings), np.bincount(words.codes)
+    return pa.record_batch({"word": words.distinct, "symbol": symbols, "n": counts})
 
 
 def _frequent_words(vocabulary: DataFrame, settings: Settings) -> _Lexicon:

@@ -90,7 +90,9 @@ class Scorer:
         self._earlier_scores = self._earlier @ self._output.T
         self._later_scores = self._later @ self._output.T + self._bias
 
-    def log_probabilities(self, earlier: np.ndarray, later: np.ndarray, real: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, earlier: np.ndarray, later: np.ndarray, real: np.ndarray
+    ) -> np.ndarray:
         """The natural log probability of each symbol after the two before it."""
         contexts = earlier.astype(np.intp) * len(self._bias) + later
         new = np.unique_counts(contexts[np.isnan(self._log_totals[contexts])]).values

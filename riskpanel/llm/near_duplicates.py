@@ -7,7 +7,7 @@ A text is the bag of its lower-cased word shingles, each weighted by how often i
 3. A shingle that no other candidate has cannot add to any overlap. That bounds each text's
    similarity to all others, and rules out those that merely share a passage.
 4. Each bucket's members are compared with its leader, the one with the most bucket mates.
-5. Members unlike their leader are compared with the rest of the bucket, in blocks, unless exact
+5. Members unlike their leader are compared with the rest of the bucket, in tiles, unless exact
    bounds rule a pair out or it is already connected. No link between two classes is lost.
 6. The verified links are closed into classes.
 
@@ -31,13 +31,13 @@ from riskpanel.functions.compose import add_up
 from riskpanel.llm.arrays import owners, places_in_runs, scramble
 from riskpanel.llm.bag_minhash import signatures
 from riskpanel.llm.components import connected_components
-from riskpanel.llm.documents import DOC_ID, TEXT, one_row_per_id
+from riskpanel.llm.documents import DOC_ID, TEXT, in_tiles, one_row_per_id
 from riskpanel.llm.tasks import map_slices
 from riskpanel.llm.texts import Words, lists, split_words
 from riskpanel.operators.skew import lookup_join, never_broadcast, salted_join
 from riskpanel.sources.scratch import materialize, scratch_folder, scratch_scope
 
-_BLOCK_ROWS = 1_000
+_TILE_ROWS = 1_000
 _PARITY_WORDS = 16
 _SKETCH_SLICE_BYTES = 2**20
 
@@ -112,11 +112,13 @@ def _links(texts: DataFrame, originals: DataFrame, rule: Similarity) -> DataFram
     bags = materialize(map_slices(candidates, partial(_bags, rule=rule), schema))
 
     followers = materialize(_follow_leaders(entries, bags, rule))
-    to_leader = materialize(_compare(followers.selectExpr("leader AS a", "doc_id AS b"), bags, rule))
+    star = followers.selectExpr("leader AS a", "doc_id AS b")
+    to_leader = materialize(_compare(star, bags, rule))
     led = to_leader.where("similar").select("a", "b")
     anchors = led.groupBy(F.col("b").alias(DOC_ID)).agg(F.min("a").alias("anchor"))
     judged = (
-        followers.join(to_leader.withColumnsRenamed({"a": "leader", "b": DOC_ID}), ["leader", DOC_ID])
+        to_leader.withColumnsRenamed({"a": "leader", "b": DOC_ID})
+        .join(followers, ["leader", DOC_ID])
         .join(anchors, DOC_ID, "left")
         .join(never_broadcast(bags.select(DOC_ID, "parity")), DOC_ID)
         .withColumn("anchor", F.coalesce("anchor", DOC_ID))
@@ -139,7 +141,6 @@ def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> Da
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct(-F.col("mates"), DOC_ID))[DOC_ID].alias("leader"),
         F.min("size").alias("least_size"),
-        F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"),
     )
     best = _jaccard(F.col("shared"), F.col("size"), F.col("least_size"))
     placed = lookup_join(members, materialize(buckets), ["bucket"], "inner")
@@ -147,11 +148,19 @@ def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> Da
 
 
 def _open_pairs(judged: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs within buckets that the comparisons with the leaders leave undecided."""
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    strays = judged.where("NOT similar").withColumn("block", every_block)
-    others = judged.withColumn("block", F.pmod(F.xxhash64(DOC_ID), "blocks"))
-    met = strays.alias("x").join(never_broadcast(others.alias("y")), ["bucket", "block"])
+    """The pairs within buckets that the comparisons with the leaders leave undecided.
+
+    A bucket's strays and its members are both cut into groups of bounded size, so no task gets more
+    than one tile of a large bucket at a time.
+    """
+    groups = judged.groupBy("bucket").agg(
+        F.ceil(F.count_if(~F.col("similar")) / _TILE_ROWS).alias("across"),
+        F.ceil(F.count("*") / _TILE_ROWS).alias("down"),
+    )
+    unsettled = lookup_join(judged, materialize(groups.where("across > 0")), ["bucket"], "inner")
+    strays = in_tiles(unsettled.where("NOT similar"), DOC_ID, "across", "down")
+    others = never_broadcast(in_tiles(unsettled, DOC_ID, "down", "across"))
+    met = strays.alias("x").join(others.alias("y"), ["bucket", "across", "down"])
     # Two texts overlap within their leader, or in what else each of them shares with anyone.
     by_leader = "least(x.overlap, y.overlap) + least(x.shared - x.overlap, y.shared - y.overlap)"
     # A parity bit can differ only through a shingle that one of the two lacks.

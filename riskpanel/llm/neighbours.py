@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.arrays import bounds_of, places_in_runs
-from riskpanel.llm.documents import draw, one_row_per_id
+from riskpanel.llm.documents import draw, in_tiles, one_row_per_id
 from riskpanel.llm.learned_partitions import Router
 from riskpanel.llm.tasks import map_batches
 from riskpanel.llm.texts import lists
@@ -118,11 +118,13 @@ def search(index: Index, queries: DataFrame) -> DataFrame:
     probing = routed.select(VEC_ID, VECTOR, F.explode("parts").alias("part"))
     demand = _count_by_part(probing, router.parts)
     probed = index.rows.where(F.col("part").isin(np.flatnonzero(demand).tolist()))
-    across = _tiles_of_part(demand, settings.tile_queries)
-    down = _tiles_of_part(sizes, settings.tile_rows)
-    asking = probing.withColumn("across", _one_of(across)).withColumn("down", _each_of(down))
-    offered = probed.withColumn("across", _each_of(across)).withColumn("down", _one_of(down))
-    tile = ["part", "across", "down"]
+    grid = {
+        "across": _tiles_of_part(demand, settings.tile_queries),
+        "down": _tiles_of_part(sizes, settings.tile_rows),
+    }
+    asking = in_tiles(probing.withColumns(grid), VEC_ID, "across", "down")
+    offered = in_tiles(probed.withColumns(grid), VEC_ID, "down", "across")
+    tile = ["part", *grid]
     pairs = asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(rerank, _PAIRS)
     return _ranked(pairs, settings.neighbours)
 
@@ -162,8 +164,9 @@ def _best_pairs(queries: pa.Table, rows: pa.Table, count: int, *carried: str) ->
         query, row = query[other], row[other]
         score = sum(a[query] * b[row] for a, b in zip(left.T.copy(), right.T.copy()))
     order = np.lexsort((row_ids[row], -score, query))[places_in_runs(query) < count]
-    found = {"query_id": query_ids[query[order]], VEC_ID: row_ids[row[order]], "score": score[order]}
-    return pa.table(found | {name: rows[name].take(row[order]) for name in carried})
+    query, row = query[order], row[order]
+    found = {"query_id": query_ids[query], VEC_ID: row_ids[row], "score": score[order]}
+    return pa.table(found | {name: rows[name].take(row) for name in carried})
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -175,9 +178,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall(VECTOR, lambda value: F.abs(value) < float("inf"))
     non_zero = F.exists(VECTOR, lambda value: value != 0)
     rows = vectors.select(F.col(VEC_ID).cast("long"), VECTOR)
-    return one_row_per_id(rows.where(F.col(VEC_ID).isNotNull()), VEC_ID, VECTOR).where(
-        finite & non_zero
-    )
+    return one_row_per_id(rows.dropna(subset=VEC_ID), VEC_ID, VECTOR).where(finite & non_zero)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -192,11 +193,3 @@ def _count_by_part(rows: DataFrame, parts: int) -> np.ndarray:
 
 def _tiles_of_part(counts: np.ndarray, per_tile: int) -> Column:
     return F.lit(np.maximum(-(-counts // per_tile), 1))[F.col("part")]
-
-
-def _one_of(tiles: Column) -> Column:
-    return F.pmod(F.xxhash64(VEC_ID), tiles)
-
-
-def _each_of(tiles: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), tiles - 1))

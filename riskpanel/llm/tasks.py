@@ -58,7 +58,7 @@ def _build_once[Tool](build: Callable[[bytes], Tool], content: bytes) -> Tool:
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts; only a run's last text reaches beyond ``size`` bytes."""
+    """Cut a batch into runs of whole texts; only a run's last text ends beyond ``size`` bytes."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts) if end > start)

@@ -106,7 +106,7 @@ def _with_sums(leaves: list[int]) -> list[int]:
 
 
 def _replace(nodes: list[int], first: int, last: int, leaves: list[int]) -> None:
-    """Put new leaves in the place of some; the tree is laid out anew only if they need more room."""
+    """Replace a run of leaves. The tree is laid out anew only if they need more room."""
     if len(leaves) > last - first + 1:
         nodes[:] = _with_sums(nodes[len(nodes) // 2 : first] + leaves + nodes[last + 1 :])
         return

@@ -104,7 +104,9 @@ class _Windows:
             logits[chosen] = gru.Pass(self._model.weights, inputs, present, tape=False).logits
         return logits
 
-    def gradients(self, chosen: np.ndarray, labels: np.ndarray, rng: np.random.Generator) -> Weights:
+    def gradients(
+        self, chosen: np.ndarray, labels: np.ndarray, rng: np.random.Generator
+    ) -> Weights:
         """The gradients of the mean log loss of some windows, whose inputs get a little noise."""
         weights = self._model.weights
         codes, present = self._codes(chosen)

@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "12 345 ?!",
     "  Leading and trailing,  twice.  ",
     "It's two\n\nlines.\r\nTabs\tand\x0bcontrols\x00\x1c here",
-    "İstanbul ΟΔΟΣ Straße é ́ no  break　 wide  \n x",
+    "İstanbul ΟΔΟΣ Straße e\u0301 \u0301 no\u00a0 break\u3000 wide\u2003 \n x",
     "日本語のテキスト、空白なし。🙂🙂",
     "<|endoftext|> <s> <0x0A> <unk>",
     "a" * 3_000,

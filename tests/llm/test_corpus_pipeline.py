@@ -21,7 +21,8 @@ def corpus(spark, tmp_path):
     def write(limit):
         docs = documents(spark, texts, ids, [None, *["north"] * len(texts)]).limit(limit)
         with_clashing_columns(docs).write.parquet(f"{tmp_path}/documents.parquet")
-        spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{tmp_path}/labels.parquet")
+        verdicts = spark.createDataFrame(labels, ["doc_id", "toxic"])
+        verdicts.write.parquet(f"{tmp_path}/labels.parquet")
         items = spark.createDataFrame([(0, item)], ["item_id", "text"])
         items.write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)

@@ -59,7 +59,9 @@ def test_distance_equals_the_full_table(item, text):
 def test_recall_of_planted_items(matcher, corrupt, recall):
     # The corrupted copies are made up for this test.
     rng, planted = random.Random(11), list(range(len(ITEMS))) * 10
-    texts = [prose(rng, rng.randint(0, 50)) + corrupt(ITEMS[n], rng) + prose(rng, 9) for n in planted]
+    texts = [
+        prose(rng, rng.randint(0, 50)) + corrupt(ITEMS[n], rng) + prose(rng, 9) for n in planted
+    ]
     found = [[m["item_id"] for m in row] for row in matcher.matches(pa.array(texts)).to_pylist()]
     assert all(ids in ([], [number]) for ids, number in zip(found, planted))
     assert sum(map(len, found)) >= recall * len(planted)
@@ -90,8 +92,8 @@ def test_empty_tables(spark):
 
 
 def test_every_verbatim_item_of_the_sample_corpus_is_found(spark, small_data):
-    docs, items = (spark.read.parquet(f"{small_data}/{t}.parquet") for t in ("documents", "benchmark"))
-    items = items.collect()
-    held = {(d.doc_id, i.item_id) for d in docs.collect() for i in items if i.text in d.text}
+    docs = spark.read.parquet(f"{small_data}/documents.parquet").collect()
+    items = spark.read.parquet(f"{small_data}/benchmark.parquet").collect()
+    held = {(doc.doc_id, item, 0) for doc in docs for item, text in items if text in doc.text}
     rows = queries.find_benchmark_items(spark, small_data).collect()
-    assert held and held <= {(r.doc_id, m.item_id) for r in rows for m in r.matches if not m.distance}
+    assert held and held <= {(row.doc_id, *match) for row in rows for match in row.matches}

@@ -25,7 +25,7 @@ def closest(text, profiles):
     if not own:
         return "und", 0.0
     distance, name = min(
-        (sum(abs(ranks[gram] - rank) if gram in ranks else SIZE for gram, rank in own.items()), name)
+        (sum(abs(ranks[gram] - own[gram]) if gram in ranks else SIZE for gram in own), name)
         for name, ranks in profiles.items()
     )
     return name, 1 - distance / (SIZE * len(own))

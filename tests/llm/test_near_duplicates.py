@@ -31,14 +31,16 @@ def classes_by_brute_force(texts):
 def corpus():
     """Copies, drifting chains, variants around the threshold, a shared passage and repetition."""
     rng = random.Random(10)
-    base, drifting, passage, refrain = words(rng, 120), words(rng, 100), prose(rng, 60), prose(rng, 9)
+    base, drifting = words(rng, 120), words(rng, 100)
+    passage, refrain = prose(rng, 60), prose(rng, 9)
     texts = [*ODD_TEXTS, *[prose(rng, 30)] * 30, " ".join(base).upper()]
     for _ in range(40):
         variant = base.copy()
         for _ in range(rng.randint(1, 5)):
             variant[rng.randrange(0, 120, 15)] = rng.choice(["this", "that"])
         drifting[rng.randrange(100)] = prose(rng, 1, "south")
-        texts += [" ".join(variant), " ".join(drifting), f"{passage} {prose(rng, rng.randint(3, 40))}"]
+        ending = prose(rng, rng.randint(3, 40))
+        texts += [" ".join(variant), " ".join(drifting), f"{passage} {ending}"]
     texts += [f"{refrain} " * times for times in (2, 10, 11, 40)]
     rng.shuffle(texts)
     return texts
@@ -64,8 +66,10 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 @pytest.mark.parametrize("plan", ["spark", "as_if_large"])
-def test_classes_equal_brute_force(spark, plan, request):
+def test_classes_equal_brute_force(spark, plan, request, monkeypatch):
     request.getfixturevalue(plan)
+    if plan == "as_if_large":
+        monkeypatch.setattr(near_duplicates, "_TILE_ROWS", 3)
     texts = corpus()
     rows = near_duplicates.duplicate_classes(with_clashing_columns(documents(spark, texts)))
     expected = classes_by_brute_force(texts)
@@ -75,7 +79,8 @@ def test_classes_equal_brute_force(spark, plan, request):
 def test_similarity_of_exactly_the_threshold_links(spark):
     text = [f"w{number}" for number in range(14)]
     docs = documents(spark, [" ".join(text), " ".join(text[:12]), " ".join(text[:10])])
-    assert [row.class_id for row in sorted(near_duplicates.duplicate_classes(docs).collect())] == [0, 0, 2]
+    rows = near_duplicates.duplicate_classes(docs).collect()
+    assert [row.class_id for row in sorted(rows)] == [0, 0, 2]
 
 
 def test_one_row_of_each_class_stays(spark):

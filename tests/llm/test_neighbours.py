@@ -32,7 +32,8 @@ def recall(found, vectors, count):
 
 def test_parts_are_balanced_and_keep_neighbours_together():
     rng = np.random.default_rng(12)
-    nearest = learned_partitions.neighbour_graph(learned_partitions.directions(clustered(rng, 1_600)))
+    points = learned_partitions.directions(clustered(rng, 1_600))
+    nearest = learned_partitions.neighbour_graph(points)
     part = learned_partitions.balanced_parts(nearest, 3, rng)
     assert np.abs(np.bincount(part, minlength=8) - 200).max() <= 21
     assert (part[nearest] == part[:, None]).mean() > 0.85
@@ -62,7 +63,8 @@ def test_odd_rows_take_no_part(spark):
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
-    assert neighbours.search(neighbours.build_index(table(spark, rows)), table(spark, rows)).isEmpty()
+    vectors = table(spark, rows)
+    assert neighbours.search(neighbours.build_index(vectors), vectors).isEmpty()
 
 
 def test_recall_on_the_sample_embeddings(spark, medium_data):

@@ -72,7 +72,7 @@ def test_decoding_odd_ids(spark, model, library):
     lists = [None, [], [1, *library.encode("hi"), 2], [half_character], [None], [10**6]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
     found = [row.decoded.strip() for row in sentence_pieces.decode(rows, model).collect()]
-    assert found == ["", "", "hi", "�", "⁇", "⁇"]
+    assert found == ["", "", "hi", "\ufffd", "⁇", "⁇"]
 
 
 def test_empty_table(spark, model):

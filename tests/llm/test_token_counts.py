@@ -8,8 +8,9 @@ from riskpanel.llm import token_counts
 from riskpanel.llm.documents import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 
-SCHEMA = "doc_id long, text string, edits array<struct<start: long, length: int, replacement: string>>"
-FRAGMENTS = [" ", "  ", "\n", "'s", "'", "t", "re", ".", ",", "42", "é", " ", "🙂", "word", "\x1c"]
+EDIT = "struct<start: long, length: int, replacement: string>"
+SCHEMA = f"doc_id long, text string, edits array<{EDIT}>"
+FRAGMENTS = [" ", "  ", "\n", "'s", "'", "t", "re", ".", ",", "42", "é", "\u00a0", "🙂", "word", "\x1c"]
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,8 @@ def model(spark):
 def test_network_gradients():
     rng = np.random.default_rng(6)
     shapes = {name: value.shape for name, value in gru.initial_weights(3, 4, rng).items()}
-    values = {name: rng.normal(0, 0.5, shape) for name, shape in (shapes | {"x": (5, 2, 3)}).items()}
+    shapes["x"] = 5, 2, 3
+    values = {name: rng.normal(0, 0.5, shape) for name, shape in shapes.items()}
     present, weight = np.arange(5)[:, None] < [5, 3], np.array([1.0, -2.0])
     found, d_inputs = gru.Pass(values, values["x"], present, tape=True).gradients(weight)
     assert_gradients(
