@@ -80,7 +80,7 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _build_from_files(spark: SparkSession, arguments: Arguments) -> None:
-    """Build a model table straight from statement files, with every unlisted column as a measure."""
+    """Build a model table from statement files, with every unlisted column as a measure."""
     split, output = SPLITS[arguments.split], OutputFolder(spark, arguments.output)
     spine = read_spine_file(spark, arguments.spine, split)
     onboarding.build_from_files(arguments.source, spine, output, split, _chosen_features(arguments))
@@ -138,7 +138,8 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
 
 def _importance(spark: SparkSession, arguments: Arguments) -> None:
     """Show which features the saved fold models rely on; give the settings that trained them."""
-    report = importance.permutation_importance(OutputFolder(spark, arguments.output), _recipe(arguments))
+    output = OutputFolder(spark, arguments.output)
+    report = importance.permutation_importance(output, _recipe(arguments))
     report.orderBy("importance", ascending=False).show(_SHOWN_ROWS, truncate=False)
 
 
@@ -262,7 +263,10 @@ _RECIPE = "--model --rounds --patience --rows-per-task --seed"
 
 _COMMANDS = {
     "import": (_import, "source destination"),
-    "build": (_build, f"data output --split --sample --seed {_FEATURES} --all-measures --no-blocks"),
+    "build": (
+        _build,
+        f"data output --split --sample --seed {_FEATURES} --all-measures --no-blocks",
+    ),
     "build-from-files": (_build_from_files, f"source spine output --split {_FEATURES}"),
     "assemble": (_assemble, "output --split --blocks --spine --types"),
     "export": (_export, "output destination --split"),

@@ -55,11 +55,11 @@ def greedy_blend(scores: DataFrame, steps: int = 10, rule: MetricRule = STANDARD
 def _points(scores: DataFrame) -> DataFrame:
     """One row per model and fully scored customer, with the ``points`` that it gives them."""
     models = scores.agg(F.count_distinct(MODEL)).scalar()
-    tallied = scored(scores).groupBy(CUSTOMER).agg(F.max(TARGET).alias(TARGET), F.count("*").alias("n"))
-    complete = tallied.where(F.col("n") == models).select(CUSTOMER, TARGET, F.col(CUSTOMER).alias("id"))
+    tally = F.max(TARGET).alias(TARGET), F.count("*").alias("n")
+    complete = scored(scores).groupBy(CUSTOMER).agg(*tally).where(F.col("n") == models)
     points = F.floor(F.col(PREDICTION) * _POINTS_PER_UNIT + 0.5).alias("points")
     given = scored(scores).select(F.col(CUSTOMER).alias("id"), MODEL, points)
-    numbered = with_short_ids(materialize(complete))
+    numbered = with_short_ids(materialize(complete.withColumn("id", F.col(CUSTOMER)).drop("n")))
     return materialize(given.join(never_broadcast(numbered), "id").drop("id"))
 
 
@@ -75,7 +75,7 @@ def _greedy_picks(points: DataFrame, rule: MetricRule) -> Iterator[tuple]:
             return
         picks[best[MODEL]] += 1
         yield step, best[MODEL], picks[best[MODEL]], best["metric"]
-        times = F.create_map(*(F.lit(part) for pick in picks.items() for part in pick))[F.col(MODEL)]
+        times = F.map_from_arrays(F.lit(list(picks)), F.lit(list(picks.values())))[F.col(MODEL)]
         picked = points.where(F.col(MODEL).isin(*picks)).groupBy(CUSTOMER)
         totals = picked.agg(F.sum(times * F.col("points")).alias("total"))
         blends = points.join(never_broadcast(totals), CUSTOMER).selectExpr(

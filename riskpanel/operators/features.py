@@ -172,7 +172,7 @@ def tail_block(statements: DataFrame, columns: Sequence[str], too_short: int = T
     recent = leading_rows(statements, [CUSTOMER], newest_first, 3, "_back")
     by_position = {
         f"{column}_last_{back}": (
-            f"if(count(1) < {back}, {too_short}, max({quoted(column)}) FILTER (WHERE _back = {back}))"
+            f"if(count(1) < {back}, {too_short}, max(if(_back = {back}, {quoted(column)}, NULL)))"
         )
         for column in columns
         for back in (2, 3)

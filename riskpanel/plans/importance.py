@@ -67,7 +67,7 @@ def _trials(paired: DataFrame, model: BoostedTrees, features: list[int]) -> Data
     """Trial 0 scores the customers as they are; each later one swaps one of the features."""
     inputs = vector_to_array(INPUTS)
     effects = swap_effects(model.trees, model.weights(), features, inputs, F.col("donor"))
-    scored = paired.select(CUSTOMER, TARGET, model.margin().alias("margin"), effects.alias("effects"))
+    scored = paired.withColumns({"margin": model.margin(), "effects": effects})
     trials = scored.selectExpr("*", "posexplode(array_prepend(effects, 0D)) AS (trial, effect)")
     prediction = probability(F.col("margin") + F.col("effect"))
     return trials.select("trial", CUSTOMER, TARGET, prediction.alias(PREDICTION))

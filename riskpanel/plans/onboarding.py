@@ -23,9 +23,9 @@ def numbered_statements(
     """Every row of delivered files, with its position among them from 0 as ``statement_id``.
 
     The order is by ``file_name``, then ``row_no``. A table that lacks those columns gets them from
-    its own Parquet files. All other columns stay, under lower-case names, with null for NaN. Invalid
-    and repeated rows stay too. A timestamp becomes a date, and a code stored as a floating-point
-    number an integer. The customer and date columns must be there.
+    its own Parquet files. All other columns stay, under lower-case names, with null for NaN.
+    Invalid and repeated rows stay too. A timestamp becomes a date, and a categorical gets its
+    declared type. The customer and date columns must be there.
     """
     raw = spark.read.parquet(source)
     require_columns(raw, [CUSTOMER, DATE])

@@ -96,8 +96,9 @@ def refresh_model_table(
 
 def _changed_in_spine(stored: DataFrame, spine: DataFrame) -> DataFrame:
     """The customers whose stored row is lacking, superfluous or differently labelled."""
-    rows = stored.selectExpr(*spine.columns, f"({HAS_STATEMENTS}) IS TRUE AS _described").alias("old")
-    both = rows.join(spine.withColumn("_listed", F.lit(True)).alias("new"), CUSTOMER, "full")
+    rows = stored.selectExpr(*spine.columns, f"({HAS_STATEMENTS}) IS TRUE AS _described")
+    listed = spine.withColumn("_listed", F.lit(True))
+    both = rows.alias("old").join(listed.alias("new"), CUSTOMER, "full")
     differs = [f"NOT old.{name} <=> new.{name}" for name in spine.drop(CUSTOMER).columns]
     conditions = ["_described IS NULL", "NOT _described AND _listed IS NULL", *differs]
     return both.where(" OR ".join(conditions)).select(CUSTOMER)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.compose import quoted
 from riskpanel.operators.ordering import first_rows
-from riskpanel.operators.skew import broadcast_limit, lookup_join, measured_bytes, never_broadcast
+from riskpanel.operators.skew import broadcast_limit, measured_bytes, never_broadcast
 from riskpanel.sources.files import Folder
 from riskpanel.sources.versions import Version, VersionedFolder
 

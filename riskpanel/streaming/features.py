@@ -132,7 +132,8 @@ class LatestSmoothed(StreamJob):
             self.history.append(by_month, [_MONTH], batch=number)
         key = self.by_date.key
         touched = materialize(batch.select(*key).distinct())
-        statements = materialize(lookup_join(self.statements_on(touched), touched, key, "left_semi"))
+        same_dates = self.statements_on(touched)
+        statements = materialize(lookup_join(same_dates, touched, key, "left_semi"))
         self.by_date.upsert(smoothing.summarise(statements, key, self.series))
 
         summaries = histories_of(self.by_date.read(), touched)

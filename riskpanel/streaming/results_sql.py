@@ -1,6 +1,6 @@
 """What the streaming jobs hold in the end, in DuckDB SQL over the whole input."""
 
-from riskpanel.queries.common_sql import FAMILY_TOTALS, IS_DATE, MISSING_CELLS, REASON, TRAIN, valid
+from riskpanel.queries.common_sql import FAMILY_TOTALS, IS_DATE, MISSING_CELLS, REASON, valid
 from riskpanel.queries.features_sql import EWM_SERIES
 from riskpanel.queries.model_tables_sql import UPSERT_STATEMENTS
 from riskpanel.queries.scorecards_sql import RANKING_METRIC, REPORT

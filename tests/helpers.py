@@ -64,7 +64,8 @@ def executed_scans(table):
             return count(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return count(node.plan())
-        below = (seq.apply(n) for seq in (node.children(), node.subqueries()) for n in range(seq.size()))
+        branches = node.children(), node.subqueries()
+        below = (nodes.apply(n) for nodes in branches for n in range(nodes.size()))
         return node.nodeName().startswith("Scan") + sum(map(count, below))
 
     table.collect()

@@ -206,7 +206,8 @@ def test_label_files_in_reverse_order_and_twice(spark, odd_data, tmp_path):
 def test_import_numbers_statements_in_file_order(spark, odd_data, tmp_path):
     (tmp_path / "raw").mkdir()
     for name, codes in (("part-1", [2.0]), ("part-2", [float("nan"), 0.0, 1.0])):
-        columns = {"customer_ID": [name] * len(codes), "S_2": ["2024-01-01"] * len(codes), "B_30": codes}
+        dates = ["2024-01-01"] * len(codes)
+        columns = {"customer_ID": [name] * len(codes), "S_2": dates, "B_30": codes}
         pq.write_table(pa.table(columns), tmp_path / "raw" / f"{name}.parquet")
     with pytest.raises(ValueError, match="absent columns: s_2"):
         import_statements(spark, f"{odd_data}/cohort_ids.parquet", f"{tmp_path}/imported")

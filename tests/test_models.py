@@ -153,7 +153,8 @@ def test_leaves_are_chosen_best_first_and_shrunk(spark):
 def test_leaf_wise_growth_goes_as_deep_as_the_gains_lead(spark):
     # Each flag sets a few defaulters apart from everyone else, so the splits form one long chain.
     flags = [f"double(id % 100 = {flag}) AS flag_{flag}" for flag in range(15)]
-    table = spark.range(400).selectExpr("string(id) AS customer_id", *flags, "int(id % 100 < 15) AS target")
+    labelled = "string(id) AS customer_id", "int(id % 100 < 15) AS target"
+    table = spark.range(400).selectExpr(*labelled, *flags)
     rows = training_set(table, folds=2, seed=1).rows
     [tree] = Boosting(1, 0.1, max_leaves=100, l2_penalty=2).fit(rows, rows, seed=1).trees
 
