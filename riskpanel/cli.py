@@ -127,6 +127,14 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
     return 0 if readiness.ready else 1
 
 
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """List the block and model table folders that later builds have replaced, for removal."""
+    output = OutputFolder(spark, arguments.output)
+    for split in SPLITS.values():
+        for path in output.blocks(split).superseded() + output.model_table(split).superseded():
+            print(path)
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Cross-validate a model on the train model table, continuing from any saved folds."""
     output, recipe = OutputFolder(spark, arguments.output), _recipe(arguments)
@@ -272,6 +280,7 @@ _COMMANDS = {
     "export": (_export, "output destination --split"),
     "refresh": (_refresh, f"data output --label-files {_FEATURES} --all-measures"),
     "check": (_check, "output"),
+    "superseded": (_superseded, "output"),
     "train": (_train, f"output {_RECIPE} --hard-labels --curve-every"),
     "importance": (_importance, f"output {_RECIPE}"),
     "score": (_score, "output --model --seed --hard-labels"),

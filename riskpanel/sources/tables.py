@@ -75,6 +75,13 @@ class Table:
             fresh = fresh.join(self.read().select(key), key, "left_anti").select(rows["*"])
         self.append(fresh)
 
+    def superseded(self) -> list[str]:
+        """The version folders that the current rows no longer need."""
+        live = self._live() if self.exists() else []
+        kept = (file for version in live for file in version.notes.get("kept_files", ()))
+        lending = {f"{self.versions.path}/{file.partition('/')[0]}" for file in kept}
+        return self.versions.superseded(lending | {version.path for version in live})
+
     def _add(
         self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str] = ()
     ) -> None:

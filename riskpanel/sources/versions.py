@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -66,6 +66,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return version
 
+    def superseded(self, in_use: Collection[str] = ()) -> list[str]:
+        """The folders of earlier runs, finished or not, apart from those that are ``in_use``."""
+        latest = self.latest()
+        earlier = (name for number, name in self._started() if latest and number < latest.number)
+        return [path for name in earlier if (path := f"{self.path}/{name}") not in in_use]
+
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Give the caller a new version to fill, and commit it unless the caller fails."""

@@ -37,7 +37,7 @@ def test_from_raw_tables_to_a_blended_submission(spark, odd_data, tmp_path):
     assert all(0 <= row.prediction <= 1 for row in submission)
 
 
-def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path):
+def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path, capsys):
     output = OutputFolder(spark, tmp_path)
     assert run("build", odd_data, tmp_path, "--sample", "--add", "missing_columns") == 0
     folder = BlockFolder(spark, output.blocks(TRAIN).current().path)
@@ -46,6 +46,9 @@ def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path
     table = output.model_table(TRAIN).read()
     assert len(table.columns) == 2 + 119 + 31 + 1
     assert table.count() == table.where("own_feature = 1").count() == 11
+    first_build = capsys.readouterr().out.splitlines()[0]
+    assert run("superseded", tmp_path) == 0
+    assert capsys.readouterr().out.splitlines() == [first_build]
 
 
 def test_from_delivered_files_and_foreign_blocks_to_a_plain_export(spark, odd_data, tmp_path):

@@ -43,6 +43,8 @@ def test_a_rerun_after_a_stop_starts_clean_and_its_blocks_add_up(spark, odd_data
 
     table = build_model_table(odd_data, output, TRAIN)
     assert len(table.columns) == 2 + 119
+    [stopped] = output.blocks(TRAIN).superseded()
+    assert Path(stopped, "df_ewm.parquet").exists()
     folder = BlockFolder(spark, output.blocks(TRAIN).current().path)
     blocks = [f"df_{name}.csv" for name in ("cats", "date", "nans", "nums", "sums")]
     assert Folder(spark, folder.path).names() == ["cust_ids.csv", *blocks, "train_labels.csv"]

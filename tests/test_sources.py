@@ -118,6 +118,9 @@ def test_keys_beyond_a_broadcast_rewrite_only_their_files(spark, tmp_path, as_if
     assert dict(rows.collect()) == dict.fromkeys(range(40), 0) | {5: 1, 15: 1, 99: 1}
     assert len(files & set(rows.inputFiles())) == 2
     assert "Join" not in helpers.physical_plan(rows)
+    needed = {file.split("/")[-2] for file in rows.inputFiles()}
+    spare = set(map(os.path.basename, table.superseded()))
+    assert spare == set(os.listdir(tmp_path / "a table")) - needed
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
