@@ -1,4 +1,4 @@
-"""Ready-made runs of every job: functions of ``(spark, data_dir)`` that return a DataFrame.
+"""Ready-made runs of every batch job: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 ``data_dir`` holds the input tables. Whatever a query stores goes to a fresh scratch folder. Each
 ``*_sql`` module states the results of its sibling in plain DuckDB SQL, as an independent check.
