@@ -19,7 +19,7 @@ from riskpanel.llm import gru
 from riskpanel.llm.adam import Adam, Weights, sigmoid, sum_by_row
 from riskpanel.llm.arrays import bounds_of, owners, places_in_runs, spread
 from riskpanel.llm.documents import DOC_ID, TEXT, draw, lot, unused_name
-from riskpanel.llm.tasks import from_text
+from riskpanel.llm.tasks import from_text, slices
 from riskpanel.llm.texts import Words, hashes, split_words
 from riskpanel.llm.word_features import Features, character_grams, choose_features, read_words
 from riskpanel.operators.ordering import first_rows
@@ -159,6 +159,8 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) ->
     rng = np.random.default_rng(settings.seed)
     novel = _mostly_new(texts, labels)
     words, labels = read_words(texts.filter(novel)), labels[novel].astype(np.float32)
+    # Arrow holds on to the memory that splitting took, and NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
     features = dict(zip(("words", "grams"), choose_features(words, labels, settings.features)))
     network = gru.initial_weights(2 * settings.embedding, settings.hidden, rng)
     # Embeddings start from the evidence, so attention finds the telling words from the first step.
@@ -237,7 +239,13 @@ def _mostly_new(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
     Otherwise every rare word of a much-copied toxic text would pass for a toxic word.
     """
-    shingles, bounds = split_words(texts).shingles(5)
-    text = owners(bounds)
-    first = np.unique(shingles + labels.astype(np.uint64)[text], return_index=True)[1]
-    return 2 * np.bincount(text[first], minlength=len(texts)) >= np.diff(bounds)
+    seen, mostly_new = np.zeros(0, np.uint64), np.zeros(len(texts), bool)
+    for part in slices(texts):
+        shingles, bounds = split_words(texts[part]).shingles(5)
+        text = owners(bounds)
+        keys, first = np.unique(shingles + labels[part].astype(np.uint64)[text], return_index=True)
+        new = np.searchsorted(seen, keys) == np.searchsorted(seen, keys, "right")
+        brought = np.bincount(text[first[new]], minlength=len(bounds) - 1)
+        mostly_new[part] = 2 * brought >= np.diff(bounds)
+        seen = np.sort(np.concatenate([seen, keys[new]]))
+    return mostly_new

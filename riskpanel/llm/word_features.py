@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskpanel.llm.arrays import GOLDEN, KeyTable, owners, scramble, spread
+from riskpanel.llm.arrays import GOLDEN, KeyTable, bounds_of, owners, row_sums
 from riskpanel.llm.texts import Words, hashes, split_words, utf8
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
@@ -38,16 +38,18 @@ def read_words(texts: pa.Array) -> Words:
 def character_grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length in turn: the word of every n-gram of the space-padded words, and its hash."""
     data, bounds = utf8(pc.binary_join_element_wise("", words, "", " "))
-    lengths, rolling = np.diff(bounds), np.zeros(len(data) + 1, np.uint64)
+    lengths, word = np.diff(bounds), owners(bounds).astype(np.int32)
+    rolling = np.zeros(len(data) + 1, np.uint64)
     for size in range(1, _LONGEST_AFFIX + 1):
-        rolling = rolling[:-1] * GOLDEN + data[size - 1 :]
+        rolling = rolling[:-1]
+        rolling += data[size - 1 :]
+        rolling *= GOLDEN
         if size > _LONGEST_INNER_GRAM:
-            fits, longer = np.flatnonzero(lengths >= size), np.flatnonzero(lengths > size)
-            starts = np.concatenate([bounds[fits], bounds[longer + 1] - size])
-            yield np.concatenate([fits, longer]), scramble(rolling[starts])
+            starts = np.r_[bounds[:-1][lengths >= size], bounds[1:][lengths > size] - size]
+            yield word[starts], rolling[starts]
         elif size >= _SHORTEST_GRAM:
-            word, place = spread(np.maximum(lengths - size + 1, 0))
-            yield word, scramble(rolling[bounds[word] + place])
+            within = word[: len(rolling)] == word[size - 1 :]
+            yield word[size - 1 :][within], rolling[within]
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,9 @@ def choose_features(words: Words, labels: np.ndarray, limit: int) -> tuple[Featu
     base = (marked.sum() + 1) / (uses.sum() + 2)
 
     def candidates(owner: np.ndarray, keys: np.ndarray, common: int) -> tuple[np.ndarray, ...]:
-        keys, feature = np.unique(keys, return_inverse=True)
-        total, hits = np.bincount(feature, uses[owner]), np.bincount(feature, marked[owner])
+        owner = owner[np.argsort(keys)]
+        keys, repeats = np.unique_counts(keys)
+        total, hits = (row_sums(counts[owner], bounds_of(repeats)) for counts in (uses, marked))
         evidence = _evidence(hits, total, base)
         kept = evidence > 0
         kept[np.argsort(-total, kind="stable")[:common] if common else []] = True
