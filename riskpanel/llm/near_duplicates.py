@@ -7,8 +7,9 @@ A text is the bag of its lower-cased word shingles, each weighted by how often i
 3. A shingle that no other candidate has cannot add to any overlap. That bounds each text's
    similarity to all others, and rules out those that merely share a passage.
 4. Each bucket's members are compared with its leader, the one with the most bucket mates.
-5. Members unlike their leader are compared with the rest of the bucket, in tiles, unless exact
-   bounds rule a pair out or it is already connected. No link between two classes is lost.
+5. Strays, the members outside their leader's class, meet ever larger shares of the bucket until
+   they have joined that class or met everyone. Exact bounds spare most of those pairs a comparison.
+   So a huge group of near copies is settled early, and yet no link between two classes is lost.
 6. The verified links are closed into classes.
 
 Comparisons count the exact overlap of the two bags. Only narrow rows and the candidates' hashed
@@ -31,13 +32,14 @@ from riskpanel.functions.compose import add_up
 from riskpanel.llm.arrays import owners, places_in_runs, scramble
 from riskpanel.llm.bag_minhash import signatures
 from riskpanel.llm.components import connected_components
-from riskpanel.llm.documents import DOC_ID, TEXT, in_tiles, one_row_per_id
+from riskpanel.llm.documents import DOC_ID, TEXT, in_tiles, lot, one_row_per_id
 from riskpanel.llm.tasks import map_slices
 from riskpanel.llm.texts import Words, lists, split_words
 from riskpanel.operators.skew import lookup_join, never_broadcast, salted_join
 from riskpanel.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _TILE_ROWS = 1_000
+_WIDENING = 32
 _PARITY_WORDS = 16
 _SKETCH_SLICE_BYTES = 2**20
 
@@ -91,7 +93,7 @@ def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
                 F.first("buckets").alias("buckets"),
             )
         )
-        roots = connected_components(_links(texts, originals, rule)).toDF(DOC_ID, "root")
+        roots = _roots(texts, originals, rule).toDF(DOC_ID, "root")
         shared = originals.join(roots, DOC_ID, "left").where("copies > 1 OR root IS NOT NULL")
         classes = materialize(shared.selectExpr("fingerprint", "coalesce(root, doc_id) AS root"))
         lookup_join(sketches.drop("buckets"), classes, ["fingerprint"], "left").selectExpr(
@@ -102,8 +104,8 @@ def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
     return spark.read.parquet(result)
 
 
-def _links(texts: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
-    """Verified pairs ``a`` and ``b``, enough to connect all similar texts that share a bucket."""
+def _roots(texts: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
+    """The connected components of all similar texts that share a bucket."""
     entries = originals.select(DOC_ID, F.explode("buckets").alias("bucket"))
     crowded = materialize(entries.groupBy("bucket").count().where("count > 1"))
     entries = materialize(lookup_join(entries, crowded, ["bucket"], "inner"))
@@ -114,17 +116,34 @@ def _links(texts: DataFrame, originals: DataFrame, rule: Similarity) -> DataFram
     followers = materialize(_follow_leaders(entries, bags, rule))
     star = followers.selectExpr("leader AS a", "doc_id AS b")
     to_leader = materialize(_compare(star, bags, rule))
-    led = to_leader.where("similar").select("a", "b")
-    anchors = led.groupBy(F.col("b").alias(DOC_ID)).agg(F.min("a").alias("anchor"))
-    judged = (
+    links = to_leader.where("similar").select("a", "b")
+    anchors = links.groupBy(F.col("b").alias(DOC_ID)).agg(F.min("a").alias("anchor"))
+    judged = materialize(
         to_leader.withColumnsRenamed({"a": "leader", "b": DOC_ID})
         .join(followers, ["leader", DOC_ID])
         .join(anchors, DOC_ID, "left")
         .join(never_broadcast(bags.select(DOC_ID, "parity")), DOC_ID)
-        .withColumn("anchor", F.coalesce("anchor", DOC_ID))
+        .withColumns({"anchor": F.coalesce("anchor", DOC_ID), "stray": ~F.col("similar")})
     )
-    others = _compare(_open_pairs(materialize(judged), rule), bags, rule)
-    return materialize(led.union(others.where("similar").select("a", "b")))
+    met, reach = 0, _TILE_ROWS
+    while True:
+        compared = _compare(_open_pairs(judged, met, reach, rule), bags, rule)
+        links = materialize(links.union(compared.where("similar").select("a", "b")))
+        roots = connected_components(links)
+        larger = judged.where(F.col("members") > reach)
+        if larger.isEmpty():
+            return roots
+        roots = materialize(roots)
+        links, judged = roots.toDF("a", "b"), materialize(_anchored_at(larger, roots))
+        met, reach = reach, reach * _WIDENING
+
+
+def _anchored_at(judged: DataFrame, roots: DataFrame) -> DataFrame:
+    """Bring ``anchor``, a text known to be in the same class, and ``stray`` up to date."""
+    for text, root in ((DOC_ID, "anchor"), ("leader", "leading")):
+        found = lookup_join(judged.drop(root), roots.toDF(text, root), [text], "left")
+        judged = found.withColumn(root, F.coalesce(root, text))
+    return judged.withColumn("stray", F.col("anchor") != F.col("leading"))
 
 
 def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> DataFrame:
@@ -141,26 +160,27 @@ def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> Da
     buckets = members.groupBy("bucket").agg(
         F.min(F.struct(-F.col("mates"), DOC_ID))[DOC_ID].alias("leader"),
         F.min("size").alias("least_size"),
+        F.count("*").alias("members"),
     )
     best = _jaccard(F.col("shared"), F.col("size"), F.col("least_size"))
     placed = lookup_join(members, materialize(buckets), ["bucket"], "inner")
     return placed.where((F.col(DOC_ID) != F.col("leader")) & (best >= rule.threshold))
 
 
-def _open_pairs(judged: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs within buckets that the comparisons with the leaders leave undecided.
+def _open_pairs(judged: DataFrame, start: int, end: int, rule: Similarity) -> DataFrame:
+    """Undecided pairs of strays and the members from ``start`` to ``end`` of a shuffled bucket.
 
-    A bucket's strays and its members are both cut into groups of bounded size, so no task gets more
-    than one tile of a large bucket at a time.
+    Both sides are cut into groups of bounded size, so a large bucket is spread over many tasks.
     """
-    groups = judged.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("similar")) / _TILE_ROWS).alias("across"),
-        F.ceil(F.count("*") / _TILE_ROWS).alias("down"),
+    grid = judged.groupBy("bucket").agg(
+        F.ceil(F.count_if("stray") / _TILE_ROWS).alias("across"),
+        F.ceil((F.least(F.max("members"), F.lit(end)) - start) / _TILE_ROWS).alias("down"),
     )
-    unsettled = lookup_join(judged, materialize(groups.where("across > 0")), ["bucket"], "inner")
-    strays = in_tiles(unsettled.where("NOT similar"), DOC_ID, "across", "down")
-    others = never_broadcast(in_tiles(unsettled, DOC_ID, "down", "across"))
-    met = strays.alias("x").join(others.alias("y"), ["bucket", "across", "down"])
+    unsettled = lookup_join(judged, materialize(grid.where("across > 0")), ["bucket"], "inner")
+    place = lot(DOC_ID, seed=0) * (F.col("members") - 1)
+    strays = in_tiles(unsettled.where("stray"), DOC_ID, "across", "down")
+    others = in_tiles(unsettled.where((place >= start) & (place < end)), DOC_ID, "down", "across")
+    met = strays.alias("x").join(never_broadcast(others).alias("y"), ["bucket", "across", "down"])
     # Two texts overlap within their leader, or in what else each of them shares with anyone.
     by_leader = "least(x.overlap, y.overlap) + least(x.shared - x.overlap, y.shared - y.overlap)"
     # A parity bit can differ only through a shingle that one of the two lacks.

@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 
 EDIT = "struct<start: long, length: int, replacement: string>"
 SCHEMA = f"doc_id long, text string, edits array<{EDIT}>"
-FRAGMENTS = [" ", "  ", "\n", "'s", "'", "t", "re", ".", ",", "42", "é", "\u00a0", "🙂", "word", "\x1c"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\x1c", *"'s ' t re . , 42 é 🙂 word".split()]
 
 
 @pytest.fixture(scope="module")
