@@ -21,6 +21,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ PRETOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 LEAF_PRETOKENS = 16
 
+# The pattern matcher of tiktoken overflows its stack on a million white space characters in a row.
+_SAFE_CHARS = 100_000
+
 # No pre-token spans the start of white space, whatever lies beyond these two characters.
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
@@ -47,14 +51,18 @@ class TokenCounter:
     def __init__(self, rank_file: bytes):
         lines = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=PRETOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        self._splitting, self._merging = (
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (PRETOKEN_PATTERN, r"(?s).+")
         )
         self.count_distinct = WordCache(lambda words: map(self.count, words))
 
     def count(self, text: str) -> int:
         """The tokens of one text."""
-        return len(self._encoding.encode_ordinary(text))
+        if len(text) <= _SAFE_CHARS:
+            return len(self._splitting.encode_ordinary(text))
+        pretokens = regex.findall(PRETOKEN_PATTERN, text)
+        return sum(len(self._merging.encode_ordinary(pretoken)) for pretoken in pretokens)
 
 
 class SegmentTree:

@@ -39,7 +39,7 @@ ODD_TEXTS = [
     "İstanbul ΟΔΟΣ Straße e\u0301 \u0301 no\u00a0 break\u3000 wide\u2003 \n x",
     "日本語のテキスト、空白なし。🙂🙂",
     "<|endoftext|> <s> <0x0A> <unk>",
-    "a" * 3_000,
+    "a" * 3_000 + " " * 333 + "=" * 77,
     "same " * 500,
     prose(random.Random(0), 60_000),
 ]

@@ -55,6 +55,11 @@ def test_a_small_edit_encodes_little(spark, ranks):
     assert 0 < row.chars_encoded < 400
 
 
+def test_a_huge_run_of_white_space(spark, ranks, count_whole):
+    [row] = edited(spark, ranks, [(1, "It's" + "\n" * 1_100_000 + "end.", [(7, 1, " x")])])
+    assert row.n_tokens == count_whole(row.text)
+
+
 def test_odd_edits(spark, ranks, count_whole):
     changes = [None, [], [None, (None, 2, "x")], [(99, 5, "!")], [(-2, 3, None)], [(0, 99, "")]]
     found = edited(spark, ranks, [(1, "one two", edits) for edits in changes])
