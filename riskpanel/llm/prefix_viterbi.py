@@ -12,11 +12,11 @@ one path then reaches each position, and it is the one that merging the whole wo
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
 from itertools import pairwise
 
-_REMEMBERED_TRANSITIONS = 2**18
+_REMEMBERED_TRANSITIONS = 2**19
 _NO_PATH = -math.inf
 
 
@@ -30,7 +30,8 @@ class Lattice:
         # Every piece maps to one shared string, so remembered transitions hold no copies.
         self._pieces = {piece: piece for piece in scores}
         self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._may_follow = lru_cache(_REMEMBERED_TRANSITIONS)(self._survive_merging)
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._transitions = 0
 
     def segment(self, words: Sequence[str]) -> Iterator[tuple[str, list[str]]]:
         """Yield each word, in sorted order, with its pieces."""
@@ -57,7 +58,10 @@ class Lattice:
                     if piece is None:
                         continue
                     forward, before, _ = branch[start]
-                    if by_merges and not may_follow(before, piece):
+                    allowed = not by_merges or may_follow[before].get(piece)
+                    if allowed is None:
+                        allowed = self._remember_transition(before, piece)
+                    if not allowed:
                         continue
                     forward += scores.get(piece, unknown)
                     if forward > best:
@@ -72,6 +76,13 @@ class Lattice:
             yield word, path[::-1]
             previous = word
 
+    def _remember_transition(self, left: str, right: str) -> bool:
+        self._transitions += 1
+        if self._transitions % _REMEMBERED_TRANSITIONS == 0:
+            self._may_follow.clear()
+        allowed = self._may_follow[left][right] = self._survive_merging(left, right)
+        return allowed
+
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the best-scored neighbours first, leftmost on ties, ends in the two."""
         score = self._scores.get

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from riskpanel.llm.arrays import bounds_of
 from riskpanel.llm.documents import unused_name
 from riskpanel.llm.prefix_viterbi import Lattice
-from riskpanel.llm.tasks import from_text, per_worker, ship_library
+from riskpanel.llm.tasks import from_text, per_worker, prepare_session
 from riskpanel.llm.texts import WordCache, Words, as_list, binaries, cut_texts, lists, utf8
 
 MARK = "▁"
@@ -56,7 +56,7 @@ class PieceCodec:
         scores = {piece: processor.get_score(number) for piece, number in self._ids.items()}
         # BPE models score a piece by its merge rank, unigram models by its log probability.
         self._lattice = Lattice(scores, by_merges=all(map(float.is_integer, scores.values())))
-        self._cache = WordCache(self._encode_words, capacity=300_000)
+        self._cache = WordCache(self._encode_words, capacity=170_000)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -103,7 +103,7 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     A null or empty list gives the empty text. A null id or one outside the vocabulary reads as the
     unknown piece, and bytes that form no character as U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     codec = per_worker(rows.sparkSession, PieceCodec, model_path)
 
     @F.arrow_udf("string")

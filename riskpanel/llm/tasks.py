@@ -24,9 +24,21 @@ from riskpanel.sources.scratch import shared_folder
 SLICE_BYTES = 2 * 2**20
 
 _ARCHIVE = "riskpanel-library.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready to run this library's functions on its executors.
+
+    Spark's default Arrow batches hold dozens of slices of text, and several copies of a batch are
+    alive at once. Unless the session has a limit of its own, it gets one of two slices.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application."""
     package = Path(riskpanel.__file__).parent
     context = spark.sparkContext
@@ -69,12 +81,14 @@ def from_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind
 
     Only the text travels to Python, so the other columns may have any name and type.
     """
-    ship_library(spark)
+    prepare_session(spark)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
                 yield compute(texts[part])
+        # The worker lives on, and Arrow would keep what it has freed from the next task's NumPy.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into a filter and so running it twice.
     return F.arrow_udf(evaluate, kind).asNondeterministic()(text_or_empty())
@@ -86,7 +100,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.llm.arrays import bounds_of, spread
 from riskpanel.llm.documents import TEXT, text_or_empty, unused_name
-from riskpanel.llm.tasks import from_text, per_worker, ship_library, slices
+from riskpanel.llm.tasks import from_text, per_worker, prepare_session, slices
 from riskpanel.llm.texts import WordCache, as_list, split_pretokens
 
 # The pre-tokens of byte-level BPE: contractions, words, numbers, other signs and white space.
@@ -141,7 +141,7 @@ def apply_edits(index: DataFrame, ranks_path: str, edits: str = "edits") -> Data
     empty. The added ``chars_encoded`` tells how much text was encoded again. A row whose tree is
     null, or has another length than its text, is first indexed anew.
     """
-    ship_library(index.sparkSession)
+    prepare_session(index.sparkSession)
     counter = per_worker(index.sparkSession, TokenCounter, ranks_path)
 
     @F.arrow_udf(f"text string, tree {_TREE}, chars_encoded long")
