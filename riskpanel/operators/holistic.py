@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.compose import aliased, columns_of, quoted
-from riskpanel.functions.statistics import DATED_VALUE, ENDS
+from riskpanel.functions.statistics import DATED_VALUE, ENDS, STRUCTURED
 from riskpanel.layout import CUSTOMER
 from riskpanel.operators.ordering import WHOLE_GROUP, Running, with_running
 from riskpanel.operators.skew import heavy_rows, lookup_join
@@ -51,6 +51,7 @@ class DistinctCounter:
             self.counts[f"{name}_nunique"] = count
         if len(set(types.values())) > 1:
             keyed = [f"string({value})" for value in keyed]
+        self.keys = {f"key_{place}": value for place, value in enumerate(keyed)}
         self.keyed = f"array({', '.join(keyed)})"
 
 
@@ -62,6 +63,9 @@ def distinct_counts(
     For each ``(column, "first")`` or ``(column, "last")`` in ``ends``, the same scan also gives
     that non-null value of the history.
     """
+    if not columns:
+        alone = {f"{column}_{end}": STRUCTURED[end].format(quoted(column)) for column, end in ends}
+        return statements.groupBy(CUSTOMER).agg(*columns_of(alone))
     counter = DistinctCounter(statements, columns)
     values, results = dict(counter.masks), dict(counter.counts)
     functions = dict.fromkeys(values, "bit_or")
@@ -69,18 +73,19 @@ def distinct_counts(
         name = f"end_{place}"
         values[name], functions[name] = DATED_VALUE.format(quoted(column)), ENDS[end]
         results[f"{column}_{end}"] = f"{ENDS[end]}({name}).value"
-    partials = columns_of({name: f"{function}({name})" for name, function in functions.items()})
-
-    def combined(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.groupBy(CUSTOMER, *key).agg(*partials) if partials else rows.distinct()
-
-    rows = statements.selectExpr(CUSTOMER, *aliased(values), f"{counter.keyed} AS keyed")
-    if columns:
-        # Ends are combined by sorting, which is best done before each row is repeated per column.
-        rows = combined(rows, "keyed") if ends else rows
-        cells = rows.selectExpr(CUSTOMER, *values, "posexplode(keyed) AS (place, value)")
-        # Place 0 stays even when null: it carries the partials, and keeps every customer present.
-        rows = combined(cells.where("value IS NOT NULL OR place = 0"), "place", "value")
+    if not ends:
+        rows = statements.selectExpr(CUSTOMER, *aliased(values | counter.keys))
+    else:
+        # Ends are combined by sorting, which is best done while the rows are few and narrow.
+        partials = {name: f"{functions[name]}({value})" for name, value in values.items()}
+        rows = statements.groupBy(CUSTOMER, *columns_of(counter.keys)).agg(*columns_of(partials))
+    rows = rows.selectExpr(CUSTOMER, *values, f"array({', '.join(counter.keys)}) AS keyed")
+    cells = rows.selectExpr(CUSTOMER, *values, "posexplode(keyed) AS (place, value)")
+    # Place 0 stays even when null: it carries the partials, and keeps every customer present.
+    cells = cells.where("value IS NOT NULL OR place = 0")
+    merges = columns_of({name: f"{function}({name})" for name, function in functions.items()})
+    by_value = cells.groupBy(CUSTOMER, "place", "value")
+    rows = by_value.agg(*merges) if merges else cells.distinct()
     return rows.groupBy(CUSTOMER).agg(*columns_of(results))
 
 
