@@ -144,7 +144,7 @@ def test_leaves_are_chosen_best_first_and_shrunk(spark):
     rows = small_table(spark, enumerate(labels), "x double, label double")
     features = as_vector(F.array("x"), 1, "features")
     weighted = rows.select(features, "label", F.lit(100.0).alias("weight"))
-    root = read_candidates(spark, DecisionTreeRegressor(weightCol="weight").fit(weighted), [1])
+    root = read_candidates(DecisionTreeRegressor(weightCol="weight").fit(weighted), [1], 400.0)
     tree = keep_best_leaves(lambda _: root, max_leaves=3, l2_penalty=2)
     expected = [100 / 202, 100 / 202, 10_000 / 102, 14_000 / 102]
     assert tree_values(tree, [(None, x) for x in range(4)]) == pytest.approx(expected)
