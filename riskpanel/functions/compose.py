@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_literal(text: str) -> str:
     """A text as SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

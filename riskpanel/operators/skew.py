@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.functions.compose import add_up, quoted
+from riskpanel.functions.compose import add_up, quoted, unused_name
 from riskpanel.session import SHUFFLE_PARTITIONS
 from riskpanel.sources.scratch import materialize
 
@@ -169,8 +169,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str)
     # A retried task gets the same partition number, whereas random salts could move its rows.
     salt = F.when(heavy.member, F.spark_partition_id() % heavy.pieces).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(heavy.member, heavy.pieces - 1).otherwise(0))
-    repeated = never_broadcast(table.withColumn("_salt", F.explode(salts)))
-    return rows.withColumn("_salt", salt).join(repeated, [*key, "_salt"], how).drop("_salt")
+    name = unused_name(rows, "_salt")
+    repeated = never_broadcast(table.withColumn(name, F.explode(salts)))
+    return rows.withColumn(name, salt).join(repeated, [*key, name], how).drop(name)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
