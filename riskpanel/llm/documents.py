@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.functions.compose import unused_name
 from riskpanel.operators.ordering import leading_rows
 
 DOC_ID = "doc_id"
@@ -23,14 +24,6 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col(DOC_ID).cast("string")) % folds).eqNullSafe(fold)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def one_row_per_id(rows: DataFrame, key: str = DOC_ID, content: str = TEXT) -> DataFrame:
     """Of rows that share an id, keep the one whose content sorts last. Null is an id too.
 

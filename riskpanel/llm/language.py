@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.llm.documents import TEXT, unused_name
+from riskpanel.functions.compose import unused_name
+from riskpanel.llm.documents import TEXT
 from riskpanel.llm.tasks import from_text, map_slices
 from riskpanel.llm.texts import as_list
 from riskpanel.operators.ordering import leading_rows

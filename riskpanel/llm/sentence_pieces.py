@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from riskpanel.functions.compose import unused_name
 from riskpanel.llm.arrays import bounds_of
-from riskpanel.llm.documents import unused_name
 from riskpanel.llm.prefix_viterbi import Lattice
 from riskpanel.llm.tasks import from_text, per_worker, prepare_session
 from riskpanel.llm.texts import WordCache, Words, as_list, binaries, cut_texts, lists, utf8

@@ -26,8 +26,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.functions.compose import unused_name
 from riskpanel.llm.arrays import bounds_of, spread
-from riskpanel.llm.documents import TEXT, text_or_empty, unused_name
+from riskpanel.llm.documents import TEXT, text_or_empty
 from riskpanel.llm.tasks import from_text, per_worker, prepare_session, slices
 from riskpanel.llm.texts import WordCache, as_list, split_pretokens
 

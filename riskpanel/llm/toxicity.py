@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskpanel.functions.compose import unused_name
 from riskpanel.llm import gru
 from riskpanel.llm.adam import Adam, Weights, sigmoid, sum_by_row
 from riskpanel.llm.arrays import bounds_of, owners, places_in_runs, spread
-from riskpanel.llm.documents import DOC_ID, TEXT, draw, lot, unused_name
+from riskpanel.llm.documents import DOC_ID, TEXT, draw, lot
 from riskpanel.llm.tasks import from_text, slices
 from riskpanel.llm.texts import Words, hashes, split_words
 from riskpanel.llm.word_features import Features, character_grams, choose_features, read_words
