@@ -2,7 +2,8 @@
 
 Texts and items are lower-cased, and every run of ASCII punctuation and white space becomes one
 space. The CGK index proposes places in a text, and the exact edit distance decides. The benchmark
-is indexed in blocks of bounded size, which are broadcast in turn; the corpus is never shuffled.
+is indexed in blocks of bounded size, which are broadcast in turn. With one block nothing is stored
+or shuffled; further blocks store only their hits, which are joined to the corpus once.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.functions.compose import unused_name
 from riskpanel.llm.cgk import ItemIndex, substring_distance
-from riskpanel.llm.documents import TEXT, unused_name
+from riskpanel.llm.documents import TEXT, text_or_empty
 from riskpanel.llm.tasks import from_text
 from riskpanel.llm.texts import as_list, binaries, utf8
-from riskpanel.sources.scratch import RollingTable
+from riskpanel.operators.skew import lookup_join
+from riskpanel.sources.scratch import materialize
+from riskpanel.sources.tables import stack
 
 _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32()})
 _MATCHES = "array<struct<item_id: long, distance: int>>"
@@ -116,15 +120,33 @@ def _with_matches(
     items = benchmark.select(F.col("item_id").cast("long"), TEXT).dropna(subset=TEXT).distinct()
     [total] = items.agg(F.sum(F.octet_length(TEXT))).first()
     blocks = max(math.ceil((total or 0) / tolerance.block_bytes), 1)
-    progress = RollingTable(spark)
-    for number in range(blocks):
+
+    def in_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64("item_id", TEXT), F.lit(blocks)) == number)
-        found = _matches_of(spark, block.toArrow().sort_by(TEXT), tolerance)
-        if number:
-            # Storing each pass means that a task never holds more than one block's index.
-            docs, found = progress.advance(docs), F.concat(name, found)
-        docs = docs.withColumn(name, found)
-    return docs
+        return _matches_of(spark, block.toArrow().sort_by(TEXT), tolerance)
+
+    if blocks == 1:
+        return docs.withColumn(name, in_block(0))
+    key = unused_name(docs, "digest")
+    hits = _stored_hits(docs, map(in_block, range(1, blocks))).toDF(key, name)
+    joined = lookup_join(docs.withColumn(key, _digest()), hits, [key], "left")
+    earlier = F.from_json(F.coalesce(name, F.lit("[]")), _MATCHES)
+    return joined.withColumn(name, F.concat(earlier, in_block(0))).drop(key)
+
+
+def _stored_hits(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """The digest of each text with matches, and those as JSON, whose size a join can measure.
+
+    Every search is a job of its own, so that no task holds more than one block's index.
+    """
+    passes = (docs.select(TEXT, found.alias("found")) for found in searches)
+    columns = _digest().alias("digest"), F.explode("found").alias("match")
+    hits = stack(materialize(searched.select(*columns)) for searched in passes)
+    return materialize(hits.groupBy("digest").agg(F.to_json(F.collect_set("match")).alias("all")))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
 
 
 def _matches_of(spark: SparkSession, block: pa.Table, tolerance: Tolerance) -> Column:

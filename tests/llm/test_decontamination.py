@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskpanel.llm import decontamination, queries
 from riskpanel.llm.cgk import substring_distance
@@ -85,6 +86,18 @@ def test_odd_rows_in_one_block_and_in_several(spark, block_bytes):
     assert decontamination.drop_contaminated(docs, items).collect() == docs.collect()[:-3]
 
 
+def test_many_copies_keep_their_columns_when_hits_are_too_many_to_broadcast(spark, as_if_large):
+    items = benchmark(spark, list(enumerate(ITEMS[:6])))
+    texts = [*[" ".join(ITEMS[:6])] * 60, *[None] * 30, ITEMS[7]]
+    docs = documents(spark, texts).withColumn("digest", F.lit("mine"))
+    halves = Tolerance(block_bytes=sum(map(len, ITEMS[:6])) - 1)
+    found = decontamination.find_contamination(with_clashing_columns(docs), items, halves)
+    assert found.columns == with_clashing_columns(docs).columns
+    rows = found.orderBy("doc_id").collect()
+    assert [row.matches for row in rows] == [[(n, 0) for n in range(6)]] * 60 + [[]] * 31
+    assert {(row.digest, row.found, row["_salt"]) for row in rows} == {("mine",) * 3}
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [ITEMS[0]], [None]), benchmark(spark, [(1, ITEMS[0])])
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 1
