@@ -24,7 +24,7 @@ from riskpanel.llm.arrays import bounds_of, places_in_runs
 from riskpanel.llm.documents import draw, in_tiles, one_row_per_id
 from riskpanel.llm.learned_partitions import Router
 from riskpanel.llm.tasks import map_batches
-from riskpanel.llm.texts import lists
+from riskpanel.llm.texts import binaries, lists
 from riskpanel.operators.ordering import leading_rows
 from riskpanel.sources.scratch import materialize
 
@@ -150,6 +150,8 @@ def _recall_by_probes(
 
 def _best_pairs(queries: pa.Table, rows: pa.Table, count: int, *carried: str) -> pa.Table:
     """Each query's best rows of one tile, with the ``carried`` columns of those rows."""
+    # One copy more than wanted stays, because one of them may be the query's own row.
+    rows = _first_copies(rows, count + 1)
     query_ids, row_ids = queries[VEC_ID].to_numpy(), rows[VEC_ID].to_numpy()
     query, row, score = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
     if len(queries) and len(rows):
@@ -169,6 +171,17 @@ def _best_pairs(queries: pa.Table, rows: pa.Table, count: int, *carried: str) ->
     return pa.table(found | {name: rows[name].take(row) for name in carried})
 
 
+def _first_copies(rows: pa.Table, count: int) -> pa.Table:
+    """Of rows with the same vector, the ``count`` least ids; the others lose every tie to them."""
+    if len(rows) <= count:
+        return rows
+    matrix = _matrix(rows)
+    vectors = binaries(matrix.ravel(), np.arange(len(rows) + 1) * matrix.shape[1])
+    codes = vectors.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((rows[VEC_ID].to_numpy(), codes))
+    return rows.take(order[places_in_runs(codes[order]) < count])
+
+
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     best = leading_rows(pairs, ["query_id"], [F.desc("score"), VEC_ID], count, "rank")
     return best.select("query_id", "rank", *pairs.columns[1:])

@@ -52,6 +52,13 @@ def test_recall_with_unequal_lengths_and_a_third_of_all_rows_alike(spark):
     assert [row.vec_id for row in sorted(found)[:20]] == list(range(3, 63, 3))
 
 
+def test_among_many_copies_every_query_finds_the_least_other_ids(spark):
+    rows = table(spark, [(number, [1.0, 2.0]) for number in reversed(range(60))])
+    found = sorted(neighbours.search(neighbours.build_index(rows), rows).collect())
+    others = [[other for other in range(21) if other != query][:20] for query in range(60)]
+    assert [row.vec_id for row in found] == sum(others, [])
+
+
 def test_odd_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
