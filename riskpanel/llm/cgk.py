@@ -15,6 +15,7 @@ walks are added until trials on the group's own items reach the target recall.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase
 
 import numpy as np
 
@@ -111,7 +112,7 @@ class _SizeGroup:
         self.tables: list[_Table] = []
         every_offset = _Windows(items, _ITEM_END, 1)
         planted = rng.integers(len(items), size=_TRIALS)
-        copies = [_edited(items[item][: 2 * size], edit_rate, rng) for item in planted]
+        copies = [_edited(items[item].decode()[: 2 * size], edit_rate, rng) for item in planted]
         shifted = [b" " * rng.integers(self.stride) + copy for copy in copies]
         trials, found = _Windows(shifted, _TEXT_END, self.stride), np.zeros(_TRIALS, bool)
         while not self.tables or found.mean() < target:
@@ -149,14 +150,17 @@ class ItemIndex:
         return offsets
 
 
-def _edited(item: bytes, rate: float, rng: np.random.Generator) -> bytes:
-    """A copy with random insertions, deletions and substitutions."""
-    copy = bytearray(item)
-    for _ in range(int(rate * len(item))):
-        place, source = rng.integers(len(copy)), rng.integers(len(item))
-        removed, added = ((0, 1), (1, 0), (1, 1))[rng.integers(3)]
-        copy[place : place + removed] = item[source : source + added]
-    return bytes(copy)
+def _edited(item: str, rate: float, rng: np.random.Generator) -> bytes:
+    """A copy with random insertions, deletions and substitutions of characters.
+
+    Each edit has a place of its own and changes it, or the copy would be closer than ``rate`` says.
+    """
+    copy, alphabet = list(item), sorted({*item, *ascii_lowercase})
+    for place in rng.permutation(len(item))[: int(rate * len(item))]:
+        own = item[place]
+        other = alphabet[alphabet.index(own) - rng.integers(1, len(alphabet))]
+        copy[place] = (other + own, "", other)[rng.integers(3)]
+    return "".join(copy).encode()
 
 
 def substring_distance(item: str, text: str) -> int:

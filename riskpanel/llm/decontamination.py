@@ -40,15 +40,14 @@ class Tolerance:
     """When a document holds an item, and how surely that is found.
 
     A match needs at most ``max_edit_rate`` edits per character of the item. Verbatim copies are
-    always found. The index is sized to find the share ``target_recall`` of copies with
-    ``scattered_edit_rate`` single-character edits at random places; edits of whole words leave
-    longer stretches intact and are found more surely. Items under ``min_chars``
+    always found. The index is sized to find the share ``target_recall`` of copies with that many
+    single-character edits at random places; fewer edits, or edits of whole words, leave longer
+    stretches intact and are found more surely. Items under ``min_chars``
     turn up in any large corpus by chance and are ignored. ``block_bytes`` of items are indexed at
     a time, and each block is one pass over the corpus.
     """
 
     max_edit_rate: float = 0.2
-    scattered_edit_rate: float = 0.1
     target_recall: float = 0.95
     min_chars: int = 32
     block_bytes: int = 2**19
@@ -63,7 +62,7 @@ class Matcher:
         self._items = [(number, item) for number, item in pairs if len(item.decode()) >= least]
         self._rate = tolerance.max_edit_rate
         indexed = [item for _, item in self._items]
-        self._index = ItemIndex(indexed, tolerance.scattered_edit_rate, tolerance.target_recall)
+        self._index = ItemIndex(indexed, tolerance.max_edit_rate, tolerance.target_recall)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it holds and their edit distances."""

@@ -68,6 +68,28 @@ def test_recall_of_planted_items(matcher, corrupt, recall):
     assert sum(map(len, found)) >= recall * len(planted)
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"])
+@pytest.mark.parametrize("length", [35, 70, 140, 280])
+def test_recall_at_the_largest_edit_rate_against_brute_force(letters, length):
+    # The items and their corrupted copies are made up for this test.
+    rng, allowed = random.Random(length), int(Tolerance().max_edit_rate * length)
+    items = ["".join(rng.choices(letters, k=length)) for _ in range(4)]
+    texts = [
+        f"{prose(rng, rng.randint(1, 12))} {scattered_typos(item, rng, one_in=5)} {prose(rng, 3)}"
+        for item in items * 75
+    ]
+    held = {
+        (row, number, distance)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (distance := substring_distance(item, text)) <= allowed
+    }
+    rows = Matcher([0, 1, 2, 3], pa.array(items), Tolerance()).matches(pa.array(texts)).to_pylist()
+    found = {(row, *match.values()) for row, matches in enumerate(rows) for match in matches}
+    assert len(held) == len(texts) and found <= held
+    assert len(found) >= 0.9 * len(held)
+
+
 def test_half_an_item_is_no_match(matcher):
     assert matcher.matches(pa.array([ITEMS[30][: len(ITEMS[30]) // 2]])).to_pylist() == [[]]
 
