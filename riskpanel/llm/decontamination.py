@@ -23,6 +23,7 @@ from riskpanel.llm.cgk import ItemIndex, substring_distance
 from riskpanel.llm.documents import TEXT, text_or_empty
 from riskpanel.llm.tasks import from_text
 from riskpanel.llm.texts import as_list, binaries, utf8
+from riskpanel.llm.verbatim import ItemTrie
 from riskpanel.operators.skew import lookup_join
 from riskpanel.sources.scratch import materialize
 from riskpanel.sources.tables import stack
@@ -42,9 +43,10 @@ class Tolerance:
     A match needs at most ``max_edit_rate`` edits per character of the item. Verbatim copies are
     always found. The index is sized to find the share ``target_recall`` of copies with that many
     single-character edits at random places; fewer edits, or edits of whole words, leave longer
-    stretches intact and are found more surely. Items under ``min_chars``
-    turn up in any large corpus by chance and are ignored. ``block_bytes`` of items are indexed at
-    a time, and each block is one pass over the corpus.
+    stretches intact and are found more surely. Edited forms of items under ``min_chars`` turn up in
+    any large corpus by chance, so those items match only verbatim, and not inside a longer ASCII
+    word. An item of nothing but ASCII punctuation and white space matches no text. ``block_bytes``
+    of items are indexed at a time, and each block is one pass over the corpus.
     """
 
     max_edit_rate: float = 0.2
@@ -58,11 +60,14 @@ class Matcher:
 
     def __init__(self, ids: list[int | None], texts: pa.Array, tolerance: Tolerance):
         least = max(tolerance.min_chars, 1)
-        pairs = zip(ids, normalise(texts))
+        pairs = list(zip(ids, normalise(texts)))
         self._items = [(number, item) for number, item in pairs if len(item.decode()) >= least]
         self._rate = tolerance.max_edit_rate
         indexed = [item for _, item in self._items]
         self._index = ItemIndex(indexed, tolerance.max_edit_rate, tolerance.target_recall)
+        short = [(number, item) for number, item in pairs if len(item.decode()) < least]
+        self._short_ids = [number for number, _ in short]
+        self._trie = ItemTrie([item for _, item in short])
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the items it holds and their edit distances."""
@@ -78,6 +83,8 @@ class Matcher:
             distance = min((substring_distance(item, region) for region in roomy), default=math.inf)
             if distance <= allowed:
                 found[text].append((item_id, distance))
+        for text, place in self._trie.copies(plain):
+            found[text].append((self._short_ids[place], 0))
         return pa.array(found, pa.list_(_MATCH))
 
 

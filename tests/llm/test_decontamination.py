@@ -90,6 +90,36 @@ def test_recall_at_the_largest_edit_rate_against_brute_force(letters, length):
     assert len(found) >= 0.9 * len(held)
 
 
+def test_short_items_are_found_verbatim():
+    # The questions are made up for this test.
+    items = ["Who wrote the first song?", "who wrote", "今天天气很好。", "cat", "CAT", "?!", ITEMS[3]]
+    held = {
+        f"Quiz: WHO wrote  the first song. {ITEMS[3]}": [0, 1, 6],
+        "who wrote the first": [1],
+        "song": [],
+        "他说今天天气很好。ok": [2],
+        "cat": [3, 4],
+        "cats, a cat and a cat": [3, 4],
+        "bobcat catalogue ?!": [],
+        "": [],
+    }
+    matcher = Matcher(list(range(len(items))), pa.array(items), Tolerance())
+    rows = matcher.matches(pa.array(list(held))).to_pylist()
+    assert [sorted(match["item_id"] for match in row) for row in rows] == list(held.values())
+    assert {match["distance"] for row in rows for match in row} == {0}
+
+
+@given(st.lists(st.text("ab ", max_size=5)), st.lists(st.text("ab ", max_size=20), min_size=1))
+def test_short_items_match_a_plain_search_for_their_words(items, texts):
+    def spaced(text):
+        return f" {' '.join(text.split())} "
+
+    matcher = Matcher(list(range(len(items))), pa.array(items, pa.string()), Tolerance())
+    for text, row in zip(texts, matcher.matches(pa.array(texts)).to_pylist()):
+        held = [n for n, item in enumerate(items) if item.strip() and spaced(item) in spaced(text)]
+        assert sorted(match["item_id"] for match in row) == held
+
+
 def test_half_an_item_is_no_match(matcher):
     assert matcher.matches(pa.array([ITEMS[30][: len(ITEMS[30]) // 2]])).to_pylist() == [[]]
 
@@ -104,8 +134,12 @@ def test_odd_rows_in_one_block_and_in_several(spark, block_bytes):
     found = decontamination.find_contamination(docs, items, Tolerance(block_bytes=block_bytes))
     rows = found.orderBy("doc_id").collect()
     expected = [*[[]] * len(ODD_TEXTS), [(1, 0)], [(1, 0)], [(None, 1), (1, 0)]]
+    for number, text in enumerate(ODD_TEXTS):
+        if "x" in (text or "").split():
+            expected[number] = [(5, 0)]
     assert [(row.matches, row.contaminated) for row in rows] == [(m, bool(m)) for m in expected]
-    assert decontamination.drop_contaminated(docs, items).collect() == docs.collect()[:-3]
+    clean = [doc for doc, matches in zip(docs.collect(), expected) if not matches]
+    assert decontamination.drop_contaminated(docs, items).collect() == clean
 
 
 def test_many_copies_keep_their_columns_when_hits_are_too_many_to_broadcast(spark, as_if_large):
