@@ -17,7 +17,8 @@ from riskpanel.sources.scratch import RollingTable, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the corpus's languages.
 
-    The languages are learned from the rows whose ``lang`` is not null. Repeated rows stay.
+    The languages, and how closely a text must resemble each, are learned from the rows whose
+    ``lang`` is not null. Repeated rows stay.
     """
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 

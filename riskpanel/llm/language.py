@@ -8,7 +8,7 @@ place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 import numpy as np
@@ -28,6 +28,15 @@ UNDETERMINED = "und"
 # More labels than this are not languages. The limit bounds what is collected and broadcast.
 MAX_LANGUAGES = 2_000
 
+# A text must reach this share of the score that all but the weakest held-out documents of its
+# language reach. The quantile disregards labelled junk, and the margin keeps unusual clean texts.
+_WEAKEST_SHARE, _MARGIN = 0.05, 0.5
+# Two profiles match more n-grams by chance, so a mixed text must score this many times as much.
+_MIXED_FACTOR = 1.5
+_HELD_OUT_ONE_IN = 4
+# Without held-out documents, only texts in another script can safely be told apart.
+_UNCALIBRATED_SCORE = 0.1
+
 _BLOCK_CHARS = 2**18
 _CHAR_BITS = 21
 _SPACE = ord(" ")
@@ -35,19 +44,53 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class Profiles:
-    """The profiles of all languages, as one entry per language and n-gram, sorted by n-gram."""
+    """The profiles of all languages, as one entry per language and n-gram, sorted by n-gram.
+
+    ``min_scores`` holds the least score at which a text counts as written in a language.
+    """
 
     languages: list[str]
     size: int
     grams: np.ndarray
     language: np.ndarray
     rank: np.ndarray
+    min_scores: dict[str, float] = field(default_factory=dict)
 
     def closest(self, text: str) -> tuple[str, float]:
         """The nearest language, and one minus its distance as a share of the largest possible."""
         grams, counts = count_grams(text)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
+        language, _, earned = self._earnings(grams, counts)
+        closeness = np.bincount(language, earned, len(self.languages))
+        best = closeness.argmax()
+        return self.languages[best], closeness[best] / (self.size * min(len(grams), self.size))
+
+    def min_score(self, language: str) -> float:
+        """A language's least score; one without held-out documents gets the lowest of the rest."""
+        lowest = min(self.min_scores.values(), default=_UNCALIBRATED_SCORE)
+        return self.min_scores.get(language, lowest)
+
+    def knows(self, text: str, min_score: float | None = None) -> bool:
+        """Whether a text is in one or two learned languages, or reaches a given ``min_score``."""
+        language, score = self.closest(text)
+        if language == UNDETERMINED:
+            return False
+        if min_score is not None:
+            return score >= min_score
+        least = self.min_score(language)
+        return score >= least or self._mixed_score(text) >= _MIXED_FACTOR * least
+
+    def _mixed_score(self, text: str) -> float:
+        """The score if each n-gram may count in the nearest language or in the best second one."""
+        grams, counts = count_grams(text)
+        language, own_rank, earned = self._earnings(grams, counts)
+        table = np.zeros((len(self.languages), min(len(grams), self.size)))
+        table[language, own_rank] = earned / self.size
+        return np.maximum(table, table[table.sum(axis=1).argmax()]).mean(axis=1).max()
+
+    def _earnings(self, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per n-gram that a text shares with a profile: the language, own rank and closeness."""
         own_rank = np.empty(len(grams), np.int64)
         own_rank[np.argsort(-counts, kind="stable")] = np.arange(len(grams))
         listed = own_rank < self.size
@@ -58,16 +101,17 @@ class Profiles:
         entries = np.repeat(first - sharing.cumsum() + sharing, sharing) + np.arange(sharing.sum())
         # An n-gram that a profile lacks is ``size`` places out, and so earns nothing.
         earned = self.size - np.abs(self.rank[entries] - own_rank.repeat(sharing))
-        closeness = np.bincount(self.language[entries], earned, len(self.languages))
-        best = closeness.argmax()
-        return self.languages[best], closeness[best] / (self.size * len(grams))
+        return self.language[entries], own_rank.repeat(sharing), earned
 
 
-def learn_profiles(docs: DataFrame, label: str = "lang", size: int = 600) -> Profiles:
+def learn_profiles(
+    docs: DataFrame, label: str = "lang", size: int = 600, calibrate: bool = True
+) -> Profiles:
     """Count the n-grams of all labelled documents and keep each language's first ``size``.
 
     Rows with a null label or no letter teach nothing, and repeated rows count again. Counts are
     combined within tasks and shuffled by language and n-gram, so a dominant language is no hot key.
+    ``calibrate`` also learns the least scores, which only ``keep_known_languages`` needs.
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), TEXT).dropna(subset="lang")
     partial = map_slices(labelled, _count_by_language, "lang string, gram long, n long")
@@ -78,7 +122,8 @@ def learn_profiles(docs: DataFrame, label: str = "lang", size: int = 600) -> Pro
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{label} holds more than {MAX_LANGUAGES} languages")
     grams, ranks = entries["gram"].to_numpy(), entries["place"].to_numpy() - 1
-    return Profiles(languages.tolist(), size, grams, language, ranks)
+    min_scores = _min_scores(labelled, size) if calibrate else {}
+    return Profiles(languages.tolist(), size, grams, language, ranks, min_scores)
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -94,11 +139,21 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return judged.withColumns(columns).drop(found)
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.1) -> DataFrame:
-    """Drop the rows that are ``und`` or resemble no profile. All columns stay as they are."""
-    found = unused_name(docs, "found")
-    known = (F.col(found)["lang_pred"] != UNDETERMINED) & (F.col(found)["score"] >= min_score)
-    return docs.withColumn(found, _closest(docs.sparkSession, profiles)).where(known).drop(found)
+def keep_known_languages(
+    docs: DataFrame, profiles: Profiles, min_score: float | None = None
+) -> DataFrame:
+    """Drop the rows that are ``und`` or resemble no profile. All columns stay as they are.
+
+    A text needs the least score of its nearest language, unless it mixes two learned languages. If
+    ``min_score`` is given, that alone decides.
+    """
+    found, spark = unused_name(docs, "found"), docs.sparkSession
+    shared = spark.sparkContext.broadcast(profiles)
+
+    def known(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(shared.value.knows(text, min_score)) for text in as_list(texts)])
+
+    return docs.withColumn(found, from_text(spark, known, "boolean")).where(found).drop(found)
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +194,27 @@ def _count_by_language(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches(counted)
 
 
+def _min_scores(labelled: DataFrame, size: int) -> dict[str, float]:
+    """Each language's least score, from how held-out texts fare against profiles of the others.
+
+    Texts are held out by their hash, so that none is judged by a profile learned from its copy.
+    """
+    held_out = F.pmod(F.xxhash64(TEXT), F.lit(_HELD_OUT_ONE_IN)) == 0
+    trial = learn_profiles(labelled.where(~held_out), size=size, calibrate=False)
+    recognised = identify_languages(labelled.where(held_out), trial).where("lang = lang_pred")
+    # Rounding bounds what is collected to about a hundred counts per language.
+    rounded = recognised.where("score > 0").select("lang", F.round("score", 2).alias("score"))
+    tally = F.sort_array(F.collect_list(F.struct("score", "count")))
+    tallies = rounded.groupBy("lang", "score").count().groupBy("lang").agg(tally).collect()
+    return {language: _MARGIN * _weak_score(*zip(*counted)) for language, counted in tallies}
+
+
+def _weak_score(scores: tuple[float, ...], counts: tuple[int, ...]) -> float:
+    """The lowest score but for the weakest share, rounded up so that one stray never decides."""
+    skipped = np.ceil(_WEAKEST_SHARE * (sum(counts) - 1))
+    return scores[np.cumsum(counts).searchsorted(skipped, "right")]
+
+
 def _closest(spark: SparkSession, profiles: Profiles) -> Column:
     shared = spark.sparkContext.broadcast(profiles)
 

@@ -89,6 +89,6 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn language profiles from three quarters of the documents and apply them to all."""
     docs = read_input(spark, data_dir, "documents").withColumn("held_out", in_fold(4, 2))
-    profiles = language.learn_profiles(docs.where("NOT held_out"))
+    profiles = language.learn_profiles(docs.where("NOT held_out"), calibrate=False)
     identified = language.identify_languages(docs, profiles)
     return identified.select(DOC_ID, "held_out", "lang_pred", "score")

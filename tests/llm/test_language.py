@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -65,6 +66,40 @@ def test_filter_drops_letterless_and_foreign_texts(spark, training):
     assert kept.collect() == docs.where("doc_id = 0").collect()
 
 
+def test_filter_drops_unlearned_latin_script_and_keeps_clean_texts(spark, small_data):
+    # The gibberish and the Finnish passage are made up for this test.
+    rng = random.Random(3)
+    gibberish = [
+        " ".join("".join(rng.choices(ascii_lowercase, k=6)) for _ in range(count))
+        for count in (10, 100, 1_000)
+    ]
+    finnish = (
+        "Aamulla lähdimme kävelemään järven rantaan, koska sää oli kaunis ja aurinko paistoi "
+        "kirkkaasti metsän yllä. Illalla lämmitimme saunan ja söimme yhdessä kalakeittoa."
+    )
+    clean = spark.read.parquet(f"{small_data}/documents.parquet").select("doc_id", "text", "lang")
+    odd = documents(spark, [*gibberish, finnish], [-1, -2, -3, -4], [None, "en", None, "es"])
+    docs = clean.union(odd)
+    kept = language.keep_known_languages(docs, language.learn_profiles(docs))
+    assert sorted(kept.collect()) == sorted(clean.collect())
+
+
+def test_a_language_that_scores_low_is_judged_by_its_own_documents(spark, training):
+    # This language is made up. With so many letters, few of a text's n-grams are in the profile.
+    rng, letters = random.Random(4), [chr(0x4E00 + n) for n in range(3_000)]
+    wide = [("".join(rng.choices(letters, k=200)), "wide") for _ in range(40)]
+    docs = documents(spark, [text for text, _ in training + wide])
+    learned = learn(spark, training + wide[:30], size=600)
+    assert language.keep_known_languages(docs, learned).collect() == docs.collect()
+
+
+def test_filter_keeps_texts_in_two_learned_languages(spark, training):
+    rng = random.Random(5)
+    mixed = [f"{prose(rng, 80, a)} {prose(rng, 80, b)}" for a in SYLLABLES for b in SYLLABLES]
+    kept = language.keep_known_languages(documents(spark, mixed), learn(spark, training, size=600))
+    assert kept.count() == len(mixed)
+
+
 def test_empty_tables(spark):
     nothing = language.learn_profiles(documents(spark, []))
     assert nothing.closest("any text") == ("und", 0.0)
