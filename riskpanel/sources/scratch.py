@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -69,16 +70,59 @@ class RollingTable(AbstractContextManager):
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store rows, which may derive from the previous state, and return them as read back."""
         self._folders.append(TemporaryFolder(self._spark, shared_folder(self._spark)))
-        stored = _write_and_read(rows, self._folders[-1].path)
+        stored = self._store(rows, self._folders[-1].path)
         if len(self._folders) > 1:
             self._folders.pop(0).remove()
         return stored
 
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        return _write_and_read(rows, folder)
+
     def __exit__(self, *_: object) -> None:
         while self._folders:
             self._folders.pop().remove()
 
 
+class RollingBuckets(RollingTable):
+    """A cached rolling table whose partitions and row order follow from a unique key alone.
+
+    Only the first state is shuffled. Every state is stored in sorted buckets, and a cached scan
+    reads each bucket back as one partition, whatever the size of the cluster.
+    """
+
+    # Spark's default limit on the buckets of a table.
+    MOST_BUCKETS = 100_000
+
+    def __init__(self, spark: SparkSession, key: str, buckets: int):
+        super().__init__(spark)
+        self._key = key
+        self._buckets = min(max(buckets, 1), self.MOST_BUCKETS)
+        self._cached: DataFrame | None = None
+
+    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
+        if self._cached is None:
+            rows = rows.repartition(self._buckets, self._key)
+        name = f"riskpanel_{uuid.uuid4().hex}"
+        writer = rows.write.bucketBy(self._buckets, self._key).sortBy(self._key)
+        # A state is read back once, so a dictionary would cost more time than it saves.
+        writer = writer.option("parquet.enable.dictionary", False)
+        writer.saveAsTable(name, format="parquet", path=f"{folder}/rows")
+        stored = self._spark.table(name)
+        # Only the bucketing is needed from the catalog. The files of an external table stay.
+        self._spark.sql(f"DROP TABLE {name}")
+        self._release()
+        self._cached = stored.persist()
+        return self._cached
+
+    def _release(self) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def __exit__(self, *failure: object) -> None:
+        self._release()
+        super().__exit__(*failure)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -1,6 +1,8 @@
 """Comparing and inspecting results."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -72,6 +74,22 @@ def executed_scans(table):
     return count(table._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def counting_jobs(spark):
+    """Give a function that tells how many Spark jobs the block has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setJobGroup(group, "counted")
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def _tuples(table):
     return zip(*(column.to_pylist() for column in table.columns), strict=True)
 

@@ -16,7 +16,7 @@ from riskpanel.models.ensemble import ModelStore, fit_folds
 from riskpanel.models.evaluator import RankingEvaluator
 from riskpanel.models.inputs import MISSING, Encoder, as_vector, training_set
 from riskpanel.models.recipes import Recipe
-from riskpanel.models.trees import keep_best_leaves, read_candidates
+from riskpanel.models.trees import LeafSums, candidates_of, keep_best_leaves, read_tree
 from riskpanel.session import overridden
 from riskpanel.sources.reports import small_table
 from tests.helpers import assert_same_table, keyed
@@ -144,7 +144,9 @@ def test_leaves_are_chosen_best_first_and_shrunk(spark):
     rows = small_table(spark, enumerate(labels), "x double, label double")
     features = as_vector(F.array("x"), 1, "features")
     weighted = rows.select(features, "label", F.lit(100.0).alias("weight"))
-    root = read_candidates(DecisionTreeRegressor(weightCol="weight").fit(weighted), [1], 400.0)
+    grown = read_tree(DecisionTreeRegressor(weightCol="weight").fit(weighted), [1])
+    sums = {place: LeafSums(100 * node.value, 100.0, 1) for place, node in enumerate(grown)}
+    root = candidates_of(grown, sums, levels=5)
     tree = keep_best_leaves(lambda _: root, max_leaves=3, l2_penalty=2)
     expected = [100 / 202, 100 / 202, 10_000 / 102, 14_000 / 102]
     assert tree_values(tree, [(None, x) for x in range(4)]) == pytest.approx(expected)
