@@ -48,6 +48,7 @@ class Block:
         tables: tables with one row per customer.
         distinct: columns whose distinct values are counted.
         ends: pairs of a column and ``first`` or ``last``.
+        counted: columns whose non-null values are counted, in whichever scan is made anyway.
     """
 
     features: Sequence[str]
@@ -55,6 +56,7 @@ class Block:
     tables: Sequence[DataFrame] = ()
     distinct: Sequence[str] = ()
     ends: Sequence[tuple[str, str]] = ()
+    counted: Sequence[str] = ()
 
     @classmethod
     def of_aggregates(cls, aggregates: dict[str, str]) -> Block:
@@ -79,8 +81,12 @@ def customer_features(statements: DataFrame, *blocks: Block) -> DataFrame:
     tables = [table for block in blocks for table in block.tables]
     distinct = [column for block in blocks for column in block.distinct]
     ends = [end for block in blocks for end in block.ends]
+    counted = [column for block in blocks for column in block.counted]
+    if aggregates or not (distinct or ends):
+        aggregates += columns_of({f"{c}_count": f"count({quoted(c)})" for c in counted})
+        counted = []
     if distinct or ends:
-        tables.append(holistic.distinct_counts(statements, distinct, ends))
+        tables.append(holistic.distinct_counts(statements, distinct, ends, counted))
     if aggregates:
         tables.append(statements.groupBy(CUSTOMER).agg(*aggregates))
     # Every join copies the columns gathered so far, so the widest tables come last.
@@ -101,7 +107,7 @@ def statistics_block(
     """
     require_columns(statements, columns)
     check_statistics(statistics)
-    names, aggregates, tables, distinct, ends = [], [], [], [], []
+    names, aggregates, tables, distinct, ends, counted = [], [], [], [], [], []
     for statistic in statistics if columns else ():
         name, function = (statistic, None) if isinstance(statistic, str) else statistic
         names.append(name)
@@ -109,6 +115,8 @@ def statistics_block(
             aggregates += [function(F.col(quoted(c))).alias(f"{c}_{name}") for c in columns]
         elif name in ENDS:
             ends += [(column, name) for column in columns]
+        elif name == "count":
+            counted += columns
         elif name == "nunique":
             distinct += columns
         elif name == "median":
@@ -120,7 +128,7 @@ def statistics_block(
             else:
                 tables.append(statements.groupBy(CUSTOMER).agg(*own))
     features = [f"{column}_{name}" for column in columns for name in names]
-    return Block(features, aggregates, tables, distinct, ends)
+    return Block(features, aggregates, tables, distinct, ends, counted)
 
 
 def check_statistics(statistics: Sequence[Statistic]) -> None:

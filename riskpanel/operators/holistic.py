@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.compose import aliased, columns_of, quoted
-from riskpanel.functions.statistics import DATED_VALUE, ENDS, STRUCTURED
-from riskpanel.layout import CUSTOMER
+from riskpanel.functions.statistics import ENDS
+from riskpanel.layout import CUSTOMER, DATE, STATEMENT
 from riskpanel.operators.ordering import WHOLE_GROUP, Running, with_running
 from riskpanel.operators.skew import heavy_rows, lookup_join
 from riskpanel.sources.scratch import materialize
@@ -21,6 +21,9 @@ from riskpanel.sources.scratch import materialize
 # The integer codes that each get one bit of a 64-bit mask.
 _LOWEST_CODE, _HIGHEST_CODE = -1, 62
 
+# Any date up to the year 9999 leaves this many bits of a bigint for the statement number.
+_STATEMENT_BITS = 41
+
 
 class DistinctCounter:
     """The expressions that count the distinct non-null values of several columns at once.
@@ -51,41 +54,69 @@ class DistinctCounter:
             self.counts[f"{name}_nunique"] = count
         if len(set(types.values())) > 1:
             keyed = [f"string({value})" for value in keyed]
-        self.keys = {f"key_{place}": value for place, value in enumerate(keyed)}
         self.keyed = f"array({', '.join(keyed)})"
 
 
+def history_number(statements: DataFrame) -> str:
+    """One number that orders a history by date and then by statement.
+
+    Unlike a struct it has a fixed width, so Spark finds first and last values by hashing instead of
+    sorting. It is a ``bigint`` unless some statement number needs the slower decimal; Parquet
+    answers that question from its footers.
+    """
+    limit = 2**_STATEMENT_BITS
+    unusual = f"{STATEMENT} IS NULL OR {STATEMENT} < 0 OR {STATEMENT} >= {limit}"
+    if statements.where(unusual).isEmpty():
+        return f"unix_date({DATE}) * {limit}L + {STATEMENT}"
+    return f"unix_date({DATE}) * {2**64}BD + coalesce({STATEMENT}, {-(2**63)}L)"
+
+
 def distinct_counts(
-    statements: DataFrame, columns: Sequence[str], ends: Sequence[tuple[str, str]] = ()
+    statements: DataFrame,
+    columns: Sequence[str],
+    ends: Sequence[tuple[str, str]] = (),
+    counted: Sequence[str] = (),
 ) -> DataFrame:
     """``<column>_nunique``: each customer's number of distinct non-null values.
 
-    For each ``(column, "first")`` or ``(column, "last")`` in ``ends``, the same scan also gives
-    that non-null value of the history.
+    The same scan also gives ``<column>_count`` for the ``counted`` columns, and for each
+    ``(column, "first")`` or ``(column, "last")`` in ``ends`` that non-null value of the history.
+
+    Statements are only ever hashed. A text cannot sit in a hash aggregate's buffer, so it travels
+    as a grouping key, and just the distinct texts are sorted to pick a first or last one.
     """
-    if not columns:
-        alone = {f"{column}_{end}": STRUCTURED[end].format(quoted(column)) for column, end in ends}
-        return statements.groupBy(CUSTOMER).agg(*columns_of(alone))
-    counter = DistinctCounter(statements, columns)
-    values, results = dict(counter.masks), dict(counter.counts)
-    functions = dict.fromkeys(values, "bit_or")
-    for place, (column, end) in enumerate(ends):
-        name = f"end_{place}"
-        values[name], functions[name] = DATED_VALUE.format(quoted(column)), ENDS[end]
-        results[f"{column}_{end}"] = f"{ENDS[end]}({name}).value"
-    if not ends:
-        rows = statements.selectExpr(CUSTOMER, *aliased(values | counter.keys))
-    else:
-        # Ends are combined by sorting, which is best done while the rows are few and narrow.
-        partials = {name: f"{functions[name]}({value})" for name, value in values.items()}
-        rows = statements.groupBy(CUSTOMER, *columns_of(counter.keys)).agg(*columns_of(partials))
-    rows = rows.selectExpr(CUSTOMER, *values, f"array({', '.join(counter.keys)}) AS keyed")
-    cells = rows.selectExpr(CUSTOMER, *values, "posexplode(keyed) AS (place, value)")
-    # Place 0 stays even when null: it carries the partials, and keeps every customer present.
-    cells = cells.where("value IS NOT NULL OR place = 0")
-    merges = columns_of({name: f"{function}({name})" for name, function in functions.items()})
-    by_value = cells.groupBy(CUSTOMER, "place", "value")
-    rows = by_value.agg(*merges) if merges else cells.distinct()
+    if ends:
+        statements = statements.selectExpr("*", f"{history_number(statements)} AS _order")
+    texts = {name.lower() for name, kind in statements.dtypes if kind == "string"}
+    keyed = list(dict.fromkeys([*columns, *(name for name, _ in ends if name.lower() in texts)]))
+
+    # Partial results of the whole statement, those of one keyed value, and the final ones.
+    whole, own, results = {}, {}, {}
+    for column in counted:
+        name = f"{column}_count"
+        whole[name], results[name] = f"count({quoted(column)})", f"sum({quoted(name)})"
+    for column, end in ends:
+        name, pick = f"{column}_{end}", ENDS[end]
+        if column.lower() in texts:
+            own[f"_{end}"] = f"{pick}(_order)"
+            is_own = f"place = {keyed.index(column)} AND value IS NOT NULL"
+            results[name] = f"{pick}_by(value, if({is_own}, _{end}, NULL))"
+        else:
+            order = f"if({quoted(column)} IS NULL, NULL, _order)"
+            whole |= {name: f"{pick}_by({quoted(column)}, {order})", f"_{name}": f"{pick}({order})"}
+            results[name] = f"{pick}_by({quoted(name)}, {quoted(f'_{name}')})"
+    if not keyed:
+        return statements.groupBy(CUSTOMER).agg(*columns_of({n: whole[n] for n in results}))
+
+    counter = DistinctCounter(statements, keyed)
+    whole |= {name: f"bit_or({mask})" for name, mask in counter.masks.items()}
+    results |= {f"{column}_nunique": counter.counts[f"{column}_nunique"] for column in columns}
+    cells = statements.selectExpr("*", f"posexplode({counter.keyed}) AS (_place, _value)")
+    # Place 0 stays even when null: it carries the whole statement, and keeps every customer.
+    cells = cells.where("_value IS NOT NULL OR _place = 0")
+    partials = {name: f"{partial} FILTER (WHERE _place = 0)" for name, partial in whole.items()}
+    by_value = cells.groupBy(CUSTOMER, *columns_of({"place": "_place", "value": "_value"}))
+    rows = by_value.agg(F.count("*"), *columns_of(partials | own))
     return rows.groupBy(CUSTOMER).agg(*columns_of(results))
 
 

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskpanel.operators.features import CATEGORICAL_STATISTICS, customer_features, statistics_block
 from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES
 from riskpanel.queries import common, features, model_tables, sampling, scorecards, statements
 from tests.helpers import executed_scans, physical_plan
@@ -22,6 +24,22 @@ def test_scans_of_the_statements_in_a_build(spark, odd_data, feature_set, scans)
     assert executed_scans(feature_set.compute(common.statements(spark, odd_data))) == scans
 
 
+def test_integer_categoricals_are_hashed_from_the_scan_up(spark, odd_data):
+    rows = common.statements(spark, odd_data)
+    codes = [name for name, kind in rows.dtypes if kind == "int"]
+    for table in (rows, rows.withColumn("statement_id", -F.col("statement_id"))):
+        block = statistics_block(table, codes, CATEGORICAL_STATISTICS)
+        plan = physical_plan(customer_features(table, block))
+        assert not re.search("Sort|ObjectHash", plan)
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+
+
+def test_text_categoricals_sort_only_their_distinct_values(spark, odd_data):
+    plan = physical_plan(features.categorical_stats(spark, odd_data))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+    assert plan[plan.rindex("Sort") :].count("HashAggregate") == 2
+
+
 def test_the_preview_reads_the_values_of_five_customers_only(spark, odd_data):
     plan = physical_plan(model_tables.preview_model_table(spark, odd_data))
     scans = [scan for scan in re.findall("FileScan.*", plan) if re.search("p_2|b_30", scan)]
