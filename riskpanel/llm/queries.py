@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.llm import (
+    collocations,
     decontamination,
+    exact_duplicates,
+    fill_in_middle,
     language,
     language_model,
     near_duplicates,
@@ -92,3 +95,28 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where("NOT held_out"), calibrate=False)
     identified = language.identify_languages(docs, profiles)
     return identified.select(DOC_ID, "held_out", "lang_pred", "score")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most tightly bound phrases of two or three words."""
+    return collocations.mine_collocations(read_input(spark, data_dir, "documents"))
+
+
+def mark_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many have its very text, and which of them stays."""
+    return exact_duplicates.mark_duplicates(read_input(spark, data_dir, "documents"))
+
+
+def fill_in_the_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange half the texts for infilling; give checksums of each output and of its inverse."""
+    arranged = fill_in_middle.transform(read_input(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return arranged.select(
+        DOC_ID,
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
