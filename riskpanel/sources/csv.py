@@ -3,17 +3,40 @@
 from __future__ import annotations
 
 import uuid
+from enum import IntFlag, auto
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructType
 
+from riskpanel.functions.compose import aliased
 from riskpanel.sources.files import Folder
+from riskpanel.sources.scratch import materialize
 
 SCHEMA_FILE = "_schema.json"
 
 # Quotes are doubled, as other tools expect. Left unset, the last option would swallow NUL bytes.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
+# Numbers as programs print them: no padding, plus sign, leading zero or type suffix.
+_WHOLE = r"\A(0|-?[1-9][0-9]*)\z"
+_REAL = r"\A-?((0|[1-9][0-9]*)(\.[0-9]+)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+_NOT_FINITE = r"(?i)\A(-?inf(inity)?|nan)\z"
+
+# The JVM would read a code such as 1d or 2f as a number.
+_TYPE_SUFFIX = r"[0-9.][dDfF]\s*\z"
+
+
+class _Kind(IntFlag):
+    """What the cells of a column look like."""
+
+    WHOLE = auto()
+    BEYOND_DOUBLE = auto()
+    REAL = auto()
+    TEXT = auto()
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new CSV folder, and declare its schema in a file beside the data.
@@ -52,22 +75,58 @@ def read_csv(
 
 
 def read_foreign_csv(spark: SparkSession, path: str, types: str) -> DataFrame:
-    """Read CSV that another tool wrote, under the names in its header.
+    """Read CSV that another tool wrote, under the names in its header. It is parsed only once.
 
-    ``types`` declares any of the columns, in any order. Each other one is a number if all its
-    values are, and else text, exactly as written. Empty fields are null, quoted or not.
+    ``types`` declares any of the columns, in any order; a value that doesn't fit is an error. Each
+    other column is a ``bigint`` or a ``double`` if all its values are plainly written numbers that
+    the type can hold, and else text, exactly as written. So ``007`` and ``1d`` make a column text,
+    while ``inf`` and ``nan`` are numbers. Empty fields are null, quoted or not.
     """
-
-    def read(**settings: object) -> DataFrame:
-        reader = spark.read.options(**_DIALECT)
-        return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **settings)
-
     declared = {field.name.lower(): field.dataType for field in StructType.fromDDL(types)}
-    fields = read().schema
-    if not all(field.name.lower() in declared for field in fields):
-        fields = read(inferSchema=True).schema
-    schema = StructType()
-    for field in fields:
-        found = field.dataType if isinstance(field.dataType, NumericType) else StringType()
-        schema.add(field.name, declared.get(field.name.lower(), found))
-    return read(schema=schema)
+    parsed = _as_texts(spark, path)
+    names = {f"cell_{place}": name for place, name in enumerate(parsed.columns)}
+    cells = materialize(parsed.toDF(*names))
+    kinds = (f"bit_or({_kind(cell, declared.get(name.lower()))})" for cell, name in names.items())
+    columns = {}
+    for (cell, name), seen in zip(names.items(), cells.selectExpr(*kinds).first(), strict=True):
+        seen, kind = _Kind(seen or 0), declared.get(name.lower())
+        if kind and _Kind.TEXT in seen:
+            raise ValueError(f"{name} in {path} holds values that are no {kind.simpleString()}")
+        columns[name] = f"cast({cell} AS {kind.simpleString() if kind else _type_for(seen)})"
+    return cells.selectExpr(*aliased(columns))
+
+
+def _as_texts(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text. Unless a field spans lines, a large file is split over many tasks."""
+    header = spark.read.options(**_DIALECT).csv(path, multiLine=True).schema
+    if not header:
+        raise ValueError(f"{path} has no header")
+    unclosed = F.regexp_replace("value", _QUOTED_FIELD, "").contains('"')
+    # Line by line, Spark would skip a row whose only field is white space.
+    multiline = len(header) == 1 or not spark.read.text(path).where(unclosed).isEmpty()
+    reader = spark.read.options(**_DIALECT).schema(header)
+    return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+
+
+def _kind(cell: str, declared: DataType | None) -> str:
+    """A cell's ``_Kind``, or null. Under a declared type, only a value that doesn't fit has one."""
+    if declared is not None:
+        unfit = f"try_cast({cell} AS {declared.simpleString()}) IS NULL"
+        if isinstance(declared, NumericType):
+            unfit += f" OR {cell} RLIKE r'{_TYPE_SUFFIX}'"
+        return f"if({cell} IS NOT NULL AND ({unfit}), {_Kind.TEXT}, NULL)"
+    return f"""CASE
+        WHEN {cell} RLIKE r'{_WHOLE}' THEN CASE
+            WHEN try_cast({cell} AS bigint) IS NULL THEN {_Kind.TEXT}
+            WHEN try_cast({cell} AS bigint) BETWEEN {-(2**53)} AND {2**53} THEN {_Kind.WHOLE}
+            ELSE {_Kind.BEYOND_DOUBLE} END
+        WHEN {cell} RLIKE r'{_REAL}' AND abs(try_cast({cell} AS double)) < double('inf')
+            OR {cell} RLIKE r'{_NOT_FINITE}' THEN {_Kind.REAL}
+        WHEN {cell} IS NOT NULL THEN {_Kind.TEXT}
+    END"""
+
+
+def _type_for(seen: _Kind) -> str:
+    if _Kind.TEXT in seen or (_Kind.REAL | _Kind.BEYOND_DOUBLE) in seen:
+        return "string"
+    return "bigint" if seen and _Kind.REAL not in seen else "double"
