@@ -12,6 +12,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, PREDICTION, TARGET
+from riskpanel.models.monitoring import ROUNDS_PER_REPORT, FitPaused, Reporting
 from riskpanel.models.recipes import RECIPES, SUBSAMPLED, Recipe
 from riskpanel.operators.sampling import SEED, Sample
 from riskpanel.plans import assembly, experiments, importance, onboarding, refresh, training
@@ -20,6 +21,7 @@ from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import check_readiness
 from riskpanel.queries import features, model_tables, models, sampling, scorecards, statements
 from riskpanel.session import get_session
+from riskpanel.sources import swaps
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import SPLITS, TRAIN, Split, read_input, read_spine, read_spine_file
 from riskpanel.streaming.features import CustomerBlocks, DateFeatures, LatestSmoothed
@@ -76,7 +78,7 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
     sample = None if arguments.sample is None else Sample(arguments.sample, arguments.seed)
     feature_set = _feature_set(spark, arguments, split)
     build_model_table(arguments.data, output, split, sample, feature_set, not arguments.no_blocks)
-    print(output.model_table(split).versions.current().path)
+    print(output.model_table(split).path)
 
 
 def _build_from_files(spark: SparkSession, arguments: Arguments) -> None:
@@ -84,7 +86,7 @@ def _build_from_files(spark: SparkSession, arguments: Arguments) -> None:
     split, output = SPLITS[arguments.split], OutputFolder(spark, arguments.output)
     spine = read_spine_file(spark, arguments.spine, split)
     onboarding.build_from_files(arguments.source, spine, output, split, _chosen_features(arguments))
-    print(output.model_table(split).versions.current().path)
+    print(output.model_table(split).path)
 
 
 def _assemble(spark: SparkSession, arguments: Arguments) -> None:
@@ -99,11 +101,11 @@ def _assemble(spark: SparkSession, arguments: Arguments) -> None:
     else:
         spine = assembly.load_spine(folder, split, bool(run and run.notes["sampled"]))
     assembly.assemble_model_table(folder, spine, output.model_table(split), types)
-    print(output.model_table(split).versions.current().path)
+    print(output.model_table(split).path)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
-    """Copy the current rows of a model table into a plain Parquet folder, for other tools."""
+    """Copy the current rows of a model table into a new Parquet folder."""
     table = OutputFolder(spark, arguments.output).model_table(SPLITS[arguments.split])
     table.read().write.parquet(arguments.destination)
 
@@ -117,7 +119,10 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
         labels = refresh.apply_label_files(arguments.data, output).select(CUSTOMER, TARGET)
     else:
         labels = read_spine(spark, arguments.data, TRAIN)
-    refresh.refresh_model_table(output.model_table(TRAIN), store, labels, feature_set)
+    if arguments.afresh:
+        refresh.rebuild_model_table(output, store, labels, feature_set)
+    else:
+        refresh.refresh_model_table(output.model_table(TRAIN), store, labels, feature_set)
 
 
 def _check(spark: SparkSession, arguments: Arguments) -> int:
@@ -127,23 +132,42 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
     return 0 if readiness.ready else 1
 
 
+def _drift(spark: SparkSession, arguments: Arguments) -> None:
+    """Show how far each feature has moved from the labelled to the test customers."""
+    report = training.drift_report(OutputFolder(spark, arguments.output))
+    report.orderBy("distance", ascending=False).show(_SHOWN_ROWS, truncate=False)
+
+
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
-    """List the block and model table folders that later builds have replaced, for removal."""
+    """List the blocks, tables and buckets that have been replaced in an output or job folder."""
     output = OutputFolder(spark, arguments.output)
-    for split in SPLITS.values():
-        for path in output.blocks(split).superseded() + output.model_table(split).superseded():
-            print(path)
+    blocks = [path for split in SPLITS.values() for path in output.blocks(split).superseded()]
+    for path in blocks + swaps.superseded(spark, f"{output.root}/{swaps.REPLACED}"):
+        print(path)
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
-    """Cross-validate a model on the train model table, continuing from any saved folds."""
+    """Cross-validate a model on the train model table, continuing from any saved rounds."""
     output, recipe = OutputFolder(spark, arguments.output), _recipe(arguments)
-    training.cross_validate(output, recipe, arguments.hard_labels)
+    log = training.training_log(output, recipe)
+    reporting = Reporting(log, arguments.report_every, arguments.pause_after)
+    try:
+        training.cross_validate(output, recipe, arguments.hard_labels, reporting)
+    except FitPaused as pause:
+        print(pause)
+        return
     if arguments.curve_every:
         curve = experiments.curve_of_saved_models(output, recipe, arguments.curve_every)
         curve.orderBy("fold", "boost_round").show(_SHOWN_ROWS)
 
 
+def _log(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the loss and metric reports of a model's latest fit, which may still be running."""
+    recipe = replace(RECIPES[arguments.model], seed=arguments.seed)
+    reports = training.training_log(OutputFolder(spark, arguments.output), recipe).read()
+    reports.orderBy("boost_round", "fold").show(_SHOWN_ROWS)
+
+
 def _importance(spark: SparkSession, arguments: Arguments) -> None:
     """Show which features the saved fold models rely on; give the settings that trained them."""
     output = OutputFolder(spark, arguments.output)
@@ -250,7 +274,10 @@ _ARGUMENTS = {
         "help": "column types of a CSV block, such as: codes 'code string, n bigint'",
     },
     "--rows-per-task": {"type": int, "help": "training rows per partition"},
-    "--curve-every": {"type": int, "help": "report loss and metric after every so many rounds"},
+    "--report-every": {"type": int, "default": ROUNDS_PER_REPORT, "help": "rounds between reports"},
+    "--pause-after": {"type": int, "help": "stop after this report; a new start continues"},
+    "--curve-every": {"type": int, "help": "afterwards, give loss and metric every so many rounds"},
+    "--afresh": {"action": "store_true", "help": "run the whole build on the merged statements"},
     "--all-measures": {"action": "store_true", "help": "treat every unlisted column as a measure"},
     "--no-blocks": {"action": "store_true", "help": "don't export the feature blocks"},
     "--label-files": {"action": "store_true", "help": "merge the later label files too"},
@@ -278,10 +305,12 @@ _COMMANDS = {
     "build-from-files": (_build_from_files, f"source spine output --split {_FEATURES}"),
     "assemble": (_assemble, "output --split --blocks --spine --types"),
     "export": (_export, "output destination --split"),
-    "refresh": (_refresh, f"data output --label-files {_FEATURES} --all-measures"),
+    "refresh": (_refresh, f"data output --label-files --afresh {_FEATURES} --all-measures"),
     "check": (_check, "output"),
+    "drift": (_drift, "output"),
     "superseded": (_superseded, "output"),
-    "train": (_train, f"output {_RECIPE} --hard-labels --curve-every"),
+    "train": (_train, f"output {_RECIPE} --hard-labels --report-every --pause-after --curve-every"),
+    "log": (_log, "output --model --seed"),
     "importance": (_importance, f"output {_RECIPE}"),
     "score": (_score, "output --model --seed --hard-labels"),
     "blend": (_blend, "output models --seed"),

@@ -181,8 +181,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measured_bytes(table: DataFrame) -> int:
     """The size of a table of scalar columns, from a pass over it."""
+    return table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0]
+
+
+def row_bytes(table: DataFrame) -> str:
+    """SQL for the size of a row of scalar columns."""
     widths = [
         f"16L + coalesce(octet_length({quoted(name)}), 0)" if kind in _OF_ANY_LENGTH else "16L"
         for name, kind in table.dtypes
     ]
-    return table.selectExpr(f"coalesce(sum({add_up(widths)}), 0)").first()[0]
+    return add_up(widths)

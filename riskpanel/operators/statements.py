@@ -11,10 +11,6 @@ from riskpanel.functions import rowwise
 from riskpanel.functions.compose import aliased, quoted
 from riskpanel.functions.validity import IS_VALID, REJECTION_REASON
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT, Layout, require_columns
-from riskpanel.operators.ordering import first_rows
-from riskpanel.operators.skew import find_heavy_groups
-
-_RUN_LENGTH = 1024
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 
@@ -65,18 +61,6 @@ def rejected(raw: DataFrame, source: str) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def without_copies(statements: DataFrame) -> DataFrame:
-    """One row per statement number.
-
-    Consecutive numbers, which tend to be one customer's, are shuffled together. Scattering them
-    would leave later aggregations little to combine before their own shuffles.
-    """
-    if find_heavy_groups(statements, [STATEMENT]):
-        statements = first_rows(statements, [STATEMENT], [STATEMENT])
-    runs = statements.selectExpr("*", f"{STATEMENT} div {_RUN_LENGTH} AS _run").repartition("_run")
-    return first_rows(runs, ["_run", STATEMENT], [STATEMENT]).drop("_run")
-
-
 def with_family_sums(statements: DataFrame, layout: Layout = CARD_STATEMENTS) -> DataFrame:
     """Add the sum of each family's measures to every statement."""
     return statements.selectExpr("*", *aliased(rowwise.family_sums(layout)))

@@ -11,7 +11,9 @@ from riskpanel.layout import CUSTOMER
 from riskpanel.operators.joins import join_blocks, stack_blocks
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import Split
+from riskpanel.sources.plain import PlainTable
 from riskpanel.sources.reports import log_rows
+from riskpanel.sources.scratch import scratch_scope
 from riskpanel.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,10 @@ def load_spine(folder: BlockFolder, split: Split, sampled: bool = False) -> Data
 
 
 def assemble_model_table(
-    folder: BlockFolder, spine: DataFrame, table: Table, schemas: Mapping[str, str] | None = None
+    folder: BlockFolder,
+    spine: DataFrame,
+    table: PlainTable | Table,
+    schemas: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Join all blocks in a folder to the spine, store the result and return it as read back.
 
@@ -38,11 +43,12 @@ def assemble_model_table(
     so is a block that holds a customer twice. ``schemas`` declares column types, by block name, for
     CSV blocks that other tools wrote.
     """
-    parquet, csv = folder.parquet_blocks(), folder.csv_blocks(schemas)
-    intersection = [join_blocks(list(parquet.values()), "inner")] if parquet else []
-    rows = join_blocks([spine, *intersection, *csv.values()], "full")
-    _check_one_row_per_customer({f"{name} (Parquet)": parquet[name] for name in parquet} | csv)
-    stored = table.replace(rows)
+    with scratch_scope():
+        parquet, csv = folder.parquet_blocks(), folder.csv_blocks(schemas)
+        intersection = [join_blocks(list(parquet.values()), "inner")] if parquet else []
+        rows = join_blocks([spine, *intersection, *csv.values()], "full")
+        _check_one_row_per_customer({f"{name} (Parquet)": parquet[name] for name in parquet} | csv)
+        stored = table.replace(rows)
     log_rows(log, "assembled model table", preview(stored))
     return stored
 

@@ -25,6 +25,7 @@ from riskpanel.plans.outputs import OutputFolder
 from riskpanel.session import run_together
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.inputs import Split, read_input, read_spine
+from riskpanel.sources.plain import Staged
 from riskpanel.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -114,8 +115,11 @@ class StagedBuild:
     folder: BlockFolder
 
     def export(self, names: Iterable[str]) -> None:
-        """Write blocks by reading just their columns from the table, without computing again."""
-        run_together(self.folder.spark, [partial(self._export, name) for name in names])
+        """Write blocks, and the manifest if it is lacking, by reading just their columns."""
+        writes = [partial(self._export, name) for name in names]
+        if not self.folder.has_manifest():
+            writes.append(partial(self.folder.write_manifest, self.table.where(HAS_STATEMENTS)))
+        run_together(self.folder.spark, writes)
 
     def _export(self, name: str) -> None:
         columns = map(quoted, self.blocks[name])
@@ -153,31 +157,33 @@ def staged_build_of(
     Each run starts from an empty block folder of its own. Whatever earlier runs left, finished or
     not, is thereby discarded, and the other split's outputs are never touched.
     """
-    spark = output.spark
+    spark, table = output.spark, output.model_table(split)
     statements = clean(raw, feature_set.layout)
     with scratch_scope(), output.blocks(split).publish(sampled=sample is not None) as run:
         folder = BlockFolder(spark, run.path)
         if sample is not None:
             statements = materialize(exact_sample(statements, sample))
             folder.write_manifest(features.customers(statements))
+
+        def plan_features() -> tuple[dict[str, list[str]], DataFrame]:
+            blocks = feature_set.blocks(statements)
+            columns = {name: list(block.features) for name, block in blocks.items()}
+            return columns, features.customer_features(statements, *blocks.values())
+
+        def stage_table() -> tuple[dict[str, list[str]], Staged]:
+            write_spine = partial(folder.write_spine, split, whole_spine)
+            (columns, computed), _ = run_together(spark, [plan_features, write_spine])
+            spine = load_spine(folder, split, sampled=sample is not None)
+            return columns, table.stage(join_blocks([spine, computed], "full"), blocks=columns)
+
         quarantine = output.quarantine(split.statements)
-        blocks, *_ = run_together(
-            spark,
-            [
-                lambda: feature_set.blocks(statements),
-                lambda: quarantine.replace(rejected(raw, split.statements)),
-                lambda: folder.write_spine(split, whole_spine),
-            ],
-        )
-        spine = load_spine(folder, split, sampled=sample is not None)
-        computed = features.customer_features(statements, *blocks.values())
-        rows = join_blocks([spine, computed], "full")
-        columns = {name: list(block.features) for name, block in blocks.items()}
-        with output.model_table(split).replacing(rows, blocks=columns) as table:
-            if sample is None:
-                folder.write_manifest(table.where(HAS_STATEMENTS))
-            yield StagedBuild(table, columns, folder)
-    log.info("published the %s model table, with its blocks in %s", split.name, folder.path)
+        set_aside = partial(quarantine.replace, rejected(raw, split.statements))
+        (columns, staged), _ = run_together(spark, [stage_table, set_aside])
+        build = StagedBuild(staged.rows, columns, folder)
+        yield build
+        build.export([])
+        table.publish(staged)
+    log.info("published %s, with its blocks in %s", table.path, folder.path)
 
 
 def build_model_table(
@@ -194,10 +200,25 @@ def build_model_table(
     ``sample``, for the drawn customers only. Invalid statements go to the quarantine. The blocks
     are for other tools and for ``assemble_model_table``; training doesn't need them.
     """
-    with staged_build(data_dir, output, split, sample, feature_set) as build:
+    raw = read_input(output.spark, data_dir, split.statements)
+    spine = read_spine(output.spark, data_dir, split)
+    return build_model_table_of(raw, spine, output, split, sample, feature_set, export_blocks)
+
+
+def build_model_table_of(
+    raw: DataFrame,
+    spine: DataFrame,
+    output: OutputFolder,
+    split: Split,
+    sample: Sample | None = None,
+    feature_set: FeatureSet = STANDARD_FEATURES,
+    export_blocks: bool = True,
+) -> DataFrame:
+    """``build_model_table`` for statements and a spine from anywhere."""
+    with staged_build_of(raw, spine, output, split, sample, feature_set) as build:
         if export_blocks:
             build.export(build.blocks)
-    return build.table
+    return output.model_table(split).read()
 
 
 def preview_model_table(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskpanel.functions.compose import aliased, quoted
 from riskpanel.layout import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT, Layout, require_columns
 from riskpanel.operators.ordering import POSITION, with_running
-from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet, staged_build_of
+from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet, build_model_table_of
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.sources.inputs import TRAIN, Split
 
@@ -70,8 +70,7 @@ def build_from_files(
     require_columns(numbered, layout.categoricals + layout.retired)
     raw = output.table(f"imported/{split.statements}").replace(numbered)
     found = replace(feature_set, layout=layout.with_measures_from(raw.drop(FILE_NAME).columns))
-    with staged_build_of(raw, spine, output, split, feature_set=found) as build:
-        return build.table
+    return build_model_table_of(raw, spine, output, split, feature_set=found, export_blocks=False)
 
 
 def _as_imported(name: str, stored: str, layout: Layout) -> str:

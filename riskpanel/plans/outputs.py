@@ -4,29 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.layout import CUSTOMER
 from riskpanel.sources.csv import write_csv
 from riskpanel.sources.inputs import Split
-from riskpanel.sources.tables import KeyedTable, Table
+from riskpanel.sources.plain import PlainTable
+from riskpanel.sources.swaps import REPLACED
+from riskpanel.sources.tables import Table
 from riskpanel.sources.versions import VersionedFolder
 
 
 class OutputFolder:
-    """The outputs under one root. Each is versioned, so a rerun replaces it in one step."""
+    """The outputs under one root. A rerun replaces each in one step, and a stop none."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.model_tables = f"{self.root}/model_tables"
+        self.model_tables = f"{self.root}/final_dfs"
         self.models = f"{self.root}/models"
+        self.logs = f"{self.root}/logs"
 
     def table(self, name: str) -> Table:
         """A table directly under the root."""
         return Table(self.spark, f"{self.root}/{name}")
 
-    def model_table(self, split: Split) -> KeyedTable:
-        """A split's table of one feature row per customer."""
-        return KeyedTable(self.spark, f"{self.model_tables}/{split.name}", [CUSTOMER])
+    def model_table(self, split: Split) -> PlainTable:
+        """A split's table of one feature row per customer, at a path that never changes."""
+        path = f"{self.model_tables}/{split.name}_df.parquet"
+        return PlainTable(self.spark, path, attic=f"{self.root}/{REPLACED}")
 
     def blocks(self, split: Split) -> VersionedFolder:
         """A split's block folders, one per run."""

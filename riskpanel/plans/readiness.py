@@ -37,7 +37,7 @@ def check_readiness(spark: SparkSession, path: str) -> Readiness:
     """Inspect any folder from Parquet metadata alone. Problems are reported, not raised."""
     entries = {name: find_table(spark, f"{path}/{name}") for name in Folder(spark, path).names()}
     found = {name: table for name, table in entries.items() if table is not None}
-    tables = {name.removesuffix(".parquet"): table for name, table in found.items()}
+    tables = {name.removesuffix(".parquet").removesuffix("_df"): found[name] for name in found}
     if len(found) != 2 or tables.keys() != {TRAIN.name, TEST.name}:
         return Readiness(len(found))
 
@@ -52,3 +52,10 @@ def check_readiness(spark: SparkSession, path: str) -> Readiness:
         unmatched_columns=len(unmatched),
         ready=not unmatched,
     )
+
+
+def require_readiness(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` unless a folder holds exactly the two tables, with matching columns."""
+    readiness = check_readiness(spark, path)
+    if not readiness.ready:
+        raise ValueError(f"{path} is not ready for training: {readiness}")

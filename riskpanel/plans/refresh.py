@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,18 @@ from riskpanel.operators.calendars import feature_range, reanchor
 from riskpanel.operators.joins import histories_of, join_blocks
 from riskpanel.operators.skew import lookup_join
 from riskpanel.operators.statements import clean, rejected
-from riskpanel.plans.feature_build import HAS_STATEMENTS, STANDARD_FEATURES, FeatureSet
+from riskpanel.plans.feature_build import (
+    HAS_STATEMENTS,
+    STANDARD_FEATURES,
+    FeatureSet,
+    build_model_table_of,
+)
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.stores import DELIVERY, LabelStore, StatementStore, accept_label_lines
 from riskpanel.session import run_together
 from riskpanel.sources.inputs import FEED, LABEL_LINES, TRAIN, read_input, read_spine
+from riskpanel.sources.plain import PlainTable
 from riskpanel.sources.scratch import materialize, scratch_scope
-from riskpanel.sources.tables import KeyedTable
 
 # The note in which a derived table records the version of the store that it reflects.
 STORE_VERSION = "store_version"
@@ -59,20 +66,32 @@ def apply_label_files(data_dir: str, output: OutputFolder) -> DataFrame:
     return store.read()
 
 
+def rebuild_model_table(
+    output: OutputFolder,
+    store: StatementStore,
+    spine: DataFrame,
+    feature_set: FeatureSet = STANDARD_FEATURES,
+) -> DataFrame:
+    """Run the whole training build on the store's statements, which have no retired columns."""
+    stored = replace(feature_set, layout=replace(feature_set.layout, retired=()))
+    return build_model_table_of(store.read(), spine, output, TRAIN, feature_set=stored)
+
+
 def refresh_model_table(
-    table: KeyedTable,
+    model_table: PlainTable,
     store: StatementStore,
     spine: DataFrame,
     feature_set: FeatureSet = STANDARD_FEATURES,
 ) -> DataFrame:
     """Make the table equal to a fresh build on the store's statements, and return it.
 
-    The first call builds it. Later ones compute and write only the customers whose statements or
-    spine rows changed since. They are inserted, updated, or deleted if they have no statement left
-    and aren't in the spine. All rows are written only if the earliest or latest date has moved,
-    against which everyone's recency is measured. A stopped refresh leaves the earlier table in
-    place, and the next one catches up.
+    The first call builds it, in buckets by customer. Later ones compute only the customers whose
+    statements or spine rows changed since, and rewrite their buckets. They are inserted, updated,
+    or deleted if they have no statement left and aren't in the spine. Every bucket is written if
+    the earliest or latest date has moved, against which everyone's recency is measured. A stopped
+    refresh leaves the earlier table in place, and the next one catches up.
     """
+    table = model_table.keyed_by([CUSTOMER])
     notes, reflected = {STORE_VERSION: store.version()}, table.note(STORE_VERSION)
     with scratch_scope():
         if reflected is None:

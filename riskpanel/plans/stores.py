@@ -12,74 +12,81 @@ from pyspark.sql import functions as F
 from riskpanel.layout import CUSTOMER, STATEMENT, TARGET
 from riskpanel.operators.labels import parse_label_lines
 from riskpanel.operators.ordering import first_rows
-from riskpanel.operators.skew import lookup_join
-from riskpanel.operators.statements import without_copies
-from riskpanel.sources.tables import KeyedTable, Table
+from riskpanel.operators.skew import never_broadcast
+from riskpanel.sources.plain import KeyedTable
+from riskpanel.sources.tables import Table
 
 # The feed's columns that order the versions of a statement.
 DELIVERY = ("received_at", "feed_id")
 
+# So many consecutive statement numbers share a bucket. New statements then touch few buckets, and
+# a customer's statements tend to stay together, so that aggregations combine them early.
+_RUN_LENGTH = 1024
+
 
 class StatementStore:
-    """One row per statement. A merge writes only the rows that it changes."""
+    """One row per statement. A merge rewrites only the buckets that it changes.
+
+    A row also notes the version of the store that last changed it, and the customers it has been
+    taken from, which tells derived tables whom to compute again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, [STATEMENT])
+        runs = f"{STATEMENT} div {_RUN_LENGTH}"
+        self.table = KeyedTable(spark, path, [STATEMENT], bucket_by=[runs])
 
     def exists(self) -> bool:
         """Tell whether the initial statements have been loaded."""
-        return self._table.exists()
+        return self.table.exists()
 
     def version(self) -> int:
         """A number that rises with every load and merge."""
-        return self._table.versions.current().number
+        return self.table.note("version", 0)
 
     def load(self, statements: DataFrame) -> None:
         """Fill a new store with clean statements, keeping one of each set of copies."""
         if self.exists():
-            raise FileExistsError(f"{self._table.versions.path} already holds statements")
-        self._table.replace(
-            without_copies(statements).selectExpr(
-                "*",
-                "'kept' AS outcome",
-                "cast(NULL AS timestamp_ntz) AS received_at",
-                "bigint(NULL) AS feed_id",
-                "string(NULL) AS previous_customer",
-            )
+            raise FileExistsError(f"{self.table.path} already holds statements")
+        rows = statements.selectExpr(
+            "*",
+            "'kept' AS outcome",
+            "cast(NULL AS timestamp_ntz) AS received_at",
+            "bigint(NULL) AS feed_id",
+            "1 AS changed_in",
+            "cast(array() AS array<string>) AS former_customers",
         )
+        self.table.load(rows, version=1)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply clean statements that carry the ``DELIVERY`` columns; a row is replaced whole."""
-        stored = self._table.read()
+        version = self.version() + 1
         received_at = F.col("received_at").cast("timestamp_ntz")
         deliveries = deliveries.withColumn("received_at", received_at)
         newest = first_rows(deliveries, [STATEMENT], [F.desc(column) for column in DELIVERY])
-        known = stored.select(STATEMENT, F.struct(*DELIVERY, CUSTOMER, "outcome").alias("old"))
-        # Narrowing the store to the delivered ids first spares it a shuffle, unless they are many.
-        delivered = deliveries.select(STATEMENT).distinct()
-        known = lookup_join(known, delivered, [STATEMENT], "left_semi")
+        stored = self.table.find(deliveries)
+        old = F.struct(*DELIVERY, CUSTOMER, "outcome", "former_customers").alias("old")
+        owners = f"array_union(old.former_customers, array(old.{CUSTOMER}))"
         changes = (
-            newest.join(known.hint("merge"), STATEMENT, "left")
+            newest.join(never_broadcast(stored.select(STATEMENT, old)), STATEMENT, "left")
             .where("old.feed_id IS NULL OR (received_at, feed_id) > (old.received_at, old.feed_id)")
             .selectExpr(
                 "*",
                 "if(old IS NULL OR old.outcome = 'inserted', 'inserted', 'replaced') AS outcome",
-                f"old.{CUSTOMER} AS previous_customer",
+                f"{version} AS changed_in",
+                f"coalesce(array_remove({owners}, {CUSTOMER}), array()) AS former_customers",
             )
         )
-        self._table.upsert(changes.selectExpr(*stored.columns))
+        self.table.upsert(changes.selectExpr(*stored.columns), version=version)
 
     def read(self) -> DataFrame:
         """The current statements, with their ``outcome``: kept, inserted or replaced."""
-        return self._table.read().drop(*DELIVERY, "previous_customer")
+        return self.table.read().drop(*DELIVERY, "changed_in", "former_customers")
 
     def customers_changed_since(self, version: int) -> DataFrame:
-        """Everyone who gained or lost a statement, or had one corrected, after a version."""
-        changes = self._table.upserted_since(version)
-        if changes is None:
-            changes = self._table.read().limit(0)
-        owners = F.explode(F.array_compact(F.array(CUSTOMER, "previous_customer")))
-        return changes.select(owners.alias(CUSTOMER)).distinct()
+        """The present and former customers of every statement that changed after a version."""
+        changes = self.table.read().where(F.col("changed_in") > version)
+        owners = f"explode(array_append(former_customers, {CUSTOMER})) AS {CUSTOMER}"
+        return changes.selectExpr(owners).distinct()
 
 
 class LabelStore:

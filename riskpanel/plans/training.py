@@ -14,18 +14,20 @@ from riskpanel.functions.compose import add_up
 from riskpanel.functions.rowwise import hard_label
 from riskpanel.layout import CUSTOMER, PREDICTION, TARGET
 from riskpanel.models.ensemble import Ensemble, ModelStore, fit_folds
-from riskpanel.models.inputs import TrainingSet, training_set
+from riskpanel.models.inputs import TrainingSet, labelled, training_set
+from riskpanel.models.monitoring import Reporting, TrainingLog
 from riskpanel.models.recipes import Recipe
+from riskpanel.operators.drift import feature_drift
 from riskpanel.operators.joins import stack_blocks
 from riskpanel.operators.ranking import fold_report, metric_report
 from riskpanel.plans.feature_build import STANDARD_FEATURES, FeatureSet, build_model_table
 from riskpanel.plans.outputs import OutputFolder
-from riskpanel.plans.readiness import check_readiness
+from riskpanel.plans.readiness import require_readiness
 from riskpanel.session import run_together
 from riskpanel.sources.csv import read_csv
 from riskpanel.sources.inputs import TEST, TRAIN, Split
 from riskpanel.sources.reports import log_rows
-from riskpanel.sources.scratch import materialize
+from riskpanel.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +54,11 @@ def model_store(output: OutputFolder) -> ModelStore:
     return ModelStore(output.spark, output.models)
 
 
+def training_log(output: OutputFolder, recipe: Recipe) -> TrainingLog:
+    """The loss and metric reports of a recipe's fits, which can be read while one runs."""
+    return TrainingLog(output.spark, f"{output.logs}/{recipe.file_name('log')}")
+
+
 def build_model_tables(
     data_dir: str,
     output: OutputFolder,
@@ -65,26 +72,41 @@ def build_model_tables(
     run_together(output.spark, [partial(build, split) for split in splits])
 
 
+def drift_report(output: OutputFolder) -> DataFrame:
+    """Store how far each feature has moved from the labelled customers to those to be scored."""
+    train, test = (output.model_table(split).read() for split in (TRAIN, TEST))
+    with scratch_scope():
+        return output.report("drift").replace(feature_drift(labelled(train), test))
+
+
 def stored_training_set(output: OutputFolder, recipe: Recipe) -> TrainingSet:
     """The stored training table, encoded and dealt into a recipe's folds."""
     return training_set(output.model_table(TRAIN).read(), recipe.folds, recipe.seed)
 
 
-def train(output: OutputFolder, recipe: Recipe, folds: Sequence[int] | None = None) -> None:
+def train(
+    output: OutputFolder,
+    recipe: Recipe,
+    folds: Sequence[int] | None = None,
+    reporting: Reporting | None = None,
+) -> None:
     """Fit and save the models of the given folds, by default all, without predicting anything."""
-    fit_folds(stored_training_set(output, recipe), recipe, model_store(output), folds)
+    fit_folds(stored_training_set(output, recipe), recipe, model_store(output), folds, reporting)
 
 
 def cross_validate(
-    output: OutputFolder, recipe: Recipe, hard_labels: bool = False
+    output: OutputFolder,
+    recipe: Recipe,
+    hard_labels: bool = False,
+    reporting: Reporting | None = None,
 ) -> CrossValidation:
-    """Fit and save a recipe's fold models on the stored training table, reusing any saved ones.
+    """Fit and save a recipe's fold models on the stored training table, from any saved rounds on.
 
     Writes the out-of-fold predictions, as 0/1 labels if ``hard_labels`` is set, and the metric of
     the probabilities per fold and pooled.
     """
     data = stored_training_set(output, recipe)
-    ensemble = fit_folds(data, recipe, model_store(output))
+    ensemble = fit_folds(data, recipe, model_store(output), reporting=reporting)
     held_out = materialize(ensemble.out_of_fold(data))
     held_out = held_out.withColumn(HARD_LABEL, F.expr(hard_label(PREDICTION)))
     file = held_out.select(CUSTOMER, TARGET, _delivered(hard_labels))
@@ -129,9 +151,7 @@ def make_submission(
 ) -> DataFrame:
     """Build both model tables, check them, train, score, and return the submission as read back."""
     build_model_tables(data_dir, output, feature_set=feature_set)
-    readiness = check_readiness(output.spark, output.model_tables)
-    if not readiness.ready:
-        raise ValueError(f"{output.model_tables} is not ready for training: {readiness}")
+    require_readiness(output.spark, output.model_tables)
     score_test_table(output, recipe, cross_validate(output, recipe).ensemble)
     return read_predictions(output, recipe, TEST.name)
 

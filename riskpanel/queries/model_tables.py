@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskpanel.operators.joins import stack_blocks
 from riskpanel.operators.reshape import by_feature
 from riskpanel.operators.sampling import Sample
-from riskpanel.plans import feature_build, onboarding, refresh
+from riskpanel.plans import feature_build, onboarding, refresh, training
 from riskpanel.plans.feature_build import ALL_FEATURES, FeatureSet, build_model_table
+from riskpanel.plans.readiness import require_readiness
 from riskpanel.queries.common import scratch_output, statements
-from riskpanel.sources.inputs import STATEMENT_FILES, TEST, TRAIN, input_path, read_spine
+from riskpanel.sources.inputs import SPLITS, STATEMENT_FILES, TEST, TRAIN, input_path, read_spine
 
 
 def build_train_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,28 @@ def refresh_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_feature(refresh.refresh_model_table(table, store, labels))
 
 
+def publish_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both tables, rebuild one after the feed, and read them knowing only their paths."""
+    output = scratch_output(spark)
+    for split in SPLITS.values():
+        build_model_table(data_dir, output, split)
+    store = refresh.open_store(data_dir, output)
+    refresh.apply_feed(data_dir, output, store)
+    refresh.rebuild_model_table(output, store, read_spine(spark, data_dir, TRAIN))
+    require_readiness(spark, output.model_tables)
+
+    outsider = spark.read.option("recursiveFileLookup", True)
+    seen = {name: outsider.parquet(output.model_table(SPLITS[name]).path) for name in SPLITS}
+    return stack_blocks({name: by_feature(table) for name, table in seen.items()}, "split")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature's distribution moves from the labelled to the test customers."""
+    output = scratch_output(spark)
+    training.build_model_tables(data_dir, output)
+    return training.drift_report(output)
+
+
 def upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later label files into the labels, showing which are new, confirmed or changed."""
     return refresh.apply_label_files(data_dir, scratch_output(spark))

@@ -131,6 +131,39 @@ SELECT *, if(statement_id IN (SELECT statement_id FROM initial), 'replaced', 'in
 
 REFRESH_MODEL_TABLE = by_feature(model_table(f"({UPSERT_STATEMENTS})", "train_labels"), ", target")
 
+PUBLISH_MODEL_TABLES = f"""
+SELECT 'train' AS split, * FROM ({REFRESH_MODEL_TABLE})
+UNION ALL BY NAME SELECT 'test' AS split, * FROM ({BUILD_TEST_MODEL_TABLE})
+"""
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT true AS in_train, * FROM ({BUILD_TRAIN_MODEL_TABLE}) WHERE target IS NOT NULL
+    UNION ALL BY NAME SELECT false AS in_train, * FROM ({BUILD_TEST_MODEL_TABLE})
+), tally AS MATERIALIZED (
+    SELECT feature_name, round(number_value, 6) + 0 AS number, text_value AS text,
+        count(*) FILTER (in_train) AS train, count(*) FILTER (NOT in_train) AS test
+    FROM cells GROUP BY ALL
+), gaps AS (
+    SELECT feature_name, number, text,
+        train / nullif(sum(train) OVER whole, 0) - test / nullif(sum(test) OVER whole, 0) AS here,
+        sum(train) OVER below / nullif(sum(train) OVER whole, 0)
+            - sum(test) OVER below / nullif(sum(test) OVER whole, 0) AS so_far
+    FROM tally WHERE number IS NOT NULL OR text IS NOT NULL
+    WINDOW whole AS (PARTITION BY feature_name),
+        below AS (PARTITION BY feature_name ORDER BY number)
+)
+SELECT * FROM (
+    SELECT feature_name, sum(train)::BIGINT AS train_rows, sum(test)::BIGINT AS test_rows,
+        sum(if(number IS NULL AND text IS NULL, train, 0))::BIGINT AS train_missing,
+        sum(if(number IS NULL AND text IS NULL, test, 0))::BIGINT AS test_missing
+    FROM tally GROUP BY feature_name
+) LEFT JOIN (
+    SELECT feature_name, if(count(text) > 0, sum(abs(here)) / 2, max(abs(so_far))) AS distance
+    FROM gaps GROUP BY feature_name
+) USING (feature_name)
+"""
+
 UPSERT_LABELS = f"""
 SELECT customer_id, initial.target AS old_target, coalesce(latest.target, initial.target) AS target,
     line_id, CASE

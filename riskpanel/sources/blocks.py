@@ -41,6 +41,10 @@ class BlockFolder:
         """Keep the labels or template beside the blocks, so that the folder stands alone."""
         write_csv(spine, f"{self.path}/{split.spine}.csv")
 
+    def has_manifest(self) -> bool:
+        """Tell whether the manifest has been written."""
+        return Folder(self.spark, self.path).has(MANIFEST)
+
     def manifest(self) -> DataFrame:
         """The customers that the blocks describe."""
         return read_csv(self.spark, f"{self.path}/{MANIFEST}", f"{CUSTOMER} string")

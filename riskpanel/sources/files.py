@@ -52,6 +52,13 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
+    def move(self, name: str, target: Folder) -> None:
+        """Move an entry, or the folder itself, to the same place in a target that lacks it."""
+        destination = target._entry(name)
+        self._fs.mkdirs(destination.getParent())
+        if target.has(name) or not self._fs.rename(self._entry(name), destination):
+            raise OSError(f"cannot move {self.path}/{name} to {target.path}")
+
     def read_json(self, name: str) -> Any:
         """Read a small JSON file."""
         stream = self._fs.open(self._entry(name))

@@ -1,28 +1,19 @@
-"""Parquet tables that are replaced, appended to or upserted in one atomic step."""
+"""Parquet tables that are replaced or appended to in one atomic step, and keep every version."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.compose import quoted
 from riskpanel.operators.ordering import first_rows
-from riskpanel.operators.skew import broadcast_limit, measured_bytes, never_broadcast
 from riskpanel.sources.files import Folder
+from riskpanel.sources.plain import PlainTable
 from riskpanel.sources.versions import Version, VersionedFolder
 
-# A keyed table folds its upserts into its files once it has the fewer number of them and they take
-# half as much space as the last rewrite, so that rewriting costs a fixed multiple of upserting. The
-# greater number keeps tiny upserts from piling up.
-FEWEST_UPSERTS, MOST_UPSERTS = 8, 1000
-
-_FULL, _ADDED, _CHANGED = "full", "added", "changed"
+_FULL, _ADDED = "full", "added"
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -52,17 +43,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows`` the whole content, and return them as read back."""
-        with self.replacing(rows, partition_by, **notes) as stored:
-            return stored
-
-    @contextmanager
-    def replacing(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
-    ) -> Iterator[DataFrame]:
-        """Write ``rows`` and read them back, then publish them unless the caller fails."""
-        with self.versions.publish(**notes, kind=_FULL, schema=rows.schema.toDDL()) as version:
-            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
-            yield self._scan([version])
+        return self._scan([self._add(rows, _FULL, notes, partition_by)])
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
         """Add rows, partitioned like the earlier ones, leaving the stored files alone."""
@@ -75,18 +56,12 @@ class Table:
             fresh = fresh.join(self.read().select(key), key, "left_anti").select(rows["*"])
         self.append(fresh)
 
-    def superseded(self) -> list[str]:
-        """The version folders that the current rows no longer need."""
-        live = self._live() if self.exists() else []
-        kept = (file for version in live for file in version.notes.get("kept_files", ()))
-        lending = {f"{self.versions.path}/{file.partition('/')[0]}" for file in kept}
-        return self.versions.superseded(lending | {version.path for version in live})
-
     def _add(
-        self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str] = ()
-    ) -> None:
+        self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str]
+    ) -> Version:
         with self.versions.publish(**notes, kind=kind, schema=rows.schema.toDDL()) as version:
             rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
+        return version
 
     def _live(self) -> list[Version]:
         """The last full version, followed by the later ones."""
@@ -101,101 +76,15 @@ class Table:
         reader = self.spark.read.schema(versions[-1].notes["schema"])
         # Without this, Spark refuses partitioned folders that have no common root.
         reader = reader.option("ignoreInvalidPartitionPaths", True)
-        kept = (f"{self.versions.path}/{file}" for file in versions[0].notes.get("kept_files", ()))
-        return reader.parquet(*kept, *(version.path for version in versions))
-
-
-class KeyedTable(Table):
-    """A table with one row per non-null key, where an upsert writes only the changed rows.
-
-    A read sets the replaced rows aside with a broadcast of the changed keys, and so never shuffles
-    the stored rows. Before those keys outgrow a broadcast, the upserts are folded in, which
-    rewrites only the files that hold one of them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame."""
-        full, *upserts = self._live()
-        stored = self._scan([full])
-        if not upserts:
-            return stored
-        return self._applied(upserts, stored)
-
-    def upsert(self, rows: DataFrame, scope: DataFrame | None = None, **notes: Any) -> None:
-        """Insert or replace ``rows`` by key.
-
-        If ``scope`` is given, it lists once each key that was recomputed. Those of its keys that
-        have no row in ``rows`` are deleted.
-        """
-        latest = self.versions.latest()
-        if latest is None:
-            self._add(rows, _FULL, notes)
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if scope is not None:
-            changes = scope.join(changes, self.key, "left").fillna({"_deleted": True})
-        changes = changes.withColumn("_order", F.lit(latest.number))
-        described = {"kind": _CHANGED, "schema": changes.schema.toDDL(), "key": self.key}
-        with self.versions.publish(**notes, **described) as version:
-            changes.write.parquet(version.path)
-            version.notes["key_bytes"] = measured_bytes(self._scan([version]).select(*self.key))
-
-        full, *upserts = self._live()
-        outgrown = 2 * sum(upsert.size for upsert in upserts) >= full.size
-        enough = FEWEST_UPSERTS if outgrown else MOST_UPSERTS
-        if len(upserts) >= enough or not self._fit_broadcast(upserts):
-            self._fold_in(upserts, self._scan([full]), notes)
-
-    def upserted_since(self, number: int) -> DataFrame | None:
-        """All rows upserted after a version number, or ``None`` if there was no upsert."""
-        later = takewhile(lambda version: version.number > number, self.versions.committed())
-        upserts = [version for version in later if version.notes["kind"] == _CHANGED]
-        if not upserts:
-            return None
-        return self._scan(upserts).where("NOT _deleted").drop("_deleted", "_order")
-
-    def _fit_broadcast(self, upserts: Sequence[Version]) -> bool:
-        return sum(upsert.notes["key_bytes"] for upsert in upserts) <= broadcast_limit(self.spark)
-
-    def _changed_keys(self, upserts: Sequence[Version]) -> DataFrame:
-        keys = self._scan(upserts).select(*self.key)
-        return F.broadcast(keys) if self._fit_broadcast(upserts) else never_broadcast(keys)
-
-    def _applied(self, upserts: Sequence[Version], stored: DataFrame) -> DataFrame:
-        untouched = stored.join(self._changed_keys(upserts), self.key, "left_anti")
-        changes = self._scan(upserts)
-        if len(upserts) > 1:
-            newest = F.max("_order").over(Window.partitionBy(*self.key))
-            changes = changes.withColumn("_newest", newest).where("_order = _newest")
-        current = changes.where("NOT _deleted").selectExpr(*map(quoted, stored.columns))
-        return current.unionByName(untouched)
-
-    def _fold_in(self, upserts: Sequence[Version], stored: DataFrame, notes: dict) -> None:
-        located = stored.select(*self.key, F.col("_metadata.file_path"))
-        hit = located.join(self._changed_keys(upserts), self.key, "left_semi")
-        touched = {_within_table(path) for [path] in hit.select("file_path").distinct().collect()}
-        kept = sorted(set(map(_within_table, stored.inputFiles())) - touched)
-        paths = (f"{self.versions.path}/{file}" for file in sorted(touched))
-        rewritten = self._applied(upserts, self.spark.read.schema(stored.schema).parquet(*paths))
-        self._add(rewritten, _FULL, notes | {"kept_files": kept})
-
-
-def _within_table(path: str) -> str:
-    """A data file's version folder and name."""
-    return "/".join(path.split("/")[-2:])
+        return reader.parquet(*(version.path for version in versions))
 
 
 def find_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a published table, a Parquet file or a finished Parquet folder; else ``None``."""
-    table, folder = Table(spark, path), Folder(spark, path)
-    if key := table.note("key"):
-        return KeyedTable(spark, path, key).read()
-    if table.exists():
-        return table.read()
+    for table in (PlainTable(spark, path), Table(spark, path)):
+        if table.exists():
+            return table.read()
+    folder = Folder(spark, path)
     if folder.is_file():
         is_table = path.endswith(".parquet")
     else:

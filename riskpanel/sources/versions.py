@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -25,12 +25,11 @@ _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """One run's subfolder, with the notes and the size in bytes that its commit file holds."""
+    """One run's subfolder, with the notes that its commit file holds."""
 
     number: int
     path: str
     notes: dict[str, Any]
-    size: int = 0
 
 
 class VersionedFolder:
@@ -50,8 +49,8 @@ class VersionedFolder:
         for number, name in reversed(self._started()):
             commit = f"{name}/{COMMIT_FILE}"
             if name not in self._known and self._folder.has(commit):
-                content = self._folder.read_json(commit)
-                self._known[name] = Version(number, f"{self.path}/{name}", **content)
+                notes = self._folder.read_json(commit)["notes"]
+                self._known[name] = Version(number, f"{self.path}/{name}", notes)
             if name in self._known:
                 yield self._known[name]
 
@@ -66,11 +65,11 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return version
 
-    def superseded(self, in_use: Collection[str] = ()) -> list[str]:
-        """The folders of earlier runs, finished or not, apart from those that are ``in_use``."""
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs, finished or not."""
         latest = self.latest()
         earlier = (name for number, name in self._started() if latest and number < latest.number)
-        return [path for name in earlier if (path := f"{self.path}/{name}") not in in_use]
+        return [f"{self.path}/{name}" for name in earlier]
 
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
@@ -78,5 +77,4 @@ class VersionedFolder:
         number = 1 + max((number for number, _ in self._started()), default=0)
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         yield Version(number, f"{self.path}/{name}", notes)
-        content = {"notes": notes, "size": self._folder.size(name)}
-        self._folder.write_json(f"{name}/{COMMIT_FILE}", content)
+        self._folder.write_json(f"{name}/{COMMIT_FILE}", {"notes": notes})

@@ -19,8 +19,9 @@ from riskpanel.operators.joins import histories_of
 from riskpanel.operators.skew import lookup_join
 from riskpanel.operators.statements import clean
 from riskpanel.sources.inputs import statement_schema
+from riskpanel.sources.plain import KeyedTable
 from riskpanel.sources.scratch import materialize
-from riskpanel.sources.tables import KeyedTable, Table, stack
+from riskpanel.sources.tables import Table, stack
 from riskpanel.streaming.jobs import StreamJob, first_arrivals, has_batch
 
 _MONTH = "month"
@@ -89,7 +90,7 @@ class DateFeatures(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         if not has_batch(self.table, number):
-            earlier = histories_of(self.table.read(), batch) if self.table.exists() else None
+            earlier = self.table.find(batch) if self.table.exists() else None
             self.table.upsert(calendars.calendars(batch, earlier), batch=number)
 
     def read(self) -> DataFrame:

@@ -17,8 +17,9 @@ from riskpanel.plans.refresh import STORE_VERSION
 from riskpanel.plans.stores import DELIVERY, StatementStore
 from riskpanel.session import run_together
 from riskpanel.sources.inputs import FEED, feed_schema
+from riskpanel.sources.plain import KeyedTable
 from riskpanel.sources.scratch import materialize
-from riskpanel.sources.tables import KeyedTable, Table, stack
+from riskpanel.sources.tables import Table, stack
 from riskpanel.streaming.jobs import StreamJob, first_arrivals, has_batch
 
 # A statement received more than this many days after its date is late.

@@ -15,9 +15,10 @@ from riskpanel.operators.joins import histories_of, join_blocks
 from riskpanel.operators.ranking import metric_report, scored
 from riskpanel.session import run_together
 from riskpanel.sources.inputs import SCORES_SCHEMA, statement_schema
+from riskpanel.sources.plain import KeyedTable
 from riskpanel.sources.reports import small_table
 from riskpanel.sources.scratch import materialize
-from riskpanel.sources.tables import KeyedTable, Table, stack
+from riskpanel.sources.tables import Table, stack
 from riskpanel.streaming.features import CustomerBlocks, DateFeatures
 from riskpanel.streaming.jobs import StreamJob, has_batch
 

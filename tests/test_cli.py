@@ -19,13 +19,17 @@ def run(*words):
     return main(["--quiet", *map(str, words)])
 
 
-def test_from_raw_tables_to_a_blended_submission(spark, odd_data, tmp_path):
+def test_from_raw_tables_to_a_blended_submission(spark, odd_data, tmp_path, capsys):
     assert run("check", tmp_path) == 1
     assert run("submit", odd_data, tmp_path, "--rounds", 1) == 0
     assert run("check", tmp_path) == 0
     with pytest.raises(SystemExit, match="exported no blocks"):
         run("assemble", tmp_path)
-    assert run("train", tmp_path, "--model", "deep", "--rounds", 1, "--curve-every", 1) == 0
+    assert run("drift", tmp_path) == 0
+    deep = "train", tmp_path, "--model", "deep", "--rounds", 1
+    assert run(*deep, "--pause-after", 1) == run("log", tmp_path, "--model", "deep") == 0
+    assert "paused after report 1" in capsys.readouterr().out
+    assert run(*deep, "--curve-every", 1) == 0
     assert run("importance", tmp_path, "--rounds", 1) == 0
     assert run("score", tmp_path, "--model", "deep") == 0
     assert run("blend", tmp_path, "subsampled", "deep") == 0
@@ -46,9 +50,10 @@ def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path
     table = output.model_table(TRAIN).read()
     assert len(table.columns) == 2 + 119 + 31 + 1
     assert table.count() == table.where("own_feature = 1").count() == 11
-    first_build = capsys.readouterr().out.splitlines()[0]
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/final_dfs/train_df.parquet"] * 2
     assert run("superseded", tmp_path) == 0
-    assert capsys.readouterr().out.splitlines() == [first_build]
+    _, last = capsys.readouterr().out.splitlines()
+    assert len(spark.read.parquet(f"{last}/old").columns) == len(table.columns) - 1
 
 
 def test_from_delivered_files_and_foreign_blocks_to_a_plain_export(spark, odd_data, tmp_path):

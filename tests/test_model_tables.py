@@ -18,6 +18,7 @@ from riskpanel.plans.outputs import OutputFolder
 from riskpanel.plans.readiness import Readiness, check_readiness
 from riskpanel.plans.stores import DELIVERY, LabelStore, accept_label_lines
 from riskpanel.queries import common_sql, model_tables_sql, statements_sql
+from riskpanel.session import SHUFFLE_PARTITIONS, overridden
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import FEED, LABEL_LINES, TRAIN, read_input, read_spine
@@ -59,6 +60,15 @@ def test_a_rerun_after_a_stop_starts_clean_and_its_blocks_add_up(spark, odd_data
     assert accounted == run_sql("FROM train_statements", odd_data).num_rows
 
 
+def test_a_stopped_rebuild_leaves_the_earlier_table_at_its_path(spark, odd_data, tmp_path):
+    output, path = OutputFolder(spark, tmp_path), tmp_path / "final_dfs" / "train_df.parquet"
+    output.model_table(TRAIN).replace(block(spark, "target", "a"))
+    with pytest.raises(InterruptedError), staged_build(odd_data, output, TRAIN):
+        raise InterruptedError
+    assert pq.read_table(path).to_pylist() == [{"customer_id": "a", "target": 1}]
+    assert list(path.parent.iterdir()) == [path]
+
+
 def test_a_build_fails_before_writing_if_a_retired_column_is_absent(spark, odd_data, tmp_path):
     data = shutil.copytree(odd_data, tmp_path / "data")
     file = data / "train_statements.parquet"
@@ -179,9 +189,9 @@ def test_a_feed_in_pieces_leaves_every_reject_once(spark, odd_data, tmp_path):
 def test_a_refresh_writes_only_what_changed(spark, odd_data, tmp_path):
     output, labels = OutputFolder(spark, tmp_path), read_spine(spark, odd_data, TRAIN)
     store, table = refresh.open_store(odd_data, output), output.model_table(TRAIN)
-    refresh.refresh_model_table(table, store, labels)
-    refresh.refresh_model_table(table, store, labels)
-    assert table.versions.current().number == 1
+    with overridden(spark, {SHUFFLE_PARTITIONS: 24}):
+        files = set(refresh.refresh_model_table(table, store, labels).inputFiles())
+    assert set(refresh.refresh_model_table(table, store, labels).inputFiles()) == files
 
     feed = clean(read_input(spark, odd_data, FEED), keep=DELIVERY)
     store.merge(feed.where("statement_id < 40 AND s_2 BETWEEN '2023-06-01' AND '2023-09-01'"))
@@ -190,8 +200,9 @@ def test_a_refresh_writes_only_what_changed(spark, odd_data, tmp_path):
     refreshed = refresh.refresh_model_table(table, store, fewer)
     afresh = OutputFolder(spark, tmp_path / "afresh").model_table(TRAIN)
     assert_same_table(refreshed, refresh.refresh_model_table(afresh, store, fewer))
-    assert 0 < table.upserted_since(1).count() == store.customers_changed_since(1).count() < 20
-    assert_same_table(find_table(spark, table.versions.path), refreshed)
+    changed = store.customers_changed_since(1).count()
+    assert 0 < len(files - set(refreshed.inputFiles())) <= changed + 1 < min(len(files), 21)
+    assert_same_table(find_table(spark, table.path), refreshed)
 
 
 def test_label_files_in_reverse_order_and_twice(spark, odd_data, tmp_path):

@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskpanel.session import overridden, run_together
+from riskpanel.sources import csv as csv_source
 from riskpanel.sources import scratch
-from riskpanel.sources.csv import read_csv, write_csv
+from riskpanel.sources.csv import read_csv, read_foreign_csv, write_csv
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import TRAIN, read_spine
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.tables import FEWEST_UPSERTS, KeyedTable, Table
+from riskpanel.sources.tables import Table
 from tests import helpers
 from tests.made_up_tables import ODD_CUSTOMERS, ODD_TEXTS
 
@@ -60,6 +61,59 @@ def test_delivered_labels_are_read_from_csv_and_must_fit_their_schema(spark, tmp
             read_spine(spark, str(tmp_path), TRAIN).collect()
 
 
+def test_foreign_types_follow_strictly_from_all_values(spark, tmp_path):
+    inf, nan = float("inf"), float("nan")
+    columns = {
+        "suffixed": (["1d", "2f", "3"], "string", None),
+        "zeros": (["007", "8", "9"], "string", None),
+        "padded": ([" 1", "2", "3"], "string", None),
+        "signed": (["+49", "2", "3"], "string", None),
+        "hex": (["0x1p3", "2", "3"], "string", None),
+        "words": (["NA", "2", "true"], "string", None),
+        "too_long": (["1", "2", str(2**63)], "string", None),
+        "too_large": (["1", "2", "1e999"], "string", None),
+        "too_fine": (["0.5", "2", str(2**53 + 1)], "string", None),
+        "whole": (["0", "", str(-(2**63))], "bigint", [0, None, -(2**63)]),
+        "real": (["1", "-.5e-3", "0.30000000000000004"], "double", [1.0, -0.0005, 0.1 + 0.2]),
+        "unbounded": (["inf", "-inf", "1.5"], "double", [inf, -inf, 1.5]),
+        "undefined": (["NaN", "nan", "Infinity"], "double", [nan, nan, inf]),
+        "empty": (["", '""', ""], "double", [None] * 3),
+    }
+    lines = [columns, *zip(*(cells for cells, _, _ in columns.values()), strict=True)]
+    (tmp_path / "rows.csv").write_text("".join(f"{','.join(line)}\r\n" for line in lines))
+    table = read_foreign_csv(spark, f"{tmp_path}/rows.csv", "absent int")
+    assert table.dtypes == [(name, kind) for name, (_, kind, _) in columns.items()]
+    expected = (values or cells for cells, _, values in columns.values())
+    helpers.assert_same_rows(table.collect(), zip(*expected, strict=True))
+    assert 0.1 + 0.2 in {row.real for row in table.collect()}
+
+    declared = read_foreign_csv(spark, f"{tmp_path}/rows.csv", "ZEROS int, whole string")
+    assert declared.select("zeros", "whole").first() == (7, "0")
+    with pytest.raises(ValueError, match="suffixed .* no double"):
+        read_foreign_csv(spark, f"{tmp_path}/rows.csv", "suffixed double")
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ('a",\n"b', False)])
+def test_a_foreign_file_is_parsed_once_and_split_unless_a_field_spans_lines(
+    spark, tmp_path, monkeypatch, note, is_split
+):
+    rows = [(number, note if number == 1_500 else "x") for number in range(2_000)]
+    with (tmp_path / "rows.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    tasks = []
+
+    def noting_tasks(parsed):
+        tasks.append(parsed.rdd.getNumPartitions())
+        return scratch.materialize(parsed)
+
+    monkeypatch.setattr(csv_source, "materialize", noting_tasks)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        table = read_foreign_csv(spark, f"{tmp_path}/rows.csv", "note string")
+    assert [count > 1 for count in tasks] == [is_split]
+    assert "csv" not in helpers.physical_plan(table)
+    helpers.assert_same_rows(table.collect(), rows)
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -77,52 +131,6 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert all(name.startswith("v") for name in os.listdir(tmp_path))
 
 
-def test_upserts_insert_replace_and_delete_across_a_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["key"]), {"kept": 0, "k0": 0}
-    table.upsert(pairs(spark, **expected))
-    for step in range(1, FEWEST_UPSERTS + 3):
-        changes, dropped = {"counter": step, f"k{step % 3}": step}, f"k{(step - 1) % 3}"
-        scope = pairs(spark, **changes, **{dropped: None}).select("key")
-        table.upsert(pairs(spark, **changes), scope, step=step)
-        expected |= changes
-        del expected[dropped]
-        helpers.assert_same_rows(table.read().collect(), expected.items())
-        assert table.note("step") == step
-    assert len({os.path.dirname(file) for file in table.read().inputFiles()}) == 3
-    assert table.upserted_since(1).count() == 2 * (FEWEST_UPSERTS + 2)
-    assert table.upserted_since(table.versions.current().number) is None
-
-
-def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"])
-    stored = table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "1 AS value"))
-    for step in range(FEWEST_UPSERTS):
-        table.upsert(pairs(spark, counter=step))
-    assert set(stored.inputFiles()) < set(table.read().inputFiles())
-
-
-def test_a_read_after_an_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"])
-    table.replace(pairs(spark, a=1, b=2))
-    table.upsert(pairs(spark, b=3))
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert "hashpartitioning" not in helpers.physical_plan(table.read())
-
-
-def test_keys_beyond_a_broadcast_rewrite_only_their_files(spark, tmp_path, as_if_large):
-    table = KeyedTable(spark, tmp_path / "a table", ["id"])
-    files = set(table.replace(spark.range(0, 40, 1, 4).selectExpr("id", "0 AS value")).inputFiles())
-    for key in (5, 99, 15):
-        table.upsert(spark.range(1).selectExpr(f"{key}L AS id", "1 AS value"))
-    rows = table.read()
-    assert dict(rows.collect()) == dict.fromkeys(range(40), 0) | {5: 1, 15: 1, 99: 1}
-    assert len(files & set(rows.inputFiles())) == 2
-    assert "Join" not in helpers.physical_plan(rows)
-    needed = {file.split("/")[-2] for file in rows.inputFiles()}
-    spare = set(map(os.path.basename, table.superseded()))
-    assert spare == set(os.listdir(tmp_path / "a table")) - needed
-
-
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     shared = Folder(spark, scratch.shared_folder(spark))
     outside = scratch.materialize(pairs(spark, a=1))
