@@ -107,6 +107,24 @@ def cross_validate(
     """
     data = stored_training_set(output, recipe)
     ensemble = fit_folds(data, recipe, model_store(output), reporting=reporting)
+    return _judge(output, recipe, data, ensemble, hard_labels)
+
+
+def train_and_score(
+    output: OutputFolder, recipe: Recipe, reporting: Reporting | None = None
+) -> tuple[CrossValidation, DataFrame]:
+    """``cross_validate`` and ``score_test_table``, predicting for both tables side by side."""
+    data = stored_training_set(output, recipe)
+    ensemble = fit_folds(data, recipe, model_store(output), reporting=reporting)
+    judge = partial(_judge, output, recipe, data, ensemble, hard_labels=False)
+    score = partial(score_test_table, output, recipe, ensemble)
+    trained, test = run_together(output.spark, [judge, score])
+    return trained, test
+
+
+def _judge(
+    output: OutputFolder, recipe: Recipe, data: TrainingSet, ensemble: Ensemble, hard_labels: bool
+) -> CrossValidation:
     held_out = materialize(ensemble.out_of_fold(data))
     held_out = held_out.withColumn(HARD_LABEL, F.expr(hard_label(PREDICTION)))
     file = held_out.select(CUSTOMER, TARGET, _delivered(hard_labels))
@@ -152,7 +170,7 @@ def make_submission(
     """Build both model tables, check them, train, score, and return the submission as read back."""
     build_model_tables(data_dir, output, feature_set=feature_set)
     require_readiness(output.spark, output.model_tables)
-    score_test_table(output, recipe, cross_validate(output, recipe).ensemble)
+    train_and_score(output, recipe)
     return read_predictions(output, recipe, TEST.name)
 
 
