@@ -63,11 +63,14 @@ def test_the_jvm_walks_trees_as_numpy_does(spark, sizes):
 
 
 def test_a_round_needs_no_python_no_shuffle_and_no_job_beyond_mllib(spark, data, before_each_tree):
-    plans, jobs = [], []
-    rounds = margins.MOST_PENDING_TREES + 3
+    seen, rounds = [], margins.MOST_PENDING_TREES + 3
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics")
+    compiled = metrics.METRIC_COMPILATION_TIME().getCount
     with counting_jobs(spark) as so_far:
-        before_each_tree(lambda own: plans.append(physical_plan(own.rows)) or jobs.append(so_far()))
+        before_each_tree(lambda own: seen.append((physical_plan(own.rows), so_far(), compiled())))
         Boosting(rounds, 0.1, max_depth=1, row_share=0.5).fit(data.rows, data.rows, seed=1)
+    plans, jobs, classes = zip(*seen, strict=True)
+    assert np.median(np.diff(classes)) == 0
     assert not any(word in plan for plan in plans for word in ("Python", "Exchange"))
     # MLlib takes three jobs to get ready and one per level; one round also stores the log odds.
     assert sorted(np.diff(jobs)) == [4] * (rounds - 2) + [5]

@@ -161,3 +161,22 @@ def test_medians_and_distinct_counts_of_long_histories(spark, as_if_large):
     assert dict(holistic.distinct_counts(table, ["x"]).collect()) == {
         name: len(set(values)) for name, values in known.items()
     }
+
+
+@pytest.mark.parametrize("numbers", [(0, 1, 2**41 - 1), (-(2**63), 2**41, 2**63 - 1)])
+def test_first_and_last_values_hold_for_any_date_and_statement_number(spark, numbers):
+    rng = random.Random(2)
+    days = [datetime.date.min, datetime.date(1969, 12, 31), datetime.date(1970, 1, 1)]
+    order = [(day, number) for day in [*days, datetime.date.max] for number in numbers]
+    filled = {f"c{customer}": sorted(rng.sample(range(12), 2)) for customer in range(60)}
+    rows = [
+        (name, *key, *((place, f"{12 - place}") if place in places else (None, None)))
+        for name, places in filled.items()
+        for place, key in enumerate(order)
+    ]
+    rng.shuffle(rows)
+    schema = "customer_id string, s_2 date, statement_id bigint, code int, note string"
+    table = small_table(spark, rows, schema)
+    block = statistics_block(table, ["code", "note"], ["first", "last", "count"])
+    expected = [(name, a, b, 2, f"{12 - a}", f"{12 - b}", 2) for name, (a, b) in filled.items()]
+    assert_same_rows(customer_features(table, block).collect(), expected)
