@@ -8,28 +8,37 @@ embedding. Mismatches come in bursts, so each key draws its coordinates from one
 
 Items are grouped by size, in powers of two. For each group, texts are cut into overlapping windows
 of about that size, while items are embedded from every offset, so that one offset lines up with
-each window inside a copy. Every verbatim copy is therefore found. For edited copies, independent
-walks are added until trials on the group's own items reach the target recall.
+each window inside a copy. Every verbatim copy is therefore found. A collision counts only if the
+text resembles the item's 64 bytes around it. For edited copies, independent walks are added until
+trials on the group's own items, screened in the same way, reach the target recall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from string import ascii_lowercase
 
 import numpy as np
 
-from riskpanel.llm.arrays import GOLDEN, KeyTable, bounds_of, spread
+from riskpanel.llm.arrays import GOLDEN, bounds_of, spread
+from riskpanel.llm.item_pieces import Pieces
 
 # Longer items are covered by several windows of this size.
 _LARGEST_SIZE = 256
 _WINDOWS_PER_SIZE = 4
-_STRETCH_STEPS = 48
+_STRETCH_STEPS = 24
 _SAMPLED_STEPS = 20
 _WINDOWS_PER_PASS = 8_192
-_TRIALS = 400
+_COLLISIONS_PER_PASS = 2**18
+_TRIALS = 1_000
 _MAX_WALKS = 200
 
+# The filter of a table has at least 2 to this power bits per key.
+_FILTER_BITS_LOG = 5
+_PIECE_BITS = 28
+_KEY_FACTOR = np.uint32(GOLDEN >> 32)
+
 # Two bytes that UTF-8 never uses. A walk rests on either, which pads its embedding; they differ so
 # that padding never matches.
 _TEXT_END, _ITEM_END = b"\xfe", b"\xff"
@@ -41,9 +50,13 @@ class _Windows:
     def __init__(self, strings: Sequence[bytes], end: bytes, stride: int):
         self.data = np.frombuffer(end.join([*strings, b""]), np.uint8)
         lengths = np.fromiter(map(len, strings), np.int64)
-        self.string, place = spread(-(-lengths // stride))
-        self.offset = place * stride
-        self.start = bounds_of(lengths + 1)[self.string] + self.offset
+        self.bounds = bounds_of(lengths + 1)
+        string, place = spread(-(-lengths // stride))
+        self.start = self.bounds[string] + place * stride
+
+    def string_at(self, places: np.ndarray) -> np.ndarray:
+        """The string that each place of ``data`` lies in."""
+        return self.bounds.searchsorted(places, "right") - 1
 
 
 class Walk:
@@ -55,52 +68,61 @@ class Walk:
         coins[:, [ord(_TEXT_END), ord(_ITEM_END)]] = 0
         self._coins = [row.tobytes() for row in coins]
         stretch = min(_STRETCH_STEPS, width)
-        self._samples = [
-            first + rng.permutation(stretch)[:_SAMPLED_STEPS]
+        # The sampled steps of each stretch, by the step in its middle.
+        self._samples = {
+            first + stretch // 2: first + rng.permutation(stretch)[:_SAMPLED_STEPS]
             for first in range(0, len(coins) - stretch + 1, max(stretch // 2, 1))
-        ]
+        }
 
-    def embed(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The embeddings of the windows at ``starts``, with a row per step."""
+    def embed(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The embeddings of windows, with a row per step, and their places amid each stretch."""
         embedded = np.empty((len(self._coins), len(starts)), np.uint8)
-        positions = starts.copy()
-        for row, coin in zip(embedded, self._coins):
+        positions, middles = starts.copy(), []
+        for step, (row, coin) in enumerate(zip(embedded, self._coins)):
+            if step in self._samples:
+                middles.append(positions.copy())
             data.take(positions, out=row, mode="clip")
             positions += np.frombuffer(row.tobytes().translate(coin), np.uint8)
-        return embedded
+        return embedded, middles
 
-    def keys(self, windows: _Windows) -> Iterator[tuple[int, np.ndarray]]:
-        """For every sample and run of windows: the first window's number, and the LSH keys."""
+    def keys(self, windows: _Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every sample and run of windows: the LSH keys, and the places that they stem from."""
         for first in range(0, len(windows.start), _WINDOWS_PER_PASS):
-            embedded = self.embed(windows.data, windows.start[first : first + _WINDOWS_PER_PASS])
-            for number, steps in enumerate(self._samples):
-                keys = np.full(embedded.shape[1], number << 8, np.uint64)
+            starts = windows.start[first : first + _WINDOWS_PER_PASS]
+            embedded, middles = self.embed(windows.data, starts)
+            for (middle, steps), places in zip(self._samples.items(), middles):
+                keys = np.full(len(starts), middle << 8, np.uint32)
                 for step in steps:
                     keys += embedded[step]
-                    keys *= GOLDEN
-                yield first, keys
+                    keys *= _KEY_FACTOR
+                yield keys, places
 
 
 class _Table:
-    """The LSH keys that one walk gives to some items."""
+    """The LSH keys that one walk gives to some items, each with the pieces that it stems from.
+
+    One bit per value of the keys' leading bits turns most misses away before the binary search.
+    """
 
-    def __init__(self, walk: Walk, items: _Windows):
+    def __init__(self, walk: Walk, items: _Windows, pieces: Pieces):
         self._walk = walk
-        found = [(keys, items.string[at : at + len(keys)]) for at, keys in walk.keys(items)]
-        keys, item = map(np.concatenate, zip(*found))
-        keys, place = np.unique(keys, return_inverse=True)
-        entries = np.unique_counts(place << 32 | item).values
-        self._keys = KeyTable(keys)
-        self._bounds = bounds_of(np.bincount(entries >> 32)).astype(np.int32)
-        self._items = entries.astype(np.int32)
-
-    def collisions(self, texts: _Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows, each with an item that shares a key with it."""
-        for first, keys in self._walk.keys(texts):
-            window, place = self._keys.find(keys)
-            if len(window):
-                hit, nth = spread(self._bounds[place + 1] - self._bounds[place])
-                yield first + window[hit], self._items[self._bounds[place[hit]] + nth]
+        found = (keys.astype(np.uint64) << 32 | pieces.around[at] for keys, at in walk.keys(items))
+        entries = _distinct(np.concatenate([*map(_distinct, found)]))
+        self._keys, self._pieces = (entries >> 32).astype(np.uint32), entries.astype(np.int32)
+        self._shift = max(32 - len(entries).bit_length() - _FILTER_BITS_LOG, 0)
+        slots = self._keys >> self._shift
+        self._occupied = np.zeros(2 ** (32 - self._shift) // 8, np.uint8)
+        np.bitwise_or.at(self._occupied, slots >> 3, 1 << (slots & 7).astype(np.uint8))
+
+    def collisions(self, texts: _Windows) -> Iterator[np.ndarray]:
+        """Places in the texts, each packed with a piece that shares a key with it."""
+        for keys, places in self._walk.keys(texts):
+            slots = keys >> self._shift
+            likely = np.flatnonzero(self._occupied.take(slots >> 3) >> (slots & 7) & 1 == 1)
+            first, end = (self._keys.searchsorted(keys[likely], side) for side in ("left", "right"))
+            if (end > first).any():
+                hit, nth = spread(end - first)
+                yield places[likely[hit]] << _PIECE_BITS | self._pieces[first[hit] + nth]
 
 
 class _SizeGroup:
@@ -110,6 +132,7 @@ class _SizeGroup:
         rng = np.random.default_rng([seed, size])
         self.stride = max(size // _WINDOWS_PER_SIZE, 1)
         self.tables: list[_Table] = []
+        self._pieces = Pieces(items, edit_rate)
         every_offset = _Windows(items, _ITEM_END, 1)
         planted = rng.integers(len(items), size=_TRIALS)
         copies = [_edited(items[item].decode()[: 2 * size], edit_rate, rng) for item in planted]
@@ -118,12 +141,30 @@ class _SizeGroup:
         while not self.tables or found.mean() < target:
             if len(self.tables) == _MAX_WALKS:
                 raise ValueError(f"a recall of {target} is out of reach at {edit_rate:.0%} edits")
-            self.tables.append(_Table(Walk(max(size - self.stride, 1), rng), every_offset))
-            for window, item in self.tables[-1].collisions(trials):
-                trial = trials.string[window]
+            walk = Walk(max(size - self.stride, 1), rng)
+            self.tables.append(_Table(walk, every_offset, self._pieces))
+            for trial, item, _ in self.hits(trials, self.tables[-1:]):
                 found[trial[planted[trial] == item]] = True
         self.recall = found.mean()
 
+    def hits(self, texts: _Windows, tables: list[_Table]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The text, item and offset of each collision that passes the screening."""
+        pending, count = [], 0
+        for collisions in chain(*(table.collisions(texts) for table in tables)):
+            pending.append(collisions)
+            count += len(collisions)
+            if count >= _COLLISIONS_PER_PASS:
+                yield self._screened(texts, pending)
+                pending, count = [], 0
+        if pending:
+            yield self._screened(texts, pending)
+
+    def _screened(self, texts: _Windows, collisions: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        places, pieces = np.divmod(_distinct(np.concatenate(collisions)), 2**_PIECE_BITS)
+        alike = self._pieces.resemble(pieces, texts.data, places)
+        text = texts.string_at(places[alike])
+        return text, self._pieces.item[pieces[alike]], places[alike] - texts.bounds[text]
+
 
 class ItemIndex:
     """An LSH index that finds the share ``target`` of copies with ``edit_rate`` scattered edits."""
@@ -137,19 +178,22 @@ class ItemIndex:
             self._groups.append((members, group))
 
     def candidates(self, texts: Sequence[bytes]) -> dict[tuple[int, int], list[int]]:
-        """For each text and item that collide, the ascending offsets of the colliding windows."""
+        """For each text and item that collide, the ascending offsets at which they do."""
         hits = [np.empty((0, 3), np.int64)]
         for members, group in self._groups:
-            windows = _Windows(texts, _TEXT_END, group.stride)
-            for table in group.tables:
-                for at, item in table.collisions(windows):
-                    hits.append(np.c_[windows.string[at], members[item], windows.offset[at]])
+            found = group.hits(_Windows(texts, _TEXT_END, group.stride), group.tables)
+            hits += [np.c_[text, members[item], offset] for text, item, offset in found]
         offsets: dict[tuple[int, int], list[int]] = {}
         for text, item, offset in np.unique(np.concatenate(hits), axis=0).tolist():
             offsets.setdefault((text, item), []).append(offset)
         return offsets
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """By sorting, which is several times faster here than the hashing of ``np.unique``."""
+    return np.unique_counts(numbers).values
+
+
 def _edited(item: str, rate: float, rng: np.random.Generator) -> bytes:
     """A copy with random insertions, deletions and substitutions of characters.
 

@@ -8,9 +8,12 @@ or shuffled; further blocks store only their hits, which are joined to the corpu
 
 from __future__ import annotations
 
+import logging
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,16 @@ from riskpanel.llm.documents import TEXT, text_or_empty
 from riskpanel.llm.tasks import from_text
 from riskpanel.llm.texts import as_list, binaries, utf8
 from riskpanel.llm.verbatim import ItemTrie
-from riskpanel.operators.skew import lookup_join
+from riskpanel.operators.skew import lookup_join, never_broadcast
 from riskpanel.sources.scratch import materialize
 from riskpanel.sources.tables import stack
 
+log = logging.getLogger(__name__)
+
 _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32()})
 _MATCHES = "array<struct<item_id: long, distance: int>>"
 
+_SIGNS = r"[\p{ASCII}&&\P{Alnum}]+"
 _SIGNS_AS_SPACES = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
@@ -43,29 +49,36 @@ class Tolerance:
     A match needs at most ``max_edit_rate`` edits per character of the item. Verbatim copies are
     always found. The index is sized to find the share ``target_recall`` of copies with that many
     single-character edits at random places; fewer edits, or edits of whole words, leave longer
-    stretches intact and are found more surely. Edited forms of items under ``min_chars`` turn up in
-    any large corpus by chance, so those items match only verbatim, and not inside a longer ASCII
-    word. An item of nothing but ASCII punctuation and white space matches no text. ``block_bytes``
-    of items are indexed at a time, and each block is one pass over the corpus.
+    stretches intact and are found more surely. An item that is too short for any edit does not
+    match inside a longer ASCII word, and one of only punctuation and white space matches no text.
+
+    A short item turns up in a corpus by chance. One of under ``phrase_chars`` is a common phrase if
+    more than ``phrase_share`` of the documents hold it, and more than ``phrase_texts``. Exact
+    copies count once towards that.
+
+    About ``block_bytes`` of items are indexed at a time. A block is halved until its index is
+    within ``index_bytes`` or it is a single item, and each block is one pass over the corpus.
     """
 
     max_edit_rate: float = 0.2
     target_recall: float = 0.95
-    min_chars: int = 32
+    phrase_chars: int = 32
+    phrase_share: float = 0.01
+    phrase_texts: int = 10
     block_bytes: int = 2**19
+    index_bytes: int = 64 * 2**20
 
 
 class Matcher:
     """One block of benchmark items with its index."""
 
     def __init__(self, ids: list[int | None], texts: pa.Array, tolerance: Tolerance):
-        least = max(tolerance.min_chars, 1)
-        pairs = list(zip(ids, normalise(texts)))
-        self._items = [(number, item) for number, item in pairs if len(item.decode()) >= least]
         self._rate = tolerance.max_edit_rate
+        pairs = list(zip(ids, normalise(texts)))
+        self._items = [pair for pair in pairs if self._rate * len(pair[1].decode()) >= 1]
         indexed = [item for _, item in self._items]
         self._index = ItemIndex(indexed, tolerance.max_edit_rate, tolerance.target_recall)
-        short = [(number, item) for number, item in pairs if len(item.decode()) < least]
+        short = [pair for pair in pairs if self._rate * len(pair[1].decode()) < 1]
         self._short_ids = [number for number, _ in short]
         self._trie = ItemTrie([item for _, item in short])
 
@@ -105,11 +118,48 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """Keep the rows that hold no item. All columns stay as they are."""
-    found = unused_name(docs, "found")
+    """Keep the rows that hold no item. All columns stay as they are.
+
+    Items that are ``common_phrases``, such as "A.", are logged and cost no document its place.
+    """
+    common, found = common_phrases(docs, benchmark, tolerance), unused_name(docs, "found")
+    if not common.isEmpty():
+        log.warning("benchmark items that are too common to be leaks: %s", common.take(20))
+        benchmark = benchmark.join(never_broadcast(common), TEXT, "left_anti")
     return _with_matches(docs, benchmark, tolerance, found).where(F.size(found) == 0).drop(found)
 
 
+def common_phrases(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
+    """The ``text`` of each short item that too many ``texts`` hold for it to be a leak.
+
+    This takes a pass over the corpus, unless the benchmark has no short item.
+    """
+    bare = F.trim(F.regexp_replace(TEXT, _SIGNS, " "))
+    short = benchmark.where(F.length(bare) < tolerance.phrase_chars).select(TEXT).distinct()
+    if short.isEmpty():
+        return short.limit(0).withColumn("texts", F.lit(0).cast("long"))
+    items = short.withColumn("item_id", F.xxhash64(TEXT))
+    searched = _with_matches(docs.select(TEXT), items, tolerance, "found")
+    hits = searched.select(_digest(), F.explode("found.item_id").alias("item_id")).distinct()
+    counts = hits.groupBy("item_id").agg(F.count("*").alias("texts"))
+    limit = max(tolerance.phrase_share * docs.count(), tolerance.phrase_texts)
+    frequent = never_broadcast(counts.where(F.col("texts") > limit))
+    return materialize(items.join(frequent, "item_id").drop("item_id"))
+
+
+def bounded_matchers(block: pa.Table, tolerance: Tolerance) -> Iterator[Matcher]:
+    """Matchers that cover a block of items, each measured to be small enough to broadcast."""
+    matcher = Matcher(block["item_id"].to_pylist(), block[TEXT].combine_chunks(), tolerance)
+    if len(block) < 2 or len(pickle.dumps(matcher)) <= tolerance.index_bytes:
+        yield matcher
+        return
+    del matcher
+    for half in (block[: len(block) // 2], block[len(block) // 2 :]):
+        yield from bounded_matchers(half, tolerance)
+
+
 def normalise(texts: pa.Array) -> list[bytes]:
     """Lower-case texts, leaving single spaces for their ASCII punctuation and white space."""
     data, bounds = utf8(pc.utf8_lower(texts))
@@ -127,17 +177,21 @@ def _with_matches(
     [total] = items.agg(F.sum(F.octet_length(TEXT))).first()
     blocks = max(math.ceil((total or 0) / tolerance.block_bytes), 1)
 
-    def in_block(number: int) -> Column:
-        block = items.where(F.pmod(F.xxhash64("item_id", TEXT), F.lit(blocks)) == number)
-        return _matches_of(spark, block.toArrow().sort_by(TEXT), tolerance)
+    def searches() -> Iterator[Column]:
+        for number in range(blocks):
+            block = items.where(F.pmod(F.xxhash64("item_id", TEXT), F.lit(blocks)) == number)
+            for matcher in bounded_matchers(block.toArrow().sort_by(TEXT), tolerance):
+                yield _matches_of(spark, matcher)
 
-    if blocks == 1:
-        return docs.withColumn(name, in_block(0))
+    remaining = searches()
+    first, second = next(remaining), next(remaining, None)
+    if second is None:
+        return docs.withColumn(name, first)
     key = unused_name(docs, "digest")
-    hits = _stored_hits(docs, map(in_block, range(1, blocks))).toDF(key, name)
+    hits = _stored_hits(docs, chain([second], remaining)).toDF(key, name)
     joined = lookup_join(docs.withColumn(key, _digest()), hits, [key], "left")
     earlier = F.from_json(F.coalesce(name, F.lit("[]")), _MATCHES)
-    return joined.withColumn(name, F.concat(earlier, in_block(0))).drop(key)
+    return joined.withColumn(name, F.concat(earlier, first)).drop(key)
 
 
 def _stored_hits(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
@@ -155,8 +209,7 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
-def _matches_of(spark: SparkSession, block: pa.Table, tolerance: Tolerance) -> Column:
-    matcher = Matcher(block["item_id"].to_pylist(), block[TEXT].combine_chunks(), tolerance)
+def _matches_of(spark: SparkSession, matcher: Matcher) -> Column:
     shared = spark.sparkContext.broadcast(matcher)
     return from_text(spark, lambda texts: shared.value.matches(texts), _MATCHES)
 

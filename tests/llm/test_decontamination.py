@@ -1,6 +1,8 @@
+import pickle
 import random
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from riskpanel.llm import decontamination, queries
 from riskpanel.llm.cgk import substring_distance
-from riskpanel.llm.decontamination import Matcher, Tolerance
+from riskpanel.llm.decontamination import Matcher, Tolerance, normalise
+from riskpanel.llm.item_pieces import Pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 ITEMS = [prose(random.Random(length), length) for length in range(8, 108, 2)]
@@ -114,12 +117,49 @@ def test_short_items_match_a_plain_search_for_their_words(items, texts):
     def spaced(text):
         return f" {' '.join(text.split())} "
 
-    matcher = Matcher(list(range(len(items))), pa.array(items, pa.string()), Tolerance())
+    no_edit_in_five = Tolerance(max_edit_rate=0.19)
+    matcher = Matcher(list(range(len(items))), pa.array(items, pa.string()), no_edit_in_five)
     for text, row in zip(texts, matcher.matches(pa.array(texts)).to_pylist()):
         held = [n for n, item in enumerate(items) if item.strip() and spaced(item) in spaced(text)]
         assert sorted(match["item_id"] for match in row) == held
 
 
+@pytest.mark.parametrize("length", [5, 12, 31, 32])
+def test_the_edit_rule_is_the_same_at_every_length(length):
+    # The item and its misspelt copies are made up for this test.
+    item = "".join(random.Random(length).choices("bcdfghjklmnpqrstvwz", k=length))
+    texts = [f"aa {item[:at]}x{item[at + 1 :]} ee" for at in range(length)]
+    rows = Matcher([0], pa.array([item]), Tolerance()).matches(pa.array(texts)).to_pylist()
+    assert rows.count([{"item_id": 0, "distance": 1}]) >= 0.9 * length
+
+
+@given(st.text("abc", min_size=1, max_size=64), st.text("abc", min_size=1, max_size=90))
+def test_the_distances_of_pieces_are_exact(item, text):
+    pieces, data = Pieces([item.encode()], 0.2), np.frombuffer(text.encode(), np.uint8)
+    first = np.zeros(1, np.int64)
+    assert pieces.distances(first, data, first, len(data)) == [substring_distance(item, text)]
+
+
+def test_a_block_is_halved_until_each_index_is_small_enough():
+    block = pa.table({"item_id": range(30, 50), "text": ITEMS[30:]})
+    [whole] = decontamination.bounded_matchers(block, Tolerance())
+    size = len(pickle.dumps(whole))
+    assert size / block.nbytes * Tolerance().block_bytes <= Tolerance().index_bytes
+    parts = list(decontamination.bounded_matchers(block, Tolerance(index_bytes=size // 2)))
+    assert len(parts) > 1 and all(len(pickle.dumps(part)) <= size // 2 for part in parts)
+    found = [part.matches(pa.array([" ".join(ITEMS)])).to_pylist()[0] for part in parts]
+    assert sorted(match["item_id"] for matches in found for match in matches) == [*range(30, 50)]
+
+
+def test_a_common_phrase_in_the_benchmark_does_not_empty_the_corpus(spark, caplog):
+    items = benchmark(spark, [(1, "A." + " " * 40), (1, "qqq"), (2, ITEMS[9])])
+    chance = [f"a text {number}" for number in range(30)]
+    leaks = [*["qqq"] * 30, *(f"{ITEMS[9]} {number}" for number in range(30))]
+    kept = decontamination.drop_contaminated(documents(spark, chance + leaks), items)
+    assert [row.text for row in kept.collect()] == chance
+    assert "too common" in caplog.text and "texts=30" in caplog.text
+
+
 def test_half_an_item_is_no_match(matcher):
     assert matcher.matches(pa.array([ITEMS[30][: len(ITEMS[30]) // 2]])).to_pylist() == [[]]
 
@@ -160,9 +200,15 @@ def test_empty_tables(spark):
     assert decontamination.find_contamination(docs.limit(0), items).collect() == []
 
 
-def test_every_verbatim_item_of_the_sample_corpus_is_found(spark, small_data):
+def test_the_sample_corpus_has_every_verbatim_item_found_and_no_false_match(spark, small_data):
     docs = spark.read.parquet(f"{small_data}/documents.parquet").collect()
     items = spark.read.parquet(f"{small_data}/benchmark.parquet").collect()
     held = {(doc.doc_id, item, 0) for doc in docs for item, text in items if text in doc.text}
     rows = queries.find_benchmark_items(spark, small_data).collect()
     assert held and held <= {(row.doc_id, *match) for row in rows for match in row.matches}
+    texts = {doc.doc_id: doc.text for doc in docs}
+    for doc_id, _, matches in rows:
+        for item_id, distance in matches:
+            pair = pa.array([dict(items)[item_id], texts[doc_id]])
+            item, text = map(bytes.decode, normalise(pair))
+            assert distance == substring_distance(item, text) <= 0.2 * len(item)
