@@ -5,8 +5,8 @@ several most probable parts, whose rows are ranked by their exact inner products
 takes to reach the target recall is measured against brute force when the index is built.
 
 Tables have the columns ``vec_id`` and ``embedding``; others are ignored. A row takes no part if its
-id or vector is null, or the vector is zero, holds a null or non-finite value, or has another
-length than most. Rows that share an id are one row, with the vector that sorts last.
+id or vector is null, or the vector is zero or holds a null or non-finite value. Rows that share an
+id are one row, with the vector that sorts last. Only vectors of equal length are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from riskpanel.llm.tasks import map_batches
 from riskpanel.llm.texts import binaries, lists
 from riskpanel.operators.ordering import leading_rows
 from riskpanel.sources.scratch import materialize
+from riskpanel.sources.tables import stack
 
 VEC_ID = "vec_id"
 VECTOR = "embedding"
@@ -38,6 +39,9 @@ _PAIRS = "query_id long, vec_id long, score double"
 class Settings:
     """The shape of an index.
 
+    It has ``parts`` parts, or one per ``rows_per_part`` rows if that is more, so a query's work need
+    not grow with the table. Each part takes ten rows of the sample, which limits their number.
+
     At most ``sample_rows`` vectors are collected. Up to ``trial_queries`` of them are held out of
     the router's training and searched by brute force, to find the probes that give
     ``target_recall`` among the first ``neighbours``. A task compares about ``tile_queries``
@@ -45,6 +49,7 @@ class Settings:
     """
 
     parts: int = 64
+    rows_per_part: int = 1_024
     neighbours: int = 20
     target_recall: float = 0.96
     sample_rows: int = 16_384
@@ -65,19 +70,46 @@ class Index:
     probes: int
     recall: float
 
+    @property
+    def scored_share(self) -> float:
+        """About the share of all pairs of a query and a row that a search scores."""
+        return self.probes / max(len(self.sizes), 1)
+
+
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """``search`` each query among the vectors of its own length, with one index per length."""
+    usable = _usable(vectors)
+    indexes = (_index(usable, *of_length, settings) for of_length in _rows_by_length(usable))
+    return stack(search(index, queries) for index in indexes)
+
 
 def build_index(vectors: DataFrame, settings: Settings = Settings()) -> Index:
-    """Learn the partition from a repeatable sample, and place every row in it."""
+    """Learn the partition from a repeatable sample, and place every row in it.
+
+    Vectors of different lengths are an error here; ``nearest_neighbours`` takes them.
+    """
     usable = _usable(vectors)
-    lengths = usable.groupBy(F.size(VECTOR).alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    only, *others = _rows_by_length(usable)
+    if others:
+        raise ValueError(f"one index cannot hold vectors of {1 + len(others)} different lengths")
+    return _index(usable, *only, settings)
+
+
+def _rows_by_length(usable: DataFrame) -> list[tuple[int, int]]:
+    return sorted(usable.groupBy(F.size(VECTOR)).count().collect()) or [(0, 0)]
+
+
+def _index(usable: DataFrame, length: int, count: int, settings: Settings) -> Index:
+    if not count:
         return Index(settings, usable, None, np.zeros(0, np.int64), 0, 1.0)
-    usable = usable.where(F.size(VECTOR) == commonest["length"])
-    sample = draw(usable, VEC_ID, settings.sample_rows, commonest["count"], settings.seed).toArrow()
+    usable = usable.where(F.size(VECTOR) == length)
+    sample = draw(usable, VEC_ID, settings.sample_rows, count, settings.seed).toArrow()
     held_out = min(settings.trial_queries, len(sample) // 5)
     rng = np.random.default_rng(settings.seed)
-    router = Router.learn(_matrix(sample[held_out:]), settings.parts, rng)
+    parts = max(settings.parts, count // settings.rows_per_part)
+    router = Router.learn(_matrix(sample[held_out:]), parts, rng)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,9 +127,9 @@ def search(index: Index, queries: DataFrame) -> DataFrame:
 
     The score is the inner product in double precision, and ties go to the smaller id. A query never
     finds the row with its own id, and gets fewer than ``neighbours`` rows only if the index has no
-    more. An empty index or query table gives no rows. Neither side is broadcast: each part is cut
-    into tiles by the measured numbers of its rows and queries, so even a third of all rows in one
-    part is spread over many tasks.
+    more of its length. An empty index or query table gives no rows. Neither side is broadcast: each
+    part is cut into tiles by the measured numbers of its rows and queries, so even a third of all
+    rows in one part is spread over many tasks.
     """
     settings, router, sizes, probes = index.settings, index.router, index.sizes, index.probes
     if router is None:

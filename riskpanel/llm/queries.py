@@ -27,7 +27,7 @@ from riskpanel.sources.scratch import scratch_folder
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner products."""
     vectors = read_input(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

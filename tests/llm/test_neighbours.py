@@ -59,13 +59,28 @@ def test_among_many_copies_every_query_finds_the_least_other_ids(spark):
     assert [row.vec_id for row in found] == sum(others, [])
 
 
-def test_odd_rows_take_no_part(spark):
+def test_odd_rows_take_no_part_and_each_length_is_searched_by_itself(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    rows = table(spark, [*usable, (None, [5.0, 5.0]), *enumerate(odd, 10)])
-    found = sorted(neighbours.search(neighbours.build_index(rows), rows).collect())
-    assert len(found) == 4 * 3
+    rows = table(spark, [*usable, (None, [5.0, 5.0]), *enumerate(odd, 10), (20, [1.0, 1.0, 1.0])])
+    found = sorted(neighbours.nearest_neighbours(rows, rows).collect())
+    assert len(found) == 4 * 3 + 2
     assert found[:3] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
+    assert found[-2:] == [(16, 1, 20, 6.0), (20, 1, 16, 6.0)]
+    with pytest.raises(ValueError, match="2 different lengths"):
+        neighbours.build_index(rows)
+
+
+def test_four_times_the_clustered_rows_score_far_less_than_sixteen_times_the_pairs(spark):
+    rng, settings, pairs = np.random.default_rng(14), neighbours.Settings(1, rows_per_part=60), []
+    for count in (1_000, 4_000):
+        centres = learned_partitions.directions(rng.normal(size=(count // 40, 16)))
+        vectors = centres.repeat(40, axis=0) + rng.normal(0, 0.03, (count, 16))
+        rows = table(spark, list(enumerate(vectors.tolist())))
+        index = neighbours.build_index(rows, settings)
+        pairs.append(index.scored_share * count**2)
+    found = neighbours.search(index, rows.where("vec_id % 20 = 0")).collect()
+    assert pairs[1] <= 8 * pairs[0] and recall(found, vectors, 20) >= 0.9
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
