@@ -38,10 +38,12 @@ class Settings:
     """The shape of the network and the bounds of its training sample.
 
     Of each class, at most ``sample_documents`` whole texts and ``sample_bytes`` are collected.
+    Texts above ``long_text_bytes`` come last, so that a few of them cannot crowd out all others.
     """
 
     sample_documents: int = 2_500
     sample_bytes: int = 8 * 2**20
+    long_text_bytes: int = 2**20
     window: int = 48
     stride: int = 40
     features: int = 20_000
@@ -220,8 +222,8 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> pa.T
     known = labels.where(F.col("toxic").isNotNull()).groupBy(DOC_ID)
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     size, seed = F.octet_length(TEXT), settings.seed
-    # One huge text must not use up the room of all the others.
-    texts = docs.select(DOC_ID, TEXT).where(size <= settings.sample_bytes // 8)
+    texts = docs.select(DOC_ID, TEXT).where(size <= settings.sample_bytes)
+    order = F.col("bytes") > settings.long_text_bytes, lot(DOC_ID, seed), DOC_ID
     with scratch_scope():
         present = materialize(verdicts.join(docs.select(DOC_ID), DOC_ID, "left_semi"))
         clean, toxic = (
@@ -230,7 +232,7 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, settings: Settings) -> pa.T
         )
         drawn = first_rows(texts.join(F.broadcast(clean.union(toxic)), DOC_ID), [DOC_ID], [TEXT])
         drawn = materialize(drawn.withColumn("bytes", size))
-        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(lot(DOC_ID, seed), DOC_ID))
+        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*order))
         sized = drawn.select(DOC_ID, (so_far <= settings.sample_bytes).alias("fits"))
         return drawn.join(F.broadcast(sized.where("fits")), DOC_ID).toArrow().sort_by(DOC_ID)
 

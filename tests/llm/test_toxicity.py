@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 
 from riskpanel.llm import gru, queries, toxicity
+from riskpanel.llm.texts import hashes
+from riskpanel.llm.word_features import character_grams
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.llm.gradients import assert_gradients
 
@@ -44,6 +46,52 @@ def test_network_gradients():
     )
 
 
+def plain_score(model, text):
+    """The worst window's probability, word by word and gate by gate."""
+    weights, settings = model.weights, model.settings
+    blank = [np.zeros(settings.embedding)]
+
+    def embed(word):
+        grams = np.concatenate([keys for _, keys in character_grams(pa.array([word]))])
+        whole = weights["words"][np.isin(model.words.table.keys, hashes(pa.array([word])))]
+        spelled = weights["grams"][np.isin(model.grams.table.keys, grams)]
+        return np.concatenate([np.max([*rows] or blank, axis=0) for rows in (whole, spelled)])
+
+    def states(inputs, side):
+        state = np.zeros(settings.hidden)
+        for vector in inputs:
+            given = np.split(weights["input"][side] @ vector + weights["gate_bias"][side, :, 0], 3)
+            recalled = np.split(weights["recurrent"][side] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    vectors, logits = [embed(word) for word in text.split()], []
+    last = max(len(vectors) - settings.window, 0)
+    for start in [*range(0, last, settings.stride), last]:
+        window = vectors[start : start + settings.window]
+        padded = window + [0 * window[0]] * (settings.window - len(window))
+        both = np.hstack([[*states(padded, 0)], [*states(padded[::-1], 1)][::-1]])[: len(window)]
+        attention = np.exp(both @ weights["attention"])
+        logits.append(attention @ both @ weights["output"] / attention.sum())
+    return 1 / (1 + np.exp(-max(logits) - weights["output_bias"][0]))
+
+
+def test_scores_equal_a_plain_loop_over_all_windows(model):
+    rng = random.Random(9)
+    texts = [make(rng, length) for length in (1, 47, 48, 49, 200) for make in (prose, insulting)]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.score(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_long_texts_fill_the_room_that_short_ones_leave_in_the_sample(spark):
+    texts = [*["x" * 1_200] * 8, "short", "x" * 8_001]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "1 AS toxic")
+    bounds = toxicity.Settings(sample_bytes=8_000, long_text_bytes=1_000)
+    sample = toxicity._draw_sample(documents(spark, texts), labels, bounds)
+    assert sorted(map(len, sample["text"].to_pylist())) == [5, *[1_200] * 6]
+
+
 def test_an_insult_is_found_anywhere_in_a_long_text(model):
     clean = words(random.Random(7), 5_003)
     texts = [" ".join([*clean[:at], "Grobnak!", *clean[at:]]) for at in (0, 47, 48, 2_500, 5_003)]
