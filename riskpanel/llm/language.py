@@ -8,6 +8,7 @@ place.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field, replace
 from functools import cache
 
@@ -23,6 +24,8 @@ from riskpanel.llm.tasks import from_text, map_slices
 from riskpanel.llm.texts import as_list
 from riskpanel.operators.ordering import leading_rows
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # More labels than this are not languages. The limit bounds what is collected and broadcast.
@@ -73,6 +76,8 @@ class Profiles:
 
     def knows(self, text: str, min_score: float | None = None) -> bool:
         """Whether a text is in one or two learned languages, or reaches a given ``min_score``."""
+        if not self.languages:
+            return len(count_grams(text)[0]) > 0
         language, score = self.closest(text)
         if language == UNDETERMINED:
             return False
@@ -145,8 +150,11 @@ def keep_known_languages(
     """Drop the rows that are ``und`` or resemble no profile. All columns stay as they are.
 
     A text needs the least score of its nearest language, unless it mixes two learned languages. If
-    ``min_score`` is given, that alone decides.
+    ``min_score`` is given, that alone decides. If no language was learned, there is nothing to
+    judge by: a warning is logged, and every text with a letter stays.
     """
+    if not profiles.languages:
+        log.warning("no language was learned, so only texts without a letter are dropped")
     found, spark = unused_name(docs, "found"), docs.sparkSession
     shared = spark.sparkContext.broadcast(profiles)
 

@@ -106,6 +106,13 @@ def test_empty_tables(spark):
     assert language.identify_languages(documents(spark, []), nothing).collect() == []
 
 
+def test_without_any_label_the_filter_keeps_every_text_with_a_letter(spark, caplog):
+    docs = documents(spark, ["some words", None, "42", "другие слова"])
+    kept = language.keep_known_languages(docs, language.learn_profiles(docs))
+    assert [row.doc_id for row in kept.collect()] == [0, 3]
+    assert "no language was learned" in caplog.text
+
+
 def test_held_out_accuracy(spark, small_data):
     truth = spark.read.parquet(f"{small_data}/documents.parquet")
     rows = queries.predict_languages(spark, small_data).join(truth, "doc_id").where("held_out")
