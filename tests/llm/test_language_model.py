@@ -85,6 +85,26 @@ def test_counts_and_base_scores_by_brute_force(spark, model, training):
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
 
 
+def test_scores_by_brute_force(spark, model, training):
+    def spelled(text):
+        return [(token or b"").decode() for token in tokens(text)]
+
+    counts, weights = Counter(word for text in training for word in spelled(text)), model.weights
+    own = model.lexicon.words[: 1 + SMALL.word_symbols].to_pylist()
+    class_total = 1 + sum(count + 1 for word, count in counts.items() if word not in own)
+    texts = [*ODD_TEXTS[:-1], "ONE Two unseen three"]
+    for text, row in zip(texts, scores(spark, model, texts), strict=True):
+        context, total = [0, 0], 0.0
+        for word in spelled(text):
+            symbol = own.index(word) if word in own else len(own)
+            predicted = sum(weights["context"][s] @ m for s, m in zip(context, weights["position"]))
+            odds = np.exp((weights["output"] @ predicted + weights["bias"]).astype(float))
+            share = 1 if word in own else (counts[word] + 1) / class_total
+            total += math.log10(share * odds[symbol] / odds.sum())
+            context = [context[1], symbol]
+        assert row.score == pytest.approx(total, rel=1e-4)
+
+
 def test_word_order_matters(spark, model):
     forwards, backwards = scores(spark, model, [" ".join(CYCLE * 4), " ".join(CYCLE[::-1] * 4)])
     assert forwards.score > forwards.base_score > backwards.score

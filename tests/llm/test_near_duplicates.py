@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from riskpanel.llm import near_duplicates
+from riskpanel.llm import near_duplicates, queries
 from riskpanel.llm.arrays import scramble
 from riskpanel.llm.bag_minhash import signatures
 from riskpanel.llm.components import connected_components
@@ -93,3 +93,11 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicates.duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_the_sample_corpus_against_brute_force(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet").orderBy("doc_id").collect()
+    labels = classes_by_brute_force([doc.text for doc in docs])
+    found = queries.near_duplicate_classes(spark, small_data).orderBy("doc_id").collect()
+    assert [row.class_id for row in found] == [docs[label].doc_id for label in labels]
+    assert any(row.is_duplicate for row in found)

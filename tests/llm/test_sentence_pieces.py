@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from riskpanel.llm import sentence_pieces
+from riskpanel.llm import queries, sentence_pieces
 from riskpanel.llm.documents import tokenizer_file
 from riskpanel.llm.prefix_viterbi import Lattice
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
@@ -77,3 +77,9 @@ def test_decoding_odd_ids(spark, model, library):
 
 def test_empty_table(spark, model):
     assert sentence_pieces.round_trip(documents(spark, []), model).collect() == []
+
+
+def test_the_sample_corpus_against_the_library(spark, small_data, library):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet").collect()
+    found = queries.encode_sentence_pieces(spark, small_data).select("doc_id", "ids").collect()
+    assert dict(found) == {doc.doc_id: library.encode(doc.text) for doc in docs}

@@ -1,11 +1,28 @@
 from collections import Counter
+from hashlib import sha256
+from itertools import cycle
 
+import numpy as np
 import pytest
 
-from riskpanel.llm import sharding
+from riskpanel.llm import queries, sharding
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
 
+def plain_table(shards, slots):
+    """Shards take turns, and each strikes slots off its written-out list until one is free."""
+    table, wishes = [None] * slots, {}
+    for shard in shards:
+        digest = sha256(b"%d" % shard).hexdigest()
+        first, step = int(digest[:32], 16), int(digest[32:], 16) % (slots - 1) + 1
+        wishes[shard] = ((first % slots + step * np.arange(slots)) % slots)[::-1].tolist()
+    for _, shard in zip(range(slots), cycle(sorted(shards))):
+        while table[wishes[shard][-1]] is not None:
+            wishes[shard].pop()
+        table[wishes[shard][-1]] = shard
+    return table
+
+
 def test_shares_differ_by_one_slot_at_most():
     shares = Counter(sharding.fill_table(range(10), 1_009))
     assert len(shares) == 10 and max(shares.values()) - min(shares.values()) == 1
@@ -26,7 +43,7 @@ def test_rows_follow_the_table_and_survive_writing(spark, tmp_path):
     ids = [None, None, 5, 5, *range(10, 6 + len(ODD_TEXTS))]
     docs = with_clashing_columns(documents(spark, ODD_TEXTS, ids))
     stored = sharding.write_shards(sharding.assign_shards(docs, [3, 8], slots=101), f"{tmp_path}/s")
-    table = sharding.fill_table([3, 8], 101)
+    table = plain_table([3, 8], 101)
     rows = stored.selectExpr("*", "xxhash64(doc_id) AS hash").collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(zip(ids, ODD_TEXTS))
     assert all((row.slot, row.shard) == (row.hash % 101, table[row.hash % 101]) for row in rows)
@@ -42,3 +59,11 @@ def test_placement_needs_no_python_and_no_shuffle(spark, capsys):
 def test_empty_table(spark, tmp_path):
     assigned = sharding.assign_shards(documents(spark, []), range(4))
     assert sharding.write_shards(assigned, f"{tmp_path}/s").collect() == []
+
+
+def test_the_sample_corpus_is_placed_by_the_plain_table(spark, small_data):
+    table = plain_table(range(64), sharding.DEFAULT_SLOTS)
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    hashed = docs.selectExpr("doc_id", "text", "xxhash64(doc_id)").collect()
+    placed = queries.shard_documents(spark, small_data).select("doc_id", "text", "shard").collect()
+    assert sorted(placed) == sorted((*row, table[code % len(table)]) for *row, code in hashed)
