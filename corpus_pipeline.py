@@ -18,7 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter or resemble none of the corpus's languages.
 
     The languages, and how closely a text must resemble each, are learned from the rows whose
-    ``lang`` is not null. Repeated rows stay.
+    ``lang`` is not null. Without any such row, every text that has a letter stays. So do repeats.
     """
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 
@@ -34,7 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold a benchmark item. Null, blank and repeated texts stay."""
+    """Drop texts that hold a benchmark item, unless that is a short and common phrase.
+
+    Null, blank and repeated texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
