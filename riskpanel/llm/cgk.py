@@ -26,10 +26,10 @@ from riskpanel.llm.item_pieces import Pieces
 
 # Longer items are covered by several windows of this size.
 _LARGEST_SIZE = 256
-_WINDOWS_PER_SIZE = 4
+_WINDOWS_PER_SIZE = 3
 _STRETCH_STEPS = 24
-_SAMPLED_STEPS = 20
-_WINDOWS_PER_PASS = 8_192
+_SAMPLED_STEPS = 16
+_WINDOWS_PER_PASS = 16_384
 _COLLISIONS_PER_PASS = 2**18
 _TRIALS = 1_000
 _MAX_WALKS = 200
@@ -37,25 +37,27 @@ _MAX_WALKS = 200
 # The filter of a table has at least 2 to this power bits per key.
 _FILTER_BITS_LOG = 5
 _PIECE_BITS = 28
-_KEY_FACTOR = np.uint32(GOLDEN >> 32)
+_KEY_FACTOR, _PART_FACTOR = np.uint32(divmod(GOLDEN, 2**32))
 
 # Two bytes that UTF-8 never uses. A walk rests on either, which pads its embedding; they differ so
 # that padding never matches.
 _TEXT_END, _ITEM_END = b"\xfe", b"\xff"
 
 
-class _Windows:
-    """Strings laid end to end, with a window starting at every ``stride`` bytes of each."""
+class _Strings:
+    """Strings laid end to end."""
 
-    def __init__(self, strings: Sequence[bytes], end: bytes, stride: int):
+    def __init__(self, strings: Sequence[bytes], end: bytes):
         self.data = np.frombuffer(end.join([*strings, b""]), np.uint8)
-        lengths = np.fromiter(map(len, strings), np.int64)
-        self.bounds = bounds_of(lengths + 1)
-        string, place = spread(-(-lengths // stride))
-        self.start = self.bounds[string] + place * stride
+        self.bounds = bounds_of(np.fromiter(map(len, strings), np.int64) + 1)
+
+    def windows(self, stride: int) -> np.ndarray:
+        """The starts of windows, at every ``stride`` bytes of each string."""
+        string, place = spread(-(-(np.diff(self.bounds) - 1) // stride))
+        return self.bounds[string] + place * stride
 
     def string_at(self, places: np.ndarray) -> np.ndarray:
-        """The string that each place of ``data`` lies in."""
+        """The string that each place lies in."""
         return self.bounds.searchsorted(places, "right") - 1
 
 
@@ -67,35 +69,34 @@ class Walk:
         coins = rng.integers(0, 2, (2 * width, 256), np.uint8)
         coins[:, [ord(_TEXT_END), ord(_ITEM_END)]] = 0
         self._coins = [row.tobytes() for row in coins]
-        stretch = min(_STRETCH_STEPS, width)
-        # The sampled steps of each stretch, by the step in its middle.
-        self._samples = {
-            first + stretch // 2: first + rng.permutation(stretch)[:_SAMPLED_STEPS]
-            for first in range(0, len(coins) - stretch + 1, max(stretch // 2, 1))
-        }
-
-    def embed(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The embeddings of windows, with a row per step, and their places amid each stretch."""
-        embedded = np.empty((len(self._coins), len(starts)), np.uint8)
-        positions, middles = starts.copy(), []
-        for step, (row, coin) in enumerate(zip(embedded, self._coins)):
-            if step in self._samples:
-                middles.append(positions.copy())
-            data.take(positions, out=row, mode="clip")
-            positions += np.frombuffer(row.tobytes().translate(coin), np.uint8)
-        return embedded, middles
-
-    def keys(self, windows: _Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For every sample and run of windows: the LSH keys, and the places that they stem from."""
-        for first in range(0, len(windows.start), _WINDOWS_PER_PASS):
-            starts = windows.start[first : first + _WINDOWS_PER_PASS]
-            embedded, middles = self.embed(windows.data, starts)
-            for (middle, steps), places in zip(self._samples.items(), middles):
-                keys = np.full(len(starts), middle << 8, np.uint32)
-                for step in steps:
-                    keys += embedded[step]
-                    keys *= _KEY_FACTOR
-                yield keys, places
+        # The steps are sampled in parts, and every two neighbouring parts are a stretch.
+        self._part = max(min(_STRETCH_STEPS, width) // 2, 1)
+        parts = range(2 * width // self._part)
+        self._samples = [rng.permutation(self._part)[: _SAMPLED_STEPS // 2] for _ in parts]
+
+    def embed(self, strings: _Strings, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Part by part: the windows' embeddings, with a row per step, and the places reached."""
+        embedded, places = np.empty((self._part, len(starts)), np.uint8), starts.copy()
+        coins = iter(self._coins)
+        for _ in self._samples:
+            for row, coin in zip(embedded, coins):
+                strings.data.take(places, out=row, mode="clip")
+                places += np.frombuffer(row.tobytes().translate(coin), np.uint8)
+            yield embedded, places
+
+    def keys(self, strings: _Strings, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For runs of windows: the LSH key of every stretch, and the place in its middle."""
+        for first in range(0, len(windows), _WINDOWS_PER_PASS):
+            starts = windows[first : first + _WINDOWS_PER_PASS]
+            hashes = np.empty((len(self._samples), len(starts)), np.uint32)
+            places = np.empty(hashes.shape, np.int64)
+            for part, (embedded, reached) in enumerate(self.embed(strings, starts)):
+                row, places[part] = hashes[part], reached
+                row[:] = part << 8
+                for step in self._samples[part]:
+                    row += embedded[step]
+                    row *= _KEY_FACTOR
+            yield (hashes[:-1] * _PART_FACTOR + hashes[1:]).ravel(), places[:-1].ravel()
 
 
 class _Table:
@@ -104,9 +105,10 @@ class _Table:
     One bit per value of the keys' leading bits turns most misses away before the binary search.
     """
 
-    def __init__(self, walk: Walk, items: _Windows, pieces: Pieces):
+    def __init__(self, walk: Walk, items: _Strings, pieces: Pieces):
         self._walk = walk
-        found = (keys.astype(np.uint64) << 32 | pieces.around[at] for keys, at in walk.keys(items))
+        every_offset = walk.keys(items, items.windows(1))
+        found = (keys.astype(np.uint64) << 32 | pieces.around[at] for keys, at in every_offset)
         entries = _distinct(np.concatenate([*map(_distinct, found)]))
         self._keys, self._pieces = (entries >> 32).astype(np.uint32), entries.astype(np.int32)
         self._shift = max(32 - len(entries).bit_length() - _FILTER_BITS_LOG, 0)
@@ -114,15 +116,17 @@ class _Table:
         self._occupied = np.zeros(2 ** (32 - self._shift) // 8, np.uint8)
         np.bitwise_or.at(self._occupied, slots >> 3, 1 << (slots & 7).astype(np.uint8))
 
-    def collisions(self, texts: _Windows) -> Iterator[np.ndarray]:
+    def collisions(self, texts: _Strings, windows: np.ndarray) -> Iterator[np.ndarray]:
         """Places in the texts, each packed with a piece that shares a key with it."""
-        for keys, places in self._walk.keys(texts):
+        for keys, places in self._walk.keys(texts, windows):
             slots = keys >> self._shift
-            likely = np.flatnonzero(self._occupied.take(slots >> 3) >> (slots & 7) & 1 == 1)
-            first, end = (self._keys.searchsorted(keys[likely], side) for side in ("left", "right"))
-            if (end > first).any():
-                hit, nth = spread(end - first)
-                yield places[likely[hit]] << _PIECE_BITS | self._pieces[first[hit] + nth]
+            bits = self._occupied.take(slots >> 3) >> (slots.astype(np.uint8) & 7)
+            likely = np.flatnonzero((bits & 1).view(bool))
+            first = self._keys.searchsorted(keys[likely])
+            present = self._keys.take(first, mode="clip") == keys[likely]
+            found, first = likely[present], first[present]
+            hit, nth = spread(self._keys.searchsorted(keys[found], "right") - first)
+            yield places[found[hit]] << _PIECE_BITS | self._pieces[first[hit] + nth]
 
 
 class _SizeGroup:
@@ -133,24 +137,24 @@ class _SizeGroup:
         self.stride = max(size // _WINDOWS_PER_SIZE, 1)
         self.tables: list[_Table] = []
         self._pieces = Pieces(items, edit_rate)
-        every_offset = _Windows(items, _ITEM_END, 1)
+        joined = _Strings(items, _ITEM_END)
         planted = rng.integers(len(items), size=_TRIALS)
         copies = [_edited(items[item].decode()[: 2 * size], edit_rate, rng) for item in planted]
         shifted = [b" " * rng.integers(self.stride) + copy for copy in copies]
-        trials, found = _Windows(shifted, _TEXT_END, self.stride), np.zeros(_TRIALS, bool)
+        trials, found = _Strings(shifted, _TEXT_END), np.zeros(_TRIALS, bool)
         while not self.tables or found.mean() < target:
             if len(self.tables) == _MAX_WALKS:
                 raise ValueError(f"a recall of {target} is out of reach at {edit_rate:.0%} edits")
             walk = Walk(max(size - self.stride, 1), rng)
-            self.tables.append(_Table(walk, every_offset, self._pieces))
+            self.tables.append(_Table(walk, joined, self._pieces))
             for trial, item, _ in self.hits(trials, self.tables[-1:]):
                 found[trial[planted[trial] == item]] = True
         self.recall = found.mean()
 
-    def hits(self, texts: _Windows, tables: list[_Table]) -> Iterator[tuple[np.ndarray, ...]]:
+    def hits(self, texts: _Strings, tables: list[_Table]) -> Iterator[tuple[np.ndarray, ...]]:
         """The text, item and offset of each collision that passes the screening."""
-        pending, count = [], 0
-        for collisions in chain(*(table.collisions(texts) for table in tables)):
+        windows, pending, count = texts.windows(self.stride), [], 0
+        for collisions in chain(*(table.collisions(texts, windows) for table in tables)):
             pending.append(collisions)
             count += len(collisions)
             if count >= _COLLISIONS_PER_PASS:
@@ -159,7 +163,7 @@ class _SizeGroup:
         if pending:
             yield self._screened(texts, pending)
 
-    def _screened(self, texts: _Windows, collisions: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    def _screened(self, texts: _Strings, collisions: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         places, pieces = np.divmod(_distinct(np.concatenate(collisions)), 2**_PIECE_BITS)
         alike = self._pieces.resemble(pieces, texts.data, places)
         text = texts.string_at(places[alike])
@@ -179,9 +183,9 @@ class ItemIndex:
 
     def candidates(self, texts: Sequence[bytes]) -> dict[tuple[int, int], list[int]]:
         """For each text and item that collide, the ascending offsets at which they do."""
-        hits = [np.empty((0, 3), np.int64)]
+        hits, joined = [np.empty((0, 3), np.int64)], _Strings(texts, _TEXT_END)
         for members, group in self._groups:
-            found = group.hits(_Windows(texts, _TEXT_END, group.stride), group.tables)
+            found = group.hits(joined, group.tables)
             hits += [np.c_[text, members[item], offset] for text, item, offset in found]
         offsets: dict[tuple[int, int], list[int]] = {}
         for text, item, offset in np.unique(np.concatenate(hits), axis=0).tolist():
