@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskpanel.models import margins, trees
+from riskpanel.models import trees
 from riskpanel.models.boosting import Boosting
 from riskpanel.models.checkpoints import Checkpoints
 from riskpanel.models.ensemble import ModelStore, fit_folds
@@ -63,7 +63,7 @@ def test_the_jvm_walks_trees_as_numpy_does(spark, sizes):
 
 
 def test_a_round_needs_no_python_no_shuffle_and_no_job_beyond_mllib(spark, data, before_each_tree):
-    seen, rounds = [], margins.MOST_PENDING_TREES + 3
+    seen, rounds = [], 15
     metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics")
     compiled = metrics.METRIC_COMPILATION_TIME().getCount
     with counting_jobs(spark) as so_far:
