@@ -39,8 +39,8 @@ _PAIRS = "query_id long, vec_id long, score double"
 class Settings:
     """The shape of an index.
 
-    It has ``parts`` parts, or one per ``rows_per_part`` rows if that is more, so a query's work need
-    not grow with the table. Each part takes ten rows of the sample, which limits their number.
+    It has ``parts`` parts, or one per ``rows_per_part`` rows if that is more, so a query's work
+    need not grow with the table. Each part takes ten rows of the sample, which limits their number.
 
     At most ``sample_rows`` vectors are collected. Up to ``trial_queries`` of them are held out of
     the router's training and searched by brute force, to find the probes that give
