@@ -81,12 +81,11 @@ class Table:
 
 def find_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a published table, a Parquet file or a finished Parquet folder; else ``None``."""
+    folder = Folder(spark, path)
+    if folder.is_file():
+        return spark.read.parquet(path) if path.endswith(".parquet") else None
     for table in (PlainTable(spark, path), Table(spark, path)):
         if table.exists():
             return table.read()
-    folder = Folder(spark, path)
-    if folder.is_file():
-        is_table = path.endswith(".parquet")
-    else:
-        is_table = folder.matches("*.parquet") and not folder.has("_temporary")
-    return spark.read.parquet(path) if is_table else None
+    is_finished = folder.matches("*.parquet") and not folder.has("_temporary")
+    return spark.read.parquet(path) if is_finished else None
