@@ -10,7 +10,10 @@ A text is the bag of its lower-cased word shingles, each weighted by how often i
 5. Strays, the members outside their leader's class, meet ever larger shares of the bucket until
    they have joined that class or met everyone. Exact bounds spare most of those pairs a comparison.
    So a huge group of near copies is settled early, and yet no link between two classes is lost.
-6. The verified links are closed into classes.
+6. Near misses, such as the fillings of one template, never join and would have to meet everyone.
+   Wherever it takes fewer tests, a stray instead meets just the texts that share one of its rarest
+   shingles, which is exact too, and is then done.
+7. The verified links are closed into classes.
 
 Comparisons count the exact overlap of the two bags. Only narrow rows and the candidates' hashed
 shingles are stored or compared.
@@ -33,6 +36,7 @@ from riskpanel.llm.arrays import owners, places_in_runs, scramble
 from riskpanel.llm.bag_minhash import signatures
 from riskpanel.llm.components import connected_components
 from riskpanel.llm.documents import DOC_ID, TEXT, in_tiles, lot, one_row_per_id
+from riskpanel.llm.rare_shingles import index_rare_shingles, jaccard
 from riskpanel.llm.tasks import map_slices
 from riskpanel.llm.texts import Words, lists, split_words
 from riskpanel.operators.skew import lookup_join, never_broadcast, salted_join
@@ -43,6 +47,9 @@ _WIDENING = 32
 _PARITY_WORDS = 16
 _SKETCH_SLICE_BYTES = 2**20
 
+# An index of rare shingles is built only if more pair tests than this are due per shingle.
+_TESTS_PER_SHINGLE = 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -127,7 +134,8 @@ def _roots(texts: DataFrame, originals: DataFrame, rule: Similarity) -> DataFram
     )
     met, reach = 0, _TILE_ROWS
     while True:
-        compared = _compare(_open_pairs(judged, met, reach, rule), bags, rule)
+        pairs, judged = _next_pairs(judged, bags, range(met, reach), rule)
+        compared = _compare(pairs, bags, rule)
         links = materialize(links.union(compared.where("similar").select("a", "b")))
         roots = connected_components(links)
         larger = judged.where(F.col("members") > reach)
@@ -143,7 +151,7 @@ def _anchored_at(judged: DataFrame, roots: DataFrame) -> DataFrame:
     for text, root in ((DOC_ID, "anchor"), ("leader", "leading")):
         found = lookup_join(judged.drop(root), roots.toDF(text, root), [text], "left")
         judged = found.withColumn(root, F.coalesce(root, text))
-    return judged.withColumn("stray", F.col("anchor") != F.col("leading"))
+    return judged.withColumn("stray", F.expr("stray AND anchor <> leading"))
 
 
 def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> DataFrame:
@@ -162,31 +170,83 @@ def _follow_leaders(entries: DataFrame, bags: DataFrame, rule: Similarity) -> Da
         F.min("size").alias("least_size"),
         F.count("*").alias("members"),
     )
-    best = _jaccard(F.col("shared"), F.col("size"), F.col("least_size"))
+    best = jaccard(F.col("shared"), F.col("size"), F.col("least_size"))
     placed = lookup_join(members, materialize(buckets), ["bucket"], "inner")
     return placed.where((F.col(DOC_ID) != F.col("leader")) & (best >= rule.threshold))
 
 
-def _open_pairs(judged: DataFrame, start: int, end: int, rule: Similarity) -> DataFrame:
-    """Undecided pairs of strays and the members from ``start`` to ``end`` of a shuffled bucket.
+def _next_pairs(
+    judged: DataFrame, bags: DataFrame, share: range, rule: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs to compare for a share of each bucket, and ``judged`` with the strays left over.
 
-    Both sides are cut into groups of bounded size, so a large bucket is spread over many tasks.
+    The first share is always met directly, since it is small and settles most near copies.
     """
-    grid = judged.groupBy("bucket").agg(
-        F.ceil(F.count_if("stray") / _TILE_ROWS).alias("across"),
-        F.ceil((F.least(F.max("members"), F.lit(end)) - start) / _TILE_ROWS).alias("down"),
+    due = judged.where("stray").groupBy(DOC_ID)
+    due = due.agg(F.sum(F.least("members", F.lit(share.stop)) - share.start).alias("due"))
+    crowd = _crowd_to_index(judged, bags, due) if share.start else None
+    if crowd is None:
+        return _pairs_in_buckets(judged, share, rule), judged
+
+    listed, probes = index_rare_shingles(crowd, rule.threshold)
+    costs = probes.groupBy(DOC_ID).agg(F.sum("count").alias("cost"))
+    cheaper = due.join(never_broadcast(costs), DOC_ID, "left").where("coalesce(cost, 0) <= due")
+    done = materialize(cheaper.select(DOC_ID, F.lit(True).alias("done")))
+    texts = never_broadcast(crowd.drop("bag"))
+    probes = materialize(lookup_join(probes, done, [DOC_ID], "left_semi").join(texts, DOC_ID))
+    sides = probes.groupBy("bucket").agg(F.count("*").alias("across"), F.max("count").alias("down"))
+    met = _meet(probes, materialize(listed.join(texts, DOC_ID)), sides)
+    rest = lookup_join(judged, done, [DOC_ID], "left")
+    rest = materialize(rest.withColumn("stray", F.expr("stray AND done IS NULL")).drop("done"))
+    by_shingle = _undecided(met, "least(x.most, y.most)", rule)
+    return by_shingle.union(_pairs_in_buckets(rest, share, rule)), rest
+
+
+def _crowd_to_index(judged: DataFrame, bags: DataFrame, due: DataFrame) -> DataFrame | None:
+    """The bags and anchors of all who share a bucket with a stray, if an index of them can pay."""
+    [tests] = due.agg(F.sum(F.col("due").cast("double"))).first()
+    if not tests:
+        return None
+    unsettled = materialize(judged.where("stray").select("bucket").distinct())
+    members = lookup_join(judged, unsettled, ["bucket"], "left_semi")
+    members = materialize(members.select(DOC_ID, "anchor", "size").distinct())
+    if tests <= _TESTS_PER_SHINGLE * members.agg(F.sum("size")).first()[0]:
+        return None
+    return materialize(lookup_join(bags, members.drop("size"), [DOC_ID], "inner"))
+
+
+def _pairs_in_buckets(judged: DataFrame, share: range, rule: Similarity) -> DataFrame:
+    """Undecided pairs of strays and the members at some places of their shuffled bucket."""
+    sides = judged.groupBy("bucket").agg(
+        F.count_if("stray").alias("across"),
+        (F.least(F.max("members"), F.lit(share.stop)) - share.start).alias("down"),
     )
-    unsettled = lookup_join(judged, materialize(grid.where("across > 0")), ["bucket"], "inner")
     place = lot(DOC_ID, seed=0) * (F.col("members") - 1)
-    strays = in_tiles(unsettled.where("stray"), DOC_ID, "across", "down")
-    others = in_tiles(unsettled.where((place >= start) & (place < end)), DOC_ID, "down", "across")
-    met = strays.alias("x").join(never_broadcast(others).alias("y"), ["bucket", "across", "down"])
+    others = judged.where((place >= share.start) & (place < share.stop))
     # Two texts overlap within their leader, or in what else each of them shares with anyone.
     by_leader = "least(x.overlap, y.overlap) + least(x.shared - x.overlap, y.shared - y.overlap)"
+    return _undecided(_meet(judged.where("stray"), others, sides), by_leader, rule)
+
+
+def _meet(strays: DataFrame, others: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each stray, as ``x``, beside each of the others in its bucket, as ``y``.
+
+    ``sides`` counts them per bucket, as ``across`` and ``down``. Both are cut into groups of
+    bounded size, so a large bucket is spread over many tasks.
+    """
+    tiles = {side: F.ceil(F.col(side) / _TILE_ROWS) for side in ("across", "down")}
+    grid = materialize(sides.where("across > 0").withColumns(tiles))
+    strays = in_tiles(lookup_join(strays, grid, ["bucket"], "inner"), DOC_ID, "across", "down")
+    others = in_tiles(lookup_join(others, grid, ["bucket"], "inner"), DOC_ID, "down", "across")
+    return strays.alias("x").join(never_broadcast(others).alias("y"), ["bucket", "across", "down"])
+
+
+def _undecided(met: DataFrame, bound: str, rule: Similarity) -> DataFrame:
+    """The pairs of different classes that neither parity nor a ``bound`` on overlap rules out."""
     # A parity bit can differ only through a shingle that one of the two lacks.
     differing = add_up([f"bit_count(x.parity[{n}] ^ y.parity[{n}])" for n in range(_PARITY_WORDS)])
-    most = F.expr(f"least({by_leader}, (x.size + y.size - {differing}) div 2)")
-    possible = _jaccard(most, F.col("x.size"), F.col("y.size")) >= rule.threshold
+    most = F.expr(f"least({bound}, (x.size + y.size - {differing}) div 2)")
+    possible = jaccard(most, F.col("x.size"), F.col("y.size")) >= rule.threshold
     return met.where(F.expr("x.anchor <> y.anchor") & possible).selectExpr(
         "least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b"
     )
@@ -199,14 +259,10 @@ def _compare(pairs: DataFrame, bags: DataFrame, rule: Similarity) -> DataFrame:
         side = bags.select(DOC_ID, "size", "bag").toDF(end, f"size_{end}", f"bag_{end}")
         pairs = salted_join(pairs, side, [end], "inner")
     overlap = F.size(F.array_intersect("bag_a", "bag_b"))
-    similar = _jaccard(overlap, F.col("size_a"), F.col("size_b")) >= rule.threshold
+    similar = jaccard(overlap, F.col("size_a"), F.col("size_b")) >= rule.threshold
     return pairs.select("a", "b", overlap.alias("overlap"), similar.alias("similar"))
 
 
-def _jaccard(overlap: Column, size: Column, other_size: Column) -> Column:
-    return F.try_divide(overlap, size + other_size - overlap)
-
-
 def _sorted_shingles(texts: pa.Array, rule: Similarity) -> tuple[np.ndarray, ...]:
     """Each text's shingles in ascending order, their bounds, and where a new shingle begins."""
     words = split_words(texts)

@@ -1,14 +1,17 @@
+import math
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskpanel.llm import near_duplicates, queries
 from riskpanel.llm.arrays import scramble
 from riskpanel.llm.bag_minhash import signatures
 from riskpanel.llm.components import connected_components
+from riskpanel.llm.rare_shingles import index_rare_shingles
 from riskpanel.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
@@ -65,17 +68,60 @@ def test_components_of_a_chain_and_a_star(spark):
     assert dict(found.collect()) == {n: 100 * (n >= 100) for link in links for n in link}
 
 
-@pytest.mark.parametrize("plan", ["spark", "as_if_large"])
-def test_classes_equal_brute_force(spark, plan, request, monkeypatch):
+@pytest.mark.parametrize(
+    ("plan", "tests_per_shingle"), [("spark", None), ("as_if_large", 0), ("as_if_large", np.inf)]
+)
+def test_classes_equal_brute_force(spark, plan, tests_per_shingle, request, monkeypatch):
     request.getfixturevalue(plan)
     if plan == "as_if_large":
         monkeypatch.setattr(near_duplicates, "_TILE_ROWS", 3)
+        monkeypatch.setattr(near_duplicates, "_TESTS_PER_SHINGLE", tests_per_shingle)
     texts = corpus()
     rows = near_duplicates.duplicate_classes(with_clashing_columns(documents(spark, texts)))
     expected = classes_by_brute_force(texts)
     assert sorted(rows.collect()) == [(n, root, root != n) for n, root in enumerate(expected)]
 
 
+def test_rare_shingles_bring_every_similar_pair_of_classes_together(spark):
+    rng = random.Random(3)
+    sets = [set(rng.sample(range(16), rng.randint(0, 14))) for _ in range(150)]
+    anchors = [0 if number % 3 else number for number in range(len(sets))]
+    rows = [(n, anchors[n], len(own), sorted(own)) for n, own in enumerate(sets)]
+    texts = spark.createDataFrame(rows, "doc_id long, anchor long, size long, bag array<long>")
+    listed, probes = index_rare_shingles(materialize(texts), 0.8)
+    met = probes.alias("x").join(listed.alias("y"), "bucket").groupBy("x.doc_id", "y.doc_id")
+    bounds = {(a, b): most for a, b, most in met.agg(F.max(F.least("x.most", "y.most"))).collect()}
+    similar = [
+        (a, b)
+        for a, b in permutations(range(len(sets)), 2)
+        if anchors[a] != anchors[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0
+    ]
+    assert len(similar) > 50
+    assert all(bounds[a, b] >= len(sets[a] & sets[b]) for a, b in similar)
+
+
+def test_near_misses_of_a_template_cost_far_less_than_their_pairs(spark, monkeypatch):
+    # Any two fillings of the form are about 0.75 alike, unless they have a field in common.
+    rng = random.Random(4)
+    form, fields = prose(rng, 120), [prose(rng, 10, "south") for _ in range(900)]
+    couples = [(at + a, at + b) for at in range(0, 900, 3) for a, b in ((0, 1), (1, 2), (2, 0))]
+    texts = [f"{fields[first]} {form} {fields[last]}" for first, last in couples]
+    texts += [f"{fields[first]} {form} {fields[last - 3]}" for first, last in couples[::20]]
+    meet, tests = near_duplicates._meet, []
+
+    def counting(*sides):
+        tests.append((met := meet(*sides)).count())
+        return met
+
+    monkeypatch.setattr(near_duplicates, "_meet", counting)
+    monkeypatch.setattr(near_duplicates, "_TILE_ROWS", 3)
+    monkeypatch.setattr(near_duplicates, "_TESTS_PER_SHINGLE", 1)
+    found = near_duplicates.duplicate_classes(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.class_id for row in found] == classes_by_brute_force(texts)
+    assert any(row.is_duplicate for row in found)
+    assert len(texts) < sum(tests) < math.comb(len(texts), 2) / 10
+
+
 def test_similarity_of_exactly_the_threshold_links(spark):
     text = [f"w{number}" for number in range(14)]
     docs = documents(spark, [" ".join(text), " ".join(text[:12]), " ".join(text[:10])])
