@@ -24,11 +24,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Every stage and every sort allocates buffers of several megabytes. In the small heap of a local
+# session, each few of those start a marking cycle of the default collector, on the tasks' cores.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m"}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName("riskpanel")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    settings = dict(settings or {})
+    is_local = settings.get("spark.master", "").partition("[")[0] == "local"
+    defaults = RECOMMENDED_SETTINGS | (LOCAL_SETTINGS if is_local else {})
+    return SparkSession.builder.appName("riskpanel").config(map=defaults | settings).getOrCreate()
 
 
 @contextmanager
