@@ -142,10 +142,15 @@ def _superseded(spark: SparkSession, arguments: Arguments) -> None:
     """List the blocks, tables and buckets that have been replaced in an output or job folder."""
     output = OutputFolder(spark, arguments.output)
     blocks = [path for split in SPLITS.values() for path in output.blocks(split).superseded()]
-    for path in blocks + swaps.superseded(spark, f"{output.root}/{swaps.REPLACED}"):
+    for path in blocks + swaps.superseded(spark, output.attic):
         print(path)
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the small files of an archive or a quarantine as large ones, while no job runs."""
+    OutputFolder(spark, arguments.output).growing_table(arguments.table).compact()
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Cross-validate a model on the train model table, continuing from any saved rounds."""
     output, recipe = OutputFolder(spark, arguments.output), _recipe(arguments)
@@ -251,6 +256,7 @@ _ARGUMENTS = {
     "source": {"help": "Parquet file or folder"},
     "spine": {"help": "labels or submission template, as CSV or Parquet"},
     "destination": {"help": "new table, such as DATA/train_statements.parquet"},
+    "table": {"help": "path within the folder, such as archive or quarantine/statement_feed"},
     "models": {"nargs": "+", "choices": RECIPES},
     "job": {"choices": STREAM_JOBS},
     "inbox": {"help": "folder in which Parquet files arrive"},
@@ -309,6 +315,7 @@ _COMMANDS = {
     "check": (_check, "output"),
     "drift": (_drift, "output"),
     "superseded": (_superseded, "output"),
+    "compact": (_compact, "output table"),
     "train": (_train, f"output {_RECIPE} --hard-labels --report-every --pause-after --curve-every"),
     "log": (_log, "output --model --seed"),
     "importance": (_importance, f"output {_RECIPE}"),

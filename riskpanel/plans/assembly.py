@@ -14,7 +14,6 @@ from riskpanel.sources.inputs import Split
 from riskpanel.sources.plain import PlainTable
 from riskpanel.sources.reports import log_rows
 from riskpanel.sources.scratch import scratch_scope
-from riskpanel.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +32,7 @@ def load_spine(folder: BlockFolder, split: Split, sampled: bool = False) -> Data
 def assemble_model_table(
     folder: BlockFolder,
     spine: DataFrame,
-    table: PlainTable | Table,
+    table: PlainTable,
     schemas: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Join all blocks in a folder to the spine, store the result and return it as read back.
@@ -54,7 +53,7 @@ def assemble_model_table(
 
 
 def stack_stored_blocks(
-    folder: BlockFolder, table: Table, schemas: Mapping[str, str] | None = None
+    folder: BlockFolder, table: PlainTable, schemas: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Store the rows of all blocks in a folder as one table, lined up by column name."""
     parquet, csv = folder.parquet_blocks(), folder.csv_blocks(schemas)

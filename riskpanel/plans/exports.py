@@ -15,8 +15,9 @@ from riskpanel.operators.sampling import SHARD, SHARDS, Sample
 from riskpanel.plans.outputs import OutputFolder
 from riskpanel.session import run_together
 from riskpanel.sources.files import Folder
+from riskpanel.sources.plain import GrowingTable, PlainTable
 from riskpanel.sources.reports import log_rows
-from riskpanel.sources.tables import Table, stack
+from riskpanel.sources.tables import stack
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +52,16 @@ def draw_sample(statements: DataFrame, sample: Sample) -> DataFrame:
     return drawn
 
 
-def export_stable_sample(statements: DataFrame, table: Table, sample: Sample) -> None:
+def export_stable_sample(statements: DataFrame, table: GrowingTable, sample: Sample) -> None:
     """Add the drawn customers' statements to a sample that later deliveries can extend."""
     table.append(statements.where(sampling.in_stable_sample(sample)))
 
 
 def export_balanced_shards(
-    statements: DataFrame, table: Table, shards: int = SHARDS, columns: Sequence[str] | None = None
+    statements: DataFrame,
+    table: PlainTable,
+    shards: int = SHARDS,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store one folder per shard, with equally many customers each; return it as read back."""
     sharded = sampling.with_balanced_shard(statements, shards)

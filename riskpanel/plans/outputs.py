@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.sources.csv import write_csv
 from riskpanel.sources.inputs import Split
-from riskpanel.sources.plain import PlainTable
-from riskpanel.sources.swaps import REPLACED
-from riskpanel.sources.tables import Table
+from riskpanel.sources.plain import GrowingTable, PlainTable
+from riskpanel.sources.swaps import REPLACED, FixedFolder
 from riskpanel.sources.versions import VersionedFolder
 
 
 class OutputFolder:
-    """The outputs under one root. A rerun replaces each in one step, and a stop none."""
+    """The outputs under one root. A rerun replaces each in one step, and a stop none.
+
+    Tables and predictions lie at paths that never change, where any tool can read them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -21,37 +23,46 @@ class OutputFolder:
         self.model_tables = f"{self.root}/final_dfs"
         self.models = f"{self.root}/models"
         self.logs = f"{self.root}/logs"
+        self.attic = f"{self.root}/{REPLACED}"
+
+    def table(self, name: str) -> PlainTable:
+        """A table under the root."""
+        return PlainTable(self.spark, f"{self.root}/{name}", self.attic)
 
-    def table(self, name: str) -> Table:
-        """A table directly under the root."""
-        return Table(self.spark, f"{self.root}/{name}")
+    def growing_table(self, name: str) -> GrowingTable:
+        """A table under the root that can be added to."""
+        return GrowingTable(self.spark, f"{self.root}/{name}", self.attic)
 
     def model_table(self, split: Split) -> PlainTable:
-        """A split's table of one feature row per customer, at a path that never changes."""
-        path = f"{self.model_tables}/{split.name}_df.parquet"
-        return PlainTable(self.spark, path, attic=f"{self.root}/{REPLACED}")
+        """A split's table of one feature row per customer."""
+        return PlainTable(self.spark, f"{self.model_tables}/{split.name}_df.parquet", self.attic)
 
     def blocks(self, split: Split) -> VersionedFolder:
         """A split's block folders, one per run."""
         return VersionedFolder(self.spark, f"{self.root}/blocks/{split.name}")
 
-    def quarantine(self, source: str) -> Table:
+    def quarantine(self, source: str) -> GrowingTable:
         """The rows of an input that could not be used."""
-        return self.table(f"quarantine/{source}")
+        return self.growing_table(f"quarantine/{source}")
 
-    def report(self, name: str) -> Table:
+    def report(self, name: str) -> PlainTable:
         """A table of metrics or losses."""
         return self.table(f"reports/{name}")
 
     def write_predictions(self, name: str, predictions: DataFrame) -> str:
         """Publish predictions as CSV with a header, and return the path."""
-        with self._predictions(name).publish() as version:
-            write_csv(predictions, version.path)
-        return version.path
+        folder = self._predictions(name)
+        step = folder.new_step()
+        write_csv(predictions, folder.staging(step).path)
+        folder.swap(step)
+        return folder.path
 
     def predictions_path(self, name: str) -> str:
         """The path of the latest predictions published under a name."""
-        return self._predictions(name).current().path
+        folder = self._predictions(name)
+        for path in folder.locate():
+            return path.rstrip("/")
+        raise FileNotFoundError(f"nothing has been published at {folder.path}")
 
-    def _predictions(self, name: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.root}/predictions/{name}.csv")
+    def _predictions(self, name: str) -> FixedFolder:
+        return FixedFolder(self.spark, f"{self.root}/predictions/{name}.csv", self.attic)

@@ -13,8 +13,7 @@ from riskpanel.layout import CUSTOMER, STATEMENT, TARGET
 from riskpanel.operators.labels import parse_label_lines
 from riskpanel.operators.ordering import first_rows
 from riskpanel.operators.skew import never_broadcast
-from riskpanel.sources.plain import KeyedTable
-from riskpanel.sources.tables import Table
+from riskpanel.sources.plain import GrowingTable, KeyedTable
 
 # The feed's columns that order the versions of a statement.
 DELIVERY = ("received_at", "feed_id")
@@ -126,7 +125,7 @@ class LabelStore:
         return self._table.read().selectExpr("*", f"{outcome} AS outcome")
 
 
-def accept_label_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
+def accept_label_lines(lines: DataFrame, quarantine: GrowingTable) -> DataFrame:
     """Add the bad lines, whole, to a quarantine, and return the labels on the good ones."""
     parsed = parse_label_lines(lines)
     quarantine.add_new(parsed.where("status = 'bad'").select(*lines.columns), "line_id")

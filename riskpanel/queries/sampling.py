@@ -27,7 +27,7 @@ def approx_sample_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns, per source and customer, whether they were drawn and how many rows were stored.
     """
-    sample, table = Sample(), scratch_output(spark).table("sample")
+    sample, table = Sample(), scratch_output(spark).growing_table("sample")
     rows = statements_by_source(spark, data_dir, _DELIVERIES)
     for source in _DELIVERIES:
         exports.export_stable_sample(rows.where(F.col(SOURCE) == source), table, sample)

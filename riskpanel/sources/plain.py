@@ -22,8 +22,8 @@ from riskpanel.sources.files import Folder
 from riskpanel.sources.scratch import materialize, scratch_scope
 from riskpanel.sources.swaps import FixedFolder
 
-# The partition column of a keyed table. Other tools see it; ``read`` leaves it out.
-BUCKET = "key_bucket"
+# The partition columns of keyed and growing tables. Other tools see them; ``read`` leaves them out.
+BUCKET, ADDITION = "key_bucket", "addition_no"
 
 # A session setting and its default: the mean size from which a table's buckets are split.
 BUCKET_BYTES_SETTING, BUCKET_BYTES = "spark.riskpanel.bucketBytes", 512 * 2**20
@@ -56,16 +56,16 @@ class PlainTable:
 
     def read(self) -> DataFrame:
         """The rows of the last write that finished."""
-        return self._scan(self._folder.locate(), self._schema())
+        return self._scan(self._folder.locate(), self._schema(), self.note("partition_by"))
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Make ``rows``, which may come from this table, the whole content; read them back."""
-        self.publish(self.stage(rows, **notes))
+        self.publish(self.stage(rows, partition_by, **notes))
         return self.read()
 
-    def stage(self, rows: DataFrame, **notes: Any) -> Staged:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> Staged:
         """Write the table's next content, without touching the present one."""
-        return self._write(rows, notes)
+        return self._write(rows, notes, partition_by)
 
     def publish(self, staged: Staged) -> None:
         """Put staged rows in the table's place."""
@@ -75,13 +75,16 @@ class PlainTable:
         """The same table, for upserts."""
         return KeyedTable(self.spark, self.path, key, attic=self._folder.attic)
 
-    def _write(self, rows: DataFrame, notes: dict[str, Any], *partition_by: str) -> Staged:
+    def _write(
+        self, rows: DataFrame, notes: dict[str, Any], partition_by: Sequence[str], below: str = ""
+    ) -> Staged:
         step = self._folder.new_step()
-        schema = (rows.drop(*partition_by) if partition_by else rows).schema.toDDL()
+        shown = [name for name in partition_by if name != BUCKET]
+        schema = (rows.drop(BUCKET) if BUCKET in partition_by else rows).schema.toDDL()
         staging = self._folder.staging(step)
-        rows.write.parquet(staging.path, partitionBy=partition_by or None)
-        staging.write_json(_NOTES, notes | {"schema": schema})
-        return Staged(self._scan([staging.path], schema), step)
+        rows.write.parquet(f"{staging.path}/{below}", partitionBy=list(partition_by) or None)
+        staging.write_json(_NOTES, notes | {"schema": schema, "partition_by": shown})
+        return Staged(self._scan([staging.path], schema, shown), step)
 
     def _notes(self) -> dict[str, Any]:
         for path in self._folder.locate([_NOTES]):
@@ -94,8 +97,56 @@ class PlainTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         return schema
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    def _scan(
+        self, folders: Sequence[str], schema: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if not partition_by:
+            return reader.parquet(*folders, recursiveFileLookup=True)
+        # After a stop, the folders of a table have no common root, which Spark would refuse.
+        return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders).drop(ADDITION)
+
+
+class GrowingTable(PlainTable):
+    """A table that is added to. Each addition is a partition of its own, and appears whole."""
+
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> Staged:
+        number = self.note("additions", 0) + 1
+        notes |= {"additions": number}
+        return self._write(rows, notes, partition_by, below=f"{ADDITION}={number}")
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
+        """Add rows, all or nothing, without reading or listing the stored files.
+
+        Columns go by name, and are null wherever they were not delivered. Another type for a stored
+        column, or another partitioning, is an error.
+        """
+        if not self.exists():
+            self.replace(rows, partition_by, **notes)
+            return
+        stored = self._scan([], self._schema())
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+        if changed := [name for name, _ in set(stored.dtypes) - set(rows.dtypes)]:
+            raise ValueError(f"{self.path} has other types for: {', '.join(sorted(changed))}")
+        if list(partition_by) != self.note("partition_by"):
+            raise ValueError(f"{self.path} is partitioned by {self.note('partition_by')}")
+        entry = f"{ADDITION}={self.note('additions', 0) + 1}"
+        self._folder.swap(self.stage(rows, partition_by, **notes).step, [entry, _NOTES])
+
+    def add_new(self, rows: DataFrame, key: str) -> None:
+        """Append one row for each key that the table lacks, so that repeats change nothing."""
+        fresh = first_rows(rows, [key], [key])
+        if self.exists():
+            known = never_broadcast(self.read().select(key))
+            fresh = fresh.join(known, key, "left_anti").select(rows["*"])
+        self.append(fresh)
+
+    def compact(self) -> None:
+        """Rewrite all additions as one, in files of even size. Rows and notes stay as they are."""
+        stored, notes = self.read(), self._notes()
+        if "additions" not in notes:
+            raise ValueError(f"{self.path} is no growing table")
+        self.replace(stored.hint("rebalance", *notes["partition_by"]), **notes)
 
 
 class KeyedTable(PlainTable):
@@ -118,9 +169,11 @@ class KeyedTable(PlainTable):
         self.key = list(key)
         self._hashed = ", ".join(bucket_by or map(quoted, key))
 
-    def stage(self, rows: DataFrame, **notes: Any) -> Staged:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> Staged:
+        if partition_by:
+            raise ValueError("a keyed table is partitioned by its key")
         buckets = self._buckets_for_all()
-        return self._write(self._dealt(rows, buckets), notes | {"buckets": buckets}, BUCKET)
+        return self._write(self._dealt(rows, buckets), notes | {"buckets": buckets}, [BUCKET])
 
     def load(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the content by rows that may hold copies, within the same one shuffle."""
@@ -128,7 +181,7 @@ class KeyedTable(PlainTable):
             rows = first_rows(rows, self.key, self.key)
         buckets = self._buckets_for_all()
         unique = first_rows(self._dealt(rows, buckets), [BUCKET, *self.key], self.key)
-        self.publish(self._write(unique, notes | {"buckets": buckets}, BUCKET))
+        self.publish(self._write(unique, notes | {"buckets": buckets}, [BUCKET]))
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose keys are in ``wanted``. Only their buckets are read."""
@@ -156,7 +209,7 @@ class KeyedTable(PlainTable):
                 self.replace(self._merged(self.read(), keys, rows), **notes)
                 return
             merged = self._dealt(self._merged(stored, keys, rows), buckets)
-            staged = self._write(merged, notes | {"buckets": buckets}, BUCKET)
+            staged = self._write(merged, notes | {"buckets": buckets}, [BUCKET])
             self._folder.swap(staged.step, [*_folders_of(touched), _NOTES])
 
     def _around(self, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:

@@ -27,15 +27,18 @@ _UNDER_WAY, _DONE = "_swapping.json", "swapped.json"
 
 
 class FixedFolder:
-    """A folder that is exchanged whole or entry by entry. It expects one writer at a time."""
+    """A folder that is exchanged whole or entry by entry. It expects one writer at a time.
+
+    An attic can serve any folders at or below its own level, even if their names are alike.
+    """
 
     def __init__(self, spark: SparkSession, path: str, attic: str | None = None):
         self._spark = spark
         self._live = Folder(spark, path)
         self.path = self._live.path
-        parent, name = posixpath.split(self.path)
-        self.attic = attic or posixpath.join(parent, REPLACED)
-        self._steps = Folder(spark, f"{self.attic}/{name}")
+        self.attic = attic or posixpath.join(posixpath.dirname(self.path), REPLACED)
+        below = self.path.removeprefix(posixpath.dirname(self.attic)).strip("/")
+        self._steps = Folder(spark, f"{self.attic}/{below.replace('/', '--')}")
 
     def new_step(self) -> str:
         """Name a change. Its content goes into the folder ``staging(step)``."""

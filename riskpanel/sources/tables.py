@@ -1,19 +1,14 @@
-"""Parquet tables that are replaced or appended to in one atomic step, and keep every version."""
+"""Finding a table at a path, whoever wrote it, and stacking tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.operators.ordering import first_rows
 from riskpanel.sources.files import Folder
 from riskpanel.sources.plain import PlainTable
-from riskpanel.sources.versions import Version, VersionedFolder
-
-_FULL, _ADDED = "full", "added"
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,71 +16,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-class Table:
-    """A published Parquet table. Keyword notes given to a write are committed along with it."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.versions = VersionedFolder(spark, path)
-
-    def exists(self) -> bool:
-        """Tell whether any write has finished."""
-        return self.note("kind") is not None
-
-    def note(self, name: str, default: Any = None) -> Any:
-        """Look up a note of the latest write."""
-        version = self.versions.latest()
-        return version.notes.get(name, default) if version else default
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned DataFrame."""
-        return self._scan(self._live())
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as read back."""
-        return self._scan([self._add(rows, _FULL, notes, partition_by)])
-
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """Add rows, partitioned like the earlier ones, leaving the stored files alone."""
-        self._add(rows, _ADDED if self.exists() else _FULL, notes, partition_by)
-
-    def add_new(self, rows: DataFrame, key: str) -> None:
-        """Append one row for each key that the table lacks, so that repeats change nothing."""
-        fresh = first_rows(rows, [key], [key])
-        if self.exists():
-            fresh = fresh.join(self.read().select(key), key, "left_anti").select(rows["*"])
-        self.append(fresh)
-
-    def _add(
-        self, rows: DataFrame, kind: str, notes: dict[str, Any], partition_by: Sequence[str]
-    ) -> Version:
-        with self.versions.publish(**notes, kind=kind, schema=rows.schema.toDDL()) as version:
-            rows.write.parquet(version.path, partitionBy=list(partition_by) or None)
-        return version
-
-    def _live(self) -> list[Version]:
-        """The last full version, followed by the later ones."""
-        live: list[Version] = []
-        for version in self.versions.committed():
-            live.append(version)
-            if version.notes["kind"] == _FULL:
-                return live[::-1]
-        raise FileNotFoundError(f"no table has been published in {self.versions.path}")
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(versions[-1].notes["schema"])
-        # Without this, Spark refuses partitioned folders that have no common root.
-        reader = reader.option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(version.path for version in versions))
-
-
 def find_table(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a published table, a Parquet file or a finished Parquet folder; else ``None``."""
-    folder = Folder(spark, path)
+    folder, table = Folder(spark, path), PlainTable(spark, path)
     if folder.is_file():
         return spark.read.parquet(path) if path.endswith(".parquet") else None
-    for table in (PlainTable(spark, path), Table(spark, path)):
-        if table.exists():
-            return table.read()
+    if table.exists():
+        return table.read()
     is_finished = folder.matches("*.parquet") and not folder.has("_temporary")
     return spark.read.parquet(path) if is_finished else None

@@ -1,4 +1,4 @@
-"""All-or-nothing publication of a job's output.
+"""A folder per run, for outputs that consist of several files: feature blocks and saved models.
 
 Overwriting a folder deletes the old content before the new one exists. Instead, every run writes
 a numbered subfolder of its own and then adds a commit file. Readers take the newest committed

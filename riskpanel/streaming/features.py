@@ -19,9 +19,9 @@ from riskpanel.operators.joins import histories_of
 from riskpanel.operators.skew import lookup_join
 from riskpanel.operators.statements import clean
 from riskpanel.sources.inputs import statement_schema
-from riskpanel.sources.plain import KeyedTable
+from riskpanel.sources.plain import GrowingTable, KeyedTable
 from riskpanel.sources.scratch import materialize
-from riskpanel.sources.tables import Table, stack
+from riskpanel.sources.tables import stack
 from riskpanel.streaming.jobs import StreamJob, first_arrivals, has_batch
 
 _MONTH = "month"
@@ -117,7 +117,7 @@ class LatestSmoothed(StreamJob):
         super().__init__(spark, folder, layout)
         self.columns = columns or layout.family_measures("payment")
         [self.series] = smoothing.smoothing_stages(self.columns, half_lives)
-        self.history = Table(spark, f"{folder}/history")
+        self.history = GrowingTable(spark, f"{folder}/history")
         self.by_date = KeyedTable(spark, f"{folder}/by_date", [CUSTOMER, DATE])
         self.latest = KeyedTable(spark, f"{folder}/latest", [CUSTOMER])
 

@@ -17,9 +17,9 @@ from riskpanel.plans.refresh import STORE_VERSION
 from riskpanel.plans.stores import DELIVERY, StatementStore
 from riskpanel.session import run_together
 from riskpanel.sources.inputs import FEED, feed_schema
-from riskpanel.sources.plain import KeyedTable
+from riskpanel.sources.plain import GrowingTable, KeyedTable
 from riskpanel.sources.scratch import materialize
-from riskpanel.sources.tables import Table, stack
+from riskpanel.sources.tables import stack
 from riskpanel.streaming.jobs import StreamJob, first_arrivals, has_batch
 
 # A statement received more than this many days after its date is late.
@@ -30,14 +30,14 @@ class StatementArchive(StreamJob):
     """Archives each valid delivery exactly once, and quarantines each invalid one."""
 
     @cached_property
-    def archive(self) -> Table:
+    def archive(self) -> GrowingTable:
         """The valid deliveries, typed and without the retired columns."""
-        return Table(self.spark, f"{self.folder}/archive")
+        return GrowingTable(self.spark, f"{self.folder}/archive")
 
     @cached_property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> GrowingTable:
         """The invalid deliveries as they came, with the reason."""
-        return Table(self.spark, f"{self.folder}/quarantine")
+        return GrowingTable(self.spark, f"{self.folder}/quarantine")
 
     def schema(self) -> str:
         return feed_schema(self.layout)

@@ -18,7 +18,6 @@ from riskpanel.layout import CARD_STATEMENTS, Layout
 from riskpanel.session import SHUFFLE_PARTITIONS, overridden
 from riskpanel.sources.plain import PlainTable
 from riskpanel.sources.scratch import scratch_scope
-from riskpanel.sources.tables import Table
 
 _STATE_OFF_THE_HEAP = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -112,6 +111,6 @@ def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(key)
 
 
-def has_batch(table: PlainTable | Table, number: int) -> bool:
+def has_batch(table: PlainTable, number: int) -> bool:
     """Tell whether a table, written with the note ``batch``, already holds this batch."""
     return table.note("batch", -1) >= number

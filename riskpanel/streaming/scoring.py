@@ -15,10 +15,10 @@ from riskpanel.operators.joins import histories_of, join_blocks
 from riskpanel.operators.ranking import metric_report, scored
 from riskpanel.session import run_together
 from riskpanel.sources.inputs import SCORES_SCHEMA, statement_schema
-from riskpanel.sources.plain import KeyedTable
+from riskpanel.sources.plain import GrowingTable, KeyedTable, PlainTable
 from riskpanel.sources.reports import small_table
 from riskpanel.sources.scratch import materialize
-from riskpanel.sources.tables import Table, stack
+from riskpanel.sources.tables import stack
 from riskpanel.streaming.features import CustomerBlocks, DateFeatures
 from riskpanel.streaming.jobs import StreamJob, has_batch
 
@@ -31,14 +31,14 @@ class RunningMetric(StreamJob):
     """
 
     @cached_property
-    def scores(self) -> Table:
+    def scores(self) -> GrowingTable:
         """The usable scores received so far."""
-        return Table(self.spark, f"{self.folder}/scores")
+        return GrowingTable(self.spark, f"{self.folder}/scores")
 
     @cached_property
-    def report(self) -> Table:
+    def report(self) -> PlainTable:
         """One row per scorecard."""
-        return Table(self.spark, f"{self.folder}/report")
+        return PlainTable(self.spark, f"{self.folder}/report")
 
     def schema(self) -> str:
         return SCORES_SCHEMA

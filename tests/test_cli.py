@@ -52,7 +52,8 @@ def test_a_block_added_to_a_sampled_build_is_assembled(spark, odd_data, tmp_path
     assert table.count() == table.where("own_feature = 1").count() == 11
     assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/final_dfs/train_df.parquet"] * 2
     assert run("superseded", tmp_path) == 0
-    _, last = capsys.readouterr().out.splitlines()
+    _, last, of_quarantine = capsys.readouterr().out.splitlines()
+    assert f"quarantine--{TRAIN.statements}" in of_quarantine
     assert len(spark.read.parquet(f"{last}/old").columns) == len(table.columns) - 1
 
 

@@ -22,8 +22,9 @@ from riskpanel.session import SHUFFLE_PARTITIONS, overridden
 from riskpanel.sources.blocks import BlockFolder
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import FEED, LABEL_LINES, TRAIN, read_input, read_spine
+from riskpanel.sources.plain import GrowingTable, PlainTable
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.tables import Table, find_table
+from riskpanel.sources.tables import find_table
 from tests.helpers import assert_matches_sql, assert_same_rows, assert_same_table, run_sql
 from tests.made_up_tables import hex_id
 
@@ -79,7 +80,7 @@ def test_a_build_fails_before_writing_if_a_retired_column_is_absent(spark, odd_d
 
 
 def test_assembly_intersects_parquet_blocks_and_keeps_everyone_else(spark, tmp_path, caplog):
-    folder, table = BlockFolder(spark, f"{tmp_path}/blocks"), Table(spark, tmp_path / "table")
+    folder, table = BlockFolder(spark, f"{tmp_path}/blocks"), PlainTable(spark, tmp_path / "table")
     spine = block(spark, "target", "abd")
     assert_same_table(assembly.assemble_model_table(folder, spine, table), spine)
 
@@ -107,7 +108,7 @@ def test_assembly_intersects_parquet_blocks_and_keeps_everyone_else(spark, tmp_p
 
 
 def test_foreign_names_and_values_reach_the_learner_intact(spark, tmp_path):
-    folder, table = BlockFolder(spark, str(tmp_path)), Table(spark, tmp_path / "table")
+    folder, table = BlockFolder(spark, str(tmp_path)), PlainTable(spark, tmp_path / "table")
     Path(folder.path, "df_pairs.csv").write_text(
         "B_11,P_2_AB,B_11-P_2_AB,customer_ID,it's `a.code`,day,zip\n"
         '5,2,99.5,007," NA ""x""\n\\",2024-01-01,01\n'
@@ -130,7 +131,7 @@ def test_foreign_names_and_values_reach_the_learner_intact(spark, tmp_path):
 )
 def test_a_block_needs_one_row_per_customer(spark, tmp_path, content, complaint):
     Path(tmp_path, "df_bad.csv").write_text(content)
-    folder, table = BlockFolder(spark, str(tmp_path)), Table(spark, tmp_path / "table")
+    folder, table = BlockFolder(spark, str(tmp_path)), PlainTable(spark, tmp_path / "table")
     with pytest.raises(ValueError, match=complaint):
         assembly.assemble_model_table(folder, block(spark, "target", "a"), table)
     assert not table.exists()
@@ -149,7 +150,7 @@ def test_readiness_takes_any_folder_and_changes_nothing(spark, tmp_path):
     pq.write_table(train.toArrow(), tmp_path / "train.parquet")
     assert check() == Readiness(1)
 
-    test = Table(spark, tmp_path / "test")
+    test = PlainTable(spark, tmp_path / "test")
     test.replace(block(spark, "x", "de"))
     assert check() == Readiness(2, 3, 2, 2, 1, 0, True)
     test.replace(block(spark, "y", "de").withColumn("x", F.lit(1.0)))
@@ -206,7 +207,8 @@ def test_a_refresh_writes_only_what_changed(spark, odd_data, tmp_path):
 
 
 def test_label_files_in_reverse_order_and_twice(spark, odd_data, tmp_path):
-    store, quarantine = LabelStore(spark, f"{tmp_path}/labels"), Table(spark, tmp_path / "bad")
+    store = LabelStore(spark, f"{tmp_path}/labels")
+    quarantine = GrowingTable(spark, tmp_path / "bad")
     store.load(read_spine(spark, odd_data, TRAIN))
     lines = read_input(spark, odd_data, LABEL_LINES)
     for piece in ("line_id >= 30", "line_id < 30", "line_id < 30"):

@@ -1,5 +1,6 @@
 """Tables at fixed paths: what other tools see, what an upsert rewrites, and stops at any point."""
 
+import csv
 import itertools
 import random
 from pathlib import Path
@@ -8,10 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from riskpanel.cli import main
+from riskpanel.plans.outputs import OutputFolder
 from riskpanel.session import overridden
 from riskpanel.sources import swaps
+from riskpanel.sources.csv import read_csv
 from riskpanel.sources.files import Folder
-from riskpanel.sources.plain import BUCKET_BYTES_SETTING, KeyedTable, PlainTable
+from riskpanel.sources.plain import BUCKET_BYTES_SETTING, GrowingTable, KeyedTable, PlainTable
 from riskpanel.sources.reports import small_table
 from tests.helpers import assert_same_rows, physical_plan
 
@@ -151,3 +155,83 @@ def test_a_stop_while_undoing_a_stop_is_undone_too(spark, tmp_path, stop_at_move
     stop_at_move(None)
     table.upsert(table.read().withColumn("value", F.col("value") + 1))
     assert_holds(table, dict.fromkeys(earlier, 1))
+
+
+def test_additions_leave_stored_files_alone_and_line_up_by_name(spark, tmp_path):
+    table = GrowingTable(spark, tmp_path / "t")
+    table.append(pairs(spark, {}))
+    table.append(pairs(spark, {1: 1}))
+    before = set(table.read().inputFiles())
+    table.append(pairs(spark, {2: 5}).selectExpr("value", "int(id) AS id"))
+    assert_holds(table, {1: 1, 2: 5})
+    assert before < set(table.read().inputFiles())
+    assert "Union" not in physical_plan(table.read())
+
+    with pytest.raises(ValueError, match="other types for: value"):
+        table.append(pairs(spark, {3: 3}).selectExpr("id", "value / 2 AS value"))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        table.append(pairs(spark, {3: 3}), ["value"])
+    table.append(pairs(spark, {3: 3}).selectExpr("id", "'new' AS remark"))
+    assert_same_rows(table.read().collect(), [(1, 1, None), (2, 5, None), (3, None, "new")])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_a_stopped_addition_counts_once_when_repeated(spark, tmp_path, stop_at_move, partition_by):
+    table = GrowingTable(spark, tmp_path / "t")
+    for batch in (0, 1):
+        table.append(pairs(spark, {batch: batch}), partition_by, batch=batch)
+    # The last attempt spends its first rename on undoing the one before.
+    for allowed in (0, 1, 3):
+        stop_at_move(allowed)
+        with pytest.raises(InterruptedError):
+            table.append(pairs(spark, {2: 0}), partition_by, batch=2)
+        assert (dict(table.read().collect()), table.note("batch")) == ({0: 0, 1: 1}, 1)
+    stop_at_move(None)
+    table.append(pairs(spark, {2: 0}), partition_by, batch=2)
+    for rows in (table.read(), spark.read.parquet(table.path).select("id", "value")):
+        assert_same_rows(rows.collect(), [(0, 0), (1, 1), (2, 0)])
+
+
+def test_compaction_keeps_rows_partitions_and_notes(spark, tmp_path):
+    table, expected = GrowingTable(spark, tmp_path / "archive"), {}
+    for batch in range(4):
+        added = {2 * batch: 7, 2 * batch + 1: None}
+        table.append(pairs(spark, added), ["value"], batch=batch)
+        expected |= added
+    assert len(table.read().inputFiles()) == 8
+    assert main(["--quiet", "compact", str(tmp_path), "archive"]) == 0
+    assert (len(table.read().inputFiles()), table.note("batch")) == (2, 3)
+    table.append(pairs(spark, {8: 7}), ["value"], batch=4)
+    assert_same_rows(table.read().collect(), (expected | {8: 7}).items())
+
+    KeyedTable(spark, tmp_path / "keyed", ["id"]).replace(pairs(spark, {1: 1}))
+    with pytest.raises(ValueError, match="no growing table"):
+        GrowingTable(spark, tmp_path / "keyed").compact()
+
+
+def test_tables_of_one_name_share_an_attic_without_confusion(spark, tmp_path, stop_at_move):
+    output = OutputFolder(spark, tmp_path)
+    stopped, other = output.report("feed"), output.table("imported/feed")
+    stopped.replace(pairs(spark, {1: 1}))
+    stop_at_move(1)
+    with pytest.raises(InterruptedError):
+        stopped.replace(pairs(spark, {2: 2}))
+    stop_at_move(None)
+    assert not other.exists()
+    other.replace(pairs(spark, {3: 3}))
+    assert (dict(stopped.read().collect()), dict(other.read().collect())) == ({1: 1}, {3: 3})
+
+
+def test_predictions_keep_their_path_and_survive_a_stop(spark, tmp_path, stop_at_move):
+    output = OutputFolder(spark, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        output.predictions_path("test")
+    paths = {output.write_predictions("test", pairs(spark, {1: value})) for value in (0, 1)}
+    assert paths == {output.predictions_path("test")} == {f"{tmp_path}/predictions/test.csv"}
+    [part] = tmp_path.glob("predictions/test.csv/**/*.csv")
+    assert list(csv.reader(part.read_text().splitlines())) == [["id", "value"], ["1", "1"]]
+
+    stop_at_move(1)
+    with pytest.raises(InterruptedError):
+        output.write_predictions("test", pairs(spark, {1: 2}))
+    assert read_csv(spark, output.predictions_path("test")).collect() == [(1, 1)]

@@ -12,8 +12,8 @@ from riskpanel.plans import exports
 from riskpanel.queries import common_sql, features, statements
 from riskpanel.queries import sampling as queries
 from riskpanel.sources.inputs import STATEMENT_SOURCES
+from riskpanel.sources.plain import PlainTable
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.tables import Table
 from tests.helpers import keyed, run_sql
 
 
@@ -41,7 +41,8 @@ def test_balanced_shards_follow_first_appearance(seven_rows, shards, expected):
 
 
 def test_each_shard_gets_a_folder_with_the_chosen_columns(spark, seven_rows, tmp_path):
-    stored = exports.export_balanced_shards(seven_rows, Table(spark, tmp_path), 2, ["amount"])
+    table = PlainTable(spark, tmp_path / "shards")
+    stored = exports.export_balanced_shards(seven_rows, table, 2, ["amount"])
     assert stored.columns == ["customer_id", "amount", "shard"]
     assert sorted(folder.name for folder in tmp_path.glob("*/shard=*")) == ["shard=0", "shard=1"]
 

@@ -1,7 +1,6 @@
 """Files and tables: exact round trips, atomic publication and scratch space."""
 
 import csv
-import os
 from types import SimpleNamespace
 
 import pytest
@@ -15,8 +14,8 @@ from riskpanel.sources import scratch
 from riskpanel.sources.csv import read_csv, read_foreign_csv, write_csv
 from riskpanel.sources.files import Folder
 from riskpanel.sources.inputs import TRAIN, read_spine
+from riskpanel.sources.plain import GrowingTable
 from riskpanel.sources.reports import small_table
-from riskpanel.sources.tables import Table
 from tests import helpers
 from tests.made_up_tables import ODD_CUSTOMERS, ODD_TEXTS
 
@@ -115,7 +114,7 @@ def test_a_foreign_file_is_parsed_once_and_split_unless_a_field_spans_lines(
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
-    table = Table(spark, tmp_path)
+    table = GrowingTable(spark, tmp_path / "table")
     with pytest.raises(FileNotFoundError):
         table.read()
     first = table.replace(pairs(spark, a=1))
@@ -127,8 +126,9 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table.append(pairs(spark, c=3), origin="addition")
     assert dict(table.read().collect()) == {"b": 2, "c": 3}
     assert table.note("origin") == "addition"
-    assert dict(first.collect()) == {"a": 1}
-    assert all(name.startswith("v") for name in os.listdir(tmp_path))
+    [set_aside] = tmp_path.glob("_replaced/table/*/old/addition_no=1")
+    assert dict(spark.read.parquet(str(set_aside)).collect()) == {"a": 1}
+    assert Folder(spark, table.path).names() == ["addition_no=2", "addition_no=3"]
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
