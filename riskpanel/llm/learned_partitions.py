@@ -7,6 +7,7 @@ neighbours lie. That extends the partition to all vectors and ranks the parts fo
 
 from __future__ import annotations
 
+import io
 import math
 from dataclasses import dataclass
 
@@ -126,6 +127,17 @@ class Router:
             optimiser.step(gradients, rate)
         return router
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Router:
+        """The inverse of ``to_bytes``."""
+        return cls(dict(np.load(io.BytesIO(content))))
+
+    def to_bytes(self) -> bytes:
+        """The weights as one value of a table."""
+        content = io.BytesIO()
+        np.savez(content, **self.weights)
+        return content.getvalue()
+
     @property
     def parts(self) -> int:
         """The number of parts."""
@@ -140,6 +152,12 @@ class Router:
         """For each vector, all parts from the most to the least probable."""
         return np.argsort(-self._layers(directions(vectors))[1], kind="stable").astype(np.int32)
 
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and part, the log probability that a neighbour lies there."""
+        scores = self._layers(directions(vectors))[1].astype(np.float64)
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
     def _layers(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(points @ self.weights["hidden"] + self.weights["hidden_bias"], 0)
         return hidden, hidden @ self.weights["output"] + self.weights["output_bias"]

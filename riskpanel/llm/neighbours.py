@@ -2,7 +2,8 @@
 
 Every row is stored in the part that a learned router finds most probable. A query goes to its
 several most probable parts, whose rows are ranked by their exact inner products. How many parts it
-takes to reach the target recall is measured against brute force when the index is built.
+takes to reach the target recall is measured against brute force when the index is built. Where a
+table needs more parts than one sample supports, each is divided into cells; else it is one cell.
 
 Tables have the columns ``vec_id`` and ``embedding``; others are ignored. A row takes no part if its
 id or vector is null, or the vector is zero or holds a null or non-finite value. Rows that share an
@@ -11,27 +12,30 @@ id are one row, with the vector that sorts last. Only vectors of equal length ar
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.arrays import bounds_of, places_in_runs
+from riskpanel.llm.cells import VEC_ID, VECTOR, Cells, count_by_part, matrix_of
 from riskpanel.llm.documents import draw, in_tiles, one_row_per_id
 from riskpanel.llm.learned_partitions import Router
 from riskpanel.llm.tasks import map_batches
 from riskpanel.llm.texts import binaries, lists
 from riskpanel.operators.ordering import leading_rows
+from riskpanel.operators.skew import lookup_join, never_broadcast
 from riskpanel.sources.scratch import materialize
 from riskpanel.sources.tables import stack
 
-VEC_ID = "vec_id"
-VECTOR = "embedding"
+log = logging.getLogger(__name__)
 
+_CELL = ["part", "cell"]
 _PAIRS = "query_id long, vec_id long, score double"
 
 
@@ -41,6 +45,7 @@ class Settings:
 
     It has ``parts`` parts, or one per ``rows_per_part`` rows if that is more, so a query's work
     need not grow with the table. Each part takes ten rows of the sample, which limits their number.
+    Beyond that limit, parts are divided into cells of that size, each by a sample of its own.
 
     At most ``sample_rows`` vectors are collected. Up to ``trial_queries`` of them are held out of
     the router's training and searched by brute force, to find the probes that give
@@ -61,7 +66,12 @@ class Settings:
 
 @dataclass(frozen=True)
 class Index:
-    """The stored rows with their ``part``, and the ``recall`` measured with so many ``probes``."""
+    """The stored rows with their ``part`` and ``cell``.
+
+    Attributes:
+        sizes: the rows of each part; ``cell_sizes`` has the ``count`` of each cell.
+        recall: as measured in so many ``probes`` of parts, and their cells from ``least_chance``.
+    """
 
     settings: Settings
     rows: DataFrame
@@ -69,11 +79,9 @@ class Index:
     sizes: np.ndarray
     probes: int
     recall: float
-
-    @property
-    def scored_share(self) -> float:
-        """About the share of all pairs of a query and a row that a search scores."""
-        return self.probes / max(len(self.sizes), 1)
+    cell_sizes: DataFrame | None = None
+    cells: Cells | None = None
+    least_chance: float = -math.inf
 
 
 def nearest_neighbours(
@@ -106,20 +114,24 @@ def _index(usable: DataFrame, length: int, count: int, settings: Settings) -> In
         return Index(settings, usable, None, np.zeros(0, np.int64), 0, 1.0)
     usable = usable.where(F.size(VECTOR) == length)
     sample = draw(usable, VEC_ID, settings.sample_rows, count, settings.seed).toArrow()
-    held_out = min(settings.trial_queries, len(sample) // 5)
+    trials = sample[: min(settings.trial_queries, len(sample) // 5)]
     rng = np.random.default_rng(settings.seed)
-    parts = max(settings.parts, count // settings.rows_per_part)
-    router = Router.learn(_matrix(sample[held_out:]), parts, rng)
+    needed = count // settings.rows_per_part
+    router = Router.learn(matrix_of(sample[len(trials) :]), max(settings.parts, needed), rng)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("part", pa.array(router.rank(_matrix(batch))[:, 0]))
+            yield batch.append_column("part", pa.array(router.rank(matrix_of(batch))[:, 0]))
 
     rows = materialize(map_batches(usable, place, f"{usable.schema.toDDL()}, part int"))
-    recalls = _recall_by_probes(rows, router, sample[:held_out], settings)
-    probes = min(int(np.searchsorted(recalls, settings.target_recall)) + 1, router.parts)
-    sizes = _count_by_part(rows, router.parts)
-    return Index(settings, rows, router, sizes, probes, float(recalls[probes - 1]))
+    sizes, cells = count_by_part(rows, router.parts), None
+    if needed >= 2 * router.parts:
+        shape = settings.rows_per_part, settings.sample_rows, settings.seed
+        cells = Cells.learn(rows, sizes, trials[VEC_ID].to_numpy(), *shape)
+    rows = materialize(cells.place(rows)) if cells else rows.withColumn("cell", F.lit(0))
+    probes, least_chance, recall = _calibrate(rows, router, cells, trials, settings)
+    cell_sizes = materialize(rows.groupBy(_CELL).count())
+    return Index(settings, rows, router, sizes, probes, recall, cell_sizes, cells, least_chance)
 
 
 def search(index: Index, queries: DataFrame) -> DataFrame:
@@ -128,56 +140,109 @@ def search(index: Index, queries: DataFrame) -> DataFrame:
     The score is the inner product in double precision, and ties go to the smaller id. A query never
     finds the row with its own id, and gets fewer than ``neighbours`` rows only if the index has no
     more of its length. An empty index or query table gives no rows. Neither side is broadcast: each
-    part is cut into tiles by the measured numbers of its rows and queries, so even a third of all
-    rows in one part is spread over many tasks.
+    cell is cut into tiles by the measured numbers of its rows and queries, so even a third of all
+    rows in one cell is spread over many tasks. The number of pairs to be scored is logged.
     """
-    settings, router, sizes, probes = index.settings, index.router, index.sizes, index.probes
-    if router is None:
+    settings = index.settings
+    if index.router is None:
         return _ranked(queries.sparkSession.createDataFrame([], _PAIRS), settings.neighbours)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranked = router.rank(_matrix(batch))
-            rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
-            taken = (np.arange(router.parts) < probes) | (rows_before <= settings.neighbours)
-            yield batch.append_column("parts", lists(ranked[taken], bounds_of(taken.sum(axis=1))))
-
     def rerank(asking: pa.Table, rows: pa.Table) -> pa.Table:
         return _best_pairs(asking, rows, settings.neighbours)
 
-    usable = _usable(queries).where(F.size(VECTOR) == router.dimensions)
-    routed = materialize(map_batches(usable, route, f"{usable.schema.toDDL()}, parts array<int>"))
-    probing = routed.select(VEC_ID, VECTOR, F.explode("parts").alias("part"))
-    demand = _count_by_part(probing, router.parts)
-    probed = index.rows.where(F.col("part").isin(np.flatnonzero(demand).tolist()))
-    grid = {
-        "across": _tiles_of_part(demand, settings.tile_queries),
-        "down": _tiles_of_part(sizes, settings.tile_rows),
-    }
-    asking = in_tiles(probing.withColumns(grid), VEC_ID, "across", "down")
-    offered = in_tiles(probed.withColumns(grid), VEC_ID, "down", "across")
-    tile = ["part", *grid]
+    probing = _probing(index, queries)
+    load = materialize(_load(index, probing))
+    log.info("scoring %d pairs with %d indexed rows", _pairs_in(load), index.sizes.sum())
+    grid = load.selectExpr(
+        *_CELL,
+        f"ceil(asking / {settings.tile_queries}) AS across",
+        f"ceil(count / {settings.tile_rows}) AS down",
+    )
+    asking = in_tiles(lookup_join(probing, grid, _CELL, "inner"), VEC_ID, "across", "down")
+    offered = in_tiles(lookup_join(index.rows, grid, _CELL, "inner"), VEC_ID, "down", "across")
+    tile = grid.columns
     pairs = asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(rerank, _PAIRS)
     return _ranked(pairs, settings.neighbours)
 
 
-def _recall_by_probes(
-    rows: DataFrame, router: Router, trials: pa.Table, settings: Settings
-) -> np.ndarray:
-    """The share of the trial queries' true neighbours that one, two and more probes reach."""
+def scored_pairs(index: Index, queries: DataFrame) -> int:
+    """How many pairs of a query and a row ``search`` would score, found without scoring any."""
+    return _pairs_in(_load(index, _probing(index, queries))) if index.router else 0
+
+
+def _probing(index: Index, queries: DataFrame) -> DataFrame:
+    """Each query, once for every cell that it is compared with."""
+    router, sizes, probes = index.router, index.sizes, index.probes
+    least_rows = index.settings.neighbours + 1
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = router.log_chances(matrix_of(batch))
+            ranked = np.argsort(-chances, kind="stable").astype(np.int32)
+            rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
+            taken = (np.arange(router.parts) < probes) | (rows_before < least_rows)
+            bounds, chances = bounds_of(taken.sum(axis=1)), np.take_along_axis(chances, ranked, 1)
+            batch = batch.append_column("part", lists(ranked[taken], bounds))
+            yield batch.append_column("chance", lists(chances[taken], bounds))
+
+    usable = _usable(queries).where(F.size(VECTOR) == router.dimensions)
+    schema = f"{usable.schema.toDDL()}, part array<int>, chance array<double>"
+    routed = materialize(map_batches(usable, route, schema))
+    asking = routed.select(VEC_ID, VECTOR, F.inline(F.arrays_zip("part", "chance")))
+    asking = asking.where(F.lit(sizes)[F.col("part")] > 0)
+    if index.cells is None:
+        return asking.select(VEC_ID, VECTOR, "part", F.lit(0).alias("cell"))
+    probed = index.cells.probe(asking, index.cell_sizes, index.least_chance, least_rows)
+    return materialize(probed).select(VEC_ID, VECTOR, "part", F.explode("cells").alias("cell"))
+
+
+def _load(index: Index, probing: DataFrame) -> DataFrame:
+    """The cells that have both queries ``asking`` and a ``count`` of rows."""
+    demand = probing.groupBy(_CELL).agg(F.count("*").alias("asking"))
+    return demand.join(never_broadcast(index.cell_sizes), _CELL)
+
+
+def _pairs_in(load: DataFrame) -> int:
+    return load.selectExpr("coalesce(sum(asking * count), 0)").first()[0]
+
+
+def _calibrate(
+    rows: DataFrame, router: Router, cells: Cells | None, trials: pa.Table, settings: Settings
+) -> tuple[int, float, float]:
+    """The probes and the least chance of a cell that the trial queries need, and their recall.
+
+    With two levels, each may lose half of the neighbours that the target allows to be lost.
+    """
     if not len(trials):
-        return np.ones(router.parts)
+        return router.parts, -math.inf, 1.0
+    truth = _true_neighbours(rows, trials, settings.neighbours)
+    places = {query: place for place, query in enumerate(trials[VEC_ID].to_pylist())}
+    asked = np.array([places[query] for query in truth["query_id"].to_pylist()])
+    part = truth["part"].to_numpy()
+    turns = np.argsort(router.rank(matrix_of(trials)))[asked, part]
+    recalls = np.bincount(turns, minlength=router.parts).cumsum() / len(truth)
+    target = (1 + settings.target_recall) / 2 if cells else settings.target_recall
+    probes = min(int(np.searchsorted(recalls, target)) + 1, router.parts)
+    if cells is None:
+        return probes, -math.inf, float(recalls[probes - 1])
+
+    pairs = truth.append_column(VECTOR, trials[VECTOR].take(asked))
+    pairs = pairs.append_column("chance", [router.log_chances(matrix_of(trials))[asked, part]])
+    reached = rows.sparkSession.createDataFrame(pairs.filter(turns < probes))
+    chances = np.sort(cells.chances(reached).select("cell_chance").toArrow()[0].to_numpy())
+    least = float(chances[max(len(chances) - math.ceil(settings.target_recall * len(truth)), 0)])
+    return probes, least, float((chances >= least).sum() / len(truth))
+
+
+def _true_neighbours(rows: DataFrame, trials: pa.Table, count: int) -> pa.Table:
+    """Each trial query's best rows by brute force, with their parts and cells."""
     shared = rows.sparkSession.sparkContext.broadcast(trials.take(np.arange(len(trials))))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_pairs(shared.value, batch, settings.neighbours, "part").to_batches()
+            yield from _best_pairs(shared.value, batch, count, *_CELL).to_batches()
 
-    pairs = map_batches(rows, brute_force, f"{_PAIRS}, part int")
-    truth = _ranked(pairs, settings.neighbours).select("query_id", "part").collect()
-    turns = dict(zip(trials[VEC_ID].to_pylist(), np.argsort(router.rank(_matrix(trials)))))
-    needed = [turns[query][part] for query, part in truth]
-    return np.bincount(needed, minlength=router.parts).cumsum() / len(needed)
+    return _ranked(map_batches(rows, brute_force, f"{_PAIRS}, part int, cell int"), count).toArrow()
 
 
 def _best_pairs(queries: pa.Table, rows: pa.Table, count: int, *carried: str) -> pa.Table:
@@ -187,7 +252,7 @@ def _best_pairs(queries: pa.Table, rows: pa.Table, count: int, *carried: str) ->
     query_ids, row_ids = queries[VEC_ID].to_numpy(), rows[VEC_ID].to_numpy()
     query, row, score = np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0)
     if len(queries) and len(rows):
-        left, right = _matrix(queries), _matrix(rows)
+        left, right = matrix_of(queries), matrix_of(rows)
         rough = left @ right.T
         # A matrix product rounds by position, which would break ties at random. It only picks a
         # shortlist, with room for that error, whose scores are then added up in a fixed order.
@@ -207,7 +272,7 @@ def _first_copies(rows: pa.Table, count: int) -> pa.Table:
     """Of rows with the same vector, the ``count`` least ids; the others lose every tie to them."""
     if len(rows) <= count:
         return rows
-    matrix = _matrix(rows)
+    matrix = matrix_of(rows)
     vectors = binaries(matrix.ravel(), np.arange(len(rows) + 1) * matrix.shape[1])
     codes = vectors.dictionary_encode().indices.to_numpy()
     order = np.lexsort((rows[VEC_ID].to_numpy(), codes))
@@ -224,17 +289,3 @@ def _usable(vectors: DataFrame) -> DataFrame:
     non_zero = F.exists(VECTOR, lambda value: value != 0)
     rows = vectors.select(F.col(VEC_ID).cast("long"), VECTOR)
     return one_row_per_id(rows.dropna(subset=VEC_ID), VEC_ID, VECTOR).where(finite & non_zero)
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    values = pc.list_flatten(rows[VECTOR]).to_numpy()
-    return values.astype(np.float64).reshape(len(rows), -1)
-
-
-def _count_by_part(rows: DataFrame, parts: int) -> np.ndarray:
-    counts = dict(rows.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(parts)])
-
-
-def _tiles_of_part(counts: np.ndarray, per_tile: int) -> Column:
-    return F.lit(np.maximum(-(-counts // per_tile), 1))[F.col("part")]

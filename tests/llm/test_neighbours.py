@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from riskpanel.llm import learned_partitions, neighbours, queries
+from riskpanel.llm import cells, learned_partitions, neighbours, queries
 from tests.llm.corpora import with_clashing_columns
 
 
@@ -78,11 +78,39 @@ def test_four_times_the_clustered_rows_score_far_less_than_sixteen_times_the_pai
         vectors = centres.repeat(40, axis=0) + rng.normal(0, 0.03, (count, 16))
         rows = table(spark, list(enumerate(vectors.tolist())))
         index = neighbours.build_index(rows, settings)
-        pairs.append(index.scored_share * count**2)
+        pairs.append(neighbours.scored_pairs(index, rows))
     found = neighbours.search(index, rows.where("vec_id % 20 = 0")).collect()
     assert pairs[1] <= 8 * pairs[0] and recall(found, vectors, 20) >= 0.9
 
 
+def test_cells_take_over_where_the_sample_supports_no_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_COPY", 300)
+    rng = np.random.default_rng(15)
+    topics = rng.normal(size=(8, 16)).repeat(16, axis=0) + rng.normal(0, 0.4, (128, 16))
+    vectors = learned_partitions.directions(topics).repeat(60, axis=0)
+    vectors = learned_partitions.directions(vectors + rng.normal(0, 0.02, vectors.shape))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    asked = rows.where("vec_id % 40 = 0")
+    index = neighbours.build_index(rows, neighbours.Settings(rows_per_part=55, sample_rows=190))
+    assert index.router.parts == 8 and index.recall >= 0.96
+    assert index.rows.count() == 7_680 and index.cell_sizes.count() >= 64
+    assert recall(neighbours.search(index, asked).collect(), vectors.astype(float), 20) >= 0.9
+    # Even one whole part per query would be an eighth of all pairs.
+    assert neighbours.scored_pairs(index, asked) < 192 * 7_680 / 16
+
+
+def test_tiny_cells_and_a_hot_one_still_give_every_query_a_full_list(spark, monkeypatch):
+    monkeypatch.setattr(cells, "ROWS_PER_COPY", 2)
+    vectors = clustered(np.random.default_rng(16), 300)
+    vectors[::3] = vectors[0]
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    shape = neighbours.Settings(rows_per_part=5, sample_rows=60, target_recall=0.05, tile_rows=30)
+    index = neighbours.build_index(rows, shape)
+    found = neighbours.search(index, rows.where("vec_id % 10 = 0")).collect()
+    assert index.cells and len(set(found)) == 30 * 20 and recall(found, vectors, 20) >= 0.05
+    assert neighbours.search(index, rows.where("vec_id < 0")).isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = table(spark, rows)
