@@ -81,6 +81,19 @@ def test_ingest_keeps_its_state_in_rocksdb_and_its_rows_in_the_jvm(spark, odd_da
     assert "StreamingDeduplicate" in plan and "Arrow" not in plan
 
 
+def test_a_compacted_archive_is_resumed_and_read_by_other_tools(spark, odd_data, tmp_path):
+    inbox, job = f"{tmp_path}/inbox", StatementArchive(spark, f"{tmp_path}/job")
+    for half in (0, 1):
+        delivery = read_input(spark, odd_data, FEED).where(f"pmod(feed_id, 2) = {half}")
+        delivery.write.parquet(inbox, mode="append")
+        if half:
+            job.archive.compact()
+        job.start(inbox).awaitTermination()
+    assert_matches_sql(job.read(), results_sql.DELIVERY_STATUS, odd_data)
+    archived = sorted(row.feed_id for row in job.archive.read().collect())
+    assert sorted(pq.read_table(job.archive.path)["feed_id"].to_pylist()) == archived
+
+
 def test_a_late_statement_reads_only_its_month_of_the_history(spark, odd_data, tmp_path):
     job = LatestSmoothed(spark, f"{tmp_path}/job")
     statements = job.transform(read_input(spark, odd_data, TRAIN.statements))
