@@ -2,7 +2,9 @@
 
 import datetime
 import random
+import re
 import statistics
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -12,7 +14,7 @@ from riskpanel import CARD_STATEMENTS, Layout
 from riskpanel.operators import calendars, features, holistic, statements
 from riskpanel.operators.features import customer_features, statistics_block
 from riskpanel.sources.reports import small_table
-from tests.helpers import assert_same_rows, keyed
+from tests.helpers import assert_same_rows, keyed, physical_plan
 
 NAN = float("nan")
 
@@ -180,3 +182,14 @@ def test_first_and_last_values_hold_for_any_date_and_statement_number(spark, num
     block = statistics_block(table, ["code", "note"], ["first", "last", "count"])
     expected = [(name, a, b, 2, f"{12 - a}", f"{12 - b}", 2) for name, (a, b) in filled.items()]
     assert_same_rows(customer_features(table, block).collect(), expected)
+
+
+def test_only_heavy_histories_are_shuffled_date_by_date(spark, as_if_large):
+    rows = spark.range(0, 120, 1, 3).selectExpr(
+        "if(id % 2 = 0, 'pooled', string(id % 11)) AS customer_id",
+        "date_add(date'2024-01-01', pmod(hash(id), 5)) AS s_2",
+    )
+    found = calendars.calendars(rows)
+    days = [(row.customer_id, *day) for row in sorted(found.collect()) for day in row.days]
+    assert days == sorted((*key, count) for key, count in Counter(rows.collect()).items())
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, day#", physical_plan(found))
