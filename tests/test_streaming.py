@@ -12,8 +12,11 @@ from riskpanel.models.ensemble import fit_folds
 from riskpanel.models.inputs import training_set
 from riskpanel.models.recipes import DEEP
 from riskpanel.operators.calendars import LAST_DATE
+from riskpanel.operators.skew import HEAVY_ROWS_SETTING
+from riskpanel.operators.smoothing import summarise
 from riskpanel.plans.feature_build import STANDARD_FEATURES
 from riskpanel.queries import common, common_sql, features_sql, model_tables_sql
+from riskpanel.session import overridden
 from riskpanel.sources.inputs import FEED, SCORES, TEST, TRAIN, read_input
 from riskpanel.sources.scratch import materialize
 from riskpanel.streaming import results_sql
@@ -94,6 +97,23 @@ def test_a_compacted_archive_is_resumed_and_read_by_other_tools(spark, odd_data,
     assert sorted(pq.read_table(job.archive.path)["feed_id"].to_pylist()) == archived
 
 
+def test_only_long_histories_get_summaries_by_date(spark, tmp_path):
+    statements = spark.range(0, 90, 1, 1).selectExpr(
+        "id AS statement_id",
+        "if(id < 9, 'short', if(id < 36, 'growing', 'long')) AS customer_id",
+        "date_add(date'2024-01-01', int(id * 7 % 40)) AS s_2",
+        "if(id % 4 = 0, NULL, sin(id)) AS p_2",
+    )
+    job = LatestSmoothed(spark, f"{tmp_path}/job", columns=["p_2"], half_lives=[2])
+    with overridden(spark, {HEAVY_ROWS_SETTING: 20}):
+        for number, expected in enumerate([{"long"}, {"long", "growing"}]):
+            job.store(statements.where(f"statement_id % 2 = {number}"), number)
+            assert {row.customer_id for row in job.by_date.read().collect()} == expected
+    whole = summarise(statements, ["customer_id"], job.series)
+    shown = "customer_id", "steps AS statement_count", "p_2ewm2"
+    assert_same_table(job.read(), whole.selectExpr(*shown))
+
+
 def test_a_late_statement_reads_only_its_month_of_the_history(spark, odd_data, tmp_path):
     job = LatestSmoothed(spark, f"{tmp_path}/job")
     statements = job.transform(read_input(spark, odd_data, TRAIN.statements))
