@@ -115,6 +115,14 @@ def test_a_growing_table_gets_more_buckets_and_a_flat_one_its_first(spark, tmp_p
     assert_holds(flat, stored | {1: 3, 400: 2})
 
 
+def test_a_load_gets_buckets_for_its_number_of_rows(spark, tmp_path):
+    table, stored = KeyedTable(spark, tmp_path / "t", ["id"]), dict.fromkeys(range(400), 0)
+    with overridden(spark, {"spark.riskpanel.bucketRows": 40}):
+        table.load(pairs(spark, stored))
+    assert table.note("buckets") == len(table.read().inputFiles()) == 20
+    assert_holds(table, stored)
+
+
 def test_a_load_keeps_one_of_any_number_of_copies(spark, tmp_path, as_if_large):
     table = KeyedTable(spark, tmp_path / "t", ["id"], bucket_by=["id div 10"])
     table.load(spark.range(300).selectExpr("if(id < 200, 0, id % 20) AS id", "1 AS value"))
