@@ -193,3 +193,17 @@ def test_only_heavy_histories_are_shuffled_date_by_date(spark, as_if_large):
     days = [(row.customer_id, *day) for row in sorted(found.collect()) for day in row.days]
     assert days == sorted((*key, count) for key, count in Counter(rows.collect()).items())
     assert not re.search(r"hashpartitioning\(customer_id#\d+, day#", physical_plan(found))
+
+
+def test_distinct_measures_of_short_histories_make_no_row_per_cell(spark, as_if_large):
+    rows = spark.range(0, 66, 1, 3).selectExpr(
+        "if(id < 6, 'short', 'pooled') AS customer_id",
+        "array(0D, -0D, NULL, 1.5D, double('nan'), double('nan'))[int(id % 6)] AS p_2",
+        "if(id < 6, NULL, double(id)) AS b_11",
+    )
+
+    def counts(table):
+        return customer_features(table, statistics_block(table, ["p_2", "b_11"], ["nunique"]))
+
+    assert_same_rows(counts(rows).collect(), [("short", 3, 0), ("pooled", 3, 60)])
+    assert "Generate" not in physical_plan(counts(rows.where("customer_id = 'short'")))
