@@ -123,6 +123,15 @@ def test_a_load_gets_buckets_for_its_number_of_rows(spark, tmp_path):
     assert_holds(table, stored)
 
 
+def test_an_upsert_splits_buckets_of_many_rows_however_small_their_files(spark, tmp_path):
+    table, stored = KeyedTable(spark, tmp_path / "t", ["id"]), dict.fromkeys(range(400), 0)
+    table.load(pairs(spark, stored))
+    with overridden(spark, {"spark.riskpanel.bucketRows": 40}):
+        table.upsert(pairs(spark, {1: 1}))
+    assert table.note("buckets") == 20
+    assert_holds(table, stored | {1: 1})
+
+
 def test_a_load_keeps_one_of_any_number_of_copies(spark, tmp_path, as_if_large):
     table = KeyedTable(spark, tmp_path / "t", ["id"], bucket_by=["id div 10"])
     table.load(spark.range(300).selectExpr("if(id < 200, 0, id % 20) AS id", "1 AS value"))
