@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskpanel import CARD_STATEMENTS, Layout
 from riskpanel.operators import calendars, features, holistic, statements
 from riskpanel.operators.features import customer_features, statistics_block
+from riskpanel.session import overridden
 from riskpanel.sources.reports import small_table
 from tests.helpers import assert_same_rows, keyed, physical_plan
 
@@ -207,3 +208,37 @@ def test_distinct_measures_of_short_histories_make_no_row_per_cell(spark, as_if_
 
     assert_same_rows(counts(rows).collect(), [("short", 3, 0), ("pooled", 3, 60)])
     assert "Generate" not in physical_plan(counts(rows.where("customer_id = 'short'")))
+
+
+@pytest.mark.parametrize("peeked", [0, 3, 1_000])
+def test_texts_give_the_same_statistics_as_codes_and_as_keys(spark, monkeypatch, peeked):
+    monkeypatch.setattr(holistic, "_PEEKED_ROWS", peeked)
+    # Awkward texts, made up for this test.
+    rng, texts = random.Random(3), [None, "", "a", "A", "a ", "it's\\", "é", "long" * 40]
+    histories = {f"c{n}": rng.choices(texts, k=rng.randint(1, 6)) for n in range(80)}
+    histories |= {"many": [str(n % 90) for n in range(200)], "none": [None]}
+    day = datetime.date(2020, 1, 1)
+    rows = [(name, day, *cell) for name, own in histories.items() for cell in enumerate(own)]
+    table = small_table(spark, rows, "customer_id string, s_2 date, statement_id long, note string")
+    block = statistics_block(table, ["note"], ["first", "last", "count", "nunique"])
+    known = {name: [text for text in own if text is not None] for name, own in histories.items()}
+    expected = [
+        (name, *((own[0], own[-1]) if own else (None, None)), len(own), len(set(own)))
+        for name, own in known.items()
+    ]
+    assert_same_rows(customer_features(table, block).collect(), expected)
+
+
+def test_customers_with_common_texts_are_shuffled_as_one_row_each(spark):
+    rows = spark.range(0, 300, 1, 1).selectExpr(
+        "string(id div 10) AS customer_id", "string(id % 3) AS a", "string(id % 4) AS b"
+    )
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        counts = holistic.distinct_counts(rows, ["a", "b"])
+        assert {row[1:] for row in counts.collect()} == {(3, 4)}
+    node, shuffled = counts._jdf.queryExecution().executedPlan(), []
+    while node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.children().head()
+    assert shuffled == [30, 30]
