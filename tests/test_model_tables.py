@@ -1,5 +1,6 @@
 """Building, assembling, checking and refreshing model tables."""
 
+import gzip
 import shutil
 from pathlib import Path
 
@@ -232,3 +233,11 @@ def test_import_numbers_statements_in_file_order(spark, odd_data, tmp_path):
     rows = enumerate([("part-1", 2), ("part-2", None), ("part-2", 0), ("part-2", 1)])
     expected = [(number, f"{name}.parquet", name, code) for number, (name, code) in rows]
     assert_same_rows(imported.collect(), expected)
+
+
+def test_csv_blocks_are_compressed_and_keep_their_headers(spark, tmp_path):
+    folder, rows = BlockFolder(spark, str(tmp_path)), block(spark, "x", "ab").coalesce(1)
+    folder.write_csv_block("own", rows)
+    [part] = tmp_path.glob("df_own.csv/*.csv.gz")
+    assert gzip.decompress(part.read_bytes()) == b"customer_id,x\na,1\nb,1\n"
+    assert_same_table(folder.csv_blocks()["own"], rows)
