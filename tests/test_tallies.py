@@ -1,7 +1,9 @@
 """Rankings of numbered customers, which are shuffled as arrays."""
 
+import pytest
+
 from riskpanel.operators.ranking import MetricRule, ranking_metric
-from tests.helpers import assert_same_table, physical_plan
+from tests.helpers import assert_same_rows, assert_same_table, physical_plan
 
 
 def test_numbered_customers_are_ranked_as_named_ones_without_a_window(spark, as_if_large):
@@ -19,3 +21,20 @@ def test_numbered_customers_are_ranked_as_named_ones_without_a_window(spark, as_
     assert "Window" not in physical_plan(packed)
     assert_same_table(packed, ranking_metric(named, group, rule))
     assert ranking_metric(numbered.limit(0), group).isEmpty()
+
+
+@pytest.mark.parametrize("group", [[], ["held_out"]])
+def test_arrays_of_predictions_are_ranked_without_a_row_for_each(spark, as_if_large, group):
+    odd = "array(NULL, double('nan'), double('inf'), -0D, 0D)[pmod(hash(id, 1), 5)]"
+    scores = spark.range(0, 600, 1, 3).selectExpr(
+        "1000 + id AS customer_id",
+        "id % 5 = 0 AS held_out",
+        "int(pmod(hash(id), 4) = 0) AS target",
+        f"if(id > 0, array({odd}, 0.5D, NULL, pmod(hash(id, 2), 99) / 99), NULL) AS prediction",
+    )
+    one_by_one = scores.selectExpr(
+        "string(customer_id)", "held_out", "target", "posexplode(prediction) AS (trial, prediction)"
+    )
+    packed = ranking_metric(scores, group, place="trial")
+    assert "Generate" not in physical_plan(packed)
+    assert_same_rows(packed.collect(), ranking_metric(one_by_one, [*group, "trial"]).collect())
