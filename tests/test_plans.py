@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskpanel.operators.features import CATEGORICAL_STATISTICS, customer_features, statistics_block
+from riskpanel.operators.reshape import by_feature
 from riskpanel.plans.feature_build import ALL_FEATURES, STANDARD_FEATURES
 from riskpanel.queries import common, features, model_tables, sampling, scorecards, statements
+from riskpanel.sources.scratch import materialize
 from tests.helpers import executed_scans, physical_plan
 
 
@@ -87,3 +89,12 @@ def test_every_window_over_a_heavy_group_works_on_segments(spark, odd_data, as_i
     windows = re.findall(r"Window \[.*", physical_plan(query(spark, odd_data)))
     assert windows
     assert all("_segment" in window for window in windows)
+
+
+def test_a_table_of_any_width_is_laid_out_by_generated_code(spark):
+    numbers = [f"id + {n} AS x{n}" for n in range(150)]
+    wide = materialize(spark.range(1).selectExpr("'a' AS customer_id", "'t' AS note", *numbers))
+    cells = by_feature(wide)
+    assert re.search(r"\*\(\d+\) Generate", physical_plan(cells))
+    expected = [("a", f"x{n}", n, None) for n in range(150)]
+    assert cells.collect() == [("a", "note", None, "t"), *expected]
