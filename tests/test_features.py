@@ -230,7 +230,7 @@ def test_texts_give_the_same_statistics_as_codes_and_as_keys(spark, monkeypatch,
 
 
 def test_customers_with_common_texts_are_shuffled_as_one_row_each(spark):
-    rows = spark.range(0, 300, 1, 1).selectExpr(
+    rows = spark.range(0, 300, 1, 3).selectExpr(
         "string(id div 10) AS customer_id", "string(id % 3) AS a", "string(id % 4) AS b"
     )
     with overridden(spark, {"spark.sql.adaptive.enabled": False}):
