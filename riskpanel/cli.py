@@ -139,10 +139,10 @@ def _drift(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
-    """List the blocks, tables and buckets that have been replaced in an output or job folder."""
+    """List the replaced blocks, training sets, tables and buckets of an output or job folder."""
     output = OutputFolder(spark, arguments.output)
     blocks = [path for split in SPLITS.values() for path in output.blocks(split).superseded()]
-    for path in blocks + swaps.superseded(spark, output.attic):
+    for path in blocks + output.superseded_training_sets() + swaps.superseded(spark, output.attic):
         print(path)
 
 
