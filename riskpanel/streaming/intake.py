@@ -11,7 +11,7 @@ from riskpanel.functions.compose import columns_of
 from riskpanel.functions.rowwise import missing_cells
 from riskpanel.functions.validity import IS_VALID, PARSED_DATE
 from riskpanel.layout import CUSTOMER, DATE, STATEMENT
-from riskpanel.operators.joins import histories_of
+from riskpanel.operators.skew import broadcast_limit, measured_bytes, never_broadcast
 from riskpanel.operators.statements import clean, rejected, with_family_sums
 from riskpanel.plans.refresh import STORE_VERSION
 from riskpanel.plans.stores import DELIVERY, StatementStore
@@ -142,7 +142,7 @@ class CorrectedTotals(StreamJob):
         self.statements.merge(batch)
         reflected = self.totals.note(STORE_VERSION)
         changed = materialize(self.statements.customers_changed_since(reflected))
-        totals = self._total(histories_of(self.statements.read(), changed))
+        totals = self._totals_of(changed)
         self.totals.upsert(totals, scope=changed, **{STORE_VERSION: self.statements.version()})
 
     def read(self) -> DataFrame:
@@ -151,6 +151,13 @@ class CorrectedTotals(StreamJob):
     def _sums(self, statements: DataFrame) -> DataFrame:
         return with_family_sums(statements, self.layout).drop(*self.layout.values)
 
+    def _totals_of(self, customers: DataFrame) -> DataFrame:
+        """A few customers pick their statements; many pick totals, so no statement is sorted."""
+        statements = self.statements.read()
+        if measured_bytes(customers) <= broadcast_limit(self.spark):
+            return self._total(statements.join(F.broadcast(customers), CUSTOMER, "left_semi"))
+        return self._total(statements).join(never_broadcast(customers), CUSTOMER)
+
     def _total(self, statements: DataFrame) -> DataFrame:
         return statements.groupBy(CUSTOMER).agg(
             F.count("*").alias("statement_count"),
